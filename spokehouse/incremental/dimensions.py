@@ -6,7 +6,7 @@ Members that a delivery does not change keep their row, run time included.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.keys import UNKNOWN_ID, surrogate_key
@@ -25,18 +25,36 @@ from spokehouse.models.staging import (
     stg_trips,
     stg_weather,
 )
+from spokehouse.operators.concurrency import SparkThreads
 from spokehouse.operators.frames import equal_or_both_null
-from spokehouse.operators.merge import upsert
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA, WEATHER, WEATHER_DELTA
 from spokehouse.sources.warehouse import Marks, Table, Warehouse
 
 STATION_COLUMNS = ("station_sk", "station_id", *STATION_ATTRIBUTES, "src_load_ts_utc")
+_RUN_TIMES = ("dim_load_ts_utc", "dim_load_ts_nz")
 
 
-def _not_stored(members: DataFrame, stored: DataFrame, compared: Sequence[str]) -> DataFrame:
-    same = equal_or_both_null("new", "old", compared)
-    return members.alias("new").join(stored.alias("old"), same, "left_anti")
+def _keeping_run_times(members: DataFrame, stored: DataFrame) -> DataFrame:
+    """The members, with the stored run times on those that are stored exactly as they are."""
+    values = [name for name in members.columns if name not in _RUN_TIMES]
+    return (
+        members.alias("new")
+        .join(stored.alias("old"), equal_or_both_null("new", "old", values), "left")
+        .select(
+            *(f"new.{name}" for name in values),
+            *(F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in _RUN_TIMES),
+        )
+    )
+
+
+def _best_of_each(stored: DataFrame, incoming: DataFrame, key: str, *better: Column) -> DataFrame:
+    """One row per key, the first in the order ``better``. Of equals, the stored one stays."""
+    both = stored.withColumn("is_incoming", F.lit(False)).unionByName(
+        incoming.withColumn("is_incoming", F.lit(True))
+    )
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*better, "is_incoming"))
+    return both.withColumn("place", place).where(F.col("place") == 1).select(*stored.columns)
 
 
 def merge_stations(
@@ -53,39 +71,34 @@ def merge_stations(
     sightings = station_sightings(trips)
     sightings = sightings.unionByName(real_stations(stored).select(*sightings.columns))
     members = dim_station(latest_stations(sightings), run_time)
-    return upsert(table, _not_stored(members, stored, STATION_COLUMNS), ["station_sk"], marks)
+    return table.replace(_keeping_run_times(members, stored), marks)
 
 
 def merge_user_types(table: Table, trips: DataFrame, run_time: datetime) -> DataFrame:
     """Add the user types of cleansed trips that the dimension does not hold yet."""
     members = dim_user_type(stg_trips(trips, run_time), run_time)
-    if not table.exists():
-        return table.replace(members)
-    return upsert(table, _not_stored(members, table.read(), ["user_type_sk"]), ["user_type_sk"])
+    if table.exists():
+        members = _best_of_each(table.read(), members, "user_type_sk")
+    return table.replace(members)
 
 
 def merge_weather(table: Table, weather: DataFrame, run_time: datetime) -> DataFrame:
     """Merge cleansed weather into its dimension: add new members, and update those seen later."""
     members = dim_weather(stg_weather(weather, run_time), run_time)
-    if not table.exists():
-        return table.replace(members)
-    new_time, old_time = F.col("new.src_load_ts_utc"), F.col("old.src_load_ts_utc")
-    is_no_news = [
-        F.col("new.weather_sk") == F.col("old.weather_sk"),
-        new_time.isNull() | (new_time <= old_time),
-    ]
-    changes = members.alias("new").join(table.read().alias("old"), is_no_news, "left_anti")
-    return upsert(table, changes, ["weather_sk"])
+    if table.exists():
+        seen_later = F.desc_nulls_last("src_load_ts_utc")
+        members = _best_of_each(table.read(), members, "weather_sk", seen_later)
+    return table.replace(members)
 
 
 def merge_trip_dimensions(
     warehouse: Warehouse, trips: DataFrame, run_time: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """Merge cleansed trips into the station and user type dimensions; return both as stored."""
-    return (
-        merge_stations(warehouse.table("dim_station"), trips, run_time),
-        merge_user_types(warehouse.table("dim_user_type"), trips, run_time),
-    )
+    with SparkThreads(warehouse.spark, 2) as pool:
+        stations = pool.submit(merge_stations, warehouse.table("dim_station"), trips, run_time)
+        types = pool.submit(merge_user_types, warehouse.table("dim_user_type"), trips, run_time)
+    return stations.result(), types.result()
 
 
 def _with_action(

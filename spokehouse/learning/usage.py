@@ -38,12 +38,17 @@ def hourly_profiles(trips: DataFrame, min_departures: int = MIN_DEPARTURES) -> D
     )
 
 
-def _best_clustering(points: DataFrame, clusters: int, attainable: int) -> KMeansModel:
-    """Of several converged k-means runs, the tightest among those that use most clusters."""
+def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
+    """Of several converged k-means runs, the tightest among those that use most clusters.
+
+    MLlib fails if its seeding finds fewer centres than clusters. So there must be that many
+    different points, and the seeding gets a step for each and one to spare.
+    """
+    k_means = KMeans(k=clusters, initSteps=clusters + 1, maxIter=300, tol=1e-6)
     runs = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-6).fit(points)
-        unused = attainable - sum(size > 0 for size in model.summary.clusterSizes)
+        model = k_means.fit(points, {k_means.seed: seed})
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         runs.append((unused, model.summary.trainingCost, seed, model))
         if len(runs) >= _MIN_STARTS and min(runs)[0] == 0:
             break
@@ -59,7 +64,7 @@ def station_usage_clusters(trips: DataFrame, clusters: int = CLUSTERS) -> DataFr
     attainable = min(clusters, profiles.select("profile").distinct().count())
     if attainable > 1:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = _best_clustering(points, clusters, attainable).transform(points)
+        assigned = _best_clustering(points, attainable).transform(points)
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
 

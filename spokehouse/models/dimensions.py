@@ -9,6 +9,7 @@ from spokehouse.functions.clock import load_stamps, run_stamps, to_nz, utc_liter
 from spokehouse.functions.keys import UNKNOWN, UNKNOWN_ID, surrogate_key, user_type_member
 from spokehouse.functions.weather import weather_condition
 from spokehouse.models.staging import STATION_ATTRIBUTES, stg_station, stg_trips, stg_weather
+from spokehouse.operators.concurrency import SparkThreads
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS, WEATHER
 from spokehouse.sources.warehouse import Warehouse
@@ -123,10 +124,10 @@ def store_trip_dimensions(
     """Replace the station and user type dimensions from cleansed trips; return both as stored."""
     stations = dim_station(stg_station(trips, run_time), run_time)
     user_types = dim_user_type(stg_trips(trips, run_time), run_time)
-    return (
-        warehouse.table("dim_station").replace(stations),
-        warehouse.table("dim_user_type").replace(user_types),
-    )
+    with SparkThreads(warehouse.spark, 2) as pool:
+        stored_stations = pool.submit(warehouse.table("dim_station").replace, stations)
+        stored_user_types = pool.submit(warehouse.table("dim_user_type").replace, user_types)
+    return stored_stations.result(), stored_user_types.result()
 
 
 def run_dim_city(

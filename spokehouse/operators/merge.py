@@ -10,25 +10,22 @@ from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Marks, Table
 
 
+def _without(table: Table, partitions: set[str], keys: DataFrame) -> DataFrame:
+    """The stored rows of some partitions, less those with one of the keys."""
+    return Lookup(keys, keys.columns, match_nulls=True).join(table.read(partitions), "left_anti")
+
+
 def delete_and_insert(
-    table: Table,
-    outgoing: DataFrame,
-    incoming: DataFrame,
-    key: Sequence[str],
-    marks: Marks | None = None,
+    table: Table, outgoing: DataFrame, incoming: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """In one step, delete the stored rows with a key in ``outgoing`` and add ``incoming``.
 
-    ``outgoing`` holds each key once per partition, with the column the table is partitioned by,
-    and is scanned several times. Only its partitions are read and rewritten. Returns the whole
-    table.
+    ``outgoing`` holds the keys with the column that the table is partitioned by, and is scanned
+    several times. Only its partitions are read and rewritten. Returns the whole table.
     """
     touched = table.partitions_of(outgoing)
-    rows = table.clustered(incoming)
-    if touched:
-        doomed = Lookup(outgoing.select(*key), key, match_nulls=True)
-        rows = doomed.join(table.read(touched), "left_anti").unionByName(rows)
-    return table.rewrite(touched, rows, marks)
+    kept = _without(table, touched, outgoing.select(*key))
+    return table.rewrite(touched, kept.unionByName(table.clustered(incoming)))
 
 
 def upsert(
@@ -36,14 +33,14 @@ def upsert(
 ) -> DataFrame:
     """Insert ``changes``, replacing stored rows of the same key, and return the whole table.
 
-    The key must determine the partition. Without changes, nothing is written.
+    The key must determine the partition. Only the partitions of the changes are rewritten.
     """
     if not table.exists():
         return table.append(changes, marks)
-    with cached(changes):
-        if changes.isEmpty():
-            return table.read()
-        return delete_and_insert(table, changes, changes, key, marks)
+    with cached(table.clustered(changes)) as placed:
+        touched = table.partitions_of(placed)
+        kept = _without(table, touched, placed.select(*key))
+        return table.rewrite(touched, table.clustered(kept.unionByName(placed)), marks)
 
 
 def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,15 +7,15 @@ be read from storage, and a table of an earlier build is never mistaken for a fi
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import cache
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.models.calendar import extend_calendar
+from spokehouse.operators.concurrency import SparkThreads
 from spokehouse.plans.lineage import INCREMENTAL, MODELS, SOURCES, STORED, VIEW, Model, downstream
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.files import Journal
@@ -102,7 +102,7 @@ def continue_build(
     """Write the tables that the last build still lacks, and expose every model by its name.
 
     Models in ``hold_back``, and those downstream of them, are left for a later call. Models that
-    do not depend on each other are written side by side, so small tables don't idle the cluster.
+    do not depend on each other are written side by side.
     """
     spark = warehouse.spark
     order = last_order(warehouse)
@@ -128,10 +128,10 @@ def continue_build(
             return extend_calendar(table, rows, {BUILD_MARK: order.number})
         return table.replace(rows, {BUILD_MARK: order.number})
 
-    with ThreadPoolExecutor(len(MODELS)) as pool:
+    with SparkThreads(spark, len(MODELS)) as pool:
         for name, model in MODELS.items():
             if name not in postponed:
-                pending[name] = pool.submit(inheritable_thread_target(spark)(provide), model)
+                pending[name] = pool.submit(provide, model)
     models = {name: as_view(name, outcome.result()) for name, outcome in pending.items()}
     return BuildResult(models, frozenset(due))
 
@@ -148,25 +148,44 @@ def build_star(
     return continue_build(warehouse, run_time)
 
 
-def model_reader(
-    spark: SparkSession, source_dir: str, target: str | None = None
+def _reader(
+    spark: SparkSession, locations: Locations, stored_in: Warehouse | None, run_time: datetime
 ) -> Callable[[str], DataFrame]:
-    """A function that gives any model or source by name, and changes no table.
-
-    With a ``target``, tables are read as they are stored there. Without one, they are derived
-    from the sources as a build would make them, so that a build can be checked before it is run.
-    """
-
     @cache
     def read(name: str) -> DataFrame:
         if name in SOURCES:
-            return SOURCES[name].read(spark, source_dir)
-        if target and name in STORED:
-            return Warehouse(spark, target).table(name).read()
+            return SOURCES[name].read_from(spark, *locations[name])
+        if stored_in and name in STORED:
+            return stored_in.table(name).read()
         model = MODELS[name]
-        rows = model.rows(spark, [read(upstream) for upstream in model.reads], DEFAULT_RUN_TIME)
+        rows = model.rows(spark, [read(upstream) for upstream in model.reads], run_time)
         # The trip fact scans these dimensions several times, and each costs a scan of the trips.
         is_looked_up = name in STORED and name in MODELS["fact_trip"].reads
         return materialize(rows) if is_looked_up else rows
 
     return read
+
+
+def model_reader(
+    spark: SparkSession, source_dir: str, target: str | None = None
+) -> Callable[[str], DataFrame]:
+    """A function that gives any model or source by name, and changes no table.
+
+    With a ``target``, tables are read as stored there, and sources from where its last build read
+    them. Without one, tables are derived as a build would make them, to check it before it runs.
+    """
+    warehouse = Warehouse(spark, target) if target else None
+    order = warehouse and last_order(warehouse)
+    locations = order.locations if order else locations_in(source_dir)
+    return _reader(spark, locations, warehouse, DEFAULT_RUN_TIME)
+
+
+def expose(warehouse: Warehouse, run_time: datetime = DEFAULT_RUN_TIME) -> None:
+    """Make all tables, and the staging views of a finished build, available to ``spark.sql``."""
+    for name in warehouse.table_names():
+        as_view(name, warehouse.table(name).read())
+    order = last_order(warehouse)
+    if order and not unfinished_tables(warehouse, order):
+        read = _reader(warehouse.spark, order.locations, warehouse, run_time)
+        for name in MODELS.keys() - STORED:
+            as_view(name, read(name))

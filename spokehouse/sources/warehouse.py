@@ -194,11 +194,6 @@ class Warehouse:
         names = Folder(self.spark, self.location).names()
         return [name for name in names if self.table(name).exists()]
 
-    def expose(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in self.table_names():
-            as_view(name, self.table(name).read())
-
 
 def as_view(name: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` available to ``spark.sql`` under ``name``, and return them."""

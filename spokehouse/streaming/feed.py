@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ class Pace:
     # Such as "5 minutes" to run until stopped. By default a stream ends once it has caught up.
     interval: str | None = None
 
+    def batch_time(self, run_time: datetime) -> datetime:
+        """The time to stamp on a batch: that of the run, or the clock's if the run never ends."""
+        return datetime.now(UTC) if self.interval else run_time
+
 
 CATCH_UP = Pace()
 

@@ -36,8 +36,9 @@ def run_stream_fact_trip(
         merge_trip_dimensions(warehouse, TRIPS.read(spark, source_dir), run_time)
 
     def append(trips: DataFrame, marks: Marks) -> None:
-        stations, user_types = merge_trip_dimensions(warehouse, trips, run_time)
-        fact.append(fact_trip(stg_trips(trips, run_time), stations, user_types, run_time), marks)
+        now = pace.batch_time(run_time)
+        stations, user_types = merge_trip_dimensions(warehouse, trips, now)
+        fact.append(fact_trip(stg_trips(trips, now), stations, user_types, now), marks)
 
     rows = feed(read_stream(spark, TRIPS, source_dir, pace), fact, append, pace)
     return rows.drop("fact_load_ts_utc", "fact_load_ts_nz")
@@ -54,7 +55,7 @@ def run_stream_dim_station(
     dimension = Warehouse(spark, target).table("dim_station")
 
     def merge(trips: DataFrame, marks: Marks) -> None:
-        merge_stations(dimension, trips, run_time, marks)
+        merge_stations(dimension, trips, pace.batch_time(run_time), marks)
 
     rows = feed(read_stream(spark, TRIPS, source_dir, pace), dimension, merge, pace)
     return rows.select(*STATION_COLUMNS)

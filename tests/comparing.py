@@ -1,5 +1,6 @@
 """Comparing results as bags of rows, and running the SQL statements in DuckDB."""
 
+import hashlib
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -60,10 +61,16 @@ def assert_same_rows(
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_as_stated(result: DataFrame, name: str, source_dir: str) -> None:
-    """Assert that a result has the columns, types and rows of the named statement."""
+def assert_as_stated(result: DataFrame, name: str, source_dir: str) -> int:
+    """Assert that a result has the columns, types and rows of a statement; return their number."""
     with duckdb_over(source_dir) as connection:
         relation = connection.sql(statement(name))
         kinds = [SPARK_TYPE_OF[str(kind)] for kind in relation.types]
         assert result.dtypes == list(zip(relation.columns, kinds))
-        assert_same_rows(result, relation.fetchall())
+        expected = relation.fetchall()
+    assert_same_rows(result, expected)
+    return len(expected)
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
