@@ -28,7 +28,10 @@ def utc_literal(moment: datetime) -> Column:
 
 def to_nz(utc: Column) -> Column:
     """What a wall clock in New Zealand shows at a UTC time, daylight saving included."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(REPORTING_ZONE), utc)
+    # Several times cheaper than `convert_timezone`, which looks the zones up anew for every row.
+    seconds = epoch_seconds(utc)
+    wall_clock = F.from_utc_timestamp(F.timestamp_seconds(seconds), REPORTING_ZONE)
+    return F.timestamp_add("SECOND", F.unix_seconds(wall_clock) - seconds, utc)
 
 
 def load_stamps(layer: str, utc: Column) -> list[Column]:

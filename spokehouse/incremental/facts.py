@@ -14,7 +14,7 @@ from spokehouse.models.facts import fact_trip
 from spokehouse.models.staging import stg_trips
 from spokehouse.operators.frames import all_present, union_all
 from spokehouse.operators.lookup import Lookup
-from spokehouse.operators.merge import delete_and_insert, unseen
+from spokehouse.operators.merge import append_unseen, delete_and_insert
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA
 from spokehouse.sources.scratch import materialize
@@ -113,7 +113,7 @@ def upsert_trips(
     time go to ``rejects``. Only partitions that lose a row are rewritten.
     """
     is_applicable = all_present(*BUSINESS_KEY, "load_ts")
-    rejects.append(unseen(rejects, delivery.where(~is_applicable), delivery.columns))
+    append_unseen(rejects, delivery.where(~is_applicable), delivery.columns)
 
     changes = delivery.where(is_applicable & is_first_copy())
     effective = materialize(_effective_changes(changes, fact.read()))

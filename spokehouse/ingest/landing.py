@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import cached
-from spokehouse.operators.merge import unseen
+from spokehouse.operators.merge import append_unseen, unseen
 from spokehouse.sources.schemas import LINE_SCHEMA
 from spokehouse.sources.warehouse import Table
 
@@ -28,7 +28,7 @@ def ingest_lines(
     is_malformed = F.col("error_reason").eqNullSafe(MALFORMED)
     with cached(parse(unseen(parsed, lines, DELIVERY_KEY))) as verdicts:
         malformed = verdicts.where(is_malformed).select(*LINE_SCHEMA.names, "error_reason")
-        set_aside = quarantine.append(unseen(quarantine, malformed, DELIVERY_KEY))
+        set_aside = append_unseen(quarantine, malformed, DELIVERY_KEY)
         well_formed = parsed.append(verdicts.where(~is_malformed))
     return well_formed.unionByName(
         set_aside.withColumn("is_valid", F.lit(False)), allowMissingColumns=True

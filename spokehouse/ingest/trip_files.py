@@ -1,7 +1,8 @@
 """Landed CSV trip lines, parsed strictly.
 
-``from_csv`` is too forgiving for a quarantine: it accepts stray and unclosed quotes, and numbers
-such as ``1e3`` or ``NaN``. So a line has to match the format as a whole before it is split.
+``from_csv`` alone is too forgiving for a quarantine: it accepts stray and unclosed quotes, and
+numbers such as ``1e3`` or ``NaN``. So a line has to match a pattern made from the declared schema
+before it is split.
 """
 
 from functools import reduce
@@ -9,7 +10,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DoubleType, StructField
 
 from spokehouse.functions.clock import epoch_seconds
 from spokehouse.functions.numbers import is_finite
@@ -21,33 +22,28 @@ from spokehouse.sources.warehouse import Warehouse
 
 STOP_BEFORE_START = "STOP_BEFORE_START"
 
-# A field is wholly quoted with inner quotes doubled, or has neither comma nor quote. The
-# quantifiers are possessive, so matching takes linear time and no stack however long the line is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-_LINE = rf"\A(?:(?:{_FIELD}),){{{len(TRIP_LINE_SCHEMA) - 1}}}(?:{_FIELD})\z"
-
-# How a value of each type has to be written.
+# How a value of each type is written. Text is free of commas and quotes, or else wholly quoted
+# with inner quotes doubled. Possessive quantifiers keep matching linear however long a line is.
+_TEXT = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _NOTATION = {
     "int": r"[+-]?\d++",
     "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)",
     "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
+# A record is one line already, so the splitter is given a line separator that no text holds.
+_CSV_OPTIONS = {"escape": '"', "lineSep": "\uffff"}
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+def _field_pattern(field: StructField) -> str:
+    value = _NOTATION.get(field.dataType.simpleString())
+    return f'(?:"(?:{value})?"|(?:{value})?)' if value else f"(?:{_TEXT})"
 
 
 def _typed(text: Column, field: StructField) -> Column:
-    """The text as a value of the field's type; null if it is none."""
-    kind = field.dataType.simpleString()
-    if kind == "string":
-        return text
+    """The text as a value of the field's type; null if it is out of range or no real time."""
     value = text.try_cast(field.dataType)
-    fits = text.rlike(rf"\A{_NOTATION[kind]}\z")
-    return F.when(fits & is_finite(value) if kind == "double" else fits, value)
+    return F.when(is_finite(value), value) if field.dataType == DoubleType() else value
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
@@ -58,17 +54,15 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_record")
     names = TRIP_LINE_SCHEMA.names
-    split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    texts = (
+    layout = rf"\A{','.join(map(_field_pattern, TRIP_LINE_SCHEMA))}\z"
+    split = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), _CSV_OPTIONS)
+    values = (
         lines.where((line != "") & ~line.startswith(f"{names[0]},"))
-        .withColumn("fields", F.when(line.rlike(_LINE), split))
-        .withColumns({f"{n}_text": _unquoted(F.get("fields", i)) for i, n in enumerate(names)})
-    )
-    values = texts.withColumns(
-        {field.name: _typed(F.col(f"{field.name}_text"), field) for field in TRIP_LINE_SCHEMA}
+        .withColumn("texts", F.when(line.rlike(layout), split))
+        .withColumns({f.name: _typed(F.col("texts")[f.name], f) for f in TRIP_LINE_SCHEMA})
     )
-    all_fit = reduce(and_, (F.isnull(f"{name}_text") | F.isnotnull(name) for name in names))
-    parsed = values.withColumn("is_well_formed", F.isnotnull("fields") & all_fit).withColumns(
+    all_fit = reduce(and_, (F.isnull(f"texts.{name}") | F.isnotnull(name) for name in names))
+    parsed = values.withColumn("is_well_formed", F.isnotnull("texts") & all_fit).withColumns(
         {name: F.when(F.col("is_well_formed"), F.col(name)) for name in names}
     )
 

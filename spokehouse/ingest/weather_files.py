@@ -4,6 +4,7 @@ Lines are read as VARIANT rather than with ``from_json``, which can tell neither
 from a missing one nor a complete line from one with something after it.
 """
 
+from collections import defaultdict
 from functools import reduce
 from operator import and_
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DoubleType,
     NumericType,
     StructField,
     StructType,
@@ -63,13 +65,17 @@ def _leaves(report: Column) -> dict[str, Column]:
     return {"time_num": report["time_num"], **nested}
 
 
-def _fits(leaf: Column, kind: DataType) -> Column:
-    """Whether a VARIANT is absent, null, or a JSON number that the type can hold."""
-    written_as = F.schema_of_variant(leaf)
-    exact = leaf.try_cast("double")
-    is_number = written_as.isin("BIGINT", "DOUBLE") | written_as.startswith("DECIMAL")
-    holds = is_finite(exact) & leaf.try_cast(kind).eqNullSafe(exact)
-    return leaf.isNull() | (written_as == "VOID") | (is_number & holds)
+def _all_fit(names: list[str], kind: DataType) -> Column:
+    """Whether each VARIANT column is absent, null, or a JSON number that the type can hold."""
+
+    def fits(leaf: Column) -> Column:
+        exact = leaf.try_cast("double")
+        # Texts and booleans can be cast to numbers too; lists and objects cannot.
+        is_number = exact.isNotNull() & ~F.schema_of_variant(leaf).isin("STRING", "BOOLEAN")
+        holds = is_finite(exact) if kind == DoubleType() else leaf.try_cast(kind).eqNullSafe(exact)
+        return leaf.isNull() | F.is_variant_null(leaf) | (is_number & holds)
+
+    return F.forall(F.array(*names), fits)
 
 
 def parse_weather_lines(lines: DataFrame) -> DataFrame:
@@ -82,8 +88,11 @@ def parse_weather_lines(lines: DataFrame) -> DataFrame:
     report = F.col("report")
     leaves = _leaves(report)
     kinds = {name: WEATHER_SCHEMA[name].dataType for name in leaves}
-    numbers = [name for name, kind in kinds.items() if isinstance(kind, NumericType)]
-    all_fit = reduce(and_, (_fits(F.col(name), kinds[name]) for name in numbers))
+    numbers = defaultdict(list)
+    for name, kind in kinds.items():
+        if isinstance(kind, NumericType):
+            numbers[kind].append(name)
+    all_fit = reduce(and_, (_all_fit(names, kind) for kind, names in numbers.items()))
 
     is_well_formed = F.col("is_well_formed")
     typed = {name: F.when(is_well_formed, F.col(name).try_cast(kinds[name])) for name in leaves}

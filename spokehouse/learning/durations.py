@@ -14,7 +14,6 @@ from spokehouse.sources.warehouse import Warehouse
 
 # Predicted while there is nothing to learn from.
 PRIOR_SEC = 600
-LONGEST_PREDICTION_SEC = 7 * 24 * 3600
 RUSH_HOURS = (7, 8, 9, 16, 17, 18)
 
 # Undocking and docking take about as long as riding this far.
@@ -39,16 +38,20 @@ def _terms() -> dict[str, Column]:
     }
 
 
+def _made_credible(seconds: Column) -> Column:
+    shortest, longest = features.CREDIBLE_SECONDS
+    return F.greatest(F.lit(shortest), F.least(seconds, F.lit(longest)))
+
+
 def train_duration_model(trips: DataFrame) -> DataFrame:
-    """The coefficients of a linear model of the log duration; the durations must be positive.
+    """The coefficients of a linear model of the log duration.
 
-    One scan reduces the trips to the median of each combination of features, and the model is
-    fitted to those. Bikes that were forgotten for days then don't pull it up. A combination
-    weighs the root of its trips, so that a flood of copies cannot take over either.
+    One scan reduces the trips to the mean of each combination of features, and the model is fitted
+    to those. A combination weighs the root of its trips, so a flood of copies cannot take over.
     """
     terms = _terms()
     examples = trips.groupBy(*(term.alias(name) for name, term in terms.items())).agg(
-        F.log(F.percentile_approx("tripduration_sec", 0.5, 200)).alias("label"),
+        F.avg(F.log(_made_credible(F.col("tripduration_sec")))).alias("label"),
         F.sqrt(F.count("*")).alias("weight"),
     )
     estimator = LinearRegression(solver="normal", regParam=0.001)
@@ -57,8 +60,7 @@ def train_duration_model(trips: DataFrame) -> DataFrame:
 
 def predicted_seconds(coefficients: DataFrame) -> Column:
     """The typical duration of a trip under a trained model: always finite and positive."""
-    seconds = F.exp(linear_predictor(coefficients, _terms()))
-    return F.greatest(F.lit(1), F.least(seconds, F.lit(LONGEST_PREDICTION_SEC)))
+    return _made_credible(F.exp(linear_predictor(coefficients, _terms())))
 
 
 def run_trip_duration_model(

@@ -10,6 +10,8 @@ SUBSCRIBER = "subscriber"
 
 # Anything longer comes from a faulty position, such as 0/0.
 LONGEST_CREDIBLE_KM = 100
+# Anything outside comes from a faulty dock or a forgotten bike.
+CREDIBLE_SECONDS = (30, 6 * 3600)
 
 
 def rider_label() -> Column:

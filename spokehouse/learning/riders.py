@@ -12,7 +12,6 @@ from spokehouse.models.staging import read_admitted_trips
 from spokehouse.sources.warehouse import Warehouse
 
 CREDIBLE_AGES = (10, 99)
-CREDIBLE_SECONDS = (30, 6 * 3600)
 MIDDAY_HOURS = (10, 16)
 UNTOLD_GENDER = 0
 
@@ -29,7 +28,7 @@ def _terms() -> dict[str, Column]:
     years = F.year("trip_date") - F.col("birth_year").cast("long")
     age = F.when(years.between(*CREDIBLE_AGES), years)
     duration = F.col("tripduration_sec")
-    seconds = F.when(duration.between(*CREDIBLE_SECONDS), duration)
+    seconds = F.when(duration.between(*features.CREDIBLE_SECONDS), duration)
     return {
         "age": age - age % _AGE_STEP_YEARS,
         "no_age": age.isNull(),

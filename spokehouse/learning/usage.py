@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.models.staging import read_admitted_trips
+from spokehouse.operators.concurrency import SparkThreads
 from spokehouse.operators.frames import all_present
 from spokehouse.sources.scratch import materialize
 
@@ -13,7 +14,7 @@ CLUSTERS = 4
 MIN_DEPARTURES = 20
 
 # k-means finds a local optimum, so it is started several times; more often if clusters stay empty.
-_MIN_STARTS, _MAX_STARTS = 3, 30
+_STARTS, _MAX_STARTS = 4, 32
 _HOURS = range(24)
 
 
@@ -44,15 +45,18 @@ def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
     MLlib fails if its seeding finds fewer centres than clusters. So there must be that many
     different points, and the seeding gets a step for each and one to spare.
     """
-    k_means = KMeans(k=clusters, initSteps=clusters + 1, maxIter=300, tol=1e-6)
-    runs = []
-    for seed in range(_MAX_STARTS):
-        model = k_means.fit(points, {k_means.seed: seed})
-        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        runs.append((unused, model.summary.trainingCost, seed, model))
-        if len(runs) >= _MIN_STARTS and min(runs)[0] == 0:
-            break
-    return min(runs)[-1]
+
+    def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
+        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters + 1, maxIter=300, tol=1e-6)
+        model = k_means.fit(points)
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
+
+    with SparkThreads(points.sparkSession, _STARTS) as pool:
+        for first_seed in range(0, _MAX_STARTS, _STARTS):
+            unused, _, _, best = min(pool.map(attempt, range(first_seed, first_seed + _STARTS)))
+            if not unused:
+                break
+    return best
 
 
 def station_usage_clusters(trips: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

@@ -41,14 +41,16 @@ class Lookup:
         how: str = "left",
         *,
         on: Sequence[Column] | None = None,
+        where: Column | None = None,
         prefix: str = "",
         skew_from: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
-        ``on`` gives the values to look up, by default the columns named like the key. The table's
-        other columns are added with ``prefix``. ``skew_from`` is a frame with the same values to
-        look up that is cheaper to scan than ``rows``, should hot keys have to be found.
+        ``on`` gives the values to look up, by default the columns named like the key, and ``where``
+        a further condition for a match. The table's other columns are added with ``prefix``.
+        ``skew_from`` is a frame with the same values to look up that is cheaper to scan than
+        ``rows``, should hot keys have to be found.
         """
         schema = self._table.schema
         values = on or [F.col(name) for name in self._key]
@@ -60,6 +62,8 @@ class Lookup:
             probe.eqNullSafe(key) if self._match_nulls else probe == key
             for probe, key in zip(probes, keys, strict=True)
         ]
+        if where is not None:
+            matches.append(where)
         if self.is_broadcast:
             return rows.join(F.broadcast(table), matches, how).drop(*slots.values())
 

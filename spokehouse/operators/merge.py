@@ -36,7 +36,7 @@ def upsert(
     The key must determine the partition. Only the partitions of the changes are rewritten.
     """
     if not table.exists():
-        return table.append(changes, marks)
+        return table.append(table.clustered(changes), marks)
     with cached(table.clustered(changes)) as placed:
         touched = table.partitions_of(placed)
         kept = _without(table, touched, placed.select(*key))
@@ -44,8 +44,13 @@ def upsert(
 
 
 def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the table does not hold. Appending only these makes a load repeatable."""
+    """The rows whose key the table does not hold."""
     if not table.exists():
         return rows
     seen = materialize(table.read().select(*key).distinct())
     return Lookup(seen, key, match_nulls=True).join(rows, "left_anti")
+
+
+def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Append, in few files, the rows with a new key; so a repeated load adds nothing."""
+    return table.append(table.clustered(unseen(table, rows, key)))

@@ -31,7 +31,9 @@ def with_running_totals(
     The summed columns must not be null.
     """
     rows = materialize(rows)
-    slice_key = [*group_by, *slice_by]
+    # As one struct, the key matches on nulls, and the join and the window share one shuffle.
+    slice_key = F.struct(*group_by, *slice_by)
+    carries = [f"_carried_{name}" for name in totals]
 
     earlier_slices = (
         Window.partitionBy(*group_by)
@@ -39,26 +41,30 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        rows.groupBy(*slice_key)
-        .agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+        rows.groupBy(*group_by, *slice_by)
+        .agg(*(F.sum(column).alias(carry) for column, carry in zip(totals.values(), carries)))
         .select(
-            *(F.col(name).alias(f"_of_{name}") for name in slice_key),
-            *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in totals),
+            slice_key.alias("_slice"),
+            *(F.sum(carry).over(earlier_slices).alias(carry) for carry in carries),
         )
-        .dropna(how="all", subset=[f"_carried_{name}" for name in totals])
+        .dropna(subset=carries)
     )
 
     this_slice = (
-        Window.partitionBy(*slice_key)
+        Window.partitionBy("_slice")
         .orderBy(*_ascending(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {
-        name: F.sum(column).over(this_slice) + F.coalesce(f"_carried_{name}", F.lit(0))
-        for name, column in totals.items()
+        name: F.sum(column).over(this_slice) + F.coalesce(carry, F.lit(0))
+        for (name, column), carry in zip(totals.items(), carries)
     }
-    same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in slice_key]
-    return rows.join(carried, same_slice, "left").withColumns(running).drop(*carried.columns)
+    return (
+        rows.withColumn("_slice", slice_key)
+        .join(carried, "_slice", "left")
+        .withColumns(running)
+        .drop("_slice", *carries)
+    )
 
 
 def with_previous_row(

@@ -13,32 +13,33 @@ from spokehouse.sources.inputs import TRIPS, WEATHER
 from spokehouse.sources.scratch import materialize
 
 
+def _profile_of_type(rows: DataFrame, kind: str) -> DataFrame:
+    """The counts of all columns of one type, by their ``position``."""
+    cells = [f"{n}, `{name}`" for n, (name, its_kind) in enumerate(rows.dtypes) if its_kind == kind]
+    is_blank = F.trim("value") == "" if kind == "string" else F.lit(False)
+    return (
+        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, value)")
+        .groupBy("position", "value")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.sum(F.when(is_blank, F.col("count"))).alias("blank_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """For each column, its rows, nulls, blank texts and exact number of distinct values.
 
-    One scan turns every cell into a narrow row with one slot per data type, which spares the
-    cost of printing values as text. Counting per column and value combines on the map side and
-    spreads even a column with a single value.
+    The columns of each type are stacked and counted together, so every column is read once and
+    no value is printed as text. Counting per column and value combines on the map side and
+    spreads even a column that holds a single value.
     """
-    slots = {kind: f"as_{kind}" for _, kind in [*rows.dtypes, (None, "string")]}
-    cells = [
-        f"{position}, " + ", ".join(f"`{name}`" if slot == kind else "NULL" for slot in slots)
-        for position, (name, kind) in enumerate(rows.dtypes)
-    ]
-    frequencies = (
-        rows.selectExpr(
-            f"stack({len(cells)}, {', '.join(cells)}) AS (position, {', '.join(slots.values())})"
-        )
-        .groupBy("position", *slots.values())
-        .agg(F.count("*").alias("rows"))
-    )
-    is_null = F.least(F.lit(True), *map(F.isnull, slots.values()))
-    counts = frequencies.groupBy("position").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
-        F.sum(F.when(F.trim("as_string") == "", F.col("rows"))).alias("blank_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-    )
+    kinds = sorted({kind for _, kind in rows.dtypes})
+    counts = union_all(_profile_of_type(rows, kind) for kind in kinds)
     names = rows.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(rows.columns)).alias("position", "column_name")
     )

@@ -125,7 +125,8 @@ def run_trips_quarantine(
 ) -> DataFrame:
     """Write every trip that never reaches the facts, with the reason, to ``trips_quarantine``."""
     trips = TRIPS.read(spark, source_dir)
-    quarantine = Warehouse(spark, target).table("trips_quarantine").replace(dropped_trips(trips))
+    table = Warehouse(spark, target).table("trips_quarantine")
+    quarantine = table.replace(dropped_trips(trips))
     verify_accounted_for(trips, quarantine)
     return quarantine
 

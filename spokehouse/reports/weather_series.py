@@ -15,58 +15,53 @@ from spokehouse.sources.scratch import materialize
 MAX_REPORT_AGE = timedelta(hours=3)
 MAX_BRIDGED_HOURS = 24
 
+_BIN_SECONDS = 300
 
-def trips_weather_as_of(
-    trips: DataFrame, reports: DataFrame, max_age: timedelta = MAX_REPORT_AGE
-) -> DataFrame:
-    """Every trip with the weather last reported, in any city, up to ``max_age`` before its start.
-
-    Reports of one instant are averaged, and count with their most severe condition.
-
-    The search runs over the distinct seconds in which trips start, not over the trips. Those are
-    cut into periods of ``max_age``, each of which sees its own reports and those of the period
-    before, so the clock bounds every window. Trips then look up their second by equality.
-    """
-    start = F.col("start_time")
-    values = ("weather_time", "weather_condition", "temp_k", "wind_speed")
-    period = F.floor(F.col("second") / max_age.total_seconds())
 
+def _observations(reports: DataFrame, max_age_sec: int) -> DataFrame:
+    """The weather of each reported instant, and the ``last_second`` for which it is the latest."""
     most_severe = condition_of_rank(F.min(severity_rank(F.col("weather_condition"))))
-    observations = (
-        reports.where(F.isnotnull("time_num"))
-        .groupBy(F.col("time_num").alias("second"))
+    own_period = F.floor(F.col("time_num") / max_age_sec)
+    # Only a successor in the same or the next period can cut an observation short.
+    successor = F.lead("time_num").over(Window.partitionBy("period").orderBy("time_num"))
+    return (
+        reports.groupBy("time_num")
         .agg(
+            from_epoch_seconds(F.col("time_num")).alias("weather_time"),
             most_severe.alias("weather_condition"),
             F.avg("temp_k").alias("temp_k"),
             F.avg("wind_speed").alias("wind_speed"),
         )
-        .withColumn("weather_time", from_epoch_seconds(F.col("second")))
-        .select(
-            "second",
-            F.explode(F.array(period, period + 1)).alias("period"),
-            F.struct(*values).alias("observation"),
-        )
-    )
-    start_seconds = (
-        trips.where(start.isNotNull())
-        .select(epoch_seconds(start).alias("second"))
-        .distinct()
-        .withColumn("period", period)
-    )
-    up_to_here = Window.partitionBy("period").orderBy("second", F.isnull("observation"))
-    weather_by_second = (
-        observations.unionByName(start_seconds, allowMissingColumns=True)
-        .withColumn("latest", F.last("observation", ignorenulls=True).over(up_to_here))
-        .where(F.isnull("observation") & F.isnotnull("latest"))
-        .select("second", "latest.*")
+        .where(F.isnotnull("weather_time"))
+        .withColumn("period", F.explode(F.array(own_period - 1, own_period)))
+        .withColumn("last_second", F.least(successor - 1, F.col("time_num") + max_age_sec))
+        .where(F.col("period") == own_period)
+        .drop("period")
     )
 
-    is_recent = start <= F.col("weather_time") + F.lit(max_age)
-    return (
-        Lookup(materialize(weather_by_second), ["second"])
-        .join(trips.select("bike_id", "row_num", start), on=[epoch_seconds(start)])
-        .withColumns({name: F.when(is_recent, F.col(name)) for name in values})
-    )
+
+def trips_weather_as_of(
+    trips: DataFrame, reports: DataFrame, max_age: timedelta = MAX_REPORT_AGE
+) -> DataFrame:
+    """Every trip with the weather last reported, in any city, up to ``max_age`` before its start.
+
+    Reports of one instant are averaged, and count with their most severe condition.
+
+    Each observation is listed under the five-minute bins in which it is the latest, and a trip
+    looks only into the bin of its start. The clock bounds what a bin holds, and while the list
+    is small enough to broadcast, the trips are neither sorted nor shuffled.
+    """
+    start, first, last = map(F.col, ("start_time", "time_num", "last_second"))
+    bins = F.sequence(F.floor(first / _BIN_SECONDS), F.floor(last / _BIN_SECONDS))
+    observations = _observations(reports, int(max_age.total_seconds()))
+    by_bin = Lookup(materialize(observations.withColumn("bin", F.explode(bins))), ["bin"])
+
+    second = F.col("second")
+    return by_bin.join(
+        trips.select("bike_id", "row_num", start, epoch_seconds(start).alias("second")),
+        on=[F.floor(second / _BIN_SECONDS)],
+        where=second.between(first, last) & (start <= F.col("weather_time") + F.lit(max_age)),
+    ).drop("second", "time_num", "last_second")
 
 
 def weather_hourly_filled(reports: DataFrame, max_hours: int = MAX_BRIDGED_HOURS) -> DataFrame:

@@ -99,7 +99,7 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows without touching the stored files, and return the whole table."""
-        return self.rewrite((), self.clustered(rows), marks)
+        return self.rewrite((), rows, marks)
 
     def rewrite(
         self, partitions: Collection[str], rows: DataFrame, marks: Marks | None = None

@@ -22,8 +22,6 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

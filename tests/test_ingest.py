@@ -1,6 +1,9 @@
 """Parsing and storing landed lines. The damaged lines are made up for the tests."""
 
+import csv
+import io
 import json
+from random import Random
 
 import pytest
 
@@ -40,6 +43,20 @@ def test_trip_lines_get_the_first_verdict_that_applies(spark):
     assert (first.start_station_name, first.user_type) == ('Quay, "Old"', None)
 
 
+def test_any_station_name_survives_being_written_and_parsed(spark):
+    random = Random(2)
+    names = ["".join(random.choices('a ,"\\#\'\t\r\nø🚲', k=random.randint(1, 6))) for _ in range(2000)]
+
+    def written(name):
+        line = io.StringIO()
+        csv.writer(line).writerow([7, *[None] * 4, name, *[None] * 10])
+        return line.getvalue().removesuffix("\r\n")
+
+    landed = lines(*map(written, names), "7,,,,,a\rb\nc,,,,,,,,,,")
+    parsed = parse_trip_lines(frame(spark, TRIP_LINES, landed))
+    assert_same_rows(parsed["line_num", "start_station_name"], enumerate([*names, "a\rb\nc"], 1))
+
+
 def test_weather_lines_get_the_first_verdict_that_applies(spark):
     verdicts = {
         WEATHER_LINE: None,
