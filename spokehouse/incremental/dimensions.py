@@ -21,7 +21,6 @@ from spokehouse.models.staging import (
     STATION_ATTRIBUTES,
     latest_stations,
     station_sightings,
-    stg_station,
     stg_trips,
     stg_weather,
 )
@@ -58,17 +57,16 @@ def _best_of_each(stored: DataFrame, incoming: DataFrame, key: str, *better: Col
 
 
 def merge_stations(
-    table: Table, trips: DataFrame, run_time: datetime, marks: Marks | None = None
+    table: Table, sightings: DataFrame, run_time: datetime, marks: Marks | None = None
 ) -> DataFrame:
-    """Merge cleansed trips into the station dimension, so that it equals a full build.
+    """Merge sightings into the station dimension, so that it equals a full build.
 
     A stored member stands in for all earlier sightings of its station, so the order in which
     deliveries are merged does not matter, and stale sightings change nothing.
     """
     if not table.exists():
-        return table.replace(dim_station(stg_station(trips, run_time), run_time), marks)
+        return table.replace(dim_station(latest_stations(sightings), run_time), marks)
     stored = table.read()
-    sightings = station_sightings(trips)
     sightings = sightings.unionByName(real_stations(stored).select(*sightings.columns))
     members = dim_station(latest_stations(sightings), run_time)
     return table.replace(_keeping_run_times(members, stored), marks)
@@ -95,8 +93,9 @@ def merge_trip_dimensions(
     warehouse: Warehouse, trips: DataFrame, run_time: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """Merge cleansed trips into the station and user type dimensions; return both as stored."""
+    sightings = station_sightings(trips)
     with SparkThreads(warehouse.spark, 2) as pool:
-        stations = pool.submit(merge_stations, warehouse.table("dim_station"), trips, run_time)
+        stations = pool.submit(merge_stations, warehouse.table("dim_station"), sightings, run_time)
         types = pool.submit(merge_user_types, warehouse.table("dim_user_type"), trips, run_time)
     return stations.result(), types.result()
 
@@ -126,9 +125,9 @@ def run_dim_station_upsert(
     """Merge the next delivery of trips into ``dim_station`` and say what became of each station."""
     table = Warehouse(spark, target).table("dim_station")
     if not table.exists():
-        merge_stations(table, TRIPS.read(spark, source_dir), run_time)
+        merge_stations(table, station_sightings(TRIPS.read(spark, source_dir)), run_time)
     before = table.read()
-    after = merge_stations(table, TRIPS_DELTA.read(spark, source_dir), run_time)
+    after = merge_stations(table, station_sightings(TRIPS_DELTA.read(spark, source_dir)), run_time)
     members = real_stations(after).select(*STATION_COLUMNS)
     return _with_action(members, before, "station_sk", STATION_ATTRIBUTES, "unchanged")
 

@@ -58,14 +58,14 @@ def append_trips(
     """
     before = fact.read()
     is_new = is_past_mark(before)
-    after = fact.append(_fact_rows(warehouse, delivery, delivery.where(is_new), run_time))
+    fact.append(_fact_rows(warehouse, delivery, delivery.where(is_new), run_time))
 
     outcome = F.when(is_new, "appended").otherwise("skipped")
     tallies = union_all(
         [
             before.select("trip_date", F.lit("trips_before").alias("tally")),
             delivery.where(is_admitted()).select("trip_date", outcome.alias("tally")),
-            after.select("trip_date", F.lit("trips_after").alias("tally")),
+            fact.read().select("trip_date", F.lit("trips_after").alias("tally")),
         ]
     )
     names = ("trips_before", "appended", "skipped", "trips_after")
@@ -105,8 +105,8 @@ def _effective_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
 
 def upsert_trips(
     warehouse: Warehouse, fact: Table, rejects: Table, delivery: DataFrame, run_time: datetime
-) -> DataFrame:
-    """Apply new, corrected and cancelled trips by business key; return the whole fact.
+) -> None:
+    """Apply new, corrected and cancelled trips by business key.
 
     Per key, the first copies with the latest load time replace the stored rows, unless one of
     those is as recent. A change that is not admitted only deletes. Rows without a key or a load
@@ -121,7 +121,7 @@ def upsert_trips(
     winners = Lookup(effective.select(*version_key), version_key).join(changes, "left_semi")
     outgoing = effective.select(*BUSINESS_KEY, F.inline("stored_dates"))
     incoming = _keyed_rows(warehouse, delivery, winners, "delta", run_time)
-    return delete_and_insert(fact, outgoing, incoming, BUSINESS_KEY)
+    delete_and_insert(fact, outgoing, incoming, BUSINESS_KEY)
 
 
 def run_fact_trip_append(
@@ -152,8 +152,8 @@ def run_fact_trip_upsert(
         trips = TRIPS.read(spark, source_dir)
         fact.replace(_keyed_rows(warehouse, trips, trips, "stored", run_time))
     rejects = warehouse.table("fact_trip_keyed_rejects")
-    delivery = TRIPS_DELTA.read(spark, source_dir)
-    return upsert_trips(warehouse, fact, rejects, delivery, run_time).select(
+    upsert_trips(warehouse, fact, rejects, TRIPS_DELTA.read(spark, source_dir), run_time)
+    return fact.read().select(
         *BUSINESS_KEY,
         "trip_date",
         "start_time",

@@ -28,8 +28,8 @@ def ingest_lines(
     is_malformed = F.col("error_reason").eqNullSafe(MALFORMED)
     with cached(parse(unseen(parsed, lines, DELIVERY_KEY))) as verdicts:
         malformed = verdicts.where(is_malformed).select(*LINE_SCHEMA.names, "error_reason")
-        set_aside = append_unseen(quarantine, malformed, DELIVERY_KEY)
-        well_formed = parsed.append(verdicts.where(~is_malformed))
-    return well_formed.unionByName(
-        set_aside.withColumn("is_valid", F.lit(False)), allowMissingColumns=True
-    ).drop("load_ts", "raw_record")
+        append_unseen(quarantine, malformed, DELIVERY_KEY)
+        parsed.append(verdicts.where(~is_malformed))
+    set_aside = quarantine.read().withColumn("is_valid", F.lit(False))
+    stored = parsed.read().unionByName(set_aside, allowMissingColumns=True)
+    return stored.drop("load_ts", "raw_record")

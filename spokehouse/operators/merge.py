@@ -17,30 +17,31 @@ def _without(table: Table, partitions: set[str], keys: DataFrame) -> DataFrame:
 
 def delete_and_insert(
     table: Table, outgoing: DataFrame, incoming: DataFrame, key: Sequence[str]
-) -> DataFrame:
+) -> None:
     """In one step, delete the stored rows with a key in ``outgoing`` and add ``incoming``.
 
     ``outgoing`` holds the keys with the column that the table is partitioned by, and is scanned
-    several times. Only its partitions are read and rewritten. Returns the whole table.
+    several times. Only its partitions are read and rewritten.
     """
     touched = table.partitions_of(outgoing)
     kept = _without(table, touched, outgoing.select(*key))
-    return table.rewrite(touched, kept.unionByName(table.clustered(incoming)))
+    table.rewrite(touched, kept.unionByName(table.clustered(incoming)))
 
 
 def upsert(
     table: Table, changes: DataFrame, key: Sequence[str], marks: Marks | None = None
-) -> DataFrame:
-    """Insert ``changes``, replacing stored rows of the same key, and return the whole table.
+) -> None:
+    """Insert ``changes``, replacing stored rows of the same key.
 
     The key must determine the partition. Only the partitions of the changes are rewritten.
     """
     if not table.exists():
-        return table.append(table.clustered(changes), marks)
-    with cached(table.clustered(changes)) as placed:
-        touched = table.partitions_of(placed)
-        kept = _without(table, touched, placed.select(*key))
-        return table.rewrite(touched, table.clustered(kept.unionByName(placed)), marks)
+        table.append(table.clustered(changes), marks)
+        return
+    with cached(changes):
+        touched = table.partitions_of(changes)
+        kept = _without(table, touched, changes.select(*key))
+        table.rewrite(touched, table.clustered(kept.unionByName(changes)), marks)
 
 
 def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,6 +52,6 @@ def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return Lookup(seen, key, match_nulls=True).join(rows, "left_anti")
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append, in few files, the rows with a new key; so a repeated load adds nothing."""
-    return table.append(table.clustered(unseen(table, rows, key)))
+    table.append(table.clustered(unseen(table, rows, key)))

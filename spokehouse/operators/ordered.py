@@ -31,8 +31,9 @@ def with_running_totals(
     The summed columns must not be null.
     """
     rows = materialize(rows)
-    # As one struct, the key matches on nulls, and the join and the window share one shuffle.
-    slice_key = F.struct(*group_by, *slice_by)
+    # As a struct the key matches on nulls, so the join and the window can share one shuffle. The
+    # hash in front gives their sorts a number to compare.
+    slice_key = {"_hash": F.xxhash64(*group_by, *slice_by), "_key": F.struct(*group_by, *slice_by)}
     carries = [f"_carried_{name}" for name in totals]
 
     earlier_slices = (
@@ -43,15 +44,14 @@ def with_running_totals(
     carried = (
         rows.groupBy(*group_by, *slice_by)
         .agg(*(F.sum(column).alias(carry) for column, carry in zip(totals.values(), carries)))
-        .select(
-            slice_key.alias("_slice"),
-            *(F.sum(carry).over(earlier_slices).alias(carry) for carry in carries),
-        )
+        .withColumns({carry: F.sum(carry).over(earlier_slices) for carry in carries})
+        .withColumns(slice_key)
+        .select(*slice_key, *carries)
         .dropna(subset=carries)
     )
 
     this_slice = (
-        Window.partitionBy("_slice")
+        Window.partitionBy(*slice_key)
         .orderBy(*_ascending(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -60,10 +60,10 @@ def with_running_totals(
         for (name, column), carry in zip(totals.items(), carries)
     }
     return (
-        rows.withColumn("_slice", slice_key)
-        .join(carried, "_slice", "left")
+        rows.withColumns(slice_key)
+        .join(carried, list(slice_key), "left")
         .withColumns(running)
-        .drop("_slice", *carries)
+        .drop(*slice_key, *carries)
     )
 
 

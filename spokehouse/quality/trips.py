@@ -1,11 +1,14 @@
 """Trips that are dropped, contradict themselves or contradict each other."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted
 from spokehouse.functions.clock import epoch_seconds, hour_number
 from spokehouse.models.staging import read_admitted_trips
+from spokehouse.operators.bursts import along_timeline, bursts, start_period
 from spokehouse.operators.frames import all_present
 from spokehouse.operators.lookup import Lookup
 from spokehouse.operators.ordered import with_running_totals
@@ -13,6 +16,9 @@ from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 
+_SPAN = ("bike_id", "start_time", "stop_time")
+_BURST_LENGTH = timedelta(minutes=5)
+
 
 class UnaccountedRows(RuntimeError):
     """The admitted and the quarantined trips together are not the rows of the source."""
@@ -83,22 +89,33 @@ def inconsistent_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_trips(trips: DataFrame) -> DataFrame:
-    """The trips during which their bike was on other trips too, with the number of those.
+def _suspects(timed: DataFrame) -> DataFrame:
+    """The trips less those that surely overlap nothing, which in a sound feed are nearly all."""
+    is_crowded = (
+        (F.col("trips") > 1)
+        | (F.col("busy_until") > F.col("start_time"))
+        | (F.lead("start_time").over(along_timeline()) < F.col("stop_time"))
+    )
+    key = ["bike_id", "period"]
+    crowded = bursts(timed, _BURST_LENGTH).withColumn("is_crowded", is_crowded).where("is_crowded")
+    return Lookup(materialize(crowded.select(*key)), key).join(
+        timed, "left_semi", on=[F.col("bike_id"), start_period(_BURST_LENGTH)]
+    )
+
+
+def _overlap_counts(timed: DataFrame) -> DataFrame:
+    """For each span of a bike, how many other trips a trip over that span overlaps.
 
     No pairs are formed. A trip meets all trips that start before it stops, except for those that
     have stopped by the time it starts; both numbers are running totals along the bike's timeline.
     """
-    period = ["bike_id", "start_time", "stop_time"]
-    timed = trips.where(F.isnotnull("bike_id") & (F.col("stop_time") > F.col("start_time")))
-
     copies, none = F.col("copies"), F.lit(0).cast("long")
     start = F.struct(F.col("start_time").alias("at"), copies.alias("starts"), none.alias("stops"))
     stop = F.struct(F.col("stop_time").alias("at"), none.alias("starts"), copies.alias("stops"))
     events = (
-        timed.groupBy(*period)
+        timed.groupBy(*_SPAN)
         .agg(F.count("*").alias("copies"))
-        .select(*period, F.inline(F.array(start, stop)))
+        .select(*_SPAN, F.inline(F.array(start, stop)))
         .withColumn("hour", hour_number(epoch_seconds(F.col("at"))))
     )
     # At one instant the stops sort first, so trips that only touch don't overlap.
@@ -110,14 +127,15 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
         order_by=["at", "starts"],
     )
     met = F.sum(F.when(F.col("stops") > 0, F.col("started")).otherwise(-F.col("stopped")))
-    overlaps = (
-        timeline.groupBy(*period)
-        .agg((met - 1).alias("overlap_count"))
-        .where(F.col("overlap_count") > 0)
-    )
-    return Lookup(materialize(overlaps), period).join(
-        timed.select("bike_id", "row_num", "start_time", "stop_time"), "inner"
-    )
+    return timeline.groupBy(*_SPAN).agg((met - 1).alias("overlap_count"))
+
+
+def overlapping_trips(trips: DataFrame) -> DataFrame:
+    """The trips during which their bike was on other trips too, with the number of those."""
+    timed = trips.where(F.isnotnull("bike_id") & (F.col("stop_time") > F.col("start_time")))
+    suspects = materialize(_suspects(timed.select("bike_id", "row_num", "start_time", "stop_time")))
+    overlaps = materialize(_overlap_counts(suspects).where(F.col("overlap_count") > 0))
+    return Lookup(overlaps, _SPAN).join(suspects, "inner")
 
 
 def run_trips_quarantine(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import SECONDS_PER_DAY, epoch_seconds, hour_number
 from spokehouse.models.staging import ROUTE, read_admitted_trips
+from spokehouse.operators.bursts import along_timeline, bursts
 from spokehouse.operators.frames import all_present
 from spokehouse.operators.ordered import with_previous_row, with_running_totals
 
@@ -100,25 +101,15 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
 def bike_trip_chains(trips: DataFrame, max_pause: timedelta = MAX_PAUSE_IN_CHAIN) -> DataFrame:
     """Each bike's numbered chains of trips with no pause longer than ``max_pause`` between them.
 
-    Trips that start within one period of that length always share a chain. They are merged first,
-    so a bike's window holds at most one row per period, however many trips the bike has.
+    Trips that start within one period of that length always share a chain, so whole bursts of
+    them are chained.
     """
-    period = F.floor(epoch_seconds(F.col("start_time")) / int(max_pause.total_seconds()))
-    bursts = (
-        trips.where(F.isnotnull("bike_id") & (F.col("stop_time") >= F.col("start_time")))
-        .groupBy("bike_id", period.alias("period"))
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("stop_time").alias("stop_time"),
-            F.count("*").alias("trips"),
-        )
-    )
-    in_order = Window.partitionBy("bike_id").orderBy("start_time")
-    last_stop = F.max("stop_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_chain = F.when(F.col("start_time") <= last_stop + F.lit(max_pause), 0).otherwise(1)
+    timed = trips.where(F.isnotnull("bike_id") & (F.col("stop_time") >= F.col("start_time")))
+    continues = F.col("start_time") <= F.col("busy_until") + F.lit(max_pause)
     return (
-        bursts.withColumn("opens_chain", opens_chain)
-        .withColumn("chain_num", F.sum("opens_chain").over(in_order).cast("int"))
+        bursts(timed, max_pause)
+        .withColumn("opens_chain", F.when(continues, 0).otherwise(1))
+        .withColumn("chain_num", F.sum("opens_chain").over(along_timeline()).cast("int"))
         .groupBy("bike_id", "chain_num")
         .agg(
             F.min("start_time").alias("chain_start"),

@@ -22,6 +22,7 @@ from spokehouse.sources.inputs import SchemaMismatch
 from spokehouse.sources.scratch import shared_folder
 
 HASH_BUCKETS = 16
+MAX_FOLDERS_PER_PARTITION = 200
 _PARTITION_COLUMN = "part"
 _ONLY_PARTITION = "all"
 
@@ -97,22 +98,27 @@ class Table:
         self._publish(current, rows.schema, self._partition_by, folders, marks)
         return self.read()
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Add rows without touching the stored files, and return the whole table."""
-        return self.rewrite((), rows, marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add rows without touching the stored files."""
+        self.rewrite((), rows, marks)
 
     def rewrite(
-        self, partitions: Collection[str], rows: DataFrame, marks: Marks | None = None
-    ) -> DataFrame:
-        """In one step, empty ``partitions`` and add ``rows`` wherever they belong."""
+        self, emptied: Collection[str], rows: DataFrame, marks: Marks | None = None
+    ) -> None:
+        """In one step, empty some partitions and add ``rows`` wherever they belong."""
         current = self.version()
         if current.number:
             rows = self._in_stored_layout(rows, StructType.fromJson(current.schema))
-        folders = {name: kept for name, kept in current.folders.items() if name not in partitions}
+        folders = {name: kept for name, kept in current.folders.items() if name not in emptied}
         for name, added in self.stage(rows, current.partition_by).items():
             folders[name] = folders.get(name, []) + added
         self._publish(current, rows.schema, current.partition_by, folders, marks)
-        return self.read()
+
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite, with the same rows, the partitions that many appends have left in pieces."""
+        folders = self.version().folders
+        if scattered := [name for name in folders if len(folders[name]) > max_folders]:
+            self.rewrite(scattered, self.clustered(self.read(scattered)))
 
     def mark(self, marks: Marks) -> None:
         """Record that a build or batch is included, although it changed no row."""

@@ -62,7 +62,10 @@ def feed(
 
     The checkpoint lies in the table's folder, so calling this again resumes. Spark repeats the
     batch that was under way at a stop; the table's mark tells whether that batch was stored.
+
+    Nothing that ``apply`` does reaches the file scan, so narrow the stream down beforehand.
     """
+    no_rows = table.spark.read.schema(stream.schema).parquet()
 
     def apply_once(batch: DataFrame, number: int) -> None:
         stored = table.version().marks.get(STREAM_MARK, -1)
@@ -71,8 +74,10 @@ def feed(
         if number == stored:
             # Stateful operators commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
-            apply(batch, {STREAM_MARK: number})
+            return
+        # The union moves the batch out of the stream's session, which may lack adaptive execution.
+        apply(no_rows.unionByName(batch), {STREAM_MARK: number})
+        table.compact()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -87,7 +92,7 @@ def feed(
     finally:
         query.stop()
     if not table.exists():
-        apply(table.spark.read.schema(stream.schema).parquet(), {})
+        apply(no_rows, {})
     return table.read()
 
 

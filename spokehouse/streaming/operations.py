@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted, is_valid_first_copy
@@ -19,7 +19,7 @@ from spokehouse.streaming.feed import CATCH_UP, Pace, feed, feed_updates, read_s
 
 RECORD_KEY = ("bike_id", "row_num", "start_time", "stop_time", *ROUTE, "row_hash")
 
-WINDOW_KEY = ("station_id", "window_start")
+WINDOW_KEY = ("station_id", "window_start", "window_end")
 WINDOW_LENGTH = "60 minutes"
 WINDOW_SLIDE = "15 minutes"
 BUSY_DEPARTURES = 2
@@ -31,9 +31,9 @@ def _stored_matches(table: Table, rows: DataFrame, key: tuple[str, ...]) -> Data
     return Lookup(rows.select(*key), key, match_nulls=True).join(nearby, "left_semi")
 
 
-def append_new_records(table: Table, trips: DataFrame, marks: Marks) -> None:
-    """Append each valid record of a batch once, unless the table holds it already."""
-    records = trips.where(F.col("is_valid")).select(*RECORD_KEY).distinct()
+def append_new_records(table: Table, arrivals: DataFrame, marks: Marks) -> None:
+    """Append each record of a batch once, unless the table holds it already."""
+    records = arrivals.distinct()
     if not table.exists():
         table.append(records, marks)
         return
@@ -41,43 +41,42 @@ def append_new_records(table: Table, trips: DataFrame, marks: Marks) -> None:
         table.append(records.subtract(_stored_matches(table, records, RECORD_KEY)), marks)
 
 
-def departure_windows(trips: DataFrame) -> DataFrame:
-    """The admitted departures of each station in each sliding window that has any."""
+def _window_totals() -> list[Column]:
+    return [
+        F.sum("departures").alias("departures"),
+        F.min("first_departure").alias("first_departure"),
+        F.max("last_departure").alias("last_departure"),
+    ]
+
+
+def departure_windows(departures: DataFrame) -> DataFrame:
+    """Each sliding window in which a ``station_id`` has a ``start_time``, with their number.
+
+    Departures are counted per quarter of an hour before they are copied into their four windows.
+    """
     return (
-        trips.where(is_admitted() & all_present("start_station_id", "start_time"))
-        .groupBy("start_station_id", F.window("start_time", WINDOW_LENGTH, WINDOW_SLIDE))
+        departures.groupBy("station_id", F.window("start_time", WINDOW_SLIDE)["start"])
         .agg(
             F.count("*").alias("departures"),
             F.min("start_time").alias("first_departure"),
             F.max("start_time").alias("last_departure"),
         )
-        .select(
-            F.col("start_station_id").alias("station_id"),
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "departures",
-            "first_departure",
-            "last_departure",
-        )
+        .withColumn("span", F.window("first_departure", WINDOW_LENGTH, WINDOW_SLIDE))
+        .withColumns({"window_start": F.col("span.start"), "window_end": F.col("span.end")})
+        .groupBy(*WINDOW_KEY)
+        .agg(*_window_totals())
     )
 
 
-def add_departures(table: Table, trips: DataFrame, marks: Marks) -> None:
+def add_departures(table: Table, departures: DataFrame, marks: Marks) -> None:
     """Add a batch's departures to the stored windows, opening those that are new."""
-    windows = departure_windows(trips)
+    windows = departure_windows(departures)
     if not table.exists():
         table.append(windows, marks)
         return
     with cached(windows):
-        totals = (
-            windows.unionByName(_stored_matches(table, windows, WINDOW_KEY))
-            .groupBy(*WINDOW_KEY, "window_end")
-            .agg(
-                F.sum("departures").alias("departures"),
-                F.min("first_departure").alias("first_departure"),
-                F.max("last_departure").alias("last_departure"),
-            )
-        )
+        so_far = _stored_matches(table, windows, WINDOW_KEY)
+        totals = windows.unionByName(so_far).groupBy(*WINDOW_KEY).agg(*_window_totals())
         upsert(table, totals, WINDOW_KEY, marks)
 
 
@@ -128,10 +127,11 @@ def bike_states(staged_trips: DataFrame) -> DataFrame:
 def run_stream_trip_dedup(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Pass each valid trip record on to ``live_trip_records`` once, whichever delivery brings it."""
+    """Append each valid trip record to ``live_trip_records`` once, whichever delivery has it."""
     table = Warehouse(spark, target).table("live_trip_records", dated_by="start_time")
     earlier, later = (read_stream(spark, s, source_dir, pace) for s in (TRIPS, TRIPS_DELTA))
-    return feed(earlier.unionByName(later), table, partial(append_new_records, table), pace)
+    records = earlier.unionByName(later).where(F.col("is_valid")).select(*RECORD_KEY)
+    return feed(records, table, partial(append_new_records, table), pace)
 
 
 def run_stream_station_windows(
@@ -139,8 +139,12 @@ def run_stream_station_windows(
 ) -> DataFrame:
     """Count departures in sliding hours in ``live_station_windows``; report the busy windows."""
     table = Warehouse(spark, target).table("live_station_windows", dated_by="window_start")
-    trips = read_stream(spark, TRIPS, source_dir, pace)
-    windows = feed(trips, table, partial(add_departures, table), pace)
+    departures = (
+        read_stream(spark, TRIPS, source_dir, pace)
+        .where(is_admitted() & all_present("start_station_id", "start_time"))
+        .select(F.col("start_station_id").alias("station_id"), "start_time")
+    )
+    windows = feed(departures, table, partial(add_departures, table), pace)
     return windows.where(F.col("departures") >= BUSY_DEPARTURES)
 
 

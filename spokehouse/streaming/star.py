@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.functions.admission import is_first_copy
 from spokehouse.incremental.dimensions import (
     STATION_COLUMNS,
     merge_stations,
@@ -11,12 +12,14 @@ from spokehouse.incremental.dimensions import (
 )
 from spokehouse.models.daily import trips_per_day
 from spokehouse.models.facts import fact_trip
-from spokehouse.models.staging import stg_trips
+from spokehouse.models.staging import station_sightings, stg_trips
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Marks, Warehouse
 from spokehouse.streaming.feed import CATCH_UP, Pace, feed, feed_updates, read_stream
 
+_UNUSED_TEXTS = ("error_reason", "file_name", "row_hash", "raw_record")
+
 
 def run_stream_fact_trip(
     spark: SparkSession,
@@ -40,7 +43,8 @@ def run_stream_fact_trip(
         stations, user_types = merge_trip_dimensions(warehouse, trips, now)
         fact.append(fact_trip(stg_trips(trips, now), stations, user_types, now), marks)
 
-    rows = feed(read_stream(spark, TRIPS, source_dir, pace), fact, append, pace)
+    arriving = read_stream(spark, TRIPS, source_dir, pace).where(is_first_copy())
+    rows = feed(arriving.drop(*_UNUSED_TEXTS), fact, append, pace)
     return rows.drop("fact_load_ts_utc", "fact_load_ts_nz")
 
 
@@ -54,11 +58,11 @@ def run_stream_dim_station(
     """Keep ``dim_station`` current from arriving trips; an older load never beats a newer one."""
     dimension = Warehouse(spark, target).table("dim_station")
 
-    def merge(trips: DataFrame, marks: Marks) -> None:
-        merge_stations(dimension, trips, pace.batch_time(run_time), marks)
+    def merge(sightings: DataFrame, marks: Marks) -> None:
+        merge_stations(dimension, sightings, pace.batch_time(run_time), marks)
 
-    rows = feed(read_stream(spark, TRIPS, source_dir, pace), dimension, merge, pace)
-    return rows.select(*STATION_COLUMNS)
+    arriving = station_sightings(read_stream(spark, TRIPS, source_dir, pace))
+    return feed(arriving, dimension, merge, pace).select(*STATION_COLUMNS)
 
 
 def run_stream_trips_daily(

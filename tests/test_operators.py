@@ -91,4 +91,5 @@ def test_upsert_and_unseen_treat_null_as_a_key(spark, target):
     upsert(table, small_frame(spark, id=[1, 2, None], name=["a", "b", "c"]), ["id"])
     changes = small_frame(spark, id=[2, None, 3], name=["B", "C", "D"])
     assert_same_rows(unseen(table, changes, ["id"]), [(3, "D")])
-    assert_same_rows(upsert(table, changes, ["id"]), [(1, "a"), (2, "B"), (None, "C"), (3, "D")])
+    upsert(table, changes, ["id"])
+    assert_same_rows(table.read(), [(1, "a"), (2, "B"), (None, "C"), (3, "D")])

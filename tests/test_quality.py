@@ -23,7 +23,8 @@ def test_touching_trips_do_not_overlap_but_copies_and_endless_trips_do(spark):
         *[ride(30, 40, row_num=3)] * 2,
         ride(35, 36, row_num=4) | {"stop_time": datetime(9999, 12, 31)},
         ride(5000, 5010, row_num=5),
-        ride(30, 40, row_num=6, bike_id=2),
+        ride(30, 31, row_num=6, bike_id=2),
+        ride(31, 40, row_num=7, bike_id=2),
     ]
     overlaps = overlapping_trips(staged_trips(spark, rows))
     assert_same_rows(overlaps.select("row_num", "overlap_count"), [(3, 2), (3, 2), (4, 3), (5, 1)])

@@ -41,7 +41,8 @@ def test_extra_columns_and_column_order_do_not_matter(spark):
 
 def test_rewrite_leaves_the_files_of_other_partitions(spark, dated):
     others = set(dated.read(["2021-02-01", "undated"]).inputFiles())
-    after = dated.rewrite(["2021-01-01"], small_frame(spark, n=[4], day=[FEBRUARY]))
+    dated.rewrite(["2021-01-01"], small_frame(spark, n=[4], day=[FEBRUARY]))
+    after = dated.read()
     assert_same_rows(after, [(FEBRUARY, 2), (None, 3), (FEBRUARY, 4)])
     assert len(others) == 2 and others < set(after.inputFiles())
 
@@ -80,15 +81,26 @@ def test_table_keeps_its_partitioning_until_it_is_replaced(spark, target, dated,
     assert set(table.version().folders) == {"2021-01-05", "2021-02-05", "undated"}
 
 
+def test_compaction_joins_scattered_partitions_and_keeps_rows_and_marks(spark, dated):
+    for batch in range(2):
+        dated.append(small_frame(spark, day=[JANUARY], n=[4]), {"stream": batch})
+    rows, before = dated.read(), dated.version()
+    dated.compact(max_folders=2)
+    after = dated.version()
+    assert len(after.folders["2021-01-01"]) == 1
+    assert (after.folders["undated"], after.marks) == (before.folders["undated"], {"stream": 1})
+    assert_same_rows(dated.read(), rows)
+
+
 def test_table_is_whole_without_its_unused_folders(spark, dated, tmp_path):
-    rows = dated.rewrite(["undated"], small_frame(spark, day=[JANUARY], n=[4]))
+    dated.rewrite(["undated"], small_frame(spark, day=[JANUARY], n=[4]))
     (unused,) = map(Path, dated.unused_folders())
     shutil.copytree(
         dated.location,
         tmp_path / "copy" / "dated",
         ignore=lambda folder, _names: [unused.name] if Path(folder) == unused.parent else [],
     )
-    assert_same_rows(Warehouse(spark, str(tmp_path / "copy")).table("dated").read(), rows)
+    assert_same_rows(Warehouse(spark, str(tmp_path / "copy")).table("dated").read(), dated.read())
 
 
 def test_journal_finds_its_last_entry_and_refuses_a_taken_number(spark, target):
