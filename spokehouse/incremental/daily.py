@@ -46,7 +46,8 @@ def restate_days(
     )
     touched = summary.partitions_of(summary.read().where(is_restated))
     kept = summary.read(touched).where(~is_restated)
-    return summary.rewrite(touched, summary.clustered(kept.unionByName(restated)))
+    summary.rewrite(touched, summary.clustered(kept.unionByName(restated)))
+    return summary.read()
 
 
 def run_trips_daily_refresh(

@@ -9,12 +9,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.clock import run_stamps
 from spokehouse.functions.keys import UNKNOWN_ID, surrogate_key
 from spokehouse.models.dimensions import (
+    CITY_ATTRIBUTES,
     WEATHER_ATTRIBUTES,
+    city_members,
+    dim_city,
     dim_station,
     dim_user_type,
     dim_weather,
+    is_unknown_city,
     real_stations,
 )
 from spokehouse.models.staging import (
@@ -89,6 +94,18 @@ def merge_weather(table: Table, weather: DataFrame, run_time: datetime) -> DataF
     return table.replace(members)
 
 
+def merge_cities(table: Table, weather: DataFrame, run_time: datetime) -> DataFrame:
+    """Merge cleansed weather into the city dimension, so that its members equal a full build's."""
+    staged = stg_weather(weather, run_time)
+    if not table.exists():
+        return table.replace(dim_city(staged, run_time))
+    stored = table.read()
+    described = staged.unionByName(stored.where(~is_unknown_city()), allowMissingColumns=True)
+    members = city_members(described).select("*", *run_stamps("dim", run_time))
+    unknown = stored.where(is_unknown_city())
+    return table.replace(unknown.unionByName(_keeping_run_times(members, stored)))
+
+
 def merge_trip_dimensions(
     warehouse: Warehouse, trips: DataFrame, run_time: datetime
 ) -> tuple[DataFrame, DataFrame]:
@@ -101,17 +118,17 @@ def merge_trip_dimensions(
 
 
 def _with_action(
-    after: DataFrame, before: DataFrame, key: str, compared: Sequence[str], untouched: str
+    after: DataFrame, before: DataFrame, key: Sequence[str], compared: Sequence[str], untouched: str
 ) -> DataFrame:
     """Say of each member whether a merge inserted it, or updated any of the compared columns."""
     action = (
-        F.when(F.col(f"old.{key}").isNull(), "inserted")
+        F.when(F.isnull("old.dim_load_ts_utc"), "inserted")
         .when(equal_or_both_null("new", "old", compared), untouched)
         .otherwise("updated")
     )
     return (
         after.alias("new")
-        .join(before.alias("old"), F.col(f"new.{key}") == F.col(f"old.{key}"), "left")
+        .join(before.alias("old"), equal_or_both_null("new", "old", key), "left")
         .select("new.*", action.alias("action"))
     )
 
@@ -122,14 +139,14 @@ def run_dim_station_upsert(
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Merge the next delivery of trips into ``dim_station`` and say what became of each station."""
+    """Merge the next trips into ``dim_station`` and say what became of each station."""
     table = Warehouse(spark, target).table("dim_station")
     if not table.exists():
         merge_stations(table, station_sightings(TRIPS.read(spark, source_dir)), run_time)
     before = table.read()
     after = merge_stations(table, station_sightings(TRIPS_DELTA.read(spark, source_dir)), run_time)
     members = real_stations(after).select(*STATION_COLUMNS)
-    return _with_action(members, before, "station_sk", STATION_ATTRIBUTES, "unchanged")
+    return _with_action(members, before, ["station_sk"], STATION_ATTRIBUTES, "unchanged")
 
 
 def run_dim_weather_upsert(
@@ -138,7 +155,7 @@ def run_dim_weather_upsert(
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Merge the next delivery of weather into ``dim_weather`` and say what became of each member."""
+    """Merge the next weather into ``dim_weather`` and say what became of each member."""
     table = Warehouse(spark, target).table("dim_weather")
     if not table.exists():
         merge_weather(table, WEATHER.read(spark, source_dir), run_time)
@@ -147,4 +164,36 @@ def run_dim_weather_upsert(
     members = after.where(F.col("weather_sk") != surrogate_key(UNKNOWN_ID)).select(
         "weather_sk", "weather_id", *WEATHER_ATTRIBUTES, "src_load_ts_utc"
     )
-    return _with_action(members, before, "weather_sk", ["src_load_ts_utc"], "kept")
+    return _with_action(members, before, ["weather_sk"], ["src_load_ts_utc"], "kept")
+
+
+def run_dim_city_upsert(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Merge the next weather into ``dim_city`` and say what became of each member."""
+    table = Warehouse(spark, target).table("dim_city")
+    if not table.exists():
+        merge_cities(table, WEATHER.read(spark, source_dir), run_time)
+    before = table.read().where(~is_unknown_city())
+    after = merge_cities(table, WEATHER_DELTA.read(spark, source_dir), run_time)
+    members = after.where(~is_unknown_city()).drop(*_RUN_TIMES)
+    source_times = ["src_load_ts_utc", "src_load_ts_nz"]
+    return _with_action(members, before, ["city_id", *CITY_ATTRIBUTES], source_times, "kept")
+
+
+def run_dim_user_type_upsert(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Merge the next trips into ``dim_user_type`` and say which members are new."""
+    table = Warehouse(spark, target).table("dim_user_type")
+    if not table.exists():
+        merge_user_types(table, TRIPS.read(spark, source_dir), run_time)
+    before = table.read()
+    after = merge_user_types(table, TRIPS_DELTA.read(spark, source_dir), run_time)
+    return _with_action(after.drop(*_RUN_TIMES), before, ["user_type_sk"], ["user_type"], "kept")

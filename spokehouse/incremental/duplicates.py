@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.lookup import Lookup
 from spokehouse.operators.ordered import with_running_totals
-from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA
+from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA, WEATHER, WEATHER_DELTA
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 
+_REPORTED = ("row_hash", "file_name", "load_ts", "dup_count", "dup_rank", "is_duplicate")
+
 
 def _copies_per_hash(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """For each delivered hash, how many copies are ``_delivered`` and how many ``_stored``."""
@@ -62,5 +64,12 @@ def run_trips_rank_duplicates(
 ) -> DataFrame:
     """Write the next delivery of trips, flagged against all stored ones, as ``trips_ranked``."""
     ranked = rank_duplicates(TRIPS.read(spark, source_dir), TRIPS_DELTA.read(spark, source_dir))
-    rows = Warehouse(spark, target).table("trips_ranked").replace(ranked)
-    return rows.select("row_hash", "file_name", "load_ts", "dup_count", "dup_rank", "is_duplicate")
+    return Warehouse(spark, target).table("trips_ranked").replace(ranked).select(*_REPORTED)
+
+
+def run_weather_rank_duplicates(
+    spark: SparkSession, source_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write the next weather, flagged against all stored reports, as ``weather_ranked``."""
+    ranked = rank_duplicates(WEATHER.read(spark, source_dir), WEATHER_DELTA.read(spark, source_dir))
+    return Warehouse(spark, target).table("weather_ranked").replace(ranked).select(*_REPORTED)

@@ -10,8 +10,8 @@ from spokehouse.functions.admission import is_admitted, is_first_copy
 from spokehouse.functions.clock import utc_literal
 from spokehouse.incremental.dimensions import merge_trip_dimensions
 from spokehouse.models.dimensions import real_stations
-from spokehouse.models.facts import fact_trip
-from spokehouse.models.staging import stg_trips
+from spokehouse.models.facts import TRIP_DETAILS, fact_trip
+from spokehouse.models.staging import BUSINESS_KEY, stg_trips
 from spokehouse.operators.frames import all_present, union_all
 from spokehouse.operators.lookup import Lookup
 from spokehouse.operators.merge import append_unseen, delete_and_insert
@@ -20,8 +20,6 @@ from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Table, Warehouse
 
-BUSINESS_KEY = ("bike_id", "row_num")
-
 # The high-water mark of a fact without load times.
 EMPTY_FACT_MARK = datetime(1900, 1, 1)
 
@@ -153,13 +151,4 @@ def run_fact_trip_upsert(
         fact.replace(_keyed_rows(warehouse, trips, trips, "stored", run_time))
     rejects = warehouse.table("fact_trip_keyed_rejects")
     upsert_trips(warehouse, fact, rejects, TRIPS_DELTA.read(spark, source_dir), run_time)
-    return fact.read().select(
-        *BUSINESS_KEY,
-        "trip_date",
-        "start_time",
-        "stop_time",
-        "tripduration_sec",
-        "distance_km",
-        "src_load_ts_utc",
-        "origin",
-    )
+    return fact.read().select(*BUSINESS_KEY, *TRIP_DETAILS, "origin").drop("src_load_ts_nz")

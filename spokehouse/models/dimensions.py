@@ -42,16 +42,20 @@ def _with_unknown_member(members: DataFrame, **values: Column | str | int) -> Da
     return members.sparkSession.range(1, numPartitions=1).select(*columns).unionByName(members)
 
 
-def dim_city(staged_weather: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def city_members(staged_weather: DataFrame) -> DataFrame:
     """One row per way a city has been described; one that drifts has its key on several rows."""
-    members = (
+    return (
         staged_weather.where(F.col("city_id").isNotNull())
         .groupBy("city_id", *CITY_ATTRIBUTES)
         .agg(*_last_source_times())
         .select(surrogate_key(F.col("city_id")).alias("city_sk"), "*")
     )
+
+
+def dim_city(staged_weather: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The cities that report weather, and the unknown member, whose source time is the run's."""
     return _with_unknown_member(
-        members,
+        city_members(staged_weather),
         city_sk=surrogate_key(UNKNOWN_ID),
         city_id=UNKNOWN_ID,
         city_name="Unknown",
@@ -62,6 +66,12 @@ def dim_city(staged_weather: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -
     ).select("*", *run_stamps("dim", run_time))
 
 
+def is_unknown_city() -> Column:
+    """Whether a row of the city dimension is its unknown member, and no real city -1."""
+    is_nowhere = (F.col("city_id") == UNKNOWN_ID) & F.col("country").eqNullSafe("Unknown")
+    return is_nowhere & F.col("src_load_ts_utc").eqNullSafe(F.col("dim_load_ts_utc"))
+
+
 def dim_station(stations: DataFrame, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The staged stations with their keys, and the unknown member."""
     members = stations.select(

@@ -1,15 +1,21 @@
-"""The trip fact and the daily fact."""
+"""The trip fact, a conformed variant of it, and the daily fact."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted
 from spokehouse.functions.clock import run_stamps
-from spokehouse.functions.dates import date_key
-from spokehouse.functions.keys import UNKNOWN, UNKNOWN_ID, surrogate_key, user_type_probe
+from spokehouse.functions.dates import date_key, in_calendar
+from spokehouse.functions.keys import (
+    UNKNOWN,
+    UNKNOWN_ID,
+    surrogate_key,
+    user_type_member,
+    user_type_probe,
+)
 from spokehouse.models.daily import TRIP_MEASURES, WEATHER_MEANS, stg_trips_daily
 from spokehouse.models.dimensions import dim_weather, store_trip_dimensions
 from spokehouse.models.staging import stg_trips, stg_weather
@@ -18,6 +24,17 @@ from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS, WEATHER
 from spokehouse.sources.warehouse import Warehouse
 
+# What a trip fact takes over from the staged trip.
+TRIP_DETAILS = (
+    "trip_date",
+    "start_time",
+    "stop_time",
+    "tripduration_sec",
+    "distance_km",
+    "src_load_ts_utc",
+    "src_load_ts_nz",
+)
+
 
 def fact_trip(
     staged_trips: DataFrame,
@@ -48,13 +65,32 @@ def fact_trip(
         F.coalesce("start_station_sk", surrogate_key(UNKNOWN_ID)).alias("start_station_sk"),
         F.coalesce("end_station_sk", surrogate_key(UNKNOWN_ID)).alias("end_station_sk"),
         F.coalesce("user_type_sk", surrogate_key(UNKNOWN)).alias("user_type_sk"),
-        "trip_date",
-        "start_time",
-        "stop_time",
-        "tripduration_sec",
-        "distance_km",
-        "src_load_ts_utc",
-        "src_load_ts_nz",
+        *TRIP_DETAILS,
+        *run_stamps("fact", run_time),
+    )
+
+
+def fact_trip_conformed(
+    staged_trips: DataFrame, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """The columns of ``fact_trip`` with exactly one row per trip and keys that never dangle.
+
+    Keys are made by the dimensions' own rules instead of being looked up, so there is no join. A
+    trip keeps its user type in whatever case it is spelt, and one without a station points at the
+    unknown member. ``date_key`` is null for a day that the calendar lacks.
+    """
+
+    def station_key(end: str) -> Column:
+        business_key = F.coalesce(F.col(f"{end}_station_id").cast("string"), F.lit(UNKNOWN))
+        return surrogate_key(business_key).alias(f"{end}_station_sk")
+
+    day = F.col("trip_date")
+    return staged_trips.where(is_admitted()).select(
+        F.when(in_calendar(day), date_key(day)).alias("date_key"),
+        station_key("start"),
+        station_key("end"),
+        surrogate_key(user_type_member(F.col("user_type"))).alias("user_type_sk"),
+        *TRIP_DETAILS,
         *run_stamps("fact", run_time),
     )
 
@@ -94,6 +130,17 @@ def run_fact_trip(
     return warehouse.table("fact_trip", dated_by="trip_date").replace(fact)
 
 
+def run_fact_trip_conformed(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Rebuild ``fact_trip_conformed``, a trip fact that loses no user type and dangles no key."""
+    fact = fact_trip_conformed(stg_trips(TRIPS.read(spark, source_dir), run_time), run_time)
+    return Warehouse(spark, target).table("fact_trip_conformed", dated_by="trip_date").replace(fact)
+
+
 def run_fact_trips_daily(
     spark: SparkSession,
     source_dir: str,

@@ -16,6 +16,8 @@ from spokehouse.sources.inputs import TRIPS, WEATHER
 from spokehouse.sources.warehouse import as_view
 
 STATION_ATTRIBUTES = ("station_name", "lat", "lon")
+# Identifies a trip record; its copies and corrections keep it.
+BUSINESS_KEY = ("bike_id", "row_num")
 ROUTE = ("start_station_id", "end_station_id")
 
 

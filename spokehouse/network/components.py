@@ -16,22 +16,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the node with the lowest hash among itself and its neighbours, and only edges between different
     groups remain. The expected number of steps is logarithmic, also for a long chain of stations.
     """
-    source, target = F.col("source"), F.col("target")
+    ends = source, target = F.col("source"), F.col("target")
     labels = nodes_of(edges).withColumn("label", F.col("node"))
     links = edges.select(source, target).where(source != target)
     step = 0
     while not links.isEmpty():
         step += 1
-        drawn = [F.struct(F.xxhash64(F.lit(step), end), end.alias("id")) for end in (source, target)]
+        drawn = [F.struct(F.xxhash64(F.lit(step), end), end.alias("id")) for end in ends]
         groups = materialize(
             both_ways(links)
             .groupBy(source.alias("node"))
             .agg(F.min(F.least(*drawn))["id"].alias("group"))
         )
-        ends = ("source_group", "target_group")
+        joined = ("source_group", "target_group")
         links = materialize(
             with_end_labels(links, groups, "group")
-            .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+            .select(F.least(*joined).alias("source"), F.greatest(*joined).alias("target"))
             .where(source != target)
             .distinct()
         )

@@ -31,10 +31,7 @@ def with_running_totals(
     The summed columns must not be null.
     """
     rows = materialize(rows)
-    # As a struct the key matches on nulls, so the join and the window can share one shuffle. The
-    # hash in front gives their sorts a number to compare.
-    slice_key = {"_hash": F.xxhash64(*group_by, *slice_by), "_key": F.struct(*group_by, *slice_by)}
-    carries = [f"_carried_{name}" for name in totals]
+    slice_key = [*group_by, *slice_by]
 
     earlier_slices = (
         Window.partitionBy(*group_by)
@@ -42,12 +39,13 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        rows.groupBy(*group_by, *slice_by)
-        .agg(*(F.sum(column).alias(carry) for column, carry in zip(totals.values(), carries)))
-        .withColumns({carry: F.sum(carry).over(earlier_slices) for carry in carries})
-        .withColumns(slice_key)
-        .select(*slice_key, *carries)
-        .dropna(subset=carries)
+        rows.groupBy(*slice_key)
+        .agg(*(F.sum(column).alias(name) for name, column in totals.items()))
+        .select(
+            *(F.col(name).alias(f"_of_{name}") for name in slice_key),
+            *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in totals),
+        )
+        .dropna(subset=[f"_carried_{name}" for name in totals])
     )
 
     this_slice = (
@@ -56,15 +54,11 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {
-        name: F.sum(column).over(this_slice) + F.coalesce(carry, F.lit(0))
-        for (name, column), carry in zip(totals.items(), carries)
+        name: F.sum(column).over(this_slice) + F.coalesce(f"_carried_{name}", F.lit(0))
+        for name, column in totals.items()
     }
-    return (
-        rows.withColumns(slice_key)
-        .join(carried, list(slice_key), "left")
-        .withColumns(running)
-        .drop(*slice_key, *carries)
-    )
+    same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in slice_key]
+    return rows.join(carried, same_slice, "left").withColumns(running).drop(*carried.columns)
 
 
 def with_previous_row(

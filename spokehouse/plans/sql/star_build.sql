@@ -1,4 +1,5 @@
--- uses: stg_trips, stg_trips_daily_weather, calendar_days, dim_city, dim_station, fact_trip, fact_trips_daily
+-- uses: stg_trips, stg_trips_daily_weather, calendar_days, dim_city, dim_station
+-- uses: fact_trip, fact_trips_daily
 SELECT * FROM (VALUES
     ('stg_trips', 'stage', 'view', (SELECT count(*) FROM stg_trips)),
     ('stg_weather', 'stage', 'view', (SELECT count(*) FROM stg_weather)),

@@ -1 +1 @@
-"""Audits of the sources and checks of the star schema. They report findings and don't fail."""
+"""Audits of the sources and checks of the star schema. Findings come back as rows."""

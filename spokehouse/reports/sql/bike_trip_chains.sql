@@ -1,6 +1,6 @@
 -- uses: admitted_trips
 WITH marked AS (
-    SELECT bike_id, start_time, stop_time, (start_time - INTERVAL 900 SECOND <= max(stop_time) OVER (
+    SELECT bike_id, start_time, stop_time, (start_time - to_seconds(900) <= max(stop_time) OVER (
         PARTITION BY bike_id ORDER BY start_time, stop_time
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )) IS NOT TRUE AS opens

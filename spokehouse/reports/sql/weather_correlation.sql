@@ -1,7 +1,8 @@
 -- uses: admitted_trips, valid_reports
 WITH means AS (
     SELECT weather_date, measure, avg(reading) AS x
-    FROM valid_reports UNPIVOT (reading FOR measure IN (temp_k, humidity_pct, cloud_pct, wind_speed))
+    FROM valid_reports
+    UNPIVOT (reading FOR measure IN (temp_k, humidity_pct, cloud_pct, wind_speed))
     GROUP BY weather_date, measure
 ), fits AS (
     SELECT measure, isodow(trip_date) > 5 AS is_weekend, count(*) AS day_count,

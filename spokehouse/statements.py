@@ -1,8 +1,8 @@
 """What the jobs compute, stated a second time in plain SQL for DuckDB.
 
 Each package keeps its statements in ``sql/<name>.sql``. They are written for clarity rather than
-scale and share no code with the Spark jobs, so the tests use them to cross-check those. A first
-line ``-- uses: a, b`` names the other statements that one reads like tables.
+scale and share no code with the Spark jobs, so the tests use them to cross-check those. Leading
+lines ``-- uses: a, b`` name the other statements that one reads like tables.
 """
 
 from pathlib import Path
@@ -22,7 +22,7 @@ def statement(name: str) -> str:
 
     def include(part: str) -> None:
         text = _FILES[part].read_text(encoding="utf-8").strip()
-        if text.startswith(_USES):
+        while text.startswith(_USES):
             header, text = text.split("\n", 1)
             for used in header.removeprefix(_USES).split(","):
                 include(used.strip())

@@ -30,7 +30,7 @@ LOAD_TIMES = [
     datetime(2021, 3, 1, 11),
     datetime(2020, 4, 1, 0, 0, 0, 1),
 ]
-LATER_LOAD_TIMES = [*LOAD_TIMES[:3], datetime(2021, 5, 1), datetime(2021, 5, 2)]
+NEXT_LOAD_TIMES = [*LOAD_TIMES[:3], datetime(2021, 5, 1), datetime(2021, 5, 2)]
 
 USER_TYPES = ["Subscriber", "Customer", "CUSTOMER", " CUSTOMER", "", "  ", "Staff\t", "día", "DÍA"]
 SKIES = [
@@ -47,7 +47,9 @@ SKIES = [
     (-1, "Mist", "mist"),
 ]
 
-TRIP_LINE = '7,1,2021-06-01 08:00:00,2021-06-01 08:10:00,1,"Quay, ""Old""",40.5,-60,2,Park,,,,1990,1,600'
+TRIP_LINE = (
+    '7,1,2021-06-01 08:00:00,2021-06-01 08:10:00,1,"Quay, ""Old""",40.5,-60,2,Park,,,,1990,1,600'
+)
 TRIP_LINES = [
     TRIP_LINE,
     TRIP_LINE,
@@ -194,9 +196,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     stored_days = [date(1985, 12, 31), date(2011, 12, 30), date(2024, 2, 29), date(2025, 12, 28)]
     return {
         "trips_clean": _spoiled(random, [_trip(random, LOAD_TIMES, 30) for _ in range(1200)]),
-        "trips_delta": _spoiled(random, [_trip(random, LATER_LOAD_TIMES, 35) for _ in range(200)]),
+        "trips_delta": _spoiled(random, [_trip(random, NEXT_LOAD_TIMES, 35) for _ in range(200)]),
         "weather_clean": _spoiled(random, [_report(random, LOAD_TIMES, 4) for _ in range(200)]),
-        "weather_delta": _spoiled(random, [_report(random, LATER_LOAD_TIMES, 6) for _ in range(25)]),
+        "weather_delta": _spoiled(random, [_report(random, NEXT_LOAD_TIMES, 6) for _ in range(25)]),
         "trip_lines": lines(*TRIP_LINES) * 2,
         "weather_lines": lines(*WEATHER_LINES) * 2,
         "calendar_state": [{"date_day": day, "dw_load_ts": EPOCH} for day in stored_days],

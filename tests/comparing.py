@@ -36,6 +36,11 @@ def stated(name: str, source_dir: str, query: str = "SELECT * FROM stated") -> l
         return connection.sql(f"WITH stated AS ({statement(name)}) {query}").fetchall()
 
 
+def admitted(source_dir: str, columns: str, condition: str = "true") -> list[tuple]:
+    """Columns or aggregates of the admitted trips that meet a condition."""
+    return stated("admitted_trips", source_dir, f"SELECT {columns} FROM stated WHERE {condition}")
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]

@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 
 from spokehouse.estimates import sketches
 from spokehouse.estimates.sampling import run_trip_sample_stratified, stratified_sample
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import admitted, assert_same_rows, stated
 
 CORRIDOR = "floor(start_lat * 32), floor(start_lng * 32), floor(end_lat * 32), floor(end_lng * 32)"
 
 
-def admitted(source_dir, columns, condition="true"):
-    return stated("admitted_trips", source_dir, f"SELECT {columns} FROM stated WHERE {condition}")
-
-
 def assert_quantiles_within_rank_error(result, trips):
     durations = defaultdict(list)
     for station_id, seconds in sorted(trips, key=lambda row: row[1]):
         durations[station_id].append(seconds)
         durations[None].append(seconds)
     rows = result.collect()
-    assert {row.station_id: row.trip_count for row in rows} == {k: len(v) for k, v in durations.items()}
+    assert_same_rows([row[:2] for row in rows], [(key, len(v)) for key, v in durations.items()])
     for row in rows:
         values = durations[row.station_id]
         for name, fraction in sketches.DURATION_QUANTILES.items():
@@ -71,7 +67,7 @@ def test_summaries_of_a_large_fleet_stay_small_and_ignore_repeats(spark):
     for row in estimates.collect():
         assert row.bikes == pytest.approx(min(row.trip_count, 200_000), rel=0.05)
     repeated = sketches.monthly_bike_sketches(trips.union(trips).repartition(7))
-    assert_same_rows(sketches.distinct_bikes(repeated).drop("trip_count"), estimates.drop("trip_count"))
+    assert_same_rows(sketches.distinct_bikes(repeated).select("bikes"), estimates.select("bikes"))
 
 
 def test_duration_quantiles_keep_their_rank_error(spark, source_dir):
@@ -90,8 +86,8 @@ def test_duration_quantiles_keep_their_rank_error_over_many_sorted_partitions(sp
 
 def test_heavy_corridors_keep_their_bounds(spark, source_dir):
     on_globe = "abs(COLUMNS('_lat$')) <= 90 AND abs(start_lng) <= 180 AND abs(end_lng) <= 180"
-    corridors = admitted(source_dir, CORRIDOR, on_globe)
-    assert_corridors_within_bounds(sketches.run_approx_heavy_corridors(spark, source_dir), corridors)
+    estimates = sketches.run_approx_heavy_corridors(spark, source_dir)
+    assert_corridors_within_bounds(estimates, admitted(source_dir, CORRIDOR, on_globe))
 
 
 def test_heavy_corridors_stand_out_of_more_corridors_than_there_are_counters(spark):

@@ -19,7 +19,7 @@ NEXT_RUN = datetime(2025, 1, 1)
 JANUARY, FEBRUARY = date(2021, 1, 5), date(2021, 2, 5)
 
 
-@pytest.mark.parametrize("name", ["dim_station", "dim_weather"])
+@pytest.mark.parametrize("name", ["dim_station", "dim_weather", "dim_city"])
 def test_merging_a_delivery_again_changes_no_stored_value(spark, sample_dir, target, name):
     job, table = all_jobs()[f"{name}_upsert"], Warehouse(spark, target).table(name)
     job(spark, sample_dir, target)

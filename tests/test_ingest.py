@@ -45,7 +45,8 @@ def test_trip_lines_get_the_first_verdict_that_applies(spark):
 
 def test_any_station_name_survives_being_written_and_parsed(spark):
     random = Random(2)
-    names = ["".join(random.choices('a ,"\\#\'\t\r\nø🚲', k=random.randint(1, 6))) for _ in range(2000)]
+    letters = "a ,\"\\#'\t\r\nø🚲"
+    names = ["".join(random.choices(letters, k=random.randint(1, 6))) for _ in range(2000)]
 
     def written(name):
         line = io.StringIO()

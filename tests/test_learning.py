@@ -20,16 +20,12 @@ from spokehouse.learning.usage import run_station_usage_clusters, station_usage_
 from spokehouse.models.staging import read_admitted_trips
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import admitted, assert_same_rows, stated
 from tests.rows import report, small_frame, staged_trips, trip, write_sources
 
 IS_LATER = f"trip_date >= DATE '{HOLD_OUT_FROM}'"
 
 
-def admitted(source_dir, columns, rest="true"):
-    return stated("admitted_trips", source_dir, f"SELECT {columns} FROM stated WHERE {rest}")
-
-
 def test_demand_model_is_the_least_squares_fit_of_the_earlier_days(spark, sample_dir, target):
     trips = dict(admitted(sample_dir, "trip_date, count(*)", "true GROUP BY ALL"))
     means = "avg(temp_k), avg(humidity_pct), avg(cloud_pct), avg(wind_speed)"
@@ -87,7 +83,8 @@ def test_every_later_or_unlabelled_trip_gets_a_probability(spark, awkward_dir):
     scored = admitted(
         awkward_dir,
         "bike_id, row_num, start_time, nullif(lower(trim(user_type, ' ')), '') AS kind",
-        f"if(kind IS NULL, trip_date IS NOT NULL, kind IN ('customer', 'subscriber') AND {IS_LATER})",
+        "(kind IS NULL AND trip_date IS NOT NULL)"
+        f" OR (kind IN ('customer', 'subscriber') AND {IS_LATER})",
     )
     assert_same_rows([row[:4] for row in rows], scored)
     assert all(0 <= row.customer_probability <= 1 for row in rows)
@@ -154,12 +151,13 @@ def test_forecast_is_about_as_good_as_the_recent_mean_or_better(spark, sample_di
     days = [(station, date(2021, 4, day)) for station in recent for day in range(1, 29)]
     assert_same_rows([row[:3] for row in rows], [(*key, departures[key]) for key in days])
     error = np.linalg.norm([row.forecast_trips - row.actual_trips for row in rows])
-    assert error < 1.05 * np.linalg.norm([recent[row.station_id] - row.actual_trips for row in rows])
+    error_of_mean = np.linalg.norm([recent[row.station_id] - row.actual_trips for row in rows])
+    assert error < 1.05 * error_of_mean
 
 
 def test_forecast_learns_the_weekdays_of_a_station(spark):
-    wednesdays = [date(2021, 3, day) for day in (10, 17, 24, 31)]
-    forecast = station_demand_forecast(staged_trips(spark, [trip(trip_date=d) for d in wednesdays] * 5))
+    wednesdays = [trip(trip_date=date(2021, 3, day)) for day in (10, 17, 24, 31)]
+    forecast = station_demand_forecast(staged_trips(spark, wednesdays * 5))
     assert_same_rows(
         forecast.where("forecast_trips > 0").select("forecast_date", "forecast_trips"),
         [(date(2021, 4, day), 5.0) for day in (7, 14, 21, 28)],

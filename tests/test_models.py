@@ -7,8 +7,9 @@ import pytest
 from spokehouse.models.calendar import extend_calendar, generate_calendar, run_dim_date_increment
 from spokehouse.models.daily import stg_trips_daily, stg_trips_daily_weather
 from spokehouse.models.dimensions import dim_city, dim_station, dim_user_type, dim_weather
-from spokehouse.models.facts import fact_trip, fact_trips_daily
+from spokehouse.models.facts import fact_trip, fact_trip_conformed, fact_trips_daily
 from spokehouse.models.staging import run_stg_station, stg_station, stg_trips
+from spokehouse.quality.star import dangling_keys
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, sha256
@@ -72,6 +73,19 @@ def test_missing_station_falls_back_and_minus_one_finds_two_members(spark, stati
     assert_same_rows(fact.select("start_station_sk"), [(sha256(key),) for key in keys])
 
 
+def test_conformed_fact_finds_every_key_in_the_dimensions(spark, awkward_dir):
+    trips = TRIPS.read(spark, awkward_dir)
+    stations = dim_station(stg_station(trips)).select("station_sk")
+    known = {
+        "date_key": generate_calendar(spark).select("date_key"),
+        "start_station_sk": stations,
+        "end_station_sk": stations,
+        "user_type_sk": dim_user_type(stg_trips(trips)).select("user_type_sk"),
+    }
+    dangling = dangling_keys(fact_trip_conformed(stg_trips(trips)), known)
+    assert_same_rows(dangling.drop("row_count"), [("date_key", None)])
+
+
 def test_city_that_drifts_has_its_key_twice(spark):
     rows = [report(city_zoom=5), report(city_zoom=6, is_valid=False), report(city_id=None)]
     assert_same_rows(
@@ -121,7 +135,8 @@ def test_calendar_knows_its_landmarks(spark):
     days = {row.date_day: row for row in generate_calendar(spark).collect()}
     assert (len(days), min(days), max(days)) == (13514, date(1990, 1, 1), date(2026, 12, 31))
     leap_day = days[date(2024, 2, 29)]
-    assert (leap_day.date_key, leap_day.day_name, leap_day.is_month_end) == (20240229, "Thursday", True)
+    assert (leap_day.date_key, leap_day.day_name) == (20240229, "Thursday")
+    assert leap_day.is_month_end
     assert days[date(2024, 3, 31)].is_fiscal_year_end
     assert days[date(2024, 4, 1)].is_fiscal_year_start
     assert days[date(2021, 1, 1)].week_of_year == 53

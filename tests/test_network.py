@@ -14,13 +14,13 @@ from spokehouse.network.components import station_components
 from spokehouse.network.neighbours import nearest_neighbours
 from spokehouse.network.pagerank import run_station_pagerank, station_pagerank
 from spokehouse.network.travel_times import run_station_travel_times, station_travel_times
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import admitted, assert_same_rows
 from tests.rows import leg, small_frame, staged_trips
 
 
 def routes(source_dir, condition):
     columns = "start_station_id AS a, end_station_id AS b, tripduration_seconds AS seconds"
-    return stated("admitted_trips", source_dir, f"SELECT {columns} FROM stated WHERE {condition}")
+    return admitted(source_dir, columns, condition)
 
 
 def assert_exact_pagerank(result, pairs):
@@ -52,7 +52,8 @@ def test_pagerank_copes_with_dead_ends_and_one_way_cycles(spark):
 
 def test_long_chain_is_one_component_and_loners_are_their_own(spark):
     chain = Random(3).sample(range(-100, 400), 500)
-    trips = staged_trips(spark, [leg(*pair) for pair in [*pairwise(chain), (900, 900), (None, 901)]])
+    pairs = [*pairwise(chain), (900, 900), (None, 901)]
+    trips = staged_trips(spark, [leg(*pair) for pair in pairs])
     assert_same_rows(
         station_components(trips),
         [*((station, -100, 500) for station in chain), (900, 900, 1), (901, 901, 1)],
@@ -111,7 +112,8 @@ def test_most_trips_stay_inside_their_district(spark, sample_dir):
     for start, end, _ in routes(sample_dir, "a IS NOT NULL AND b IS NOT NULL"):
         ends.update([district[start], district[end]])
         inside[district[start]] += 2 * (district[start] == district[end])
-    modularity = sum(inside[key] / ends.total() - (n / ends.total()) ** 2 for key, n in ends.items())
+    by_chance = sum((n / ends.total()) ** 2 for n in ends.values())
+    modularity = inside.total() / ends.total() - by_chance
 
     assert len(district) == len(rows)
     assert modularity > 0.55 and inside.total() > 0.7 * ends.total()
@@ -136,7 +138,8 @@ def test_neighbours_are_exact_in_crowds_deserts_at_the_pole_and_the_date_line(sp
     expected = []
     for station, point in enumerate(points):
         km = 12742 * np.arcsin(np.minimum(1, np.linalg.norm(points - point, axis=1) / 2))
-        others = [int(other) for other in np.argsort(km.round(6), kind="stable") if other != station]
+        others = np.argsort(km.round(6), kind="stable").tolist()
+        others.remove(station)
         expected += [(station, n, other, float(km[other])) for n, other in enumerate(others[:3], 1)]
 
     lats, lons = zip(*positions, (None, 0.0), (91.0, 0.0), (float("nan"), 0.0))

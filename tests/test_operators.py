@@ -68,9 +68,10 @@ def test_sliced_running_total_equals_a_window(skewed, group_by):
 
 
 def test_sliced_previous_row_equals_lag(skewed):
+    lagged = F.lag(F.struct("position", "slice")).over(whole_order("key"))
     assert_same_rows(
         with_previous_row(skewed, ["position", "slice"], group_by=["key"], **SLICED),
-        skewed.withColumn("previous", F.lag(F.struct("position", "slice")).over(whole_order("key"))),
+        skewed.withColumn("previous", lagged),
     )
 
 

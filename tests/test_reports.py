@@ -48,9 +48,9 @@ def test_movements_of_one_instant_apply_at_once(spark):
 
 
 def test_utilization_splits_at_month_ends_and_counts_overlaps_once(spark):
-    april = datetime(2021, 4, 1)
+    april, second = datetime(2021, 4, 1), timedelta(seconds=1)
     rows = [
-        trip(start_time=april - timedelta(seconds=before), stop_time=april + timedelta(seconds=after))
+        trip(start_time=april - before * second, stop_time=april + after * second)
         for before, after in [(60, 30), (100, 0), (10, -5)]
     ]
     months = fleet.bike_utilization(staged_trips(spark, rows))

@@ -92,7 +92,7 @@ def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, targe
         running = pool.submit(run_stream_trips_daily, spark, source_dir, target, pace)
         try:
             wait_for_version(1)
-            frame(spark, TRIPS, [trip()]).coalesce(1).write.parquet(TRIPS.location(source_dir), "append")
+            frame(spark, TRIPS, [trip()]).write.parquet(TRIPS.location(source_dir), "append")
             wait_for_version(2)
         finally:
             for query in spark.streams.active:
