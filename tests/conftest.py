@@ -14,17 +14,22 @@ from spokehouse.sources.warehouse import Table
 from tests.awkward import awkward_tables
 from tests.rows import write_sources
 
+# Suits thousands of tiny queries, which end before the optimizing compiler would pay off.
+SMALL_SESSION = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m"
+        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = create_session(
-        "local[4]",
-        {
-            "spark.driver.memory": "3g",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = create_session("local[4]", SMALL_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
