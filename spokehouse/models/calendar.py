@@ -91,10 +91,9 @@ def extend_calendar(table: Table, calendar: DataFrame, marks: Marks | None = Non
         return table.replace(calendar, marks)
     stored = table.read()
     high_water = stored.agg(F.max("date_day")).collect()[0][0] or EMPTY_CALENDAR_MARK
-    # The key follows the day, so none of these can match a stored row: the merge only inserts.
-    later_days = calendar.where(F.col("date_key") > dates.date_key(F.lit(high_water)))
+    later_days = calendar.where(F.col("date_day") > high_water)
     if not later_days.isEmpty():
-        table.append(later_days, marks)
+        table.append(later_days.join(stored, "date_key", "left_anti"), marks)
     elif marks:
         table.mark(marks)
     return table.read()

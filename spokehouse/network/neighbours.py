@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import EARTH_RADIUS_KM, distance_km, is_on_globe
 from spokehouse.models.staging import stg_station
+from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.scratch import materialize
 
@@ -60,8 +61,8 @@ def _search_radii(points: DataFrame, wanted: int) -> DataFrame:
     ]
     reach = F.sqrt(sum(offset * offset for offset in to_far_corner))
     return (
-        _in_every_grid(points.where(F.col("seat") == 1))
-        .join(boxes, _CELL)
+        Lookup(materialize(boxes), _CELL)
+        .join(_in_every_grid(points.where(F.col("seat") == 1)), "inner")
         .groupBy("lat", "lon", *_AXES)
         .agg((F.min(reach) + 2 * 10**-TIE_DECIMALS).alias("radius"))
     )
@@ -95,18 +96,18 @@ def nearest_neighbours(stations: DataFrame, count: int = NEIGHBOURS) -> DataFram
     # One more than asked for, since a station will find itself. Of stations at the same place,
     # such as a default of 0/0, only that many can be anyone's neighbour, and they search once.
     wanted = count + 1
-    points = _first(located, wanted, place, [F.col("station_id")], "seat").withColumns(
-        _in_space(*map(F.col, place))
-    )
+    seated = _first(located, wanted, place, [F.col("station_id")], "seat")
+    # Each point will be copied into every grid, so its size says too little about its work.
+    tasks = stations.sparkSession.sparkContext.defaultParallelism
+    points = seated.repartition(tasks, "station_id").withColumns(_in_space(*map(F.col, place)))
+    searches = Lookup(materialize(_cells_to_search(_search_radii(points, wanted))), _CELL)
 
     candidates = _in_every_grid(points).selectExpr(
         *_CELL, "station_id AS neighbour_id", "lat AS neighbour_lat", "lon AS neighbour_lon"
     )
     distance = distance_km(*map(F.col, (*place, "neighbour_lat", "neighbour_lon")))
-    found = (
-        _cells_to_search(_search_radii(points, wanted))
-        .join(candidates, _CELL)
-        .select(*place, "neighbour_id", distance.alias("distance_km"))
+    found = searches.join(candidates, "inner").select(
+        *place, "neighbour_id", distance.alias("distance_km")
     )
 
     nearest_first = [F.round("distance_km", TIE_DECIMALS), F.col("neighbour_id")]

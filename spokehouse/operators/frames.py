@@ -5,8 +5,14 @@ from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame. A scan of no files, unlike ``createDataFrame``, needs no Python worker."""
+    return spark.read.schema(schema).parquet()
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

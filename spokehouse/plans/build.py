@@ -18,7 +18,7 @@ from spokehouse.models.calendar import extend_calendar
 from spokehouse.operators.concurrency import SparkThreads
 from spokehouse.plans.lineage import INCREMENTAL, MODELS, SOURCES, STORED, VIEW, Model, downstream
 from spokehouse.settings import DEFAULT_RUN_TIME
-from spokehouse.sources.files import Journal
+from spokehouse.sources.files import Folder, Journal
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse, as_view
 
@@ -89,7 +89,10 @@ def begin_build(
     due |= unfinished_tables(warehouse, previous) if previous else set(STORED)
     order = BuildOrder(
         number=previous.number + 1 if previous else 1,
-        locations={name: list(locations[name]) for name in SOURCES},
+        locations={
+            name: sorted({Folder(warehouse.spark, place).uri() for place in locations[name]})
+            for name in SOURCES
+        },
         tables=[name for name in STORED if name in due],
         full_refresh=full_refresh,
     )

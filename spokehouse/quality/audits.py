@@ -9,6 +9,7 @@ from spokehouse.functions.admission import is_admitted, is_first_copy, is_valid_
 from spokehouse.functions.aggregates import sum_or_zero
 from spokehouse.functions.clock import to_nz
 from spokehouse.operators.frames import union_all
+from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.inputs import TRIPS, WEATHER
 from spokehouse.sources.scratch import materialize
 
@@ -87,38 +88,36 @@ def load_lag(rows: DataFrame, day: str, tolerated_days: int = 1) -> DataFrame:
 
 
 def faulty_duplicate_flags(rows: DataFrame) -> DataFrame:
-    """The records, by ``row_hash``, whose duplicate flags would lose, double or miscount them."""
+    """The records, by ``row_hash``, whose duplicate flags would lose, double or miscount them.
+
+    One aggregation finds them. How many rows miscount depends on the true number of copies, so
+    that is counted in a second scan, for the faulty records alone.
+    """
+    copies = F.col("copies")
     flag_agrees = F.col("is_duplicate") == (F.col("dup_rank") > 1)
-    claims = (
+    claim = F.coalesce("dup_count", F.lit(0))
+    faulty = materialize(
         rows.where(F.isnotnull("row_hash"))
-        .groupBy("row_hash", "dup_count")
+        .groupBy("row_hash")
         .agg(
-            F.count("*").alias("claimed_by"),
+            F.count("*").alias("copies"),
             F.count_if(is_first_copy()).alias("first_copies"),
             F.count_if(~flag_agrees.eqNullSafe(True)).alias("wrong_flags"),
+            ((F.min(claim) != F.count("*")) | (F.max(claim) != F.count("*"))).alias("miscounts"),
         )
+        .where((F.col("first_copies") != 1) | (F.col("wrong_flags") > 0) | F.col("miscounts"))
     )
-    claims = materialize(claims)
-    faulty = (
-        claims.groupBy("row_hash")
-        .agg(
-            F.sum("claimed_by").alias("copies"),
-            F.sum("first_copies").alias("first_copies"),
-            F.sum("wrong_flags").alias("wrong_flags"),
-            F.when(F.count("*") == 1, F.max("dup_count")).alias("only_claim"),
-        )
-        .where(
-            (F.col("first_copies") != 1)
-            | (F.col("wrong_flags") > 0)
-            | ~F.col("only_claim").eqNullSafe(F.col("copies"))
-        )
+    right_counts = (
+        Lookup(faulty.select("row_hash", copies), ["row_hash", "copies"])
+        .join(rows, "left_semi", on=[F.col("row_hash"), F.col("dup_count")])
+        .groupBy("row_hash")
+        .agg(F.count("*").alias("right_counts"))
     )
-    right_claims = claims.select("row_hash", F.col("dup_count").alias("copies"), "claimed_by")
-    return faulty.join(right_claims, ["row_hash", "copies"], "left").select(
+    return faulty.join(right_counts, "row_hash", "left").select(
         "row_hash",
-        "copies",
+        copies,
         "first_copies",
-        (F.col("copies") - F.coalesce("claimed_by", F.lit(0))).alias("wrong_counts"),
+        (copies - F.coalesce("right_counts", F.lit(0))).alias("wrong_counts"),
         "wrong_flags",
     )
 

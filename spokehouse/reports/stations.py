@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions.admission import is_admitted
 from spokehouse.models.staging import read_admitted_trips, stg_station, stg_trips
 from spokehouse.operators.frames import all_present
+from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.inputs import TRIPS
+from spokehouse.sources.scratch import materialize
 
 TOP_STATIONS = 10
 
@@ -65,44 +67,51 @@ def station_daily_flow(trips: DataFrame) -> DataFrame:
     )
 
 
+def _prior_ranks(counts: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each leader's rank in the month before: how many stations stood at least as high then."""
+    next_month = counts.withColumn("month_start", F.add_months("month_start", 1))
+    bars = next_month.join(leaders, ["month_start", "station_id"], "left_semi").select(
+        "month_start", F.col("station_id").alias("leader_id"), F.col("standing").alias("bar")
+    )
+    return (
+        Lookup(materialize(bars), ["month_start"])
+        .join(next_month, "inner", where=F.col("standing") <= F.col("bar"))
+        .groupBy("month_start", F.col("leader_id").alias("station_id"))
+        .agg(F.count("*").cast("int").alias("prior_rank"))
+    )
+
+
 def top_stations_monthly(
     trips: DataFrame, stations: DataFrame, top: int = TOP_STATIONS
 ) -> DataFrame:
     """The busiest start stations of each month, with their share and their rank the month before.
 
-    Ties go to the smaller id. The ranking sees one row per station and month, not the trips.
+    Ties go to the smaller id. No month is ranked in full: each task passes on only its own
+    leaders, and their earlier ranks are counted.
     """
-    month = F.col("month_start")
-    in_month = Window.partitionBy(month)
-    ranked = (
+    counts = materialize(
         trips.where(all_present("trip_date", "start_station_id"))
         .groupBy(
             F.trunc("trip_date", "month").alias("month_start"),
             F.col("start_station_id").alias("station_id"),
         )
         .agg(F.count("*").alias("departures"))
-        .withColumn("month_share", F.col("departures") / F.sum("departures").over(in_month))
-        .withColumn(
-            "station_rank",
-            F.row_number().over(in_month.orderBy(F.desc("departures"), "station_id")),
-        )
-    )
-    month_before = (
-        Window.partitionBy("station_id")
-        .orderBy(F.year(month) * 12 + F.month(month))
-        .rangeBetween(-1, -1)
-    )
+    ).withColumn("standing", F.struct(-F.col("departures"), "station_id"))
+    totals = counts.groupBy("month_start").agg(F.sum("departures").alias("month_trips"))
+
+    rank = F.row_number().over(Window.partitionBy("month_start").orderBy("standing"))
+    leaders = counts.withColumn("station_rank", rank).where(F.col("station_rank") <= top)
     return (
-        ranked.withColumn("prior_rank", F.max("station_rank").over(month_before))
-        .where(F.col("station_rank") <= top)
+        leaders.join(totals, "month_start")
+        .join(_prior_ranks(counts, leaders), ["month_start", "station_id"], "left")
         .join(stations.select("station_id", "station_name"), "station_id", "left")
         .select(
-            month,
+            "month_start",
             "station_rank",
             "station_id",
             "station_name",
             "departures",
-            "month_share",
+            (F.col("departures") / F.col("month_trips")).alias("month_share"),
             "prior_rank",
         )
     )

@@ -19,6 +19,10 @@ class Folder:
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The location with its file system and in full, so that it means the same anywhere."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self._system.exists(self._path):

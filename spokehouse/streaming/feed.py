@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.operators.frames import no_rows
 from spokehouse.operators.merge import upsert
 from spokehouse.sources.files import Folder
 from spokehouse.sources.inputs import Source
@@ -39,13 +40,19 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, source: Source, source_dir: str, pace: Pace) -> DataFrame:
-    """The files of a source as they arrive. Those already there are checked against its schema."""
+def read_arrived(spark: SparkSession, source: Source, source_dir: str) -> DataFrame:
+    """The rows of a source that have arrived so far, which may be none at all."""
     try:
-        source.read(spark, source_dir)
+        return source.read(spark, source_dir)
     except AnalysisException as error:
         if error.getCondition() not in _NOTHING_ARRIVED:
             raise
+        return no_rows(spark, source.schema)
+
+
+def read_stream(spark: SparkSession, source: Source, source_dir: str, pace: Pace) -> DataFrame:
+    """The files of a source as they arrive. Those already there are checked against its schema."""
+    read_arrived(spark, source, source_dir)
     location = source.location(source_dir)
     folder, _, name = location.rpartition("/")
     if Folder(spark, folder).holds_file(name):
@@ -65,7 +72,7 @@ def feed(
 
     Nothing that ``apply`` does reaches the file scan, so narrow the stream down beforehand.
     """
-    no_rows = table.spark.read.schema(stream.schema).parquet()
+    empty_batch = no_rows(table.spark, stream.schema)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         stored = table.version().marks.get(STREAM_MARK, -1)
@@ -76,7 +83,7 @@ def feed(
             batch.write.format("noop").mode("append").save()
             return
         # The union moves the batch out of the stream's session, which may lack adaptive execution.
-        apply(no_rows.unionByName(batch), {STREAM_MARK: number})
+        apply(empty_batch.unionByName(batch), {STREAM_MARK: number})
         table.compact()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -92,7 +99,7 @@ def feed(
     finally:
         query.stop()
     if not table.exists():
-        apply(no_rows, {})
+        apply(empty_batch, {})
     return table.read()
 
 

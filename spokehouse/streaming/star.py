@@ -16,7 +16,7 @@ from spokehouse.models.staging import station_sightings, stg_trips
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Marks, Warehouse
-from spokehouse.streaming.feed import CATCH_UP, Pace, feed, feed_updates, read_stream
+from spokehouse.streaming.feed import CATCH_UP, Pace, feed, feed_updates, read_arrived, read_stream
 
 _UNUSED_TEXTS = ("error_reason", "file_name", "row_hash", "raw_record")
 
@@ -36,7 +36,7 @@ def run_stream_fact_trip(
     warehouse = Warehouse(spark, target)
     fact = warehouse.table("live_fact_trip", dated_by="trip_date")
     if not fact.exists():
-        merge_trip_dimensions(warehouse, TRIPS.read(spark, source_dir), run_time)
+        merge_trip_dimensions(warehouse, read_arrived(spark, TRIPS, source_dir), run_time)
 
     def append(trips: DataFrame, marks: Marks) -> None:
         now = pace.batch_time(run_time)

@@ -64,9 +64,10 @@ def test_source_may_be_partitioned_by_date(spark, tmp_path, target):
     assert_same_rows(days.select("trip_date", "trip_count"), [(DAY, 1)])
 
 
-def test_stream_without_files_gives_an_empty_table(spark, tmp_path, target):
+@pytest.mark.parametrize("job", [run_stream_trips_daily, run_stream_fact_trip])
+def test_stream_without_files_gives_an_empty_table(spark, tmp_path, target, job):
     (tmp_path / "trips_clean.parquet").mkdir()
-    assert run_stream_trips_daily(spark, str(tmp_path), target).collect() == []
+    assert job(spark, str(tmp_path), target).collect() == []
 
 
 def test_table_without_its_checkpoint_is_not_fed_again(spark, awkward_dir, target, tmp_path):
