@@ -63,6 +63,11 @@ def hour_number(seconds: Column) -> Column:
     return F.floor(seconds / SECONDS_PER_HOUR)
 
 
+def hour_of(timestamp: Column) -> Column:
+    """The :func:`hour_number` of a UTC time."""
+    return hour_number(epoch_seconds(timestamp))
+
+
 def hour_start(number: Column) -> Column:
     """The UTC time at which the hour with this :func:`hour_number` begins."""
     return from_epoch_seconds(F.try_multiply(number, F.lit(SECONDS_PER_HOUR)))

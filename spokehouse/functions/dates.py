@@ -30,6 +30,11 @@ def is_weekend(day: Column) -> Column:
     return iso_weekday(day) >= 6
 
 
+def age_in_year_of(day: Column, birth_year: Column) -> Column:
+    """The age that someone reaches in the day's year; a BIGINT, so no birth year overflows it."""
+    return F.year(day) - birth_year.cast("long")
+
+
 def _on_fiscal_clock(day: Column) -> Column:
     """The day moved ahead so far that the fiscal year coincides with a calendar year."""
     return F.add_months(day, (13 - FIRST_FISCAL_MONTH) % 12)

@@ -31,6 +31,7 @@ def station_history(trips: DataFrame) -> DataFrame:
         order_by=["valid_from"],
     ).where(~F.col("previous").eqNullSafe(F.struct(*STATION_ATTRIBUTES)))
 
+    # Only the changes of a station meet in one task: at most one row per load.
     versions = Window.partitionBy("station_id").orderBy("valid_from")
     return changes.select(
         "station_id",

@@ -8,12 +8,15 @@ WITH days AS (
     GROUP BY trip_date
 ), conditions AS (
     SELECT weather_date, upper(weather_condition) AS kind,
-        avg(COLUMNS('^(temp_k|humidity_pct|cloud_pct|wind_speed)$')) AS "avg_\1",
+        avg(temp_k) AS avg_temp_k, avg(humidity_pct) AS avg_humidity_pct,
+        avg(cloud_pct) AS avg_cloud_pct, avg(wind_speed) AS avg_wind_speed,
         bool_or(is_delta) AS has_new_reports
     FROM delivered_weather
     WHERE dup_rank = 1 AND is_valid
     GROUP BY ALL
 )
-SELECT trip_date, kind AS weather_condition, trip_count, COLUMNS('^(avg|total)_'),
+SELECT trip_date, kind AS weather_condition, trip_count,
+    avg_duration_sec, avg_distance_km, total_distance_km,
+    avg_temp_k, avg_humidity_pct, avg_cloud_pct, avg_wind_speed,
     bool_or(has_new_trips OR has_new_reports IS TRUE) OVER (PARTITION BY trip_date) AS refreshed
 FROM days LEFT JOIN conditions ON weather_date = trip_date

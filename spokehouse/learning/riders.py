@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.dates import age_in_year_of
 from spokehouse.learning import features
 from spokehouse.learning.linear import HOLD_OUT_FROM, fit, linear_predictor
 from spokehouse.models.staging import read_admitted_trips
@@ -25,7 +26,7 @@ def _stepped_log(value: Column) -> Column:
 
 def _terms() -> dict[str, Column]:
     """The features of a trip. Measures go in steps, so that many trips share them all."""
-    years = F.year("trip_date") - F.col("birth_year").cast("long")
+    years = age_in_year_of(F.col("trip_date"), F.col("birth_year"))
     age = F.when(years.between(*CREDIBLE_AGES), years)
     duration = F.col("tripduration_sec")
     seconds = F.when(duration.between(*features.CREDIBLE_SECONDS), duration)

@@ -1,4 +1,5 @@
--- The cleansed trips and their next delivery. The distance is taken by way of the chord.
+-- The cleansed trips and their next delivery. The distance is taken from the straight line through
+-- the globe, as a check on the haversine formula that the jobs use.
 WITH both_tables AS (
     SELECT *, false AS is_delta FROM trips_clean
     UNION ALL
@@ -14,7 +15,7 @@ WITH both_tables AS (
     FROM both_tables
 )
 SELECT * EXCLUDE (chord),
-    12742 * asin(if(chord > 2, 1, chord / 2)) AS distance_km,
+    2 * 6371 * asin(if(chord > 2, 1, chord / 2)) AS distance_km,
     timezone('Pacific/Auckland', timezone('UTC', load_ts)) AS load_nz,
     coalesce(dup_rank = 1 AND is_valid AND NOT is_duplicate, false) AS is_admitted,
     if(trim(user_type, ' ') <> '', trim(user_type, ' '), 'UNKNOWN') AS member

@@ -7,11 +7,11 @@ WITH both_tables AS (
 SELECT *,
     timezone('Pacific/Auckland', timezone('UTC', load_ts)) AS load_nz,
     lower(concat(weather_main, '/', weather_desc)) AS wording,
-    list_position([
-        contains(wording, 'rain') OR contains(lower(weather_desc), 'drizzle'),
-        contains(wording, 'snow'),
-        contains(wording, 'cloud'),
-        true
-    ], true) AS severity,
-    ['Rain', 'Snow', 'Clouds', 'Clear'][severity] AS weather_condition
+    CASE
+        WHEN contains(wording, 'rain') OR contains(lower(weather_desc), 'drizzle') THEN 'Rain'
+        WHEN contains(wording, 'snow') THEN 'Snow'
+        WHEN contains(wording, 'cloud') THEN 'Clouds'
+        ELSE 'Clear'
+    END AS weather_condition,
+    list_position(['Rain', 'Snow', 'Clouds', 'Clear'], weather_condition) AS severity
 FROM both_tables

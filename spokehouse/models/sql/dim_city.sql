@@ -1,6 +1,7 @@
 -- uses: stg_weather, run_clock
 WITH members AS (
-    SELECT COLUMNS('^(city_.*|country)$'), max(COLUMNS('^src_load_ts_'))
+    SELECT city_id, city_name, city_findname, country, city_lat, city_lon, city_zoom,
+        max(src_load_ts_utc) AS src_load_ts_utc, max(src_load_ts_nz) AS src_load_ts_nz
     FROM stg_weather
     WHERE city_id IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,8 @@
 -- uses: delivered_trips, run_clock
+-- The columns of the view, in their order.
 SELECT bike_id, row_num, trip_date, start_time, stop_time,
-    COLUMNS('^(start|end)_(station_id|station_name|lat|lng)$'),
+    start_station_id, start_station_name, start_lat, start_lng,
+    end_station_id, end_station_name, end_lat, end_lng,
     user_type, birth_year, gender, tripduration_seconds AS tripduration_sec,
     duration_seconds_calc, distance_km, is_valid, error_reason, file_name,
     load_ts AS src_load_ts_utc, load_nz AS src_load_ts_nz,

@@ -14,7 +14,8 @@ SELECT strftime(trip_date, '%Y%m%d')::INT AS date_key, trip_date,
     max(city_id) AS city_id, max(weather_id) FILTER (is_latest) AS weather_id,
     n AS trip_count, seconds AS avg_duration_sec,
     mean_km AS avg_distance_km, all_km AS total_distance_km,
-    avg(COLUMNS('^(temp_k|humidity_pct|cloud_pct|wind_speed)$')) AS "avg_\1",
+    avg(temp_k) AS avg_temp_k, avg(humidity_pct) AS avg_humidity_pct,
+    avg(cloud_pct) AS avg_cloud_pct, avg(wind_speed) AS avg_wind_speed,
     max(load_ts) AS src_load_ts_utc, max(load_nz) AS src_load_ts_nz,
     run_utc AS stg_load_ts_utc, run_nz AS stg_load_ts_nz
 FROM run_clock, days LEFT JOIN reports ON weather_date = trip_date

@@ -1,7 +1,8 @@
 -- uses: stg_trips_daily, stg_weather
 WITH means AS (
     SELECT weather_date, weather_condition AS kind,
-        avg(COLUMNS('^(temp_k|humidity_pct|cloud_pct|wind_speed)$')) AS "avg_\1"
+        avg(temp_k) AS avg_temp_k, avg(humidity_pct) AS avg_humidity_pct,
+        avg(cloud_pct) AS avg_cloud_pct, avg(wind_speed) AS avg_wind_speed
     FROM stg_weather
     WHERE year(weather_date) BETWEEN 1990 AND 2026
     GROUP BY ALL

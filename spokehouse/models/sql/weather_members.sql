@@ -3,7 +3,7 @@
 WITH variants AS (
     SELECT is_delta,
         sha256(concat(weather_id, '|', weather_main, '|', weather_desc)) AS weather_sk,
-        COLUMNS('^weather_(id|main|desc|icon|condition)$'),
+        weather_id, weather_main, weather_desc, weather_icon, weather_condition,
         max(load_ts) AS src_load_ts_utc, max(load_nz) AS src_load_ts_nz
     FROM delivered_weather
     WHERE dup_rank = 1 AND weather_id IS NOT NULL

@@ -8,7 +8,7 @@ WITH located AS (
     WHERE abs(lat) <= 90 AND abs(lon) <= 180
 ), distances AS (
     SELECT a.id AS station_id, b.id AS neighbour_id,
-        12742 * asin(least(list_distance(a.point, b.point) / 2, 1)) AS distance_km
+        2 * 6371 * asin(least(list_distance(a.point, b.point) / 2, 1)) AS distance_km
     FROM located a JOIN located b ON a.id <> b.id
 )
 SELECT station_id, (row_number() OVER (

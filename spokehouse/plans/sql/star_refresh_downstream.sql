@@ -1,6 +1,7 @@
 -- uses: star_build, delivered_weather, weather_members, admitted_trips, run_clock
 WITH cities AS (
-    SELECT DISTINCT COLUMNS('^(city_.*|country)$') FROM delivered_weather
+    SELECT DISTINCT city_id, city_name, city_findname, country, city_lat, city_lon, city_zoom
+    FROM delivered_weather
     WHERE dup_rank = 1 AND city_id IS NOT NULL
 ), members AS (
     SELECT weather_sk, weather_id FROM weather_members UNION SELECT sha256('-1'), -1

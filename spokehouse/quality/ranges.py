@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted, is_valid_first_copy
+from spokehouse.functions.dates import age_in_year_of
 from spokehouse.operators.frames import union_all
 from spokehouse.sources.inputs import TRIPS, WEATHER
 
@@ -53,7 +54,7 @@ def range_violations(rows: DataFrame, ranges: Ranges) -> DataFrame:
 
 def run_check_value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the implausible values among the trips and reports that reach the facts."""
-    age = F.year("trip_date") - F.col("birth_year").cast("long")
+    age = age_in_year_of(F.col("trip_date"), F.col("birth_year"))
     trips = TRIPS.read(spark, source_dir).where(is_admitted()).withColumn("rider_age", age)
     reports = WEATHER.read(spark, source_dir).where(is_valid_first_copy())
     checked = {TRIPS.name: (trips, TRIP_RANGES), WEATHER.name: (reports, WEATHER_RANGES)}

@@ -8,12 +8,11 @@ WITH ranges(source_name, measure, lo, hi) AS (VALUES
     ('weather_clean', 'pressure_hpa', 850, 1100), ('weather_clean', 'cloud_pct', 0, 100),
     ('weather_clean', 'wind_speed', 0, 120), ('weather_clean', 'wind_deg', 0, 360)
 ), measures AS (
-    SELECT COLUMNS('^(start|end)_l|^gender|^rider|^tripduration|^temp_k|_pct$|_hpa$|^wind')::DOUBLE
-    FROM (
-        SELECT *, year(trip_date) - birth_year AS rider_age FROM admitted_trips
-        UNION ALL BY NAME
-        SELECT * FROM valid_reports
-    )
+    SELECT start_lat, start_lng, end_lat, end_lng, gender,
+        year(trip_date) - birth_year AS rider_age, tripduration_seconds
+    FROM admitted_trips
+    UNION ALL BY NAME
+    SELECT temp_k, humidity_pct, pressure_hpa, cloud_pct, wind_speed, wind_deg FROM valid_reports
 )
 SELECT source_name, measure, count(x) AS value_count, count(*) FILTER (x < lo) AS too_low,
     count(*) FILTER (x > hi) AS too_high, min(x) AS min_value, max(x) AS max_value,

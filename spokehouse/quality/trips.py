@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted
-from spokehouse.functions.clock import epoch_seconds, hour_number
+from spokehouse.functions.clock import epoch_seconds, hour_of
 from spokehouse.models.staging import read_admitted_trips
 from spokehouse.operators.bursts import along_timeline, bursts, start_period
 from spokehouse.operators.frames import all_present
@@ -116,7 +116,7 @@ def _overlap_counts(timed: DataFrame) -> DataFrame:
         timed.groupBy(*_SPAN)
         .agg(F.count("*").alias("copies"))
         .select(*_SPAN, F.inline(F.array(start, stop)))
-        .withColumn("hour", hour_number(epoch_seconds(F.col("at"))))
+        .withColumn("hour", hour_of(F.col("at")))
     )
     # At one instant the stops sort first, so trips that only touch don't overlap.
     timeline = with_running_totals(

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import SECONDS_PER_DAY, epoch_seconds, hour_number
+from spokehouse.functions.clock import SECONDS_PER_DAY, epoch_seconds, hour_of
 from spokehouse.models.staging import ROUTE, read_admitted_trips
 from spokehouse.operators.bursts import along_timeline, bursts
 from spokehouse.operators.frames import all_present
@@ -67,7 +67,7 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
         trips.where(all_present("bike_id", "start_time", "stop_time"))
         .groupBy("bike_id", *order)
         .agg(F.count("*").alias("copies"))
-        .withColumn("hour", hour_number(epoch_seconds(F.col("start_time"))))
+        .withColumn("hour", hour_of(F.col("start_time")))
     )
     linked = with_previous_row(
         distinct_trips, arrival, group_by=["bike_id"], slice_by=["hour"], order_by=order
@@ -122,7 +122,8 @@ def bike_trip_chains(trips: DataFrame, max_pause: timedelta = MAX_PAUSE_IN_CHAIN
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """For each day on which trips start, the most that are under way at once, and first when.
 
-    A trip that stops just as another starts is not concurrent with it.
+    A trip that stops just as another starts is not concurrent with it. The scheme has a single
+    timeline, of which only one sum per hour is brought together.
     """
     start, stop = F.col("start_time"), F.col("stop_time")
     # Midnight changes nothing, but the peak may lie there, with trips from the day before.
@@ -136,7 +137,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
         .select(F.inline(F.array(*events)))
         .groupBy("at")
         .agg(F.count_if(F.col("change") > 0).alias("started"), F.sum("change").alias("net"))
-        .withColumn("hour", hour_number(epoch_seconds(F.col("at"))))
+        .withColumn("hour", hour_of(F.col("at")))
     )
     timeline = with_running_totals(
         instants, {"under_way": "net"}, group_by=[], slice_by=["hour"], order_by=["at"]

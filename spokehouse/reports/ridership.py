@@ -167,7 +167,7 @@ def rider_segments_cube(trips: DataFrame) -> DataFrame:
     ``rolled_up`` tells subtotals from null values: it adds 4 where the user type is rolled up, 2
     for the gender and 1 for the age band.
     """
-    age = F.year("trip_date") - F.col("birth_year").cast("long")
+    age = dates.age_in_year_of(F.col("trip_date"), F.col("birth_year"))
     age_band = F.when(age.between(0, OLDEST_CREDIBLE_AGE), age - age % AGE_BAND_YEARS).cast("int")
     segment = ["user_type", "gender", "age_band"]
     return (

@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT bike_id, row_num, start_time, start_station_id, end_station_id, tripduration_seconds,
         median(tripduration_seconds::DOUBLE) OVER route AS median_sec
     FROM admitted_trips
-    WHERE COLUMNS('_station_id$|^tripduration') IS NOT NULL
+    WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
+        AND tripduration_seconds IS NOT NULL
     WINDOW route AS (PARTITION BY start_station_id, end_station_id)
     QUALIFY count(*) OVER route >= 10
 )

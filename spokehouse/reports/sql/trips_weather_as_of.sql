@@ -6,7 +6,10 @@ WITH observations AS (
     FROM valid_reports
     WHERE time_num IS NOT NULL
     GROUP BY time_num
+), latest AS (
+    SELECT bike_id, row_num, start_time, weather_time AS reported
+    FROM admitted_trips ASOF LEFT JOIN observations ON start_time >= weather_time
 )
-SELECT bike_id, row_num, start_time,
-    if(start_time <= weather_time + INTERVAL 3 HOUR, COLUMNS('^(weather|temp|wind)_'), NULL)
-FROM admitted_trips ASOF LEFT JOIN observations ON start_time >= weather_time
+SELECT bike_id, row_num, start_time, observations.*
+FROM latest LEFT JOIN observations
+    ON weather_time = reported AND start_time <= weather_time + INTERVAL 3 HOUR

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.aggregates import merged_mean, partial_mean, sum_or_zero
-from spokehouse.functions.clock import epoch_seconds, hour_number
+from spokehouse.functions.clock import hour_number, hour_of
 from spokehouse.functions.dates import is_weekend
 from spokehouse.functions.weather import CONDITIONS, DAILY_MEASURES, condition_of_rank, is_wet
 from spokehouse.models.staging import read_admitted_trips, read_valid_reports
@@ -75,7 +75,7 @@ def ridership_by_weather(trips: DataFrame, reports: DataFrame) -> DataFrame:
             band.try_cast("int").alias("temp_band_k"),
         )
     )
-    demand = trips.groupBy(hour_number(epoch_seconds(F.col("start_time"))).alias("hour")).agg(
+    demand = trips.groupBy(hour_of(F.col("start_time")).alias("hour")).agg(
         F.count("*").alias("trips"), *partial_mean("tripduration_sec")
     )
     return (

@@ -32,24 +32,59 @@ _CLEANSING_COLUMNS = {
     "raw_record": StringType(),
 }
 
+# What a trip record says about the ride.
+_RIDE_COLUMNS = {
+    "start_time": TimestampNTZType(),
+    "stop_time": TimestampNTZType(),
+    "start_station_id": LongType(),
+    "start_station_name": StringType(),
+    "start_lat": DoubleType(),
+    "start_lng": DoubleType(),
+    "end_station_id": LongType(),
+    "end_station_name": StringType(),
+    "end_lat": DoubleType(),
+    "end_lng": DoubleType(),
+    "user_type": StringType(),
+    "birth_year": IntegerType(),
+    "gender": IntegerType(),
+    "tripduration_seconds": IntegerType(),
+}
+
+# What a weather report says about its city, the sky, its measures and a name of the city.
+_CITY_COLUMNS = {
+    "city_name": StringType(),
+    "city_findname": StringType(),
+    "country": StringType(),
+    "city_lat": DoubleType(),
+    "city_lon": DoubleType(),
+    "city_zoom": IntegerType(),
+}
+_SKY_COLUMNS = {
+    "weather_main": StringType(),
+    "weather_desc": StringType(),
+    "weather_icon": StringType(),
+}
+_MEASURE_COLUMNS = {
+    "temp_k": DoubleType(),
+    "temp_min_k": DoubleType(),
+    "temp_max_k": DoubleType(),
+    "humidity_pct": DoubleType(),
+    "pressure_hpa": DoubleType(),
+    "cloud_pct": DoubleType(),
+    "wind_speed": DoubleType(),
+    "wind_deg": DoubleType(),
+}
+_LANGUAGE_COLUMNS = {
+    "lang_abbr": StringType(),
+    "lang_link": StringType(),
+    "lang_value": StringType(),
+}
+
 TRIP_SCHEMA = _schema(
     bike_id=LongType(),
     row_num=LongType(),
     trip_date=DateType(),
-    start_time=TimestampNTZType(),
-    stop_time=TimestampNTZType(),
-    start_station_id=LongType(),
-    start_station_name=StringType(),
-    start_lat=DoubleType(),
-    start_lng=DoubleType(),
-    end_station_id=LongType(),
-    end_station_name=StringType(),
-    end_lat=DoubleType(),
-    end_lng=DoubleType(),
-    user_type=StringType(),
-    birth_year=IntegerType(),
-    gender=IntegerType(),
-    tripduration_seconds=IntegerType(),
+    **_RIDE_COLUMNS,
     duration_seconds_calc=IntegerType(),
     **_CLEANSING_COLUMNS,
 )
@@ -59,30 +94,17 @@ WEATHER_SCHEMA = _schema(
     weather_id=LongType(),
     weather_date=DateType(),
     time_num=LongType(),
-    city_name=StringType(),
-    city_findname=StringType(),
-    country=StringType(),
-    city_lat=DoubleType(),
-    city_lon=DoubleType(),
-    city_zoom=IntegerType(),
-    weather_main=StringType(),
-    weather_desc=StringType(),
-    weather_icon=StringType(),
-    temp_k=DoubleType(),
-    temp_min_k=DoubleType(),
-    temp_max_k=DoubleType(),
-    humidity_pct=DoubleType(),
-    pressure_hpa=DoubleType(),
-    cloud_pct=DoubleType(),
-    wind_speed=DoubleType(),
-    wind_deg=DoubleType(),
+    **_CITY_COLUMNS,
+    **_SKY_COLUMNS,
+    **_MEASURE_COLUMNS,
     lang_index=StringType(),
-    lang_abbr=StringType(),
-    lang_link=StringType(),
-    lang_value=StringType(),
+    **_LANGUAGE_COLUMNS,
     **_CLEANSING_COLUMNS,
 )
 
+CALENDAR_STATE_SCHEMA = _schema(date_day=DateType(), dw_load_ts=TimestampNTZType())
+
+# A landed line, before it is parsed.
 LINE_SCHEMA = _schema(
     file_name=StringType(),
     line_num=LongType(),
@@ -90,28 +112,14 @@ LINE_SCHEMA = _schema(
     raw_record=StringType(),
 )
 
-CALENDAR_STATE_SCHEMA = _schema(date_day=DateType(), dw_load_ts=TimestampNTZType())
-
-
-def _span(schema: StructType, first: str, last: str) -> StructType:
-    return StructType(schema.fields[schema.names.index(first) : schema.names.index(last) + 1])
-
-
-# The fields of a landed CSV line, in their order.
-TRIP_LINE_SCHEMA = StructType(
-    _span(TRIP_SCHEMA, "bike_id", "row_num").fields
-    + _span(TRIP_SCHEMA, "start_time", "tripduration_seconds").fields
-)
+# The fields of a landed CSV trip line, in their order.
+TRIP_LINE_SCHEMA = _schema(bike_id=LongType(), row_num=LongType(), **_RIDE_COLUMNS)
 
 # The members of a landed JSON weather report.
 WEATHER_LINE_SCHEMA = _schema(
     time_num=LongType(),
-    city=StructType([WEATHER_SCHEMA["city_id"], *_span(WEATHER_SCHEMA, "city_name", "city_zoom")]),
-    weather=ArrayType(
-        StructType(
-            [WEATHER_SCHEMA["weather_id"], *_span(WEATHER_SCHEMA, "weather_main", "weather_icon")]
-        )
-    ),
-    main=_span(WEATHER_SCHEMA, "temp_k", "wind_deg"),
-    langs=ArrayType(_span(WEATHER_SCHEMA, "lang_abbr", "lang_value")),
+    city=_schema(city_id=LongType(), **_CITY_COLUMNS),
+    weather=ArrayType(_schema(weather_id=LongType(), **_SKY_COLUMNS)),
+    main=_schema(**_MEASURE_COLUMNS),
+    langs=ArrayType(_schema(**_LANGUAGE_COLUMNS)),
 )

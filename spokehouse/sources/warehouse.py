@@ -7,6 +7,7 @@ stops before that has changed nothing, and a DataFrame keeps reading the version
 Nothing is ever deleted here. One writer per table at a time is assumed.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -21,6 +22,8 @@ from spokehouse.sources.files import Folder, Journal
 from spokehouse.sources.inputs import SchemaMismatch
 from spokehouse.sources.scratch import shared_folder
 
+log = logging.getLogger(__name__)
+
 HASH_BUCKETS = 16
 MAX_FOLDERS_PER_PARTITION = 200
 _PARTITION_COLUMN = "part"
@@ -35,7 +38,7 @@ class Version:
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    # The SQL expression that names a row's partition; none for a table in one piece.
+    # The SQL expression that numbers a row's partition; none for a table in one piece.
     partition_by: str | None = None
     # For each partition, the folders that hold its rows.
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -81,7 +84,7 @@ class Table:
         expression = self.version().partition_by
         if expression is None:
             return set() if rows.isEmpty() else {_ONLY_PARTITION}
-        return {name for (name,) in rows.selectExpr(expression).distinct().collect()}
+        return {str(number) for (number,) in rows.selectExpr(expression).distinct().collect()}
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few files; Spark splits up any partition too large."""
@@ -180,19 +183,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = str(location or f"{shared_folder(spark)}/spokehouse-{uuid4().hex}")
+        if not location:
+            log.info("no target was given; tables go to %s", self.location)
 
     def table(
         self, name: str, *, dated_by: str | None = None, hashed_by: str | None = None
     ) -> Table:
-        """A table by name. A writer may say by which date or key column to partition it."""
+        """A table by name. A writer may say by which date or key column to partition it.
+
+        Dated partitions are named yyyyMM or yyyyMMdd, and 0 for the rows without a date.
+        """
         partition_by = None
         if dated_by:
-            period = f"CAST({dated_by} AS DATE)"
-            if settings.partition_period(self.spark) == "month":
-                period = f"trunc({period}, 'month')"
-            partition_by = f"coalesce(CAST({period} AS STRING), 'undated')"
+            period = f"year({dated_by}) * 100 + month({dated_by})"
+            if settings.partition_period(self.spark) == "day":
+                period = f"({period}) * 100 + day({dated_by})"
+            partition_by = f"coalesce({period}, 0)"
         elif hashed_by:
-            partition_by = f"CAST(pmod(xxhash64({hashed_by}), {HASH_BUCKETS}) AS STRING)"
+            partition_by = f"pmod(xxhash64({hashed_by}), {HASH_BUCKETS})"
         return Table(self.spark, f"{self.location}/{name}", partition_by)
 
     def table_names(self) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted, is_valid_first_copy
 from spokehouse.functions.aggregates import latest, sum_or_zero
-from spokehouse.functions.clock import epoch_seconds, hour_number, hour_start
+from spokehouse.functions.clock import hour_number, hour_of, hour_start
 from spokehouse.functions.weather import is_wet
 from spokehouse.models.staging import ROUTE, stg_trips, stg_weather
 from spokehouse.operators.frames import all_present, cached
@@ -87,7 +87,7 @@ def trips_and_weather_by_hour(staged_trips: DataFrame, staged_weather: DataFrame
     of both as state; this keeps one row per hour, whichever side arrives first.
     """
     trips = staged_trips.where(is_admitted() & F.isnotnull("start_time")).select(
-        hour_number(epoch_seconds(F.col("start_time"))).alias("hour"), F.lit(True).alias("is_trip")
+        hour_of(F.col("start_time")).alias("hour"), F.lit(True).alias("is_trip")
     )
     reports = staged_weather.where(is_valid_first_copy() & F.isnotnull("time_num")).select(
         hour_number(F.col("time_num")).alias("hour"),

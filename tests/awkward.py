@@ -180,6 +180,7 @@ def _report(random: Random, load_times: list[datetime], cities: int) -> dict:
         temp_k=random.uniform(265, 300),
         humidity_pct=float(random.randrange(100)),
         cloud_pct=float(random.randrange(100)),
+        wind_speed=random.uniform(0, 9),
         raw_record=random.choice(WEATHER_LINES),
         **_cleansing(random, load_times),
     )

@@ -82,7 +82,7 @@ def test_refresh_restates_touched_days_only(spark, tmp_path, target, stop_at):
     stop_at("trips_daily_summary", write=2)
     with pytest.raises(RuntimeError, match="stopped"):
         run_trips_daily_refresh(spark, source_dir, target, LOADED)
-    january = summary.version().folders["2021-01-01"]
+    january = summary.version().folders["202101"]
 
     run_trips_daily_refresh(spark, source_dir, target, NEXT_RUN)
     untouched = [(day, None, LOADED) for day in (next_day, JANUARY, None)]
@@ -90,7 +90,7 @@ def test_refresh_restates_touched_days_only(spark, tmp_path, target, stop_at):
         summary.read().select("trip_date", "weather_condition", "stg_load_ts_utc"),
         [(DAY, "CLEAR", NEXT_RUN), *untouched],
     )
-    assert summary.version().folders["2021-01-01"] == january
+    assert summary.version().folders["202101"] == january
 
 
 def test_identical_copies_in_many_partitions_get_consecutive_ranks(spark, as_if_large):

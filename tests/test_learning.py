@@ -26,18 +26,18 @@ from tests.rows import report, small_frame, staged_trips, trip, write_sources
 IS_LATER = f"trip_date >= DATE '{HOLD_OUT_FROM}'"
 
 
-def test_demand_model_is_the_least_squares_fit_of_the_earlier_days(spark, sample_dir, target):
-    trips = dict(admitted(sample_dir, "trip_date, count(*)", "true GROUP BY ALL"))
+def test_demand_model_is_the_least_squares_fit_of_the_earlier_days(spark, source_dir, target):
+    trips = Counter(day for (day,) in admitted(source_dir, "trip_date"))
     means = "avg(temp_k), avg(humidity_pct), avg(cloud_pct), avg(wind_speed)"
     query = f"SELECT weather_date, {means} FROM stated GROUP BY ALL ORDER BY ALL"
-    days = [day for day in stated("valid_reports", sample_dir, query) if None not in day]
+    days = [day for day in stated("valid_reports", source_dir, query) if None not in day]
     days = [day for day in days if day[0] in trips]
     design = np.array([[1, *weather, day.weekday() >= 5] for day, *weather in days])
     counts = np.array([trips[day] for day, *_ in days])
     is_training = np.array([day < HOLD_OUT_FROM for day, *_ in days])
     exact = np.linalg.lstsq(design[is_training], counts[is_training])[0]
 
-    rows = sorted(run_daily_demand_regression(spark, sample_dir, target).collect())
+    rows = sorted(run_daily_demand_regression(spark, source_dir, target).collect())
     assert [row[1:3] for row in rows] == list(zip(counts, is_training))
     assert [row.predicted_trips for row in rows] == pytest.approx(design @ exact, abs=1e-8)
     stored = dict(Warehouse(spark, target).table("daily_demand_model").read().collect())
@@ -109,12 +109,13 @@ def test_stored_model_with_other_terms_is_refused(spark):
         predicted_seconds(small_frame(spark, term=["intercept"], coefficient=[1.0]))
 
 
-def test_usage_clusters_are_a_tight_fixed_point_of_k_means(spark, sample_dir):
+def spread_left_by_clusters(spark, source_dir):
+    """Assert that the clusters are a fixed point of k-means; return the variance left in them."""
     counts = defaultdict(lambda: np.zeros(24))
-    for station, hour in admitted(sample_dir, "start_station_id, hour(start_time)"):
+    for station, hour in admitted(source_dir, "start_station_id, hour(start_time)"):
         if station is not None and hour is not None:
             counts[station][hour] += 1
-    rows = sorted(run_station_usage_clusters(spark, sample_dir).collect())
+    rows = sorted(run_station_usage_clusters(spark, source_dir).collect())
     busy = [(station, n.sum(), n.argmax()) for station, n in counts.items() if n.sum() >= 20]
     assert [row[:3] for row in rows] == sorted(busy)
 
@@ -124,7 +125,15 @@ def test_usage_clusters_are_a_tight_fixed_point_of_k_means(spark, sample_dir):
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1)
     assert list(dict.fromkeys(clusters)) == [0, 1, 2, 3]
     assert [row.centre_distance for row in rows] == pytest.approx(distances)
-    assert (distances**2).sum() < 0.45 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    return (distances**2).sum() / ((profiles - profiles.mean(axis=0)) ** 2).sum()
+
+
+def test_usage_clusters_explain_most_of_what_sets_stations_apart(spark, sample_dir):
+    assert spread_left_by_clusters(spark, sample_dir) < 0.45
+
+
+def test_usage_clusters_settle_even_where_stations_have_no_pattern(spark, awkward_dir):
+    assert spread_left_by_clusters(spark, awkward_dir) < 1
 
 
 @pytest.mark.parametrize(

@@ -137,7 +137,7 @@ def test_neighbours_are_exact_in_crowds_deserts_at_the_pole_and_the_date_line(sp
     points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
     expected = []
     for station, point in enumerate(points):
-        km = 12742 * np.arcsin(np.minimum(1, np.linalg.norm(points - point, axis=1) / 2))
+        km = 2 * 6371 * np.arcsin(np.minimum(1, np.linalg.norm(points - point, axis=1) / 2))
         others = np.argsort(km.round(6), kind="stable").tolist()
         others.remove(station)
         expected += [(station, n, other, float(km[other])) for n, other in enumerate(others[:3], 1)]

@@ -40,8 +40,8 @@ def test_extra_columns_and_column_order_do_not_matter(spark):
 
 
 def test_rewrite_leaves_the_files_of_other_partitions(spark, dated):
-    others = set(dated.read(["2021-02-01", "undated"]).inputFiles())
-    dated.rewrite(["2021-01-01"], small_frame(spark, n=[4], day=[FEBRUARY]))
+    others = set(dated.read(["202102", "0"]).inputFiles())
+    dated.rewrite(["202101"], small_frame(spark, n=[4], day=[FEBRUARY]))
     after = dated.read()
     assert_same_rows(after, [(FEBRUARY, 2), (None, 3), (FEBRUARY, 4)])
     assert len(others) == 2 and others < set(after.inputFiles())
@@ -76,9 +76,9 @@ def test_table_keeps_its_partitioning_until_it_is_replaced(spark, target, dated,
     configure({settings.PARTITION_PERIOD: "day"})
     table = Warehouse(spark, target).table("dated", dated_by="day")
     table.append(dated.read())
-    assert set(table.version().folders) == {"2021-01-01", "2021-02-01", "undated"}
+    assert set(table.version().folders) == {"202101", "202102", "0"}
     table.replace(table.read())
-    assert set(table.version().folders) == {"2021-01-05", "2021-02-05", "undated"}
+    assert set(table.version().folders) == {"20210105", "20210205", "0"}
 
 
 def test_compaction_joins_scattered_partitions_and_keeps_rows_and_marks(spark, dated):
@@ -87,13 +87,13 @@ def test_compaction_joins_scattered_partitions_and_keeps_rows_and_marks(spark, d
     rows, before = dated.read(), dated.version()
     dated.compact(max_folders=2)
     after = dated.version()
-    assert len(after.folders["2021-01-01"]) == 1
-    assert (after.folders["undated"], after.marks) == (before.folders["undated"], {"stream": 1})
+    assert len(after.folders["202101"]) == 1
+    assert (after.folders["0"], after.marks) == (before.folders["0"], {"stream": 1})
     assert_same_rows(dated.read(), rows)
 
 
 def test_table_is_whole_without_its_unused_folders(spark, dated, tmp_path):
-    dated.rewrite(["undated"], small_frame(spark, day=[JANUARY], n=[4]))
+    dated.rewrite(["0"], small_frame(spark, day=[JANUARY], n=[4]))
     (unused,) = map(Path, dated.unused_folders())
     shutil.copytree(
         dated.location,
