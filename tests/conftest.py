@@ -8,23 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from spokehouse import settings
 from spokehouse.session import create_session
 from spokehouse.sources.warehouse import Table
 from tests.awkward import awkward_tables
 from tests.rows import write_sources
-
-# Suits thousands of tiny queries, which end before the optimizing compiler would pay off.
-SMALL_SESSION = {
-    "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m"
-        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
-    "spark.buffer.pageSize": "1m",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.ui.showConsoleProgress": "false",
-}
+from tests.sessions import AS_IF_LARGE, FOREIGN_ZONE, SMALL_SESSION
 
 
 @pytest.fixture(scope="session")
@@ -55,15 +43,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the paths of large ones: nothing is broadcast, and keys are salted."""
-    configure(
-        {
-            settings.BROADCAST_BYTES: -1,
-            settings.ROWS_PER_TASK: 20,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -96,7 +76,7 @@ def source_dir(request, configure) -> str:
     """Realistic tables in a plain session, and awkward ones in a session that makes things hard."""
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
-        configure({"spark.sql.session.timeZone": "America/New_York"})
+        configure(FOREIGN_ZONE)
     return request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import clock, dates, geo, keys, weather
 from tests.comparing import sha256
+from tests.sessions import FOREIGN_ZONE
 
 
 @pytest.fixture
 def value_of(spark, configure):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
+    configure(FOREIGN_ZONE)
     return lambda column: spark.range(1, numPartitions=1).select(column).first()[0]
 
 
