@@ -1,4 +1,4 @@
-"""The command line: one command per job, and two to look into a warehouse."""
+"""The command line: one command per job, and a few to look after a warehouse."""
 
 import argparse
 import inspect
@@ -70,6 +70,12 @@ def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(folder)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.target)
+    for name in warehouse.table_names():
+        warehouse.table(name).compact(arguments.max_folders)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A job's options are the parameters of its function."""
     parser = argparse.ArgumentParser(prog="spokehouse", description="Bike-share warehouse jobs.")
@@ -94,6 +100,11 @@ def build_parser() -> argparse.ArgumentParser:
     unused = commands.add_parser("unused", help="List the data folders that no table needs now.")
     unused.add_argument("--target", required=True, help="folder of the warehouse")
     unused.set_defaults(action=_list_unused)
+
+    compact = commands.add_parser("compact", help="Join the pieces that appends have left.")
+    compact.add_argument("--target", required=True, help="folder of the warehouse")
+    compact.add_argument("--max-folders", type=int, default=10, help="pieces a partition may keep")
+    compact.set_defaults(action=_compact)
     return parser
 
 

@@ -1,13 +1,16 @@
 """Every version of a station's name and position, where the dimension keeps only the latest."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.models.staging import STATION_ATTRIBUTES, station_sightings
-from spokehouse.operators.ordered import with_previous_row
+from spokehouse.operators.ordered import with_previous_row, with_running_totals
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
 
+# A busy station is in every load and may change with each, so no task gets its whole timeline.
+_DAY_BY_DAY = {"group_by": ["station_id"], "slice_by": ["load_date"], "order_by": ["valid_from"]}
+
 
 def station_history(trips: DataFrame) -> DataFrame:
     """The numbered versions of each station, each valid from the load that first shows it.
@@ -22,24 +25,21 @@ def station_history(trips: DataFrame) -> DataFrame:
         .agg(*(F.max(name).alias(name) for name in STATION_ATTRIBUTES))
         .withColumn("load_date", F.col("valid_from").cast("date"))
     )
-    # A busy station is in every load, so its states are compared day by day.
-    changes = with_previous_row(
-        states,
-        STATION_ATTRIBUTES,
-        group_by=["station_id"],
-        slice_by=["load_date"],
-        order_by=["valid_from"],
-    ).where(~F.col("previous").eqNullSafe(F.struct(*STATION_ATTRIBUTES)))
-
-    # Only the changes of a station meet in one task: at most one row per load.
-    versions = Window.partitionBy("station_id").orderBy("valid_from")
-    return changes.select(
+    changes = with_previous_row(states, STATION_ATTRIBUTES, **_DAY_BY_DAY).where(
+        ~F.col("previous").eqNullSafe(F.struct(*STATION_ATTRIBUTES))
+    )
+    versions = with_running_totals(
+        changes.drop("previous").withColumn("opened", F.lit(1)), {"number": "opened"}, **_DAY_BY_DAY
+    )
+    ends = versions.selectExpr("station_id", "number - 1 AS number", "valid_from AS valid_to")
+    return versions.join(ends, ["station_id", "number"], "left").select(
         "station_id",
-        F.row_number().over(versions).alias("version"),
+        F.col("number").cast("int").alias("version"),
         *STATION_ATTRIBUTES,
         "valid_from",
-        F.lead("valid_from").over(versions).alias("valid_to"),
-    ).withColumn("is_current", F.isnull("valid_to"))
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
+    )
 
 
 def run_station_history(

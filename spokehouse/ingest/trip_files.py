@@ -24,15 +24,14 @@ STOP_BEFORE_START = "STOP_BEFORE_START"
 
 # How a value of each type is written. Text is free of commas and quotes, or else wholly quoted
 # with inner quotes doubled. Possessive quantifiers keep matching linear however long a line is.
-_TEXT = r'"(?:[^"]++|"")*+"|[^,"]*+'
+# `from_csv` would silently end the line at the non-character U+FFFF, so no text may hold that.
+_TEXT = r'"(?:[^"\uFFFF]++|"")*+"|[^,"\uFFFF]*+'
 _NOTATION = {
     "int": r"[+-]?\d++",
     "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)",
     "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
-# A record is one line already, so the splitter is given a line separator that no text holds.
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\uffff"}
 
 
 def _field_pattern(field: StructField) -> str:
@@ -55,7 +54,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     line = F.col("raw_record")
     names = TRIP_LINE_SCHEMA.names
     layout = rf"\A{','.join(map(_field_pattern, TRIP_LINE_SCHEMA))}\z"
-    split = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), _CSV_OPTIONS)
+    split = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), {"escape": '"'})
     values = (
         lines.where((line != "") & ~line.startswith(f"{names[0]},"))
         .withColumn("texts", F.when(line.rlike(layout), split))

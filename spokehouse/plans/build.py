@@ -85,8 +85,10 @@ def begin_build(
     calendar is generated anew instead of extended.
     """
     previous = last_order(warehouse)
-    due = set(STORED) if changed is None else downstream(changed)
-    due |= unfinished_tables(warehouse, previous) if previous else set(STORED)
+    due = set(STORED) if changed is None or previous is None else downstream(changed)
+    if previous and (left_over := unfinished_tables(warehouse, previous)):
+        due |= left_over
+        full_refresh |= previous.full_refresh
     order = BuildOrder(
         number=previous.number + 1 if previous else 1,
         locations={

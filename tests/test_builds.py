@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from spokehouse.models.calendar import generate_calendar
-from spokehouse.plans.build import build_star, continue_build, locations_in
+from spokehouse.plans.build import begin_build, build_star, continue_build, locations_in
 from spokehouse.plans.lineage import MODELS, SOURCES, STORED, downstream
 from spokehouse.plans.star import rehearse_stop, run_star_refresh_downstream
 from spokehouse.quality.star import run_check_dangling_keys
@@ -73,7 +73,9 @@ def test_only_a_full_refresh_fills_the_calendar_backwards(spark, warehouse, empt
     warehouse.table("stg_date").replace(generate_calendar(spark, first=date(2026, 1, 1)))
     locations = locations_in(empty_dir)
     assert build_star(warehouse, locations, LATER).models["dim_date"].count() == 365
-    refreshed = build_star(warehouse, locations, LATER, changed=["stg_date"], full_refresh=True)
+    # The refresh is only ordered here; the next build has to take it over.
+    begin_build(warehouse, locations, changed=["stg_date"], full_refresh=True)
+    refreshed = build_star(warehouse, locations, LATER, changed=[])
     assert refreshed.models["dim_date"].count() == 13514
 
 

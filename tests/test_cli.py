@@ -6,6 +6,7 @@ import pytest
 
 from spokehouse.cli import build_parser, main
 from spokehouse.jobs import all_jobs
+from spokehouse.sources.warehouse import Warehouse
 from tests.comparing import assert_as_stated
 
 
@@ -37,6 +38,14 @@ def test_built_warehouse_can_be_queried_and_tidied(spark, tiny_dir, target, caps
     assert folder.startswith(f"{target}/dim_city/data/")
 
 
+def test_compact_joins_the_pieces_of_a_table(spark, target):
+    table = Warehouse(spark, target).table("numbers")
+    for _ in range(3):
+        table.append(spark.range(2))
+    main(["compact", "--target", target, "--max-folders", "2"])
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 6)
+
+
 def test_result_of_a_stream_can_be_written_out(spark, tiny_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["stream_trips_daily", "--source", tiny_dir, "--files-per-batch", "5", "--output", output])

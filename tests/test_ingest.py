@@ -33,6 +33,7 @@ def test_trip_lines_get_the_first_verdict_that_applies(spark):
         TRIP_LINE.replace("40.5", "4e1"): "MALFORMED",
         TRIP_LINE.replace("40.5", "9" * 400): "MALFORMED",
         TRIP_LINE.replace("Park", '"Park"s'): "MALFORMED",
+        TRIP_LINE.replace("Park", "Pa\uffffrk"): "MALFORMED",
         TRIP_LINE + "\n": "MALFORMED",
         " ": "MALFORMED",
     }
