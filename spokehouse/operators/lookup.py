@@ -4,22 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from spokehouse import settings
 
-# Bounds the broadcast list of hot keys to a few megabytes. Any lighter key is joined unsalted.
+# A key is hot only if it also holds more than one row in this many, so fewer keys than this can be
+# hot and their list is a few megabytes at most.
 MAX_SALTED_KEYS = 100_000
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
 
+def _width(value: Column, kind: DataType) -> Column:
+    width = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return width + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), width)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, width, lambda total, item: total + _width(item, kind.elementType))
+        return F.coalesce(items, width)
+    return width
+
+
 def measured_bytes(table: DataFrame) -> int:
-    """About how much memory a table of flat columns takes as the hash table of a join."""
-    width = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-    return table.agg(F.sum(width)).collect()[0][0] or 0
+    """About how much memory a table takes as the hash table of a join."""
+    fields = (_width(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(fields, F.lit(_BYTES_PER_ROW)))).collect()[0][0] or 0
 
 
 class Lookup:
@@ -83,13 +94,11 @@ class Lookup:
 
 def _hot_keys(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
     """Fingerprints of the keys too frequent for one task, and how many parts each needs."""
-    limit = settings.rows_per_task(rows.sparkSession)
+    limit = max(settings.rows_per_task(rows.sparkSession), rows.count() // MAX_SALTED_KEYS)
     return (
         rows.groupBy(F.xxhash64(*key).alias("_fingerprint"))
         .agg(F.ceil(F.count("*") / limit).cast("int").alias("_parts"))
         .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), "_fingerprint")
-        .limit(MAX_SALTED_KEYS)
     )
 
 

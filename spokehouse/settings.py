@@ -23,6 +23,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_period(spark: SparkSession) -> str:
     """The period, ``month`` or ``day``, by which new dated tables are partitioned."""
     period = spark.conf.get(PARTITION_PERIOD, "month")

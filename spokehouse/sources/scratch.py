@@ -1,16 +1,26 @@
 """Working space in the folder that the cluster shares for checkpoints."""
 
 import tempfile
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.sources.files import Folder
 
+_LOCAL_FOLDER_LOCK = Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="spokehouse-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -18,8 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
-    return context.getCheckpointDir()
+    with _LOCAL_FOLDER_LOCK:
+        return f"file:{_local_folder().name}"
+
+
+def scratch_location(spark: SparkSession) -> str:
+    """A path in shared storage that does not exist yet and is removed when the application ends."""
+    scratch = Folder(spark, f"{shared_folder(spark)}/spokehouse-scratch")
+    return f"{scratch.create_temporary_subfolder()}/rows"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,7 +46,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy is removed when the application ends.
     """
     spark = rows.sparkSession
-    scratch = Folder(spark, f"{shared_folder(spark)}/spokehouse-scratch")
-    location = f"{scratch.create_temporary_subfolder()}/rows"
+    location = scratch_location(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
