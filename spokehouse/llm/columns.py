@@ -9,6 +9,7 @@ WORD = f"[^{WHITE_SPACE}]+"
 
 # Tells documents apart even where their ids are null or repeated.
 IDENTITY = ("doc_id", "text_hash")
+IDENTITY_SCHEMA = "doc_id long, text_hash int"
 
 
 def identity(doc_id: Column | str = "doc_id", text: Column | str = "text") -> list[Column]:

@@ -25,7 +25,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
     ends = links.toDF("one", "other")
-    edges = ends.select(F.greatest(*ends.columns).alias("node"), F.least(*ends.columns).alias("parent"))
+    edges = ends.select(
+        F.greatest(*ends.columns).alias("node"), F.least(*ends.columns).alias("parent")
+    )
     edges = materialize(edges.where(node != parent).distinct())
     while not _are_stars(edges):
         raised = edges.join(_lowest_parents(edges), parent == F.col("of"), "left").select(

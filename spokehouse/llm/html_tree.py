@@ -12,7 +12,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     " figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary"
     " table tbody td tfoot th thead tr ul".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _FRAME_TAGS = frozenset("html head body".split())
 # The content of these is no markup, and none of it is shown as the page's text.
 _RAW_TEXT_ENDS = {

@@ -94,7 +94,7 @@ def run_near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report what is left of each document without every occurrence of a repeated 200-byte string."""
+    """Report what is left of each document once all repeated 200-byte strings are removed."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     n_bytes = F.octet_length(utf8("text")).cast("long")
     return remove_repeats(documents, min_length=200, keep_first=False).select(
@@ -106,7 +106,9 @@ def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def run_token_counts(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def run_token_counts(
+    spark: SparkSession, source_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Count each document's tokens and attribute them to its lines."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     counted = with_token_counts(documents, tokenizer_file or tokenizer_path(TOKENIZER))
@@ -150,8 +152,10 @@ def run_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def run_archived_pages(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write all pages to a web archive, by default in scratch space, and list what it reads back."""
+def run_archived_pages(
+    spark: SparkSession, source_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write all pages to a web archive, by default in scratch space, and read it back."""
     archive = WebArchive(spark, target or scratch_location(spark))
     archive.write(read_table(spark, source_dir, "pages"))
     return archive.catalogue().drop("record_id", "url")

@@ -30,7 +30,9 @@ class Chains:
         bounds = arrays.bounds_of(counts)
         longest_first = np.argsort(-counts)
         self._firsts, self._lasts = bounds[longest_first], bounds[longest_first + 1] - 1
-        self._running = np.searchsorted(-counts[longest_first], -np.arange(1, counts.max(initial=0)))
+        self._running = np.searchsorted(
+            -counts[longest_first], -np.arange(1, counts.max(initial=0))
+        )
 
     def marginals(self, fields: np.ndarray, coupling: float) -> np.ndarray:
         """Each line's probability of being good."""

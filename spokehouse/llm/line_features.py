@@ -92,7 +92,9 @@ def describe_lines(texts: pa.Array) -> Lines:
         "log_word_length": np.log(per_word(word_sizes)),
         "short_words": per_word(word_sizes <= 3),
         "doubled_words": per_word(words.ids == previous),
-        "repeated_triples": per_word(_seen_before(word_text, words.ids, previous, preceding(previous))),
+        "repeated_triples": per_word(
+            _seen_before(word_text, words.ids, previous, preceding(previous))
+        ),
         "repeated_line": _seen_before(text, lines.dictionary_encode().indices.to_numpy()),
         "share_of_text": n_words / text_words,
         "log_text_words": np.log(text_words),

@@ -4,8 +4,8 @@ An entry of a page routes to a ball of vectors: it stores the ball's centre, its
 its distance from the centre of its own page. Leaf entries are the vectors themselves.
 
 Inner products are no metric. Each vector therefore gets one more coordinate that brings all of a
-tree to the same length M, and queries get a zero there. Then ``distance² = |query|² + M² - 2 score``,
-so the nearest vectors are those with the highest scores.
+tree to the same length M, and queries get a zero there. Then ``distance² = |query|² + M² - 2
+score``, so the nearest vectors are those with the highest scores.
 """
 
 import heapq
@@ -52,7 +52,9 @@ def _balls(points: np.ndarray, members: np.ndarray, count: int, fits: int) -> li
     return groups
 
 
-def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_entries: int = LEAF_ENTRIES) -> list[Page]:
+def build_tree(
+    ids: np.ndarray, vectors: np.ndarray, leaf_entries: int = LEAF_ENTRIES
+) -> list[Page]:
     """Load a tree from the top down. Page 0 has a single entry, which covers all vectors."""
     squares = np.einsum("ij,ij->i", vectors, vectors)
     points = np.column_stack((vectors, np.sqrt(squares.max() - squares)))

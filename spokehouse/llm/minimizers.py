@@ -1,7 +1,7 @@
 """Keys for the windows of a text, such that equal windows get equal keys and neighbours share them.
 
-A window's key is the hash of its minimizer: of its substrings of some width, the first that is least
-in a pseudo-random order (Roberts and others, 2004).
+A window's key is the hash of its minimizer: of its substrings of some width, the first that is
+least in a pseudo-random order (Roberts and others, 2004).
 """
 
 from typing import NamedTuple

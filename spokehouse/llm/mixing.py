@@ -54,7 +54,9 @@ def source_targets(
 
     words_left = without_earlier(F.sum("source_size").over(every) * float(total_share), limit)
     weight_left = without_earlier(F.sum(weight).over(every), weight)
-    levelled = sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
+    levelled = sources.withColumn(
+        "level", F.when(weight > 0, F.try_divide(words_left, weight_left))
+    )
     level = F.coalesce(F.max("level").over(every), F.lit(0.0))
     return levelled.select("source", "source_size", F.least(limit, level * weight).alias("target"))
 
@@ -95,7 +97,9 @@ def plan_mix(
     planned = (
         Lookup(targets, ["source"], match_nulls=True)
         .join(ordered, "inner", skew_from=sizes)
-        .withColumns({"epochs": F.call_function("div", budget, pass_size), "cut": budget % pass_size})
+        .withColumns(
+            {"epochs": F.call_function("div", budget, pass_size), "cut": budget % pass_size}
+        )
     )
     in_last_pass = F.greatest(F.lit(0), F.least("size", F.col("cut") - F.col("offset")))
     taken = (F.col("epochs") * F.col("size") + in_last_pass).alias("taken")

@@ -92,7 +92,9 @@ class JaccardJoin:
         )
         total = self._families.agg(F.sum("weight")).first()[0] or 0
         even_share = total // settings.shuffle_partitions(documents.sparkSession)
-        self._tile_weight = max(min(even_share, tile_shingles), tile_shingles // _SMALLEST_TILE_SHARE, 1)
+        self._tile_weight = max(
+            min(even_share, tile_shingles), tile_shingles // _SMALLEST_TILE_SHARE, 1
+        )
 
     def pairs(self) -> DataFrame:
         """Every link between different texts: ``doc_id`` < ``other_id``, and their ``similarity``.
@@ -150,7 +152,9 @@ class JaccardJoin:
         labels = homes.join(stars, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "home", F.coalesce("parent", "doc_id").alias("label")
         )
-        pending = materialize(_unsettled(self._members.select("key", "doc_id").join(labels, "doc_id")))
+        pending = materialize(
+            _unsettled(self._members.select("key", "doc_id").join(labels, "doc_id"))
+        )
         links = stars.union(self.copies)
         if not pending.isEmpty():
             strays = pending.where("is_stray").drop("home")
@@ -177,7 +181,9 @@ class JaccardJoin:
                     }
                 )
 
-        keys = texts.mapInArrow(keys_of, "key long, doc_id long, size int, spare int, standing byte")
+        keys = texts.mapInArrow(
+            keys_of, "key long, doc_id long, size int, spare int, standing byte"
+        )
         shared = materialize(with_shared_key(keys, F.col("doc_id")))
         holders = shared.groupBy("key").agg(F.count("*").alias("holders"))
         cutting = Window.partitionBy("doc_id", F.col("key").bitwiseAND(1), "spare")
@@ -201,12 +207,16 @@ class JaccardJoin:
             F.ceil(F.sum("weight") / self._tile_weight).alias("parts")
         )
         part = F.pmod(F.xxhash64(F.lit(family), "doc_id"), F.col("parts"))
-        return documents.join(parts, family).select("doc_id", F.xxhash64(family, part).alias("home"))
+        return documents.join(parts, family).select(
+            "doc_id", F.xxhash64(family, part).alias("home")
+        )
 
     def _tiles(self, seats: DataFrame) -> GroupedData:
         seated = Lookup(materialize(seats), ["doc_id"]).join(self._texts, "inner")
         tasks = settings.shuffle_partitions(seats.sparkSession)
-        return seated.repartition(tasks, "left_home", "right_home").groupBy("left_home", "right_home")
+        return seated.repartition(tasks, "left_home", "right_home").groupBy(
+            "left_home", "right_home"
+        )
 
     def _spanning_links(self, seats: DataFrame) -> DataFrame:
         """Enough links between labels to connect all that the links within each tile connect."""

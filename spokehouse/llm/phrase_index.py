@@ -119,7 +119,7 @@ class _Postings:
         self.counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         self._starts = arrays.bounds_of(self.counts)
         self._positions = lists.flatten().to_numpy().astype(np.int64)
-        # One sorted array serves the lookups in all lists; the ends catch lookups that find nothing.
+        # One sorted array serves the lookups in all lists; its ends catch those that fail.
         entries = (arrays.owners(self.counts) << 36) + self._positions
         self._entries = np.concatenate(([-(1 << 62)], entries, [1 << 62]))
 
@@ -209,7 +209,9 @@ def _search(
             documents, terms, lists = (column.values for column in row)
             postings = _Postings(terms, lists, words.terms)
             bounds = arrays.bounds_of(documents.field("n_words").to_numpy())
-            spans = [s for phrases in all_phrases for s in _item_spans(postings, bounds, phrases, slop)]
+            spans = [
+                s for phrases in all_phrases for s in _item_spans(postings, bounds, phrases, slop)
+            ]
             if not spans:
                 continue
             group, start, end = arrays.merged_spans(*map(np.concatenate, zip(*spans)))
@@ -251,13 +253,14 @@ def find_phrases(
 ) -> DataFrame:
     """Find where any ``window`` consecutive words of an item occur in the indexed documents.
 
-    ``items`` holds ``item_id`` and ``text``. An item with fewer words is one window, and one without
-    words matches nothing. With ``slop``, up to that many other words may stand between a window's
-    words, which keep their order; an occurrence is then a stretch that holds no shorter one.
+    ``items`` holds ``item_id`` and ``text``. An item with fewer words is one window, and one
+    without words matches nothing. With ``slop``, up to that many other words may stand between a
+    window's words, which keep their order; an occurrence is then a stretch that holds no shorter
+    one.
 
     The result has ``doc_id``, ``text_hash``, ``item_id`` and the word positions ``start`` and
-    ``end`` (exclusive) of each maximal stretch that an item's occurrences cover. Items are broadcast
-    in measured blocks of ``block_bytes``, and the index is read once per block.
+    ``end`` (exclusive) of each maximal stretch that an item's occurrences cover. Items are
+    broadcast in measured blocks of ``block_bytes``, and the index is read once per block.
     """
     if window < 1 or slop < 0:
         raise ValueError("a window needs at least one word, and the slop cannot be negative")

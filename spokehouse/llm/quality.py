@@ -33,7 +33,11 @@ def _line_table(text: Column) -> Column:
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, *, max_documents: int = 10_000, max_lines: int = 200_000
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    max_documents: int = 10_000,
+    max_lines: int = 200_000,
 ) -> LineModel:
     """Learn from the documents that have a ``quality`` of 0 or 1 in ``labels``, by ``doc_id``.
 

@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm import arrays
-from spokehouse.llm.columns import IDENTITY, fingerprint, identity, packed, unpacked, utf8
+from spokehouse.llm.columns import (
+    IDENTITY,
+    IDENTITY_SCHEMA,
+    fingerprint,
+    identity,
+    packed,
+    unpacked,
+    utf8,
+)
 from spokehouse.llm.minimizers import minimizer_runs
 from spokehouse.llm.shared_keys import batch_standing, with_shared_key
 from spokehouse.llm.suffix_arrays import longest_previous_factors
@@ -71,7 +79,7 @@ def _shared_runs(pieces: DataFrame, length: int, width: int) -> DataFrame:
                 }
             )
 
-    schema = "doc_id long, text_hash int, offset int, start int, windows int, key long, standing byte"
+    schema = f"{IDENTITY_SCHEMA}, offset int, start int, windows int, key long, standing byte"
     return materialize(with_shared_key(pieces.mapInArrow(runs_of, schema), F.col("text_hash")))
 
 
@@ -121,7 +129,9 @@ def _judged(snippets: pa.RecordBatch, length: int, keep_first: bool) -> Iterator
                 **{name: snippets[name].take(rows) for name in IDENTITY},
                 "start": (offset + start).astype(np.int32),
                 "end": (offset + end).astype(np.int32),
-                "bytes": pa.nulls(len(rows), pa.binary()) if data is None else data.cast(pa.binary()),
+                "bytes": pa.nulls(len(rows), pa.binary()) if data is None else data.cast(
+                    pa.binary()
+                ),
             }
         )
 
@@ -151,7 +161,9 @@ def _judged(snippets: pa.RecordBatch, length: int, keep_first: bool) -> Iterator
 
     if snippets["part"][0].as_py() > 0:
         owner, start, end = stretches(is_window & ~is_later)
-        kept = arrays.byte_strings(data[arrays.ranges(start, end - start)], arrays.bounds_of(end - start))
+        kept = arrays.byte_strings(
+            data[arrays.ranges(start, end - start)], arrays.bounds_of(end - start)
+        )
         yield spans(first_rows[owner], start - bounds[owner], end - bounds[owner], kept)
 
 
@@ -184,7 +196,7 @@ def _one_pass(
             once_each = group.filter(arrays.changes(group["place"].to_numpy()))
             yield pa.concat_batches(list(_judged(once_each, length, keep_first)))
 
-    schema = "doc_id long, text_hash int, start int, end int, bytes binary"
+    schema = f"{IDENTITY_SCHEMA}, start int, end int, bytes binary"
     return materialize(gathered.mapInArrow(judge, schema))
 
 
@@ -197,10 +209,10 @@ def repeated_spans(
 ) -> DataFrame:
     """The documents (``doc_id``, ``text_hash``) with bytes to remove, and these ``spans``.
 
-    A byte goes if a string of ``min_length`` bytes covers it that also starts earlier: in a document
-    with a smaller id, or earlier in the same one, overlaps included. Without ``keep_first`` it goes
-    if that string starts anywhere else. Matches never cross documents. The spans are maximal, sorted
-    and given as byte offsets ``start`` and ``end`` (exclusive).
+    A byte goes if a string of ``min_length`` bytes covers it that also starts earlier: in a
+    document with a smaller id, or earlier in the same one, overlaps included. Without
+    ``keep_first`` it goes if that string starts anywhere else. Matches never cross documents. The
+    spans are maximal, sorted and given as byte offsets ``start`` and ``end`` (exclusive).
 
     A null id is smaller than any other. Rows equal in id and text are one document; different texts
     under one id are different documents, in the order of a hash.
@@ -212,9 +224,13 @@ def repeated_spans(
     copies = _whole_copies(texts)
     later_copies = copies.where(~F.col("is_first"))
     removed_copies = later_copies if keep_first else copies
-    found = [removed_copies.select(*IDENTITY, F.lit(0).alias("start"), F.col("n_bytes").alias("end"))]
+    found = [
+        removed_copies.select(*IDENTITY, F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
+    ]
 
-    pieces = Lookup(later_copies.select(*IDENTITY), IDENTITY, match_nulls=True).join(texts, "left_anti")
+    pieces = Lookup(later_copies.select(*IDENTITY), IDENTITY, match_nulls=True).join(
+        texts, "left_anti"
+    )
     for number in count():
         judged = _one_pass(pieces, number, min_length, keep_first, array_bytes)
         found.append(judged.where(F.col("bytes").isNull()).drop("bytes"))
@@ -260,7 +276,9 @@ def remove_repeats(
     spans = repeated_spans(
         documents, min_length=min_length, keep_first=keep_first, array_bytes=array_bytes
     )
-    rows = Lookup(materialize(spans), IDENTITY, match_nulls=True).join(packed(documents, *identity()))
+    rows = Lookup(materialize(spans), IDENTITY, match_nulls=True).join(
+        packed(documents, *identity())
+    )
     removed = F.coalesce("spans", F.array())
     kept = _without_spans(F.col("bytes"), removed)
     return unpacked(

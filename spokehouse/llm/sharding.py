@@ -43,7 +43,9 @@ def _count_up_to(bounds: Sequence[int], value: Column) -> Column:
     return F.aggregate(
         steps,
         F.lit(0),
-        lambda at, step: F.when(F.try_element_at(table, at + step) <= value, at + step).otherwise(at),
+        lambda at, step: F.when(F.try_element_at(table, at + step) <= value, at + step).otherwise(
+            at
+        ),
     )
 
 
@@ -117,7 +119,9 @@ def assign_shards(
         F.xxhash64(order).alias("key"),
     )
     sizes = materialize(keyed.drop("row"))
-    placing = {"group": _count_up_to(minimax_cuts(sizes, shards), F.col("unit")), "weight": F.lit(1)}
+    placing = {
+        "group": _count_up_to(minimax_cuts(sizes, shards), F.col("unit")), "weight": F.lit(1)
+    }
     slots = HashOrder(sizes.withColumns(placing))
     placed = slots.with_offsets(keyed.withColumns(placing), ties=["unit", "size"])
     return unpacked(placed, shard=F.col("group"), slot=F.col("offset"))

@@ -15,7 +15,7 @@ _ALONE, _FIRST, _LATER = 0, 1, 2
 
 
 def batch_standing(keys: np.ndarray) -> np.ndarray:
-    """The ``standing`` of each key of a batch: alone in it, the first of several, or a later one."""
+    """The ``standing`` of each key in its batch: alone, the first of several, or a later one."""
     standing = np.full(len(keys), _ALONE, np.int8)
     order = np.argsort(keys)
     firsts = np.flatnonzero(arrays.changes(keys[order]))

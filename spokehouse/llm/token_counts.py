@@ -45,7 +45,9 @@ Encoder = Callable[[str], tuple[np.ndarray, np.ndarray]]
 def _rank_encoder(model: bytes) -> Encoder:
     lines = map(bytes.split, model.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     data, bounds = arrays.flat_bytes(pa.array(list(ranks), pa.binary()))
     begins_character = np.append(data & 0xC0 != 0x80, True)
     characters, continues = np.zeros((2, max(ranks.values()) + 1), np.int32)
@@ -109,9 +111,13 @@ def allocate(
     counts = np.zeros(len(starts))
     counts[filled] = last - first
 
-    crossing = {t for at in np.flatnonzero(last[:-1] > first[1:]) for t in range(first[at + 1], last[at])}
+    crossing = {
+        t for at in np.flatnonzero(last[:-1] > first[1:]) for t in range(first[at + 1], last[at])
+    }
     for token in crossing:
-        sharing = filled[np.searchsorted(last, token, "right") : np.searchsorted(first, token, "right")]
+        sharing = filled[
+            np.searchsorted(last, token, "right") : np.searchsorted(first, token, "right")
+        ]
         overlap = np.minimum(ends[sharing], token_ends[token])
         overlap -= np.maximum(starts[sharing], token_starts[token])
         counts[sharing] -= 1
@@ -141,7 +147,9 @@ def _counted(inputs: pa.StructArray, encode: Encoder, rule: str) -> pa.StructArr
     totals, names, spans = [], [], [np.zeros((3, 0))]
     for row, value in enumerate(pc.fill_null(inputs.field("text"), "")):
         text = value.as_py()
-        labels, starts, ends = _lines(text) if given is None else _disjoint(given[row].as_py(), len(text))
+        labels, starts, ends = _lines(text) if given is None else _disjoint(
+            given[row].as_py(), len(text)
+        )
         tokens = encode(text)
         counts, crossing, outside = allocate(tokens, starts, ends, rule)
         totals.append((len(tokens[0]), crossing, outside, len(labels)))
@@ -169,12 +177,13 @@ def with_token_counts(
 ) -> DataFrame:
     """Add ``tokens``, a struct of ``n_tokens``, ``n_crossing``, ``n_outside`` and ``sections``.
 
-    ``tokenizer_file`` is a ``.tiktoken``, ``.json`` or ``.model`` vocabulary that the application can
-    read; it is sent to the executors. Special tokens are neither added nor recognized. ``sections``
-    is an array of ``name``, ``start`` and ``end`` (exclusive) in characters; the default is the
-    lines, each with its line break. They come back in order of start with their ``tokens``, which
-    add up to ``n_tokens`` together with ``n_outside``, the tokens that touch no section. ``rule``,
-    one of :data:`RULES`, allocates the ``n_crossing`` tokens that overlap several.
+    ``tokenizer_file`` is a ``.tiktoken``, ``.json`` or ``.model`` vocabulary that the application
+    can read; it is sent to the executors. Special tokens are neither added nor recognized.
+    ``sections`` is an array of ``name``, ``start`` and ``end`` (exclusive) in characters; the
+    default is the lines, each with its line break. They come back in order of start with their
+    ``tokens``, which add up to ``n_tokens`` together with ``n_outside``, the tokens that touch no
+    section. ``rule``, one of :data:`RULES`, allocates the ``n_crossing`` tokens that overlap
+    several.
 
     A null text is empty. Sections are cut to the text, characters of two sections belong to the one
     that starts first, and sections with a null bound are left out. Each row is counted by itself.

@@ -140,7 +140,9 @@ def top_k(
 
     def by_cell(rows: DataFrame) -> GroupedData:
         # A cell is little data and much work, so the cells must not be coalesced by their size.
-        return rows.repartition(min(trees * blocks, 1 << 20), "tree", "block").groupBy("tree", "block")
+        return rows.repartition(min(trees * blocks, 1 << 20), "tree", "block").groupBy(
+            "tree", "block"
+        )
 
     distinct = usable.groupBy("id").agg(F.min("vector").alias("vector"))
     asked = distinct.withColumn("block", _dealt(blocks)).withColumn("tree", every(trees))

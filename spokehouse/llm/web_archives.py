@@ -2,8 +2,8 @@
 
 An archive is a folder. Tasks stream their pages into files under ``bundles``, and Spark commits an
 ``index`` that maps each record id to its bundle, frame and offset in that frame. Only bundles that
-the index names belong to the archive, so whatever a lost or repeated task left behind is never read.
-The folder may be on any file system that both Spark and pyarrow reach.
+the index names belong to the archive, so whatever a lost or repeated task left behind is never
+read. The folder may be on any file system that both Spark and pyarrow reach.
 """
 
 from collections.abc import Iterable, Iterator
@@ -56,7 +56,9 @@ _BATCH_BYTES = 4 << 20
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first in range(0, len(batch), _BATCH_ROWS):
-            yield from zip(*(column.to_pylist() for column in batch.slice(first, _BATCH_ROWS).columns))
+            yield from zip(
+                *(column.to_pylist() for column in batch.slice(first, _BATCH_ROWS).columns)
+            )
 
 
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -84,7 +86,9 @@ def _open_bundle(folder: str, name: str) -> BinaryIO:
 def _record_id(page_id: Column, digest: Column) -> Column:
     """A name-based UUID, so that a revisit can name a record that another task writes."""
     digits = F.md5(F.concat_ws(" ", page_id, digest))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5"
+    )
 
 
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -175,7 +179,9 @@ class WebArchive:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
             for (name,) in _rows(batches):
                 with _open_bundle(folder, name) as source:
-                    for record in chain.from_iterable(map(parse_all, SeekableReader(source).frames())):
+                    for record in chain.from_iterable(
+                        map(parse_all, SeekableReader(source).frames())
+                    ):
                         yield record if with_payloads else record._replace(payload=None)
 
         bundles = self.index().select("bundle").distinct()
@@ -201,14 +207,17 @@ class WebArchive:
             .select("bundle", "frame", "offset")
             .repartition(settings.shuffle_partitions(self._spark), "bundle")
             .sortWithinPartitions("bundle", "frame", "offset")
-            .mapInArrow(lambda batches: _batches(seek(batches), _RECORDS), from_arrow_schema(_RECORDS))
+            .mapInArrow(
+                lambda batches: _batches(seek(batches), _RECORDS), from_arrow_schema(_RECORDS)
+            )
         )
 
     def catalogue(self) -> DataFrame:
         """What the bundles hold of each page, with each revisit followed to its response.
 
         The columns are ``page_id``, the full payload's ``payload_bytes`` and ``payload_digest``
-        (SHA-1 in hex), ``record_type``, ``refers_to`` (the response's page id), ``record_id``, ``url``.
+        (SHA-1 in hex), ``record_type``, ``refers_to`` (the response's page id), ``record_id``,
+        ``url``.
         """
         records = materialize(self.records(with_payloads=False).drop("payload"))
         is_revisit = F.col("refers_to_record").isNotNull()
@@ -224,15 +233,25 @@ class WebArchive:
         resolved = revisits.join(targets.hint("rebalance"), "refers_to_record", "left")
         record_type = F.when(is_revisit, "revisit").otherwise("response").alias("record_type")
         return responses.unionByName(resolved, allowMissingColumns=True).select(
-            "page_id", "payload_bytes", "payload_digest", record_type, "refers_to", "record_id", "url"
+            "page_id",
+            "payload_bytes",
+            "payload_digest",
+            record_type,
+            "refers_to",
+            "record_id",
+            "url",
         )
 
     def pages(self) -> DataFrame:
         """The ``page_id``, ``url`` and ``html`` that were written; null html comes back empty."""
         revisited = self.index().select(F.col("refers_to_record").alias("record_id")).distinct()
-        originals = self.fetch(revisited).dropDuplicates(["record_id"]).select("record_id", "payload")
+        originals = self.fetch(revisited).dropDuplicates(["record_id"]).select(
+            "record_id", "payload"
+        )
         restored = Lookup(materialize(originals), ["record_id"]).join(
-            self.records(), on=[F.col("refers_to_record")], prefix="original_", skew_from=self.index()
+            self.records(), on=[
+                F.col("refers_to_record")
+            ], prefix="original_", skew_from=self.index()
         )
         html = F.coalesce("payload", "original_payload").cast("string")
         return restored.select("page_id", "url", html.alias("html"))

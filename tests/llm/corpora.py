@@ -18,7 +18,9 @@ CLASHING = (
 def frame(spark: SparkSession, rows, schema: str = DOCUMENTS) -> DataFrame:
     """The rows, with extra columns whose names clash with working columns."""
     table = spark.createDataFrame(list(rows), schema)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING if name not in table.columns})
+    return table.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in table.columns}
+    )
 
 
 def prose(draw: random.Random, words: int, vocabulary: int = 5000) -> str:

@@ -27,14 +27,18 @@ def expected(text, items, window, slop):
             for start in (at for at, word in enumerate(words) if word == phrase[0]):
                 for end in range(start + n, min(start + n + slop, len(words)) + 1):
                     span = words[start:end]
-                    if holds(span, phrase) and not holds(span[1:], phrase) | holds(span[:-1], phrase):
+                    if holds(span, phrase) and not holds(span[1:], phrase) | holds(
+                        span[:-1], phrase
+                    ):
                         hit |= {*range(start, end)}
                         found |= {item_id} - {None}
     return len(words), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(words)
 
 
 def test_index_lists_the_positions_of_each_term(spark):
-    (segment,) = build_index(frame(spark, [(7, "To be, or"), (8, "not to_BE")]).coalesce(1)).collect()
+    (segment,) = build_index(
+        frame(spark, [(7, "To be, or"), (8, "not to_BE")]).coalesce(1)
+    ).collect()
     assert [(d.doc_id, d.n_words) for d in segment.documents] == [(7, 3), (8, 3)]
     postings = dict(zip(map(bytes, segment.terms), segment.postings))
     assert postings == {b"to": [0, 4], b"be": [1, 5], b"or": [2], b"not": [3]}
@@ -55,7 +59,8 @@ def test_report_equals_brute_force(spark, window, slop, block_bytes):
     items = [(n, prose(draw, draw.randrange(2, 20), 9)) for n in range(12)]
     items += [(20, None), (21, "?!"), (22, "ÄÖ"), (23, "w1 " * 30), (None, "one"), items[0]]
     texts = [
-        f"{prose(draw, draw.randrange(60), 9)}-{draw.choice(items[:12])[1].upper()} {prose(draw, 5, 9)}"
+        f"{prose(draw, draw.randrange(60), 9)}-{draw.choice(items[:12])[1].upper()}"
+        f" {prose(draw, 5, 9)}"
         for _ in range(40)
     ]
     texts += [*ODD_TEXTS, "w1 " * 200, f"{prose(draw, 20_000)} {items[3][1]}"]
@@ -64,7 +69,9 @@ def test_report_equals_brute_force(spark, window, slop, block_bytes):
     report = measure_contamination(
         index, frame(spark, items, ITEMS), window=window, slop=slop, block_bytes=block_bytes
     )
-    found = [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in report.collect()]
+    found = [
+        (r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in report.collect()
+    ]
     assert Counter(found) == Counter((n, *expected(text, items, window, slop)) for n, text in rows)
 
 

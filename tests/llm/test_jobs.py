@@ -51,7 +51,9 @@ def test_quality_is_predicted_on_held_out_labels(spark, sample_dir):
 
 def test_mix_takes_half_as_many_words_again(spark, sample_dir):
     rows = jobs.run_source_mix(spark, sample_dir).collect()
-    assert sum(row.taken for row in rows) == pytest.approx(1.5 * sum(row.size for row in rows), abs=10)
+    assert sum(row.taken for row in rows) == pytest.approx(
+        1.5 * sum(row.size for row in rows), abs=10
+    )
 
 
 def test_shards_are_nearly_equal(spark, sample_dir):
@@ -65,7 +67,9 @@ def test_shards_are_nearly_equal(spark, sample_dir):
 
 def test_every_token_is_attributed_to_a_line(spark, tiny_dir):
     rows = jobs.run_token_counts(spark, tiny_dir).collect()
-    assert len(rows) == 200 and all(sum(s.tokens for s in r.sections) == r.n_tokens > 0 for r in rows)
+    assert len(rows) == 200 and all(
+        sum(s.tokens for s in r.sections) == r.n_tokens > 0 for r in rows
+    )
 
 
 def test_main_texts_are_the_blocks_of_the_article_element(spark, sample_dir):

@@ -18,17 +18,18 @@ LINKS = "".join(f'<li><a href="/{n}">Another page, number {n}</a></li>' for n in
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>c</footer>",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>c",
         f'<div><ul>{LINKS}</ul></div><div class="x1">{STORY}</div><div>All rights reserved.</div>',
         f'<div class="post">{STORY}</div><div id="comments">{CHATTER * 40}</div>',
         f'<main><article>{STORY}</article><div class="commentList"><article>{CHATTER * 9}',
-        f'<div class="page with-sidebar"><div>{STORY}</div><div class="sidebar">{CHATTER}</div></div>',
+        f'<div class="page with-sidebar"><div>{STORY}</div><div class="sidebar">{CHATTER}',
         f"<form><div>{STORY}</div><select><option>Choose</select><button>Send</button></form>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
-        f'<article>{STORY}<div class="ad">Buy</div><aside>{CHATTER}</aside><ul>{LINKS}</ul><form>Mail',
+        f'<article>{STORY}<div class="ad">Buy</div><aside>{CHATTER}</aside>',
+        f"<article>{STORY}<ul>{LINKS}</ul><form>Mail",
         f'<div class="cookie-notice">{CHATTER * 3}</div><p hidden>x</p><section>{STORY}</section>',
-        f"<div><h1>Harbour opens</h1><div><p>{ONE}</p></div><p>Yes.</p><div><p>{TWO}</p></div></div>",
-        f"<article><header><h1>Harbour opens</h1></header><section>{ONE}<br>Yes.</section><div>{TWO}",
+        f"<div><h1>Harbour opens</h1><div><p>{ONE}</p></div><p>Yes.</p><div><p>{TWO}</p></div>",
+        f"<article><header><h1>Harbour opens</h1></header><div>{ONE}<br>Yes.</div><div>{TWO}",
         f'<title>T</title><script>a="</p><p>"</script><style>p{{}}</style><!-- <p>x -->{STORY}',
     ],
 )
@@ -61,7 +62,9 @@ def test_very_long_and_very_deep_pages_are_read_whole():
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("< > / ! - = \" ' & p a li td div article script x ,".split() + [" "])))
+@given(
+    st.lists(st.sampled_from("< > / ! - = \" ' & p a li td div article script x ,".split() + [" "]))
+)
 def test_any_soup_gives_trimmed_blocks(pieces):
     text = extract_main_text("".join(pieces))
     assert not text or all(block and block == block.strip() for block in text.split("\n"))

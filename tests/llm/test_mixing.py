@@ -18,7 +18,9 @@ def rows():
     sources = ["a"] * 6 + ["B", "c", "é", None]
     rows = [(n, prose(draw, draw.randrange(1, 40)), draw.choice(sources)) for n in range(300)]
     rows += [(300 + n, text, "c") for n, text in enumerate(ODD_TEXTS)]
-    return rows + [(None, "no id", "a"), rows[0], (400, None, "blank"), (401, prose(draw, 3000), "a")]
+    return rows + [
+        (None, "no id", "a"), rows[0], (400, None, "blank"), (401, prose(draw, 3000), "a")
+    ]
 
 
 def reshared(sizes, weights, total):
@@ -57,11 +59,17 @@ def test_plan_takes_exactly_each_budget_in_one_order(spark, rows, request, large
     weights = cyclic_weights(documents, (5, 2, 1))
     plan = plan_mix(documents, weights, **MIX).collect()
 
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    assert Counter((r.doc_id, r.size) for r in plan) == Counter(
+        (r[0], len(words_of(r[1]))) for r in rows
+    )
     sizes = {source: sum(r.size for r in plan if r.source == source) for _, _, source in rows}
-    for source, target in reshared(sizes, dict(weights.collect()), 1.5 * sum(sizes.values())).items():
+    for source, target in reshared(
+        sizes, dict(weights.collect()), 1.5 * sum(sizes.values())
+    ).items():
         own = sorted((r for r in plan if r.source == source), key=lambda r: (r.offset, r.size))
-        assert all(r.target == pytest.approx(target) and r.source_size == sizes[source] for r in own)
+        assert all(
+            r.target == pytest.approx(target) and r.source_size == sizes[source] for r in own
+        )
         assert sum(r.taken for r in own) == int(target + 0.5)
         assert all(0 <= r.taken <= 2 * r.size for r in own)
         assert [r.offset for r in own] == [0] + [r.offset + r.size for r in own[:-1]]

@@ -66,7 +66,9 @@ def tree_join(texts, n, threshold, right=0):
 def test_tree_traversal_finds_exactly_the_links(n, threshold):
     texts = [text for text in corpus(n) if words_of(text)]
     expected = sorted(links(texts, n, threshold))
-    assert sorted((min(a, b), max(a, b)) for a, b, _ in tree_join(texts, n, threshold).pairs()) == expected
+    assert sorted(
+        (min(a, b), max(a, b)) for a, b, _ in tree_join(texts, n, threshold).pairs()
+    ) == expected
     across = sorted((b, a) for a, b, _ in tree_join(texts, n, threshold, right=9).pairs())
     assert across == [(a, b) for a, b in expected if a < 9 <= b]
     merged = tree_join(texts, n, threshold).merge(np.arange(len(texts)))
@@ -76,7 +78,9 @@ def test_tree_traversal_finds_exactly_the_links(n, threshold):
 def test_traversal_prunes_unrelated_sets_and_groups_that_are_already_joined():
     draw = random.Random(0)
     hot = prose(draw, 400)
-    for texts in [prose(draw, 50) for _ in range(1000)], [edited(draw, hot, 1) for _ in range(1000)]:
+    for texts in [prose(draw, 50) for _ in range(1000)], [
+        edited(draw, hot, 1) for _ in range(1000)
+    ]:
         join = tree_join(texts, 3, 0.9)
         join.merge(np.arange(1000))
         assert join.compared < 25_000
@@ -90,10 +94,14 @@ def test_join_loses_no_link_however_small_the_tiles(spark, n, threshold, tile):
         frame(spark, enumerate(texts)), words_per_shingle=n, threshold=threshold, tile_shingles=tile
     )
     labels = smallest_linked(len(texts), expected)
-    assert dict(join.components().collect()) == {at: low for at, low in enumerate(labels) if low < at}
+    assert dict(join.components().collect()) == {
+        at: low for at, low in enumerate(labels) if low < at
+    }
 
     copies = dict(join.copies.collect())
-    assert copies == {at: texts.index(t) for at, t in enumerate(texts) if words_of(t) and texts.index(t) < at}
+    assert copies == {
+        at: texts.index(t) for at, t in enumerate(texts) if words_of(t) and texts.index(t) < at
+    }
     between = [(*pair, value) for pair, value in expected.items() if not copies.keys() & pair]
     assert sorted(join.pairs().collect()) == sorted(between)
 

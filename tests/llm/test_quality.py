@@ -26,12 +26,19 @@ def model(spark):
     draw = random.Random(0)
     labels = [(n, int(n % 3 > 0)) for n in range(400)]
     texts = [
-        (n, "\n".join(line(draw, label != (draw.random() < 0.03)) for _ in range(draw.randrange(1, 8))))
+        (
+            n,
+            "\n".join(
+                line(draw, label != (draw.random() < 0.03)) for _ in range(draw.randrange(1, 8))
+            ),
+        )
         for n, label in labels
     ]
     documents = frame(spark, [*texts, texts[0], (500, None), (None, "no id")])
     odd_labels = [(500, 1), (1, None), (None, 1), (2, 7), (999, 0), labels[0]]
-    return fit_quality_model(documents, frame(spark, labels + odd_labels, LABELS), max_documents=300)
+    return fit_quality_model(
+        documents, frame(spark, labels + odd_labels, LABELS), max_documents=300
+    )
 
 
 @pytest.mark.parametrize("coupling", [-0.7, 0.0, 1.3])
@@ -75,7 +82,9 @@ def test_score_is_the_length_weighted_mean_of_the_line_marginals(spark, model):
 
 def test_odd_and_very_long_texts_get_a_score(spark, model):
     texts = [*ODD_TEXTS, "Short line.\n" * 30_000]
-    scores = dict(frame(spark, enumerate(texts)).select("doc_id", quality(model)["score"]).collect())
+    scores = dict(
+        frame(spark, enumerate(texts)).select("doc_id", quality(model)["score"]).collect()
+    )
     assert [scores[n] for n in range(3)] == [0, 0, 0] and all(0 <= s <= 1 for s in scores.values())
     assert keep_good(frame(spark, []), model).collect() == []
 

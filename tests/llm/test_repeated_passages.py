@@ -75,9 +75,13 @@ def test_removal_equals_brute_force_also_when_common_passages_are_split(
     texts += [passage[: length // 2], passage[length // 2 : length], prose(draw, 20_000) + passage]
     draw.shuffle(texts)
     documents = frame(spark, enumerate(texts)).repartition(3)
-    cleaned = remove_repeats(documents, min_length=length, keep_first=keep_first, array_bytes=array_bytes)
+    cleaned = remove_repeats(
+        documents, min_length=length, keep_first=keep_first, array_bytes=array_bytes
+    )
     rows = sorted(cleaned.collect(), key=lambda row: row.doc_id)
-    assert [(r.removed, bytes(r.kept_bytes)) for r in rows] == list(remaining(texts, length, keep_first))
+    assert [(r.removed, bytes(r.kept_bytes)) for r in rows] == list(
+        remaining(texts, length, keep_first)
+    )
     assert all(row.kept_text == row.kept_bytes.decode(errors="replace") for row in rows)
     assert_extras_kept(rows)
 

@@ -24,16 +24,22 @@ def least_capacity(sizes, shards):
 
 
 def assigned(documents, shards):
-    return assign_shards(documents, shards, size=stored_size(), group=F.col("text"), order=F.col("doc_id"))
+    return assign_shards(
+        documents, shards, size=stored_size(), group=F.col("text"), order=F.col("doc_id")
+    )
 
 
 @pytest.mark.parametrize("shards, heaviest", [(1, 9), (5, 9), (7, 900), (200, 9)])
 def test_cuts_reach_the_least_capacity_from_a_coarse_histogram(spark, shards, heaviest):
     draw = random.Random(shards)
-    units = sorted({-(2**63), 2**63 - 1, 5, 6, *(draw.randrange(-(2**63), 2**63) for _ in range(70))})
+    units = sorted(
+        {-(2**63), 2**63 - 1, 5, 6, *(draw.randrange(-(2**63), 2**63) for _ in range(70))}
+    )
     sizes = [draw.randrange(30) for _ in units]
     sizes[20] = heaviest
-    cuts = minimax_cuts(spark.createDataFrame(zip(units, sizes), "unit long, size long"), shards, 16)
+    cuts = minimax_cuts(
+        spark.createDataFrame(zip(units, sizes), "unit long, size long"), shards, 16
+    )
     loads = Counter()
     for unit, size in zip(units, sizes):
         loads[sum(cut <= unit for cut in cuts)] += size

@@ -33,7 +33,9 @@ def test_rules_for_tokens_that_cross_boundaries(rule, counts):
 def test_rank_file_gives_the_line_counts_of_another_library(spark):
     texts = [*TEXTS, "\n".join(prose(random.Random(n), 300) for n in range(100))]
     rows = with_token_counts(
-        frame(spark, [(None, text) for text in texts]), tokenizer_path("byte_bpe_50k.tiktoken"), rule="first"
+        frame(spark, [(None, text) for text in texts]), tokenizer_path(
+            "byte_bpe_50k.tiktoken"
+        ), rule="first"
     ).collect()
     reference = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     reference.encode_special_tokens = True
@@ -69,9 +71,13 @@ def test_other_kinds_of_vocabulary_account_for_every_token(spark, name):
 
 
 def test_fields_share_the_token_that_joins_them(spark):
-    records = spark.createDataFrame([("Hello wo", None, "rld")], "title string, note string, body string")
+    records = spark.createDataFrame(
+        [("Hello wo", None, "rld")], "title string, note string, body string"
+    )
     fields = joined_fields(records.columns, separator="")
-    counted = with_token_counts(records, tokenizer_path("byte_bpe_50k.tiktoken"), rule="proportional", **fields)
+    counted = with_token_counts(
+        records, tokenizer_path("byte_bpe_50k.tiktoken"), rule="proportional", **fields
+    )
     sections = [("title", 0, 8, 1.5), ("note", 8, 8, 0.0), ("body", 8, 11, 0.5)]
     assert counted.first().tokens == (2, 1, 0, sections)
 

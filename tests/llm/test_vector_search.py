@@ -54,7 +54,9 @@ def test_top_k_equals_brute_force_with_ties_copies_and_odd_vectors(spark, k, lea
 
     expected = []
     for query_id, query in asked:
-        scores = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in good.items() if n != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, v)), n) for n, v in good.items() if n != query_id
+        ]
         expected += [(query_id, rank, n, -s) for rank, (s, n) in enumerate(sorted(scores)[:k], 1)]
     assert sorted(found.collect()) == sorted(expected)
 

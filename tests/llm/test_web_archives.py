@@ -43,7 +43,9 @@ def archive(spark, folder):
 
 
 def test_pages_come_back_as_they_were_written(archive):
-    assert Counter(archive.pages().collect()) == Counter((n, url, html or "") for n, url, html in ROWS)
+    assert Counter(archive.pages().collect()) == Counter(
+        (n, url, html or "") for n, url, html in ROWS
+    )
 
 
 def test_large_equal_payloads_revisit_the_largest_id(archive):
@@ -57,10 +59,14 @@ def test_large_equal_payloads_revisit_the_largest_id(archive):
 
 def test_records_are_fetched_by_id(archive):
     fetched = archive.fetch(archive.index().where("page_id IN (14, 42, 43)")).collect()
-    assert {r.page_id: r.payload.decode() for r in fetched} == {n: h for n, _, h in ROWS if n in (14, 42, 43)}
+    assert {r.page_id: r.payload.decode() for r in fetched} == {
+        n: h for n, _, h in ROWS if n in (14, 42, 43)
+    }
 
 
-def test_bundles_are_plain_zstandard_with_a_seek_table_and_the_index_points_into_frames(archive, folder):
+def test_bundles_are_plain_zstandard_with_a_seek_table_and_the_index_points_into_frames(
+    archive, folder
+):
     places = archive.index().collect()
     assert max(place.frame for place in places) > 0 and max(place.offset for place in places) > 0
     for name in {place.bundle for place in places}:
