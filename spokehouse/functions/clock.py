@@ -19,11 +19,16 @@ _FIRST_SECOND = (datetime.min - _EPOCH).days * SECONDS_PER_DAY
 _LAST_SECOND = ((datetime.max - _EPOCH).days + 1) * SECONDS_PER_DAY - 1
 
 
-def utc_literal(moment: datetime) -> Column:
-    """``moment`` on the UTC clock. A naive value is taken to be UTC already."""
+def utc_text(moment: datetime) -> str:
+    """``moment`` as the UTC clock shows it. A naive value is taken to be UTC already."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return moment.isoformat(sep=" ")
+
+
+def utc_literal(moment: datetime) -> Column:
+    """``moment`` on the UTC clock."""
+    return F.lit(utc_text(moment)).cast("timestamp_ntz")
 
 
 def to_nz(utc: Column) -> Column:

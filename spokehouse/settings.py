@@ -11,6 +11,7 @@ DEFAULT_RUN_TIME = datetime(2024, 1, 1)
 BROADCAST_BYTES = "spark.spokehouse.broadcastBytes"
 ROWS_PER_TASK = "spark.spokehouse.rowsPerTask"
 PARTITION_PERIOD = "spark.spokehouse.partitionPeriod"
+BUCKETS_PER_DAY = "spark.spokehouse.bucketsPerDay"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -34,3 +35,8 @@ def partition_period(spark: SparkSession) -> str:
     if period not in ("month", "day"):
         raise ValueError(f"{PARTITION_PERIOD} must be 'month' or 'day', not {period!r}")
     return period
+
+
+def buckets_per_day(spark: SparkSession) -> int:
+    """Into how many partitions, by a hash of their key, new live tables split each day."""
+    return int(spark.conf.get(BUCKETS_PER_DAY, "1"))

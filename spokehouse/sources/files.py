@@ -37,6 +37,10 @@ class Folder:
         """Whether a file, rather than a folder, of this name is inside."""
         return self._system.isFile(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes of all files inside, at any depth."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._new_path(self._path, name))

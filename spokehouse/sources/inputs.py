@@ -1,16 +1,42 @@
-"""The input tables, read from Parquet against their declared schemas."""
+"""The input tables, read against their declared schemas.
 
+An input may be named by the path of a Parquet file or folder, by the folder of a warehouse table,
+or by the name of a table in Spark's catalog.
+"""
+
+import re
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from spokehouse.sources import schemas
+from spokehouse.sources.files import Folder
+from spokehouse.sources.schemas import SchemaMismatch
+from spokehouse.sources.warehouse import Table
+
+# Counts of copies may come as BIGINT. Beyond the greatest INT they only say "very many".
+_WIDE_COUNTS = ("dup_count", "dup_rank")
+_GREATEST_INT = 2**31 - 1
+
+
+def is_catalog_table(spark: SparkSession, place: str) -> bool:
+    """Whether an input is named by a table of the catalog rather than by a path."""
+    is_name = re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}", place, re.ASCII)
+    return bool(is_name) and spark.catalog.tableExists(place)
+
+
+def in_full(spark: SparkSession, place: str) -> str:
+    """The name of an input in a form that does not depend on the working folder."""
+    return place if is_catalog_table(spark, place) else Folder(spark, place).uri()
 
 
-class SchemaMismatch(ValueError):
-    """An input lacks a declared column, or holds it with another type."""
+def _rows_at(spark: SparkSession, place: str) -> DataFrame:
+    if is_catalog_table(spark, place):
+        return spark.table(place)
+    table = Table(spark, place)
+    return table.read() if table.exists() else spark.read.parquet(place)
 
 
 @dataclass(frozen=True)
@@ -30,7 +56,7 @@ class Source:
 
     def read_from(self, spark: SparkSession, *locations: str) -> DataFrame:
         """Read the rows of one or more locations, checking each against the declared schema."""
-        parts = [self.conform(spark.read.parquet(location), location) for location in locations]
+        parts = [self.conform(_rows_at(spark, location), location) for location in locations]
         return reduce(DataFrame.unionByName, parts)
 
     def conform(self, rows: DataFrame, origin: str) -> DataFrame:
@@ -39,16 +65,19 @@ class Source:
         Handing the schema to the reader would not do: it reads a missing column as nulls.
         """
         found = {field.name.lower(): field.dataType for field in rows.schema}
-        problems = []
+        problems, columns = [], dict(zip(self.schema.names, self.schema.names))
         for field in self.schema:
             if field.name not in found:
                 problems.append(f"{field.name} is missing")
+            elif field.name in _WIDE_COUNTS and found[field.name] == LongType():
+                narrow = f"if({field.name} > {_GREATEST_INT}, {_GREATEST_INT}, {field.name})"
+                columns[field.name] = f"try_cast({narrow} AS INT) AS {field.name}"
             elif found[field.name] != field.dataType:
                 actual, declared = found[field.name].simpleString(), field.dataType.simpleString()
                 problems.append(f"{field.name} is {actual}, not {declared}")
         if problems:
             raise SchemaMismatch(f"{origin} is no valid {self.name}: {'; '.join(problems)}")
-        return rows.selectExpr(*self.schema.names)
+        return rows.selectExpr(*columns.values())
 
 
 TRIPS = Source("trips_clean", schemas.TRIP_SCHEMA)

@@ -15,6 +15,10 @@ from pyspark.sql.types import (
 )
 
 
+class SchemaMismatch(ValueError):
+    """Rows lack a declared column, or hold it with another type."""
+
+
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 

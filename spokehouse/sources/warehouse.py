@@ -19,13 +19,14 @@ from pyspark.sql.types import StructType
 
 from spokehouse import settings
 from spokehouse.sources.files import Folder, Journal
-from spokehouse.sources.inputs import SchemaMismatch
+from spokehouse.sources.schemas import SchemaMismatch
 from spokehouse.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
 HASH_BUCKETS = 16
 MAX_FOLDERS_PER_PARTITION = 200
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 _PARTITION_COLUMN = "part"
 _ONLY_PARTITION = "all"
 
@@ -33,33 +34,54 @@ Marks = Mapping[str, int]
 
 
 @dataclass(frozen=True)
-class Version:
+class Layout:
+    """How a table is partitioned."""
+
+    # The SQL expression that numbers a row's partition; none for a table in one piece.
+    partition_by: str | None = None
+    # A date column that has one value per partition, and so is a partition column itself.
+    day_column: str | None = None
+
+    def folder_columns(self) -> list[str]:
+        """The columns that Spark finds in the names of the folders."""
+        names = [self.partition_by and _PARTITION_COLUMN, self.day_column]
+        return [name for name in names if name]
+
+
+IN_ONE_PIECE = Layout()
+
+
+@dataclass(frozen=True)
+class Version(Layout):
     """What a table consists of after one write."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
-    # The SQL expression that numbers a row's partition; none for a table in one piece.
-    partition_by: str | None = None
     # For each partition, the folders that hold its rows.
     folders: dict[str, list[str]] = field(default_factory=dict)
     # For each kind of writer, the last of its numbered builds or batches that is included.
     marks: dict[str, int] = field(default_factory=dict)
 
+    def scan_schema(self) -> StructType:
+        """The table's columns and, if it is partitioned, the number of the partition."""
+        schema = StructType.fromJson(self.schema).toNullable()
+        return schema.add(_PARTITION_COLUMN, "long") if self.partition_by else schema
+
 
 class Table:
-    """One stored table. ``partition_by`` takes effect when it is created or replaced."""
+    """One stored table. ``layout`` takes effect when it is created or replaced."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout = IN_ONE_PIECE):
         self.spark = spark
         self.location = location
-        self._partition_by = partition_by
+        self._layout = layout
         self._journal = Journal(spark, f"{location}/versions")
 
     def version(self) -> Version:
         """The version in force; its number is 0 while the table does not exist."""
         number = self._journal.last_number()
         if number == 0:
-            return Version(partition_by=self._partition_by)
+            return Version(**asdict(self._layout))
         return Version(**self._journal.read(number))
 
     def exists(self) -> bool:
@@ -67,17 +89,21 @@ class Table:
         return self._journal.last_number() > 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
+        """The current rows, of all partitions or of the given ones.
+
+        Spark prunes day partitions by any filter on their date, and month partitions by a filter
+        on one day.
+        """
         version = self.version()
         if version.number == 0:
             raise FileNotFoundError(f"no table has been completed at {self.location}")
-        locations = [
-            f"{self.location}/{folder}"
+        folders = [
+            folder
             for partition, folders in version.folders.items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*locations)
+        return self._scan(version, folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which these rows belong."""
@@ -97,8 +123,7 @@ class Table:
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
         current = self.version()
-        folders = self.stage(rows, self._partition_by)
-        self._publish(current, rows.schema, self._partition_by, folders, marks)
+        self._publish(current, rows.schema, self._layout, self.stage(rows, self._layout), marks)
         return self.read()
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -113,38 +138,65 @@ class Table:
         if current.number:
             rows = self._in_stored_layout(rows, StructType.fromJson(current.schema))
         folders = {name: kept for name, kept in current.folders.items() if name not in emptied}
-        for name, added in self.stage(rows, current.partition_by).items():
+        for name, added in self.stage(rows, current).items():
             folders[name] = folders.get(name, []) + added
-        self._publish(current, rows.schema, current.partition_by, folders, marks)
+        self._publish(current, rows.schema, current, folders, marks)
 
     def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
-        """Rewrite, with the same rows, the partitions that many appends have left in pieces."""
-        folders = self.version().folders
-        if scattered := [name for name in folders if len(folders[name]) > max_folders]:
-            self.rewrite(scattered, self.clustered(self.read(scattered)))
+        """Join the small folders of the partitions that many appends have left in pieces."""
+        current = self.version()
+        pieces = set()
+        for folders in current.folders.values():
+            if len(folders) > max_folders:
+                small = [name for name in folders if self._size(name) < SMALL_FOLDER_BYTES]
+                pieces.update(small if len(small) > max_folders else ())
+        if not pieces:
+            return
+        rows = self.clustered(self._scan(current, sorted(pieces)))
+        joined = self.stage(rows, current)
+        folders = {
+            partition: [name for name in held if name not in pieces] + joined.get(partition, [])
+            for partition, held in current.folders.items()
+        }
+        self._publish(current, rows.schema, current, folders, None)
 
     def mark(self, marks: Marks) -> None:
         """Record that a build or batch is included, although it changed no row."""
         current = self.version()
         schema = StructType.fromJson(current.schema)
-        self._publish(current, schema, current.partition_by, current.folders, marks)
+        self._publish(current, schema, current, current.folders, marks)
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, list[str]]:
+    def stage(self, rows: DataFrame, layout: Layout = IN_ONE_PIECE) -> dict[str, list[str]]:
         """Write rows to new folders, one per partition, that are not yet part of the table."""
-        folder = f"data/{uuid4().hex}"
+        folder = f"data/write=w{uuid4().hex}"
         location = f"{self.location}/{folder}"
         prefix = f"{_PARTITION_COLUMN}="
-        if partition_by is None:
+        if layout.partition_by is None:
             rows.write.parquet(f"{location}/{prefix}{_ONLY_PARTITION}")
         else:
-            placed = rows.withColumn(_PARTITION_COLUMN, F.expr(partition_by))
-            placed.write.partitionBy(_PARTITION_COLUMN).parquet(location)
+            placed = rows.withColumn(_PARTITION_COLUMN, F.expr(layout.partition_by))
+            placed.write.partitionBy(*layout.folder_columns()).parquet(location)
         return {
             name.removeprefix(prefix): [f"{folder}/{name}"]
             for name in Folder(self.spark, location).names()
             if name.startswith(prefix)
         }
 
+    def plain_folder(self) -> str:
+        """A Parquet folder with just the current rows, for readers that know nothing of versions.
+
+        A table that is made up of several writes, or of part of one, is first rewritten.
+        """
+        current = self.version()
+        used = {folder for folders in current.folders.values() for folder in folders}
+        write = min(used, default="data/none/").rpartition("/")[0]
+        held = Folder(self.spark, f"{self.location}/{write}").names()
+        if used != {f"{write}/{name}" for name in held if name != "_SUCCESS"}:
+            rows = self.read()
+            self.rewrite(current.folders, self.clustered(rows))
+            return self.plain_folder()
+        return f"{self.location}/{write if current.partition_by else min(used)}"
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of stopped writes, for a retention job to remove.
 
@@ -158,6 +210,21 @@ class Table:
             if name != "_SUCCESS" and f"data/{write}/{name}" not in used
         ]
 
+    def _size(self, folder: str) -> int:
+        return Folder(self.spark, f"{self.location}/{folder}").size()
+
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        locations = [f"{self.location}/{folder}" for folder in folders]
+        if version.partition_by is None or not folders:
+            return self.spark.read.schema(schema).parquet(*locations)
+        reader = self.spark.read.schema(version.scan_schema())
+        rows = reader.option("basePath", f"{self.location}/data").parquet(*locations)
+        if version.day_column is None:
+            # Always true, but with it the optimizer turns a filter on one day into its partition.
+            rows = rows.where(F.col(_PARTITION_COLUMN).eqNullSafe(F.expr(version.partition_by)))
+        return rows.select(*schema.names)
+
     def _in_stored_layout(self, rows: DataFrame, stored: StructType) -> DataFrame:
         expected = {(column.name, column.dataType.simpleString()) for column in stored}
         if differences := expected ^ set(rows.dtypes):
@@ -168,15 +235,26 @@ class Table:
         self,
         current: Version,
         schema: StructType,
-        partition_by: str | None,
+        layout: Layout,
         folders: dict[str, list[str]],
         marks: Marks | None,
     ) -> None:
-        all_marks = {**current.marks, **(marks or {})}
-        version = Version(current.number + 1, schema.jsonValue(), partition_by, folders, all_marks)
+        version = Version(
+            partition_by=layout.partition_by,
+            day_column=layout.day_column,
+            number=current.number + 1,
+            schema=schema.jsonValue(),
+            folders=folders,
+            marks={**current.marks, **(marks or {})},
+        )
         self._journal.write(version.number, asdict(version))
 
 
+def _period_number(column: str, period: str) -> str:
+    month = f"year({column}) * 100L + month({column})"
+    return f"coalesce({month if period == 'month' else f'({month}) * 100 + day({column})'}, 0)"
+
+
 class Warehouse:
     """A folder of tables. Without ``location``, a new one is opened in shared scratch space."""
 
@@ -187,21 +265,31 @@ class Warehouse:
             log.info("no target was given; tables go to %s", self.location)
 
     def table(
-        self, name: str, *, dated_by: str | None = None, hashed_by: str | None = None
+        self,
+        name: str,
+        *,
+        dated_by: str | None = None,
+        period: str | None = None,
+        hashed_by: str | None = None,
     ) -> Table:
         """A table by name. A writer may say by which date or key column to partition it.
 
-        Dated partitions are named yyyyMM or yyyyMMdd, and 0 for the rows without a date.
+        Dated partitions are named yyyyMM or yyyyMMdd, and 0 for the rows without a date. Their
+        ``period`` is by default the one that the session sets.
         """
-        partition_by = None
+        layout = IN_ONE_PIECE
         if dated_by:
-            period = f"year({dated_by}) * 100 + month({dated_by})"
-            if settings.partition_period(self.spark) == "day":
-                period = f"({period}) * 100 + day({dated_by})"
-            partition_by = f"coalesce({period}, 0)"
+            period = period or settings.partition_period(self.spark)
+            layout = Layout(_period_number(dated_by, period), dated_by if period == "day" else None)
         elif hashed_by:
-            partition_by = f"pmod(xxhash64({hashed_by}), {HASH_BUCKETS})"
-        return Table(self.spark, f"{self.location}/{name}", partition_by)
+            layout = Layout(f"pmod(xxhash64({hashed_by}), {HASH_BUCKETS})")
+        return Table(self.spark, f"{self.location}/{name}", layout)
+
+    def live_table(self, name: str, *, timed_by: str, hashed_by: str) -> Table:
+        """A table that small batches change, partitioned by the day of a time and by a key."""
+        buckets = settings.buckets_per_day(self.spark)
+        day, bucket = _period_number(timed_by, "day"), f"pmod(xxhash64({hashed_by}), {buckets})"
+        return Table(self.spark, f"{self.location}/{name}", Layout(f"{day} * {buckets} + {bucket}"))
 
     def table_names(self) -> list[str]:
         """The names of all completed tables."""
