@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.frames import cached
-from spokehouse.operators.merge import append_unseen, unseen
+from spokehouse.operators.frames import cached, union_all
+from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.schemas import LINE_SCHEMA
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Table
 
 MALFORMED = "MALFORMED"
@@ -17,18 +18,52 @@ MISSING_VALUE = "MISSING_VALUE"
 DELIVERY_KEY = ("file_name", "load_ts")
 
 
+def not_stored_yet(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``landed`` less those of ``stored``, where each repeat of a row counts.
+
+    Deliveries are first compared by their count and checksum. Only the rows of those that are
+    stored in part are compared, and shuffled, one by one.
+    """
+
+    def digests(rows: DataFrame, name: str) -> DataFrame:
+        checksum = F.sum(F.xxhash64(*landed.columns).cast("decimal(28)"))
+        return rows.groupBy(*DELIVERY_KEY).agg(F.struct(F.count("*"), checksum).alias(name))
+
+    open_deliveries = materialize(
+        digests(landed, "landed")
+        .join(digests(stored, "stored"), list(DELIVERY_KEY), "left")
+        .where(~F.col("landed").eqNullSafe(F.col("stored")))
+        .select(*DELIVERY_KEY, F.isnull("stored").alias("is_new"))
+    )
+    new, begun = (
+        Lookup(open_deliveries.where(kind), DELIVERY_KEY) for kind in ("is_new", "NOT is_new")
+    )
+    stored_part = begun.join(stored.select(*landed.columns), "left_semi")
+    rest = begun.join(landed, "left_semi").exceptAll(stored_part)
+    return new.join(landed, "left_semi").unionByName(rest)
+
+
+def _lines_of(rows: DataFrame) -> DataFrame:
+    """The lines that stored rows were made from; a report's first language stands for its line."""
+    if "lang_index" in rows.columns:
+        rows = rows.where(F.coalesce("lang_index", F.lit("0")) == "0")
+    return rows.select(*LINE_SCHEMA.names)
+
+
 def ingest_lines(
     lines: DataFrame, parse: Callable[[DataFrame], DataFrame], parsed: Table, quarantine: Table
 ) -> DataFrame:
-    """Parse and store the files not ingested yet; return the verdicts on all stored lines.
+    """Parse and store the lines not ingested yet; return the verdicts on all stored lines.
 
-    The quarantine is written first. A file that is found in ``parsed`` is therefore complete,
-    and a run that stops between the two writes can simply be repeated.
+    The two tables are themselves the record of what is done, line by line. So a file may land in
+    parts, and a run that stops between the two writes can simply be repeated.
     """
+    done = [t.read(t.partitions_of(lines)) for t in (parsed, quarantine) if t.exists()]
+    waiting = not_stored_yet(lines, union_all(map(_lines_of, done))) if done else lines
     is_malformed = F.col("error_reason").eqNullSafe(MALFORMED)
-    with cached(parse(unseen(parsed, lines, DELIVERY_KEY))) as verdicts:
+    with cached(parse(waiting)) as verdicts:
         malformed = verdicts.where(is_malformed).select(*LINE_SCHEMA.names, "error_reason")
-        append_unseen(quarantine, malformed, DELIVERY_KEY)
+        quarantine.append(quarantine.clustered(malformed))
         parsed.append(verdicts.where(~is_malformed))
     set_aside = quarantine.read().withColumn("is_valid", F.lit(False))
     stored = parsed.read().unionByName(set_aside, allowMissingColumns=True)

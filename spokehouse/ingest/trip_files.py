@@ -1,6 +1,6 @@
 """Landed CSV trip lines, parsed strictly.
 
-``from_csv`` alone is too forgiving for a quarantine: it accepts stray and unclosed quotes, and
+``from_csv`` is too forgiving for a quarantine: it accepts stray and unclosed quotes, and
 numbers such as ``1e3`` or ``NaN``. So a line has to match a pattern made from the declared schema
 before it is split.
 """
@@ -24,8 +24,7 @@ STOP_BEFORE_START = "STOP_BEFORE_START"
 
 # How a value of each type is written. Text is free of commas and quotes, or else wholly quoted
 # with inner quotes doubled. Possessive quantifiers keep matching linear however long a line is.
-# `from_csv` would silently end the line at the non-character U+FFFF, so no text may hold that.
-_TEXT = r'"(?:[^"\uFFFF]++|"")*+"|[^,"\uFFFF]*+'
+_TEXT = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _NOTATION = {
     "int": r"[+-]?\d++",
     "bigint": r"[+-]?\d++",
@@ -45,6 +44,19 @@ def _typed(text: Column, field: StructField) -> Column:
     return F.when(is_finite(value), value) if field.dataType == DoubleType() else value
 
 
+def _unquoted(written: Column) -> Column:
+    """The text of a field; null if it is empty."""
+    inside = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
+    return F.when(written.isin("", '""'), None).when(written.startswith('"'), inside).otherwise(
+        written
+    )
+
+
+def _is_record() -> Column:
+    line = F.col("raw_record")
+    return (line != "") & ~line.startswith(f"{TRIP_LINE_SCHEMA.names[0]},")
+
+
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """One row per line that is neither empty nor a header, with its fields and a verdict.
 
@@ -54,10 +66,14 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     line = F.col("raw_record")
     names = TRIP_LINE_SCHEMA.names
     layout = rf"\A{','.join(map(_field_pattern, TRIP_LINE_SCHEMA))}\z"
-    split = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), {"escape": '"'})
+    split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_TEXT}),"))
+    texts = F.struct(
+        *(_unquoted(F.get("written", at)).alias(name) for at, name in enumerate(names))
+    )
     values = (
-        lines.where((line != "") & ~line.startswith(f"{names[0]},"))
-        .withColumn("texts", F.when(line.rlike(layout), split))
+        lines.where(_is_record())
+        .withColumn("written", F.when(line.rlike(layout), split))
+        .withColumn("texts", F.when(F.isnotnull("written"), texts))
         .withColumns({f.name: _typed(F.col("texts")[f.name], f) for f in TRIP_LINE_SCHEMA})
     )
     all_fit = reduce(and_, (F.isnull(f"texts.{name}") | F.isnotnull(name) for name in names))
@@ -87,7 +103,7 @@ def run_trip_files_ingest(
     """Parse landed CSV lines into ``trip_lines_parsed`` and ``trip_lines_quarantine``."""
     warehouse = Warehouse(spark, target)
     return ingest_lines(
-        TRIP_LINES.read(spark, source_dir),
+        TRIP_LINES.read(spark, source_dir).where(_is_record()),
         parse_trip_lines,
         warehouse.table("trip_lines_parsed", dated_by="load_ts"),
         warehouse.table("trip_lines_quarantine"),

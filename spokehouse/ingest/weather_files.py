@@ -1,7 +1,7 @@
 """Landed JSON weather reports, flattened to one row per language entry.
 
-Lines are read as VARIANT rather than with ``from_json``, which can tell neither a wrong number
-from a missing one nor a complete line from one with something after it.
+Numbers are first read as VARIANT, since a typed ``from_json`` cannot tell a wrong number from a
+missing one.
 """
 
 from collections import defaultdict
@@ -28,7 +28,7 @@ from spokehouse.sources.inputs import WEATHER_LINES
 from spokehouse.sources.schemas import LINE_SCHEMA, WEATHER_LINE_SCHEMA, WEATHER_SCHEMA
 from spokehouse.sources.warehouse import Warehouse
 
-_END_OF_LINE = "end of the landed line"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _with_unread_numbers(kind: DataType) -> DataType:
@@ -43,13 +43,23 @@ def _with_unread_numbers(kind: DataType) -> DataType:
 def _with_report(lines: DataFrame) -> DataFrame:
     """Add ``report``, which is null unless the line is exactly one JSON object."""
     line = F.col("raw_record")
-    # The parser stops after one value. Inside a list it has to read on until the closing marker.
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_OF_LINE}"]')))
-    is_one_value = F.try_variant_get("listed", "$[1]", "string") == _END_OF_LINE
     layout = _with_unread_numbers(WEATHER_LINE_SCHEMA).simpleString()
-    return lines.withColumn("listed", listed).withColumn(
-        "report",
-        F.when(is_one_value & line.rlike(r"\A\s*+\{"), F.try_variant_get("listed", "$[0]", layout)),
+    # A parser stops after one value. Inside a list it has to read on to the marker that follows,
+    # and no line can forge that marker, as it would have to contain its own hash.
+    marker = F.sha2(line, 256)
+    listed = F.concat(F.lit("["), line, F.lit(',"'), marker, F.lit('"]'))
+    as_variant = F.when(
+        F.try_variant_get("variant", "$[1]", "string") == marker,
+        F.try_variant_get("variant", "$[0]", layout),
+    )
+    # A VARIANT cannot hold an object that names a member twice; here the last one counts.
+    with_repeats = F.when(
+        F.get(F.from_json(listed, "array<string>", _STRICT_JSON), 1) == marker,
+        F.from_json(line, layout, _STRICT_JSON),
+    )
+    report = F.when(F.isnull("variant"), with_repeats).otherwise(as_variant)
+    return lines.withColumn("variant", F.try_parse_json(listed)).withColumn(
+        "report", F.when(line.rlike(r"\A\s*+\{"), report)
     )
 
 
@@ -65,8 +75,8 @@ def _leaves(report: Column) -> dict[str, Column]:
     return {"time_num": report["time_num"], **nested}
 
 
-def _all_fit(names: list[str], kind: DataType) -> Column:
-    """Whether each VARIANT column is absent, null, or a JSON number that the type can hold."""
+def _all_fit(leaves: Column, kind: DataType) -> Column:
+    """Whether each VARIANT of an array is absent, null, or a JSON number that the type can hold."""
 
     def fits(leaf: Column) -> Column:
         exact = leaf.try_cast("double")
@@ -75,7 +85,7 @@ def _all_fit(names: list[str], kind: DataType) -> Column:
         holds = is_finite(exact) if kind == DoubleType() else leaf.try_cast(kind).eqNullSafe(exact)
         return leaf.isNull() | F.is_variant_null(leaf) | (is_number & holds)
 
-    return F.forall(F.array(*names), fits)
+    return leaves.isNull() | F.forall(leaves, fits)
 
 
 def parse_weather_lines(lines: DataFrame) -> DataFrame:
@@ -92,7 +102,8 @@ def parse_weather_lines(lines: DataFrame) -> DataFrame:
     for name, kind in kinds.items():
         if isinstance(kind, NumericType):
             numbers[kind].append(name)
-    all_fit = reduce(and_, (_all_fit(names, kind) for kind, names in numbers.items()))
+    fitting = [_all_fit(F.array(*names), kind) for kind, names in numbers.items()]
+    all_fit = reduce(and_, fitting, _all_fit(report["weather"]["weather_id"], kinds["weather_id"]))
 
     is_well_formed = F.col("is_well_formed")
     typed = {name: F.when(is_well_formed, F.col(name).try_cast(kinds[name])) for name in leaves}
@@ -124,7 +135,7 @@ def run_weather_files_ingest(
     """Parse landed JSON lines into ``weather_lines_parsed`` and ``weather_lines_quarantine``."""
     warehouse = Warehouse(spark, target)
     return ingest_lines(
-        WEATHER_LINES.read(spark, source_dir),
+        WEATHER_LINES.read(spark, source_dir).where(F.col("raw_record") != ""),
         parse_weather_lines,
         warehouse.table("weather_lines_parsed", dated_by="load_ts"),
         warehouse.table("weather_lines_quarantine"),

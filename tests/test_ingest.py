@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from spokehouse.ingest.trip_files import parse_trip_lines, run_trip_files_ingest
-from spokehouse.ingest.weather_files import parse_weather_lines
+from spokehouse.ingest.weather_files import parse_weather_lines, run_weather_files_ingest
 from spokehouse.sources.inputs import TRIP_LINES, WEATHER_LINES
 from spokehouse.sources.warehouse import Warehouse
 from tests.awkward import TRIP_LINE, WEATHER_DOCUMENT
@@ -18,6 +18,10 @@ from tests.rows import deliver, frame, lines
 WEATHER_LINE = '{"time_num": 86400, "city": {"city_id": 1, "city_zoom": 5}}'
 
 
+def with_members(members: str) -> str:
+    return f"{{{members}, {WEATHER_LINE[1:]}"
+
+
 def test_trip_lines_get_the_first_verdict_that_applies(spark):
     verdicts = {
         TRIP_LINE: None,
@@ -33,7 +37,7 @@ def test_trip_lines_get_the_first_verdict_that_applies(spark):
         TRIP_LINE.replace("40.5", "4e1"): "MALFORMED",
         TRIP_LINE.replace("40.5", "9" * 400): "MALFORMED",
         TRIP_LINE.replace("Park", '"Park"s'): "MALFORMED",
-        TRIP_LINE.replace("Park", "Pa\uffffrk"): "MALFORMED",
+        TRIP_LINE.replace("Park", "Pa\uffffrk"): None,
         TRIP_LINE + "\n": "MALFORMED",
         " ": "MALFORMED",
     }
@@ -46,7 +50,7 @@ def test_trip_lines_get_the_first_verdict_that_applies(spark):
 
 def test_any_station_name_survives_being_written_and_parsed(spark):
     random = Random(2)
-    letters = "a ,\"\\#'\t\r\nø🚲"
+    letters = "a ,\"\\#'\t\r\nø🚲\uffff"
     names = ["".join(random.choices(letters, k=random.randint(1, 6))) for _ in range(2000)]
 
     def written(name):
@@ -72,6 +76,13 @@ def test_weather_lines_get_the_first_verdict_that_applies(spark):
         WEATHER_LINE.replace("86400", "9" * 20): "MALFORMED",
         WEATHER_LINE + " and more": "MALFORMED",
         f"{WEATHER_LINE},{WEATHER_LINE}": "MALFORMED",
+        WEATHER_LINE + ',"end of the landed line"': "MALFORMED",
+        WEATHER_LINE + ',"end of the landed line"]': "MALFORMED",
+        with_members('"x": 1, "x": {"y": 1, "y": 2}'): None,
+        with_members('"x": 1, "x": 2') + " and more": "MALFORMED",
+        with_members('"x": 1, "x": 2, "main": {"temp_k": "warm"}'): "MALFORMED",
+        with_members('"weather": [{"weather_id": 1}, null, {}]'): None,
+        with_members('"weather": [{"weather_id": 1}, {"weather_id": "x"}]'): "MALFORMED",
     }
     parsed = parse_weather_lines(frame(spark, WEATHER_LINES, lines(*verdicts, None, "")))
     assert_same_rows(parsed.select("raw_record", "error_reason"), verdicts.items())
@@ -101,3 +112,22 @@ def test_each_file_is_ingested_once_across_stops_and_reruns(spark, tmp_path, tar
     )
     quarantine = Warehouse(spark, target).table("trip_lines_quarantine").read()
     assert_same_rows(quarantine.select("line_num", "raw_record"), [(2, "cut off")])
+
+
+@pytest.mark.parametrize(
+    ("source", "job", "text", "rows_per_line"),
+    [
+        (TRIP_LINES, run_trip_files_ingest, TRIP_LINE, 1),
+        (WEATHER_LINES, run_weather_files_ingest, json.dumps(WEATHER_DOCUMENT), 3),
+    ],
+    ids=["trips", "weather"],
+)
+def test_file_that_lands_in_parts_loses_no_line_and_keeps_repeats(
+    spark, tmp_path, target, source, job, text, rows_per_line
+):
+    source_dir = str(tmp_path / "landing")
+    first, broken, third, empty = lines(text, "cut off", text, "")
+    for part in ([first, broken], [first, broken, third, empty], []):
+        deliver(source_dir, source, part)
+        verdicts = job(spark, source_dir, target)
+    assert_same_rows(verdicts.select("line_num"), [(1,), (1,), (3,)] * rows_per_line + [(2,)] * 2)
