@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict, is_dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from spokehouse.plans.build import expose
 from spokehouse.session import create_session
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.feed import CATCH_UP, Pace
+from spokehouse.streaming.operations import BIKE_CHANGES, expose_live_bikes
 
 _PARSERS = {date: date.fromisoformat, int: int, float: float}
 
@@ -31,6 +33,11 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter, now
         command.add_argument("--interval", help="such as '5 minutes', to run until stopped")
     elif option.annotation is datetime:
         command.add_argument(flag, type=datetime.fromisoformat, default=now, help="default: now")
+    elif option.annotation == Sequence[str]:
+        command.add_argument(flag, nargs="*", default=option.default, help="default: %(default)s")
+    elif is_dataclass(option.annotation):
+        for field in inspect.signature(option.annotation).parameters.values():
+            _add_option(command, field, now)
     elif option.annotation is bool:
         command.add_argument(flag, action="store_true")
     else:
@@ -50,16 +57,23 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=40)
 
 
+def _value(option: inspect.Parameter, arguments: argparse.Namespace) -> object:
+    if is_dataclass(option.annotation):
+        return option.annotation(*(getattr(arguments, name) for name in asdict(option.default)))
+    return getattr(arguments, option.name)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.command]
-    if "interval" in arguments:
-        arguments.pace = Pace(arguments.files_per_batch, arguments.interval)
-    values = {option.name: getattr(arguments, option.name) for option in _options(job)}
+    values = {option.name: _value(option, arguments) for option in _options(job)}
     _deliver(job(spark, arguments.source, **values), arguments)
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    expose(Warehouse(spark, arguments.target), datetime.now(UTC))
+    warehouse = Warehouse(spark, arguments.target)
+    expose(warehouse, datetime.now(UTC))
+    if warehouse.table(BIKE_CHANGES).exists():
+        expose_live_bikes(warehouse.table(BIKE_CHANGES).read())
     _deliver(spark.sql(arguments.query), arguments)
 
 

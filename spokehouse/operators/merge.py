@@ -1,14 +1,32 @@
 """Changes by key to a stored table. In all of them, a null key matches a null key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import cached
 from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Marks, Table
 
+_KEY_RANGES = 64
+
+
+def within_ranges_of(rows: DataFrame, name: str) -> Column:
+    """A filter that every value of a numeric column of ``rows`` passes, null included.
+
+    It consists of a few literal ranges, so a Parquet scan skips the row groups outside them.
+    """
+    value = F.col(name)
+    least, greatest = rows.agg(F.min(value), F.max(value)).first()
+    width = max(((greatest or 0) - (least or 0)) / _KEY_RANGES, 1)
+    ranges = rows.groupBy(F.floor(value / width)).agg(F.min(value), F.max(value)).collect()
+    tests = (value.isNull() if low is None else value.between(low, high) for _, low, high in ranges)
+    return reduce(or_, tests, F.lit(False))
+
 
 def _without(table: Table, partitions: set[str], keys: DataFrame) -> DataFrame:
     """The stored rows of some partitions, less those with one of the keys."""

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import no_rows
 from spokehouse.operators.merge import upsert
@@ -14,6 +15,7 @@ from spokehouse.sources.inputs import Source
 from spokehouse.sources.warehouse import Marks, Table
 
 STREAM_MARK = "stream"
+FOLD_AFTER_BATCHES = 100
 _NOTHING_ARRIVED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 # Changes a table by one batch, in one write that carries the given marks.
@@ -62,6 +64,30 @@ def read_stream(spark: SparkSession, source: Source, source_dir: str, pace: Pace
     return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(location)
 
 
+def consume(
+    stream: DataFrame,
+    checkpoint: str,
+    take: Callable[[DataFrame, int], object],
+    pace: Pace = CATCH_UP,
+    output_mode: str = "append",
+) -> None:
+    """Hand each batch and its number to ``take``, at least once, until the stream ends."""
+    empty_batch = no_rows(stream.sparkSession, stream.schema)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        # The union moves the batch out of the stream's session, which may lack adaptive execution.
+        .foreachBatch(lambda batch, number: take(empty_batch.unionByName(batch), number))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def feed(
     stream: DataFrame, table: Table, apply: ApplyBatch, pace: Pace, output_mode: str = "append"
 ) -> DataFrame:
@@ -72,7 +98,6 @@ def feed(
 
     Nothing that ``apply`` does reaches the file scan, so narrow the stream down beforehand.
     """
-    empty_batch = no_rows(table.spark, stream.schema)
 
     def apply_once(batch: DataFrame, number: int) -> None:
         stored = table.version().marks.get(STREAM_MARK, -1)
@@ -82,31 +107,49 @@ def feed(
             # Stateful operators commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        # The union moves the batch out of the stream's session, which may lack adaptive execution.
-        apply(empty_batch.unionByName(batch), {STREAM_MARK: number})
+        apply(batch, {STREAM_MARK: number})
         table.compact()
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{table.location}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    consume(stream, f"{table.location}/checkpoint", apply_once, pace, output_mode)
     if not table.exists():
-        apply(empty_batch, {})
+        apply(no_rows(table.spark, stream.schema), {})
     return table.read()
 
 
 def feed_updates(aggregate: DataFrame, table: Table, key: Sequence[str], pace: Pace) -> DataFrame:
-    """Keep the current row of each group of a streaming aggregation in a table."""
+    """Keep the current row of each group of a streaming aggregation in a small table."""
 
     def store(changed: DataFrame, marks: Marks) -> None:
         upsert(table, changed, key, marks)
 
     return feed(aggregate, table, store, pace, "update")
+
+
+def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows of each key, the one of the latest ``batch``."""
+    others = [name for name in changes.columns if name not in key]
+    return changes.groupBy(*key).agg(*(F.max_by(name, "batch").alias(name) for name in others))
+
+
+def feed_changes(
+    aggregate: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    pace: Pace,
+    fold_after: int = FOLD_AFTER_BATCHES,
+) -> DataFrame:
+    """Like :func:`feed_updates`, for too many groups to rewrite with each batch.
+
+    A batch only appends the rows that it changed, with its number. After ``fold_after`` batches the
+    table is cut down to :func:`latest_changes`, which is also how to read it in between.
+    """
+
+    def store(changed: DataFrame, marks: Marks) -> None:
+        number = marks.get(STREAM_MARK, 0)
+        numbered = changed.withColumn("batch", F.lit(number).cast("long"))
+        if number and number % fold_after == 0:
+            table.replace(latest_changes(table.read().unionByName(numbered), key), marks)
+        else:
+            table.append(table.clustered(numbered), marks)
+
+    return feed(aggregate, table, store, pace, "update")

@@ -12,10 +12,19 @@ from spokehouse.functions.weather import is_wet
 from spokehouse.models.staging import ROUTE, stg_trips, stg_weather
 from spokehouse.operators.frames import all_present, cached
 from spokehouse.operators.lookup import Lookup
-from spokehouse.operators.merge import upsert
+from spokehouse.operators.merge import within_ranges_of
 from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA, WEATHER
-from spokehouse.sources.warehouse import Marks, Table, Warehouse
-from spokehouse.streaming.feed import CATCH_UP, Pace, feed, feed_updates, read_stream
+from spokehouse.sources.warehouse import Marks, Table, Warehouse, as_view
+from spokehouse.streaming.feed import (
+    CATCH_UP,
+    FOLD_AFTER_BATCHES,
+    Pace,
+    feed,
+    feed_changes,
+    feed_updates,
+    latest_changes,
+    read_stream,
+)
 
 RECORD_KEY = ("bike_id", "row_num", "start_time", "stop_time", *ROUTE, "row_hash")
 
@@ -24,21 +33,23 @@ WINDOW_LENGTH = "60 minutes"
 WINDOW_SLIDE = "15 minutes"
 BUSY_DEPARTURES = 2
 
-
-def _stored_matches(table: Table, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The stored rows that have the key of one of ``rows``, read from their partitions alone."""
-    nearby = table.read(table.partitions_of(rows))
-    return Lookup(rows.select(*key), key, match_nulls=True).join(nearby, "left_semi")
+BIKE_CHANGES = "live_bike_changes"
 
 
 def append_new_records(table: Table, arrivals: DataFrame, marks: Marks) -> None:
-    """Append each record of a batch once, unless the table holds it already."""
+    """Append each record of a batch once, unless the table holds it already.
+
+    Only the batch's own partitions are searched, and in them only its ranges of record numbers.
+    """
     records = arrivals.distinct()
     if not table.exists():
-        table.append(records, marks)
+        table.append(table.clustered(records), marks)
         return
     with cached(records):
-        table.append(records.subtract(_stored_matches(table, records, RECORD_KEY)), marks)
+        nearby = table.read(table.partitions_of(records))
+        nearby = nearby.where(within_ranges_of(records, "row_num"))
+        known = Lookup(records, RECORD_KEY, match_nulls=True).join(nearby, "left_semi")
+        table.append(table.clustered(records.subtract(known)), marks)
 
 
 def _window_totals() -> list[Column]:
@@ -69,15 +80,19 @@ def departure_windows(departures: DataFrame) -> DataFrame:
 
 
 def add_departures(table: Table, departures: DataFrame, marks: Marks) -> None:
-    """Add a batch's departures to the stored windows, opening those that are new."""
+    """Add a batch's departures to the stored windows, opening those that are new.
+
+    The partitions that the batch falls in are read once and rewritten; no other is opened.
+    """
     windows = departure_windows(departures)
     if not table.exists():
-        table.append(windows, marks)
+        table.append(table.clustered(windows), marks)
         return
     with cached(windows):
-        so_far = _stored_matches(table, windows, WINDOW_KEY)
-        totals = windows.unionByName(so_far).groupBy(*WINDOW_KEY).agg(*_window_totals())
-        upsert(table, totals, WINDOW_KEY, marks)
+        touched = table.partitions_of(windows)
+        both = windows.unionByName(table.read(touched))
+        totals = both.groupBy(*WINDOW_KEY).agg(*_window_totals())
+        table.rewrite(touched, table.clustered(totals), marks)
 
 
 def trips_and_weather_by_hour(staged_trips: DataFrame, staged_weather: DataFrame) -> DataFrame:
@@ -124,11 +139,18 @@ def bike_states(staged_trips: DataFrame) -> DataFrame:
     )
 
 
+def expose_live_bikes(changes: DataFrame) -> DataFrame:
+    """The view ``live_bikes``, with the one current row of each bike."""
+    return as_view("live_bikes", latest_changes(changes, ["bike_id"]).drop("batch"))
+
+
 def run_stream_trip_dedup(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each valid trip record to ``live_trip_records`` once, whichever delivery has it."""
-    table = Warehouse(spark, target).table("live_trip_records", dated_by="start_time")
+    table = Warehouse(spark, target).live_table(
+        "live_trip_records", timed_by="start_time", hashed_by="row_num"
+    )
     earlier, later = (read_stream(spark, s, source_dir, pace) for s in (TRIPS, TRIPS_DELTA))
     records = earlier.unionByName(later).where(F.col("is_valid")).select(*RECORD_KEY)
     return feed(records, table, partial(append_new_records, table), pace)
@@ -138,7 +160,9 @@ def run_stream_station_windows(
     spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count departures in sliding hours in ``live_station_windows``; report the busy windows."""
-    table = Warehouse(spark, target).table("live_station_windows", dated_by="window_start")
+    table = Warehouse(spark, target).live_table(
+        "live_station_windows", timed_by="window_start", hashed_by="station_id"
+    )
     departures = (
         read_stream(spark, TRIPS, source_dir, pace)
         .where(is_admitted() & all_present("start_station_id", "start_time"))
@@ -160,9 +184,13 @@ def run_stream_trips_weather_join(
 
 
 def run_stream_bike_state(
-    spark: SparkSession, source_dir: str, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
+    fold_after: int = FOLD_AFTER_BATCHES,
 ) -> DataFrame:
     """Track in ``live_bikes`` where each bike was last docked and how much it has been ridden."""
-    table = Warehouse(spark, target).table("live_bikes", hashed_by="bike_id")
+    table = Warehouse(spark, target).table(BIKE_CHANGES)
     states = bike_states(stg_trips(read_stream(spark, TRIPS, source_dir, pace)))
-    return feed_updates(states, table, ["bike_id"], pace)
+    return expose_live_bikes(feed_changes(states, table, ["bike_id"], pace, fold_after))

@@ -13,10 +13,11 @@ from spokehouse.incremental.dimensions import (
 from spokehouse.models.daily import trips_per_day
 from spokehouse.models.facts import fact_trip
 from spokehouse.models.staging import station_sightings, stg_trips
+from spokehouse.operators.frames import cached
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Marks, Warehouse
-from spokehouse.streaming.feed import CATCH_UP, Pace, feed, feed_updates, read_arrived, read_stream
+from spokehouse.streaming.feed import CATCH_UP, Pace, consume, feed, feed_updates, read_stream
 
 _UNUSED_TEXTS = ("error_reason", "file_name", "row_hash", "raw_record")
 
@@ -30,21 +31,28 @@ def run_stream_fact_trip(
 ) -> DataFrame:
     """Append arriving trips, with their dimension keys, to ``live_fact_trip``.
 
-    The dimensions first take in all trips that are there when the fact is begun. Each batch then
-    adds its own members before its lookup, so a station that opens later gets its key too.
+    At every start the dimensions first take in all files that they have not seen, so that no key
+    depends on how the waiting files are batched. Each batch also adds its own members before its
+    lookup, for the files that arrive while the stream runs.
     """
     warehouse = Warehouse(spark, target)
     fact = warehouse.table("live_fact_trip", dated_by="trip_date")
-    if not fact.exists():
-        merge_trip_dimensions(warehouse, read_arrived(spark, TRIPS, source_dir), run_time)
+
+    def arriving(pace: Pace) -> DataFrame:
+        files = read_stream(spark, TRIPS, source_dir, pace)
+        return files.where(is_first_copy()).drop(*_UNUSED_TEXTS)
+
+    def merge(trips: DataFrame, _number: int) -> None:
+        merge_trip_dimensions(warehouse, trips, pace.batch_time(run_time))
 
     def append(trips: DataFrame, marks: Marks) -> None:
         now = pace.batch_time(run_time)
-        stations, user_types = merge_trip_dimensions(warehouse, trips, now)
-        fact.append(fact_trip(stg_trips(trips, now), stations, user_types, now), marks)
+        with cached(trips):
+            stations, user_types = merge_trip_dimensions(warehouse, trips, now)
+            fact.append(fact_trip(stg_trips(trips, now), stations, user_types, now), marks)
 
-    arriving = read_stream(spark, TRIPS, source_dir, pace).where(is_first_copy())
-    rows = feed(arriving.drop(*_UNUSED_TEXTS), fact, append, pace)
+    consume(arriving(CATCH_UP), f"{fact.location}/dimension-checkpoint", merge)
+    rows = feed(arriving(pace), fact, append, pace)
     return rows.drop("fact_load_ts_utc", "fact_load_ts_nz")
 
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokehouse import settings
 from spokehouse.jobs import all_jobs
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
@@ -15,7 +16,7 @@ from spokehouse.streaming.feed import Pace
 from spokehouse.streaming.operations import run_stream_bike_state
 from spokehouse.streaming.star import run_stream_fact_trip, run_stream_trips_daily
 from tests.comparing import assert_as_stated, assert_same_rows, sha256
-from tests.rows import DAY, deliver, frame, trip
+from tests.rows import DAY, deliver, frame, ride, trip, write_sources
 
 TABLE_OF = {
     "stream_fact_trip": "live_fact_trip",
@@ -24,7 +25,7 @@ TABLE_OF = {
     "stream_trip_dedup": "live_trip_records",
     "stream_station_windows": "live_station_windows",
     "stream_trips_weather_join": "live_hours",
-    "stream_bike_state": "live_bikes",
+    "stream_bike_state": "live_bike_changes",
 }
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -50,6 +51,46 @@ def test_late_trip_adds_up_but_does_not_move_the_bike_back(spark, tmp_path, targ
         assert_same_rows(bikes.select("trip_count", "last_station_id"), [(delivered, 2)])
 
 
+@pytest.mark.parametrize("buckets", [1, 3])
+@pytest.mark.parametrize("name", ["stream_station_windows", "stream_trip_dedup"])
+def test_late_trip_leaves_the_files_of_other_days_unwritten(
+    spark, tmp_path, target, configure, name, buckets
+):
+    configure({settings.BUCKETS_PER_DAY: buckets})
+    noons = [720 + 1440 * day for day in range(3)]
+    source_dir = write_sources(tmp_path / "in", trips_clean=[ride(at, at + 9) for at in noons])
+    table = Warehouse(spark, target).table(TABLE_OF[name])
+    all_jobs()[name](spark, source_dir, target)
+    before = table.version().folders
+
+    deliver(source_dir, TRIPS, [ride(noons[0] + 1, noons[0] + 9), ride(noons[0], noons[0] + 9)])
+    assert_as_stated(all_jobs()[name](spark, source_dir, target), name, source_dir)
+    after = table.version().folders
+    assert [before[day] == after[day] for day in sorted(after)] == [False, True, True]
+
+
+def test_bike_batches_append_their_own_bikes_until_they_are_folded(spark, tmp_path, target):
+    source_dir = str(tmp_path / "in")
+    table = Warehouse(spark, target).table("live_bike_changes")
+    for batch, (bikes, stored_rows) in enumerate([(range(20), 20), ([0], 21), ([0], 20)], 1):
+        deliver(source_dir, TRIPS, [trip(bike_id=bike) for bike in bikes])
+        run_stream_bike_state(spark, source_dir, target, fold_after=2)
+        assert table.read().count() == stored_rows
+        current = [(0, batch), *((bike, 1) for bike in range(1, 20))]
+        assert_same_rows(spark.table("live_bikes").select("bike_id", "trip_count"), current)
+
+
+@pytest.mark.parametrize("pace", [FILE_BY_FILE, Pace()])
+def test_keys_after_a_restart_do_not_depend_on_batching(spark, tmp_path, target, pace):
+    source_dir = str(tmp_path / "in")
+    for waiting in (["CUSTOMER"], ["Subscriber", "SUBSCRIBER"]):
+        for user_type in waiting:
+            deliver(source_dir, TRIPS, [trip(user_type=user_type)])
+        fact = run_stream_fact_trip(spark, source_dir, target, pace=pace)
+    keys = [(sha256(member),) for member in ("CUSTOMER", "SUBSCRIBER", "SUBSCRIBER")]
+    assert_same_rows(fact.select("user_type_sk"), keys)
+
+
 def test_station_that_opens_later_gets_its_key(spark, tmp_path, target):
     source_dir = str(tmp_path / "in")
     for station_id in (1, 9):
