@@ -11,7 +11,7 @@ from spokehouse.models.daily import TRIP_MEASURES, WEATHER_MEANS, stg_trips_dail
 from spokehouse.models.staging import stg_trips, stg_weather
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA, WEATHER, WEATHER_DELTA
-from spokehouse.sources.warehouse import Table, Warehouse
+from spokehouse.sources.warehouse import Marks, Table, Warehouse
 
 Days = Collection[date | None]
 
@@ -27,7 +27,8 @@ def touched_days(new_trips: DataFrame, new_weather: DataFrame) -> set[date | Non
     return {day for (day,) in trip_days.union(weather_days).distinct().collect()}
 
 
-def _is_among(name: str, days: Days) -> Column:
+def is_among(name: str, days: Days) -> Column:
+    """Whether a date column holds one of the days; never null."""
     listed = F.col(name).isin(sorted(day for day in days if day is not None))
     return listed | F.isnull(name) if None in days else listed & F.isnotnull(name)
 
@@ -36,18 +37,20 @@ def _summary(trips: DataFrame, weather: DataFrame, run_time: datetime) -> DataFr
     return stg_trips_daily(stg_trips(trips, run_time), stg_weather(weather, run_time), run_time)
 
 
-def restate_days(
-    summary: Table, trips: DataFrame, weather: DataFrame, days: Days, run_time: datetime
+def summary_of_days(
+    trips: DataFrame, weather: DataFrame, days: Days, run_time: datetime
 ) -> DataFrame:
-    """Replace the summary's rows of ``days`` by what the sources give now; return all its rows."""
-    is_restated = _is_among("trip_date", days)
-    restated = _summary(
-        trips.where(is_restated), weather.where(_is_among("weather_date", days)), run_time
-    )
-    touched = summary.partitions_of(summary.read().where(is_restated))
-    kept = summary.read(touched).where(~is_restated)
-    summary.rewrite(touched, summary.clustered(kept.unionByName(restated)))
-    return summary.read()
+    """The rows of ``stg_trips_daily`` for some days, from the cleansed rows of those days alone."""
+    trips = trips.where(is_among("trip_date", days))
+    return _summary(trips, weather.where(is_among("weather_date", days)), run_time)
+
+
+def restate_days(table: Table, restated: DataFrame, days: Days, marks: Marks | None = None) -> None:
+    """Replace a table's rows with a ``trip_date`` among ``days``."""
+    is_restated = is_among("trip_date", days)
+    touched = table.partitions_of(table.read().where(is_restated))
+    kept = table.read(touched).where(~is_restated)
+    table.rewrite(touched, table.clustered(kept.unionByName(restated)), marks)
 
 
 def run_trips_daily_refresh(
@@ -65,13 +68,12 @@ def run_trips_daily_refresh(
     new_trips = TRIPS_DELTA.read(spark, source_dir)
     new_weather = WEATHER_DELTA.read(spark, source_dir)
     days = touched_days(new_trips, new_weather)
-    rows = restate_days(
-        summary, trips.unionByName(new_trips), weather.unionByName(new_weather), days, run_time
-    )
-    return rows.select(
+    enlarged = trips.unionByName(new_trips), weather.unionByName(new_weather)
+    restate_days(summary, summary_of_days(*enlarged, days, run_time), days)
+    return summary.read().select(
         "trip_date",
         "weather_condition",
         *TRIP_MEASURES,
         *WEATHER_MEANS,
-        _is_among("trip_date", days).alias("refreshed"),
+        is_among("trip_date", days).alias("refreshed"),
     )

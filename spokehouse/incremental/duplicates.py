@@ -32,10 +32,14 @@ def rank_duplicates(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     own. Stored copies come first, then delivered ones by load time and file name. Both numbers
     are BIGINT, since one record can have more copies than an INT can count.
 
-    Copies that tie may be numbered in any order, so each input partition numbers its own. That
-    keeps the work spread out even if a third of the delivery is one row repeated.
+    Only the rows whose hash repeats within the delivery are sorted. Copies that tie may be numbered
+    in any order, so each input partition numbers its own. That keeps the work spread out even if a
+    third of the delivery is one row repeated.
     """
-    tagged = delivery.withColumns(
+    copies = Lookup(materialize(_copies_per_hash(stored, delivery)), ["row_hash"])
+    counted = copies.join(delivery)
+    is_repeated = F.coalesce(F.col("_delivered") > 1, F.lit(False))
+    tagged = counted.where(is_repeated).withColumns(
         {
             "_partition": F.spark_partition_id(),
             "_content": F.xxhash64(*delivery.columns),
@@ -49,11 +53,11 @@ def rank_duplicates(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         slice_by=["load_ts", "file_name", "_partition"],
         order_by=["_content"],
     )
-    copies = Lookup(materialize(_copies_per_hash(stored, delivery)), ["row_hash"])
+    alone = counted.where(~is_repeated).withColumn("_place", F.lit(1))
     count = F.coalesce(F.col("_stored") + F.col("_delivered"), F.lit(1))
     rank = F.coalesce(F.col("_stored") + F.col("_place"), F.lit(1))
     return (
-        copies.join(numbered, skew_from=delivery)
+        alone.unionByName(numbered.select(*alone.columns))
         .withColumns({"dup_count": count, "dup_rank": rank, "is_duplicate": rank > 1})
         .select(*delivery.columns)
     )

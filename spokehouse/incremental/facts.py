@@ -6,13 +6,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.admission import is_admitted, is_first_copy
+from spokehouse.functions.admission import is_admitted
+from spokehouse.functions.aggregates import sum_or_zero
 from spokehouse.functions.clock import utc_literal
+from spokehouse.incremental.changes import delivered_keys, is_applicable, takes_effect
 from spokehouse.incremental.dimensions import merge_trip_dimensions
 from spokehouse.models.dimensions import real_stations
 from spokehouse.models.facts import TRIP_DETAILS, fact_trip
 from spokehouse.models.staging import BUSINESS_KEY, stg_trips
-from spokehouse.operators.frames import all_present, union_all
+from spokehouse.operators.frames import union_all
 from spokehouse.operators.lookup import Lookup
 from spokehouse.operators.merge import append_unseen, delete_and_insert
 from spokehouse.settings import DEFAULT_RUN_TIME
@@ -54,22 +56,27 @@ def append_trips(
     Admitted trips with an older or no load time are counted as ``skipped``. The mark moves in the
     same step as the rows arrive, so no trip is appended twice.
     """
-    before = fact.read()
+    before = materialize(
+        fact.read()
+        .groupBy("trip_date")
+        .agg(F.count("*").alias("trips"), F.max("src_load_ts_utc").alias("src_load_ts_utc"))
+    )
     is_new = is_past_mark(before)
     fact.append(_fact_rows(warehouse, delivery, delivery.where(is_new), run_time))
 
-    outcome = F.when(is_new, "appended").otherwise("skipped")
+    outcome = F.when(is_new, "appended").otherwise("skipped").alias("tally")
     tallies = union_all(
         [
-            before.select("trip_date", F.lit("trips_before").alias("tally")),
-            delivery.where(is_admitted()).select("trip_date", outcome.alias("tally")),
-            fact.read().select("trip_date", F.lit("trips_after").alias("tally")),
+            before.select("trip_date", F.lit("trips_before").alias("tally"), "trips"),
+            delivery.where(is_admitted()).select("trip_date", outcome, F.lit(1).alias("trips")),
         ]
     )
-    names = ("trips_before", "appended", "skipped", "trips_after")
-    return tallies.groupBy("trip_date").agg(
-        *(F.count_if(F.col("tally") == name).alias(name) for name in names)
-    )
+    counts = [
+        sum_or_zero(F.when(F.col("tally") == name, F.col("trips"))).alias(name)
+        for name in ("trips_before", "appended", "skipped")
+    ]
+    after = F.col("trips_before") + F.col("appended")
+    return tallies.groupBy("trip_date").agg(*counts).withColumn("trips_after", after)
 
 
 def _keyed_rows(
@@ -79,28 +86,6 @@ def _keyed_rows(
     return rows.withColumn("origin", F.lit(origin))
 
 
-def _effective_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The keys whose latest change is newer than all their stored rows.
-
-    Each comes with the ``load_ts`` of that change, and the ``stored_dates`` that its rows are
-    booked on now. Only the stored rows of changed keys get past the scan.
-    """
-    latest = materialize(changes.groupBy(*BUSINESS_KEY).agg(F.max("load_ts").alias("load_ts")))
-    held = (
-        Lookup(latest.select(*BUSINESS_KEY), BUSINESS_KEY)
-        .join(stored, "left_semi")
-        .groupBy(*BUSINESS_KEY)
-        .agg(
-            F.max("src_load_ts_utc").alias("stored_ts"),
-            # Wrapped in a struct, or the set would leave out the null date.
-            F.collect_set(F.struct("trip_date")).alias("stored_dates"),
-        )
-    )
-    return latest.join(held, list(BUSINESS_KEY), "left").where(
-        F.isnull("stored_ts") | (F.col("load_ts") > F.col("stored_ts"))
-    )
-
-
 def upsert_trips(
     warehouse: Warehouse, fact: Table, rejects: Table, delivery: DataFrame, run_time: datetime
 ) -> None:
@@ -108,16 +93,17 @@ def upsert_trips(
 
     Per key, the first copies with the latest load time replace the stored rows, unless one of
     those is as recent. A change that is not admitted only deletes. Rows without a key or a load
-    time go to ``rejects``. Only partitions that lose a row are rewritten.
+    time go to ``rejects``. Only the days that lose a row are rewritten.
     """
-    is_applicable = all_present(*BUSINESS_KEY, "load_ts")
-    append_unseen(rejects, delivery.where(~is_applicable), delivery.columns)
-
-    changes = delivery.where(is_applicable & is_first_copy())
-    effective = materialize(_effective_changes(changes, fact.read()))
-    version_key = [*BUSINESS_KEY, "load_ts"]
-    winners = Lookup(effective.select(*version_key), version_key).join(changes, "left_semi")
-    outgoing = effective.select(*BUSINESS_KEY, F.inline("stored_dates"))
+    append_unseen(rejects, delivery.where(~is_applicable()), delivery.columns)
+
+    # Wrapped in a struct, or the set would leave out the null date.
+    booked_on = F.collect_set(F.struct("trip_date")).alias("stored_dates")
+    keys = delivered_keys(delivery, fact.read(), "src_load_ts_utc", booked_on)
+    changed = keys.where(F.isnotnull("effective_ts"))
+    effective = Lookup(changed.select(*BUSINESS_KEY, "effective_ts"), BUSINESS_KEY)
+    winners = effective.join(delivery, "left_semi", where=takes_effect())
+    outgoing = changed.select(*BUSINESS_KEY, F.inline("stored_dates"))
     incoming = _keyed_rows(warehouse, delivery, winners, "delta", run_time)
     delete_and_insert(fact, outgoing, incoming, BUSINESS_KEY)
 
@@ -145,7 +131,7 @@ def run_fact_trip_upsert(
 ) -> DataFrame:
     """Apply the next delivery's new, corrected and cancelled trips to ``fact_trip_keyed``."""
     warehouse = Warehouse(spark, target)
-    fact = warehouse.table("fact_trip_keyed", dated_by="trip_date")
+    fact = warehouse.table("fact_trip_keyed", dated_by="trip_date", period="day")
     if not fact.exists():
         trips = TRIPS.read(spark, source_dir)
         fact.replace(_keyed_rows(warehouse, trips, trips, "stored", run_time))

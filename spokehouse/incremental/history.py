@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.models.staging import STATION_ATTRIBUTES, station_sightings
+from spokehouse.functions.admission import is_admitted
+from spokehouse.models.staging import BUSINESS_KEY, ROUTE, STATION_ATTRIBUTES, station_sightings
+from spokehouse.operators.lookup import Lookup
 from spokehouse.operators.ordered import with_previous_row, with_running_totals
 from spokehouse.sources.inputs import TRIPS
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 
 # A busy station is in every load and may change with each, so no task gets its whole timeline.
@@ -42,9 +45,56 @@ def station_history(trips: DataFrame) -> DataFrame:
     )
 
 
+def _versions_by_load(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``version`` of each ``station_id`` at each ``load_ts`` at which a trip names it."""
+    named = trips.select(
+        F.explode(F.array(*ROUTE)).alias("station_id"),
+        F.col("load_ts").alias("valid_from"),
+        F.lit(0).alias("opened"),
+    )
+    moments = (
+        named.dropna()
+        .unionByName(history.select("station_id", "valid_from", F.lit(1).alias("opened")))
+        .groupBy("station_id", "valid_from")
+        .agg(F.max("opened").alias("opened"))
+        .withColumn("load_date", F.col("valid_from").cast("date"))
+    )
+    counted = with_running_totals(moments, {"version": "opened"}, **_DAY_BY_DAY)
+    return counted.select(
+        "station_id", F.col("valid_from").alias("load_ts"), F.col("version").cast("int")
+    )
+
+
+def trips_station_as_of(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Each cleansed trip with the versions of its two stations that were valid at its ``load_ts``.
+
+    A range join would compare every trip of the hub with all the hub's versions. Instead the
+    version is worked out once per station and load, and trips find it by equality. An end without
+    an id or a load time has no version.
+    """
+    described = history.select("station_id", "version", *STATION_ATTRIBUTES)
+    versions = _versions_by_load(trips, history).join(described, ["station_id", "version"])
+    by_load = Lookup(materialize(versions), ["station_id", "load_ts"])
+    kept = [*BUSINESS_KEY, "start_time", "load_ts"]
+    keyed = trips.select(*kept, *ROUTE)
+    for end in ("start", "end"):
+        station, prefix = F.col(f"{end}_station_id"), f"{end}_"
+        keyed = by_load.join(keyed, on=[station, F.col("load_ts")], prefix=prefix, skew_from=trips)
+        kept += [prefix + name for name in ("station_id", "version", *STATION_ATTRIBUTES)]
+    return keyed.select(*kept)
+
+
 def run_station_history(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Rebuild the table ``station_history``, with a period of validity for every version."""
     history = station_history(TRIPS.read(spark, source_dir))
     return Warehouse(spark, target).table("station_history").replace(history)
+
+
+def run_trips_station_as_of(
+    spark: SparkSession, source_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store ``station_history`` and key each admitted trip to the versions valid at its load."""
+    history = run_station_history(spark, source_dir, target)
+    return trips_station_as_of(TRIPS.read(spark, source_dir).where(is_admitted()), history)

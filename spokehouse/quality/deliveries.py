@@ -4,43 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted, is_first_copy
+from spokehouse.incremental.changes import delivered_keys, is_applicable, takes_effect
 from spokehouse.models.staging import BUSINESS_KEY, ROUTE
-from spokehouse.operators.frames import all_present
 from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA
-from spokehouse.sources.scratch import materialize
 
-_RIDE = ("start_time", "stop_time", *ROUTE, "tripduration_seconds")
+# Everything besides the date that a row of the trip fact is made from.
+_RIDE = (
+    "start_time",
+    "stop_time",
+    *ROUTE,
+    "tripduration_seconds",
+    "start_lat",
+    "start_lng",
+    "end_lat",
+    "end_lng",
+    "user_type",
+)
 
 
 def delivery_diff(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Each delivered first copy, with how it differs from the latest admitted trip of its key.
+    """Each delivered first copy, with what the load by business key would do with it.
 
-    ``change`` is the first that applies: ``unkeyed``; ``new``; ``stale``, if it was not loaded
-    later; ``cancelled``, if it is not admitted; ``moved`` to another day; ``corrected`` in its
-    times, stations or duration; else ``resent``. Only stored trips of delivered keys get past
-    the scan, so the work follows the size of the delivery.
+    ``change`` is the first that applies. Not loaded are rows that are ``unkeyed`` (no key or no
+    load time), ``stale`` (a stored row is as recent, or a delivered one later) or ``rejected`` (not
+    admitted, and nothing is stored). One that is not admitted but deletes is ``cancelled``. Loaded
+    are ``new`` trips and, compared with the latest stored trip of their key, those ``moved`` to
+    another day, ``corrected`` in anything else that the fact is made from, or just ``resent``.
     """
-    delivered = delivery.where(is_first_copy())
-    keys = Lookup(materialize(delivered.select(*BUSINESS_KEY).distinct()), BUSINESS_KEY)
-    version = F.struct("load_ts", "trip_date", F.struct(*_RIDE).alias("ride"))
-    known = (
-        keys.join(stored.where(is_admitted()), "left_semi")
-        .groupBy(*BUSINESS_KEY)
-        .agg(F.max(version).alias("known"))
-    )
+    known = F.max(F.struct("load_ts", "trip_date", F.struct(*_RIDE).alias("ride"))).alias("known")
+    keys = delivered_keys(delivery, stored.where(is_admitted()), "load_ts", known)
+    is_new, is_refused = F.isnull("known"), ~is_admitted().eqNullSafe(True)
     change = (
-        F.when(~all_present(*BUSINESS_KEY), "unkeyed")
-        .when(F.isnull("known"), "new")
-        .when(F.isnull("load_ts") | (F.col("load_ts") <= F.col("known.load_ts")), "stale")
-        .when(~is_admitted().eqNullSafe(True), "cancelled")
+        F.when(~is_applicable(), "unkeyed")
+        .when(~takes_effect(), "stale")
+        .when(is_refused & is_new, "rejected")
+        .when(is_refused, "cancelled")
+        .when(is_new, "new")
         .when(~F.col("trip_date").eqNullSafe(F.col("known.trip_date")), "moved")
         .when(F.struct(*_RIDE) != F.col("known.ride"), "corrected")
         .otherwise("resent")
     )
     return (
-        Lookup(materialize(known), BUSINESS_KEY)
-        .join(delivered)
+        Lookup(keys, BUSINESS_KEY)
+        .join(delivery.where(is_first_copy()), where=is_applicable())
         .select(
             *BUSINESS_KEY,
             "trip_date",

@@ -5,11 +5,16 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from spokehouse.incremental.daily import run_trips_daily_refresh
-from spokehouse.incremental.duplicates import rank_duplicates
+from spokehouse.incremental.duplicates import (
+    rank_duplicates,
+    run_trips_rank_duplicates,
+    run_weather_rank_duplicates,
+)
 from spokehouse.incremental.facts import run_fact_trip_append, run_fact_trip_upsert
-from spokehouse.incremental.history import station_history
+from spokehouse.incremental.history import station_history, trips_station_as_of
 from spokehouse.jobs import all_jobs
-from spokehouse.sources.inputs import TRIPS
+from spokehouse.quality.deliveries import run_trips_delivery_diff
+from spokehouse.sources.inputs import TRIPS, WEATHER
 from spokehouse.sources.warehouse import Warehouse
 from tests.comparing import assert_as_stated, assert_same_rows, sha256
 from tests.rows import DAY, LOADED, frame, report, trip, write_sources
@@ -74,6 +79,67 @@ def test_upsert_moves_cancels_and_inserts_but_ignores_stale_changes(spark, tmp_p
     assert Warehouse(spark, target).table("fact_trip_keyed_rejects").read().count() == 1
 
 
+def test_correction_rewrites_only_the_day_that_loses_a_row(spark, tmp_path, target):
+    stored = [trip(row_num=n, trip_date=DAY + timedelta(days=n)) for n in range(3)]
+    run_fact_trip_upsert(spark, write_sources(tmp_path / "first", trips_clean=stored), target)
+    table = Warehouse(spark, target).table("fact_trip_keyed")
+    before = table.version().folders
+    moved = stored[0] | {"trip_date": JANUARY, "load_ts": LATER}
+    run_fact_trip_upsert(spark, write_sources(tmp_path / "next", trips_delta=[moved]), target)
+    after = table.version().folders
+    assert sorted(after) == ["20210105", "20210311", "20210312"]
+    assert all(after[day] == before[day] for day in ("20210311", "20210312"))
+
+
+def test_delivery_diff_foretells_what_the_upsert_loads(spark, tmp_path):
+    def change(row_num, **values):
+        return trip(**{"row_num": row_num, "load_ts": NEXT_RUN, **values})
+
+    cases = [
+        (change(None), "unkeyed"),
+        (change(20, load_ts=None), "unkeyed"),
+        (change(21), "new"),
+        (change(21, load_ts=LATER), "stale"),
+        (change(22, is_valid=False), "rejected"),
+        (change(1), "resent"),
+        (change(2, end_lat=41.0), "corrected"),
+        (change(3, user_type="Subscriber"), "corrected"),
+        (change(4, trip_date=JANUARY), "moved"),
+        (change(5, is_duplicate=None), "cancelled"),
+        (change(6, load_ts=LOADED, trip_date=JANUARY), "stale"),
+    ]
+    stored = [trip(row_num=n) for n in range(1, 7)]
+    source_dir = write_sources(tmp_path, trips_clean=stored, trips_delta=[row for row, _ in cases])
+    diff = run_trips_delivery_diff(spark, source_dir).select("row_num", "load_ts", "change")
+    assert_same_rows(diff, [(row["row_num"], row["load_ts"], kind) for row, kind in cases])
+    assert_same_rows(
+        run_fact_trip_upsert(spark, source_dir).where("origin = 'delta'")[
+            "row_num", "src_load_ts_utc"
+        ],
+        diff.where("change IN ('new', 'resent', 'corrected', 'moved')").drop("change"),
+    )
+
+
+@pytest.mark.parametrize(
+    ("kind", "source", "job", "row"),
+    [
+        ("trips", TRIPS, run_trips_rank_duplicates, trip),
+        ("weather", WEATHER, run_weather_rank_duplicates, report),
+    ],
+    ids=["trips", "weather"],
+)
+def test_ranked_delivery_can_be_read_as_a_source(spark, tmp_path, target, kind, source, job, row):
+    delivery = [row(row_hash="old"), row(row_hash="new", load_ts=LATER), row(row_hash="new")]
+    tables = {f"{kind}_clean": [row(row_hash="old")], f"{kind}_delta": delivery}
+    job(spark, write_sources(tmp_path / "in", **tables), target)
+    ranked = source.read_from(spark, f"{target}/{kind}_ranked")
+    assert ranked.schema == source.schema
+    assert_same_rows(
+        ranked.select("row_hash", "load_ts", "dup_count", "dup_rank"),
+        [("old", LOADED, 2, 2), ("new", LOADED, 2, 1), ("new", LATER, 2, 2)],
+    )
+
+
 def test_refresh_restates_touched_days_only(spark, tmp_path, target, stop_at):
     next_day = DAY + timedelta(days=1)
     stored = [trip(), trip(trip_date=next_day), trip(trip_date=JANUARY), trip(trip_date=None)]
@@ -115,3 +181,16 @@ def test_return_to_an_older_name_is_a_new_version(spark):
         history.select("version", "station_name", "valid_to"),
         [(1, "Quay", loads[2]), (2, None, loads[4]), (3, "Quay", None)],
     )
+
+
+def test_trip_gets_the_version_that_its_own_load_opens(spark):
+    just_before = LATER - timedelta(microseconds=1)
+    known = [trip(), trip(start_station_name="New Quay", load_ts=LATER)]
+    loads = {LOADED - timedelta(days=1): None, just_before: 1, LATER: 2, NEXT_RUN: 2, None: None}
+    trips = frame(spark, TRIPS, [trip(load_ts=load, end_station_id=None) for load in loads])
+    keyed = trips_station_as_of(trips, station_history(frame(spark, TRIPS, known)))
+    names = {None: None, 1: "Quay", 2: "New Quay"}
+    assert_same_rows(
+        keyed.select("load_ts", "start_version", "start_station_name", "end_version"),
+        [(load, version, names[version], None) for load, version in loads.items()],
+    )
