@@ -23,8 +23,6 @@ FORECAST_FROM = date(2021, 4, 1)
 FORECAST_DAYS = 28
 LEVEL_DAYS = 28
 
-# A station's week weighs as many trips as it has, up to this, so one festival makes no pattern.
-_FULL_WEEK_TRIPS = 20
 # The weekday pattern of the whole scheme weighs this many trips in that of each station.
 _PRIOR_TRIPS = 100
 _WEEKDAYS = range(7)
@@ -45,12 +43,20 @@ def train_demand_model(days: DataFrame) -> DataFrame:
 
 
 def _weekday_weights(history: DataFrame, level_from: date) -> DataFrame:
-    """Per station: its ``recent_trips``, and how its trips spread over the ``weekdays``."""
+    """Per station: its ``recent_trips``, and how its trips spread over the ``weekdays``.
+
+    A week weighs as many trips as it has, up to the station's median week. So a thin or partial
+    week counts for little and a festival makes no pattern, whatever the size of the station.
+    """
     day, trips = F.col("trip_date"), F.col("trips")
-    week_trips = F.sum(trips).over(Window.partitionBy("station_id", F.trunc(day, "week")))
+    week = Window.partitionBy("station_id", F.trunc(day, "week"))
+    weeks = {"week_trips": F.sum(trips).over(week), "opens_week": day == F.min(day).over(week)}
+    week_trips = F.col("week_trips")
+    usual = F.median(F.when(F.col("opens_week"), week_trips)).over(Window.partitionBy("station_id"))
     on_weekdays = [sum_or_zero(F.when(F.weekday(day) == n, F.col("weight"))) for n in _WEEKDAYS]
     return (
-        history.withColumn("weight", trips * F.least(F.lit(1), _FULL_WEEK_TRIPS / week_trips))
+        history.withColumns(weeks)
+        .withColumn("weight", trips * F.least(F.lit(1), usual / week_trips))
         .groupBy("station_id")
         .agg(
             sum_or_zero(F.when(day >= level_from, trips)).alias("recent_trips"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.learning import features
+from spokehouse.learning.features import CREDIBLE, Credible
 from spokehouse.learning.linear import HOLD_OUT_FROM, fit, linear_predictor
 from spokehouse.models.staging import read_admitted_trips
 from spokehouse.sources.warehouse import Warehouse
@@ -21,14 +22,14 @@ _OVERHEAD_KM = 0.25
 _DISTANCE_STEPS = 20
 
 
-def _terms() -> dict[str, Column]:
+def _terms(credible: Credible) -> dict[str, Column]:
     """The features of a trip. Distance goes in steps of 5%, so that many trips share them all."""
-    steps = F.floor(F.log(features.covered_km() + _OVERHEAD_KM) * _DISTANCE_STEPS)
+    steps = F.floor(F.log(features.covered_km(credible) + _OVERHEAD_KM) * _DISTANCE_STEPS)
     log_distance = steps / _DISTANCE_STEPS
     return {
         "log_distance": log_distance,
         "log_distance_squared": log_distance * log_distance,
-        "no_distance": features.covered_km().isNull(),
+        "no_distance": features.covered_km(credible).isNull(),
         "returns_to_start": features.returns_to_start(),
         "customer": features.rider_label() == features.CUSTOMER,
         "subscriber": features.rider_label() == features.SUBSCRIBER,
@@ -38,29 +39,28 @@ def _terms() -> dict[str, Column]:
     }
 
 
-def _made_credible(seconds: Column) -> Column:
-    shortest, longest = features.CREDIBLE_SECONDS
-    return F.greatest(F.lit(shortest), F.least(seconds, F.lit(longest)))
+def _made_credible(seconds: Column, credible: Credible) -> Column:
+    return F.greatest(F.lit(credible.shortest_sec), F.least(seconds, F.lit(credible.longest_sec)))
 
 
-def train_duration_model(trips: DataFrame) -> DataFrame:
+def train_duration_model(trips: DataFrame, credible: Credible = CREDIBLE) -> DataFrame:
     """The coefficients of a linear model of the log duration.
 
     One scan reduces the trips to the mean of each combination of features, and the model is fitted
     to those. A combination weighs the root of its trips, so a flood of copies cannot take over.
     """
-    terms = _terms()
+    terms = _terms(credible)
     examples = trips.groupBy(*(term.alias(name) for name, term in terms.items())).agg(
-        F.avg(F.log(_made_credible(F.col("tripduration_sec")))).alias("label"),
+        F.avg(F.log(_made_credible(F.col("tripduration_sec"), credible))).alias("label"),
         F.sqrt(F.count("*")).alias("weight"),
     )
     estimator = LinearRegression(solver="normal", regParam=0.001)
     return fit(estimator, examples, list(terms), math.log(PRIOR_SEC))
 
 
-def predicted_seconds(coefficients: DataFrame) -> Column:
+def predicted_seconds(coefficients: DataFrame, credible: Credible = CREDIBLE) -> Column:
     """The typical duration of a trip under a trained model: always finite and positive."""
-    return _made_credible(F.exp(linear_predictor(coefficients, _terms())))
+    return _made_credible(F.exp(linear_predictor(coefficients, _terms(credible))), credible)
 
 
 def run_trip_duration_model(
@@ -68,16 +68,17 @@ def run_trip_duration_model(
     source_dir: str,
     target: str | None = None,
     hold_out_from: date = HOLD_OUT_FROM,
+    credible: Credible = CREDIBLE,
 ) -> DataFrame:
     """Train and store ``trip_duration_model``, and predict the durations of later trips with it."""
     trips = read_admitted_trips(spark, source_dir).where(F.col("tripduration_sec") > 0)
     is_training = F.col("trip_date") < hold_out_from
     table = Warehouse(spark, target).table("trip_duration_model")
-    stored = table.replace(train_duration_model(trips.where(is_training)))
+    stored = table.replace(train_duration_model(trips.where(is_training), credible))
     return trips.where(~is_training).select(
         "bike_id",
         "row_num",
         "start_time",
         F.col("tripduration_sec").alias("tripduration_seconds"),
-        predicted_seconds(stored).alias("predicted_sec"),
+        predicted_seconds(stored, credible).alias("predicted_sec"),
     )

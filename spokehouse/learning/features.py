@@ -1,5 +1,7 @@
 """Features of a staged trip that several models use."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +10,24 @@ from spokehouse.functions.dates import is_weekend
 CUSTOMER = "customer"
 SUBSCRIBER = "subscriber"
 
-# Anything longer comes from a faulty position, such as 0/0.
-LONGEST_CREDIBLE_KM = 100
-# Anything outside comes from a faulty dock or a forgotten bike.
-CREDIBLE_SECONDS = (30, 6 * 3600)
+
+@dataclass(frozen=True)
+class Credible:
+    """The values that the models believe. No trip is dropped for lying outside them.
+
+    A model must be applied with the limits that it was trained with.
+    """
+
+    # Anything longer comes from a faulty position, such as 0/0.
+    longest_km: float = 100.0
+    # Anything outside comes from a faulty dock or a forgotten bike.
+    shortest_sec: int = 30
+    longest_sec: int = 6 * 3600
+    youngest_age: int = 10
+    oldest_age: int = 99
+
+
+CREDIBLE = Credible()
 
 
 def rider_label() -> Column:
@@ -25,9 +41,9 @@ def returns_to_start() -> Column:
     return (same_station | (F.col("distance_km") == 0)).eqNullSafe(True)
 
 
-def covered_km() -> Column:
+def covered_km(credible: Credible) -> Column:
     """The distance between both ends, or null if it is unknown, faulty or says nothing."""
-    is_telling = ~returns_to_start() & (F.col("distance_km") <= LONGEST_CREDIBLE_KM)
+    is_telling = ~returns_to_start() & (F.col("distance_km") <= credible.longest_km)
     return F.when(is_telling, F.col("distance_km"))
 
 

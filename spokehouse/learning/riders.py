@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import age_in_year_of
 from spokehouse.learning import features
+from spokehouse.learning.features import CREDIBLE, Credible
 from spokehouse.learning.linear import HOLD_OUT_FROM, fit, linear_predictor
 from spokehouse.models.staging import read_admitted_trips
 from spokehouse.sources.warehouse import Warehouse
 
-CREDIBLE_AGES = (10, 99)
 MIDDAY_HOURS = (10, 16)
 UNTOLD_GENDER = 0
 
@@ -24,12 +24,12 @@ def _stepped_log(value: Column) -> Column:
     return F.floor(F.log(value) * _LOG_STEPS) / _LOG_STEPS
 
 
-def _terms() -> dict[str, Column]:
+def _terms(credible: Credible) -> dict[str, Column]:
     """The features of a trip. Measures go in steps, so that many trips share them all."""
     years = age_in_year_of(F.col("trip_date"), F.col("birth_year"))
-    age = F.when(years.between(*CREDIBLE_AGES), years)
+    age = F.when(years.between(credible.youngest_age, credible.oldest_age), years)
     duration = F.col("tripduration_sec")
-    seconds = F.when(duration.between(*features.CREDIBLE_SECONDS), duration)
+    seconds = F.when(duration.between(credible.shortest_sec, credible.longest_sec), duration)
     return {
         "age": age - age % _AGE_STEP_YEARS,
         "no_age": age.isNull(),
@@ -37,21 +37,21 @@ def _terms() -> dict[str, Column]:
         "gender_untold": F.col("gender") == UNTOLD_GENDER,
         "log_seconds": _stepped_log(seconds),
         "no_seconds": seconds.isNull(),
-        "log_distance": _stepped_log(features.covered_km()),
-        "no_distance": features.covered_km().isNull(),
+        "log_distance": _stepped_log(features.covered_km(credible)),
+        "no_distance": features.covered_km(credible).isNull(),
         "returns_to_start": features.returns_to_start(),
         "weekend": features.starts_on_weekend(),
         "midday": F.hour("start_time").between(*MIDDAY_HOURS),
     }
 
 
-def train_rider_model(trips: DataFrame) -> DataFrame:
+def train_rider_model(trips: DataFrame, credible: Credible = CREDIBLE) -> DataFrame:
     """The coefficients of a logistic model of being a customer, from trips of both labels.
 
     One scan counts the trips of each combination of features and label. The optimizer iterates
     over those weighted combinations, whose number does not grow with the trips.
     """
-    terms = _terms()
+    terms = _terms(credible)
     is_customer = (features.rider_label() == features.CUSTOMER).cast("double").alias("label")
     examples = trips.groupBy(is_customer, *(term.alias(name) for name, term in terms.items())).agg(
         F.count("*").alias("weight")
@@ -60,9 +60,9 @@ def train_rider_model(trips: DataFrame) -> DataFrame:
     return fit(estimator, examples, list(terms))
 
 
-def customer_probability(coefficients: DataFrame) -> Column:
+def customer_probability(coefficients: DataFrame, credible: Credible = CREDIBLE) -> Column:
     """The probability, under a trained model, that a customer made the trip; never null."""
-    return 1 / (1 + F.exp(-linear_predictor(coefficients, _terms())))
+    return 1 / (1 + F.exp(-linear_predictor(coefficients, _terms(credible))))
 
 
 def run_user_type_classifier(
@@ -70,6 +70,7 @@ def run_user_type_classifier(
     source_dir: str,
     target: str | None = None,
     hold_out_from: date = HOLD_OUT_FROM,
+    credible: Credible = CREDIBLE,
 ) -> DataFrame:
     """Train and store ``user_type_model``, and score all unlabelled and all later trips with it."""
     label = features.rider_label()
@@ -79,11 +80,11 @@ def run_user_type_classifier(
     )
     is_training = label.isNotNull() & (F.col("trip_date") < hold_out_from)
     table = Warehouse(spark, target).table("user_type_model")
-    stored = table.replace(train_rider_model(trips.where(is_training)))
+    stored = table.replace(train_rider_model(trips.where(is_training), credible))
     return trips.where(~is_training).select(
         "bike_id",
         "row_num",
         "start_time",
         label.alias("label"),
-        customer_probability(stored).alias("customer_probability"),
+        customer_probability(stored, credible).alias("customer_probability"),
     )

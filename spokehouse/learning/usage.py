@@ -15,9 +15,15 @@ MIN_DEPARTURES = 20
 
 # k-means finds a local optimum, so it is started several times; more often if clusters stay empty.
 _STARTS, _MAX_STARTS = 4, 32
+# No run is cut short: each step lowers the cost, so the centres come to rest.
+_UNTIL_CONVERGED = 2**31 - 1
 _HOURS = range(24)
 
 
+class EmptyCluster(RuntimeError):
+    """No start of k-means used all the clusters that were asked for."""
+
+
 def hourly_profiles(trips: DataFrame, min_departures: int = MIN_DEPARTURES) -> DataFrame:
     """For each station with enough departures, their ``profile``: the 24 shares by hour of day."""
     counts = F.col("counts")
@@ -40,23 +46,25 @@ def hourly_profiles(trips: DataFrame, min_departures: int = MIN_DEPARTURES) -> D
 
 
 def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
-    """Of several converged k-means runs, the tightest among those that use most clusters.
+    """Of several converged k-means runs, the tightest that uses every cluster.
 
     MLlib fails if its seeding finds fewer centres than clusters. So there must be that many
     different points, and the seeding gets a step for each and one to spare.
     """
 
     def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
-        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters + 1, maxIter=300, tol=1e-6)
-        model = k_means.fit(points)
+        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters + 1, tol=1e-6)
+        model = k_means.setMaxIter(_UNTIL_CONVERGED).fit(points)
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
 
     with SparkThreads(points.sparkSession, _STARTS) as pool:
         for first_seed in range(0, _MAX_STARTS, _STARTS):
             unused, _, _, best = min(pool.map(attempt, range(first_seed, first_seed + _STARTS)))
             if not unused:
-                break
-    return best
+                return best
+    raise EmptyCluster(
+        f"{_MAX_STARTS} starts all left a cluster empty; ask for fewer than {clusters}"
+    )
 
 
 def station_usage_clusters(trips: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

@@ -7,7 +7,7 @@ every district rides to, from pulling the whole scheme into one.
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.aggregates import sum_or_zero
@@ -16,7 +16,6 @@ from spokehouse.network.edges import both_ways, nodes_of, trip_edges, with_end_l
 from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.scratch import materialize
 
-MIN_MODULARITY_GAIN = 0.001
 # If all stations moved at once, neighbours could keep swapping places.
 MOVING_PERCENT = 70
 
@@ -89,10 +88,85 @@ def _ties_to_own_district(links: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _modularity(links: DataFrame, members: DataFrame, total: int) -> float:
-    term = F.sum("inside") / total - F.pow(F.sum("weight") / total, 2)
+def _exact(value: Column) -> Column:
+    """A count of trips in a type whose products neither overflow nor round."""
+    return value.cast("decimal(18)")
+
+
+def _modularity(links: DataFrame, members: DataFrame, total: int) -> int:
+    """Modularity times the square of ``total``, which is a whole number."""
+    inside, volume = _exact(F.sum("inside")), _exact(F.sum("weight"))
+    term = inside * _exact(F.lit(total)) - volume * volume
     terms = _ties_to_own_district(links, members).groupBy("district").agg(term.alias("term"))
-    return terms.agg(F.sum("term")).collect()[0][0]
+    return int(terms.agg(F.sum("term")).collect()[0][0])
+
+
+def _gainful_changes(links: DataFrame, members: DataFrame, total: int) -> DataFrame:
+    """Every single change that raises modularity, with its exact ``gain``.
+
+    Either a ``node`` leaves its ``district`` for ``host``, or to be alone if that is null; or, with
+    a null node, the whole district joins the host.
+    """
+
+    def pull(weight: Column, own: Column, other: Column) -> Column:
+        return _exact(weight) * _exact(F.lit(total)) - _exact(own) * _exact(other)
+
+    weight, degree, host = F.col("weight"), F.col("degree"), F.col("target_district")
+    ties = materialize(
+        with_end_labels(links.where(F.col("source") != F.col("target")), members, "district")
+        .groupBy(F.col("source").alias("node"), "source_district", "target_district")
+        .agg(F.sum(weight).alias("weight"))
+    )
+    is_home = F.col("source_district") == host
+    at_home = pull(F.coalesce(weight, F.lit(0)), degree, F.col("source_volume") - degree)
+    nodes = (
+        members.withColumnRenamed("district", "source_district")
+        .join(_volumes(members, "source"), "source_district")
+        .join(ties.where(is_home).select("node", weight), "node", "left")
+        .select("node", "source_district", degree, at_home.alias("at_home"))
+    )
+    abroad = ties.where(~is_home).join(_volumes(members, "target"), "target_district")
+    moves = abroad.join(nodes.drop("source_district"), "node").withColumn(
+        "gain", pull(weight, degree, F.col("target_volume")) - F.col("at_home")
+    )
+    merges = (
+        abroad.groupBy("source_district", host, "target_volume")
+        .agg(F.sum(weight).alias("weight"))
+        .join(_volumes(members, "source"), "source_district")
+        .withColumn("gain", pull(weight, F.col("source_volume"), F.col("target_volume")))
+    )
+    return (
+        moves.unionByName(merges, allowMissingColumns=True)
+        .unionByName(nodes.withColumn("gain", -F.col("at_home")), allowMissingColumns=True)
+        .where(F.col("gain") > 0)
+        .select("gain", F.col("source_district").alias("district"), host.alias("host"), "node")
+    )
+
+
+def _apply_independent(changes: DataFrame, members: DataFrame) -> DataFrame:
+    """Make each change that is the best one for both its districts; such gains simply add up."""
+    change = F.struct(*changes.columns).alias("change")
+    touched = F.array_compact(F.array("change.district", "change.host"))
+    chosen = (
+        changes.select(change)
+        .withColumn("touched", F.explode(touched))
+        .groupBy("touched")
+        .agg(F.max("change").alias("change"))
+        .groupBy("change")
+        .count()
+        .where(F.col("count") == F.size(touched))
+        .select("change.district", "change.host", F.col("change.node").alias("mover"), "count")
+    )
+    goes = F.isnotnull("count") & (F.isnull("mover") | (F.col("mover") == F.col("node")))
+    group = F.struct(
+        F.coalesce(F.when(goes, F.col("host")), "district").alias("district"),
+        (goes & F.isnull("host")).alias("is_alone"),
+    )
+    grouped = materialize(
+        members.join(chosen, "district", "left").select("node", "degree", group.alias("group"))
+    )
+    names = grouped.groupBy("group").agg(F.min("node").alias("district"))
+    return grouped.join(names, "group").drop("group")
 
 
 def communities(links: DataFrame) -> DataFrame:
@@ -100,7 +174,9 @@ def communities(links: DataFrame) -> DataFrame:
 
     Every node starts alone. As in the Louvain method, two steps alternate for as long as
     modularity grows: whole districts merge, and single nodes change district. Here each step
-    decides for all districts or nodes at once.
+    decides for all districts or nodes at once, so their changes can undo each other. When that
+    stops gaining, changes that share no district are made, which always gain. It ends only when no
+    node gains by moving and no two districts by merging.
     """
     members = materialize(
         links.groupBy(F.col("source").alias("node"))
@@ -114,11 +190,11 @@ def communities(links: DataFrame) -> DataFrame:
     for step in count():
         merged = materialize(_merge_districts(links, members, total))
         candidate = materialize(_move_nodes(links, merged, total, step))
-        gain = _modularity(links, candidate, total) - reached
-        if gain > 0:
-            members, reached = candidate, reached + gain
-        if gain < MIN_MODULARITY_GAIN:
+        if (modularity := _modularity(links, candidate, total)) <= reached:
             break
+        members, reached = candidate, modularity
+    while not (changes := materialize(_gainful_changes(links, members, total))).isEmpty():
+        members = materialize(_apply_independent(changes, members))
     return members
 
 
@@ -147,7 +223,7 @@ def station_communities(trips: DataFrame) -> DataFrame:
         (F.sum("inside") / F.sum("weight")).alias("district_inside_share"),
     )
     return (
-        Lookup(districts, ["district"])
+        Lookup(materialize(districts), ["district"])
         .join(stations, "inner")
         .select(
             F.col("node").alias("station_id"),

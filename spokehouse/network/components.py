@@ -48,7 +48,7 @@ def station_components(trips: DataFrame) -> DataFrame:
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
     return (
-        Lookup(components, ["label"])
+        Lookup(materialize(components), ["label"])
         .join(labels, "inner")
         .select(F.col("node").alias("station_id"), "component_id", "component_size")
     )

@@ -1,7 +1,7 @@
 """Models are accurate on held-out days, and learn nothing from them."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -180,3 +180,16 @@ def test_trips_after_the_history_change_no_forecast(spark, awkward_dir):
         station_demand_forecast(history).drop("actual_trips"),
         station_demand_forecast(trips).drop("actual_trips"),
     )
+
+
+def test_large_station_follows_its_own_weekdays_despite_a_partial_week(spark):
+    mondays = [date(2021, 3, 29) - timedelta(weeks=n) for n in range(6)]
+    rows = [trip(trip_date=day) for day in mondays] * 2000 + [
+        trip(trip_date=date(2021, 2, 14))
+    ] * 20
+    rows += [trip(start_station_id=2, trip_date=day - timedelta(days=1)) for day in mondays] * 2000
+    forecast = station_demand_forecast(staged_trips(spark, rows)).where("station_id = 1")
+    for row in forecast.collect():
+        assert row.forecast_trips == pytest.approx(
+            2000 * (row.forecast_date.weekday() == 0), abs=20
+        )
