@@ -1,5 +1,6 @@
 """Calendar and fiscal attributes of a date."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,9 +11,23 @@ CALENDAR_END = date(2026, 12, 31)
 FIRST_FISCAL_MONTH = 4
 
 
-def in_calendar(day: Column) -> Column:
-    """Whether the calendar dimension covers the day."""
-    return day.between(CALENDAR_START, CALENDAR_END)
+@dataclass(frozen=True)
+class CalendarBounds:
+    """The days that the calendar dimension, and every report bounded by it, covers."""
+
+    first_day: date = CALENDAR_START
+    last_day: date = CALENDAR_END
+
+    def __post_init__(self):
+        if self.last_day < self.first_day:
+            raise ValueError(f"the calendar cannot end on {self.last_day}, before it starts")
+
+    def covers(self, day: Column) -> Column:
+        """Whether the day lies within the bounds."""
+        return day.between(self.first_day, self.last_day)
+
+
+DEFAULT_BOUNDS = CalendarBounds()
 
 
 def date_key(day: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import dates
 from spokehouse.functions.clock import utc_literal
+from spokehouse.functions.keys import UNKNOWN_ID
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import CALENDAR_STATE
 from spokehouse.sources.warehouse import Marks, Table, Warehouse
@@ -81,6 +82,14 @@ def generate_calendar(
     return describe_days(days)
 
 
+def with_unknown_day(calendar: DataFrame, run_time: datetime) -> DataFrame:
+    """The calendar and a row with the ``date_key`` -1, which stands for every day that it lacks."""
+    unknown = calendar.sparkSession.range(1, numPartitions=1).select(
+        F.lit(UNKNOWN_ID).alias("date_key"), utc_literal(run_time).alias("dw_load_ts")
+    )
+    return calendar.unionByName(unknown, allowMissingColumns=True)
+
+
 def extend_calendar(table: Table, calendar: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Store the days of ``calendar`` that lie past the table's latest day; return all stored days.
 
@@ -99,6 +108,14 @@ def extend_calendar(table: Table, calendar: DataFrame, marks: Marks | None = Non
     return table.read()
 
 
+def _staged_calendar(warehouse: Warehouse, source_dir: str) -> Table:
+    """The table ``stg_date``; a target without one takes over the days of ``calendar_state``."""
+    staged = warehouse.table("stg_date")
+    if not staged.exists():
+        staged.replace(describe_days(CALENDAR_STATE.read(warehouse.spark, source_dir)))
+    return staged
+
+
 def run_dim_date_increment(
     spark: SparkSession,
     source_dir: str,
@@ -106,13 +123,22 @@ def run_dim_date_increment(
     run_time: datetime = DEFAULT_RUN_TIME,
     last_day: date = dates.CALENDAR_END,
 ) -> DataFrame:
-    """Extend the stored calendar past its latest day and republish it as ``dim_date``.
+    """Extend the stored calendar past its latest day and republish it as ``dim_date``."""
+    warehouse = Warehouse(spark, target)
+    days = generate_calendar(spark, run_time, last=last_day)
+    calendar = extend_calendar(_staged_calendar(warehouse, source_dir), days)
+    return warehouse.table("dim_date").replace(calendar)
 
-    A target without a calendar first takes over the days listed in ``calendar_state``.
-    """
+
+def run_dim_date(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    bounds: dates.CalendarBounds = dates.DEFAULT_BOUNDS,
+) -> DataFrame:
+    """Replace the stored calendar in full, closing its gaps, and republish it as ``dim_date``."""
     warehouse = Warehouse(spark, target)
-    staged = warehouse.table("stg_date")
-    if not staged.exists():
-        staged.replace(describe_days(CALENDAR_STATE.read(spark, source_dir)))
-    calendar = extend_calendar(staged, generate_calendar(spark, run_time, last=last_day))
+    days = generate_calendar(spark, run_time, bounds.first_day, bounds.last_day)
+    calendar = _staged_calendar(warehouse, source_dir).replace(days)
     return warehouse.table("dim_date").replace(calendar)

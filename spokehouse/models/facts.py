@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted
 from spokehouse.functions.clock import run_stamps
-from spokehouse.functions.dates import date_key, in_calendar
+from spokehouse.functions.dates import DEFAULT_BOUNDS, CalendarBounds, date_key
 from spokehouse.functions.keys import (
     UNKNOWN,
     UNKNOWN_ID,
@@ -16,6 +16,8 @@ from spokehouse.functions.keys import (
     user_type_member,
     user_type_probe,
 )
+from spokehouse.incremental.dimensions import merge_trip_dimensions
+from spokehouse.models.calendar import generate_calendar, with_unknown_day
 from spokehouse.models.daily import TRIP_MEASURES, WEATHER_MEANS, stg_trips_daily
 from spokehouse.models.dimensions import dim_weather, store_trip_dimensions
 from spokehouse.models.staging import stg_trips, stg_weather
@@ -71,13 +73,15 @@ def fact_trip(
 
 
 def fact_trip_conformed(
-    staged_trips: DataFrame, run_time: datetime = DEFAULT_RUN_TIME
+    staged_trips: DataFrame,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    bounds: CalendarBounds = DEFAULT_BOUNDS,
 ) -> DataFrame:
     """The columns of ``fact_trip`` with exactly one row per trip and keys that never dangle.
 
     Keys are made by the dimensions' own rules instead of being looked up, so there is no join. A
     trip keeps its user type in whatever case it is spelt, and one without a station points at the
-    unknown member. ``date_key`` is null for a day that the calendar lacks.
+    unknown member. A trip without a day of the calendar points at its unknown day.
     """
 
     def station_key(end: str) -> Column:
@@ -86,7 +90,7 @@ def fact_trip_conformed(
 
     day = F.col("trip_date")
     return staged_trips.where(is_admitted()).select(
-        F.when(in_calendar(day), date_key(day)).alias("date_key"),
+        F.when(bounds.covers(day), date_key(day)).otherwise(UNKNOWN_ID).alias("date_key"),
         station_key("start"),
         station_key("end"),
         surrogate_key(user_type_member(F.col("user_type"))).alias("user_type_sk"),
@@ -135,10 +139,20 @@ def run_fact_trip_conformed(
     source_dir: str,
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    bounds: CalendarBounds = DEFAULT_BOUNDS,
 ) -> DataFrame:
-    """Rebuild ``fact_trip_conformed``, a trip fact that loses no user type and dangles no key."""
-    fact = fact_trip_conformed(stg_trips(TRIPS.read(spark, source_dir), run_time), run_time)
-    return Warehouse(spark, target).table("fact_trip_conformed", dated_by="trip_date").replace(fact)
+    """Rebuild ``fact_trip_conformed``, a trip fact that loses no user type and dangles no key.
+
+    Its stations and user types are first merged into the stored dimensions. Its calendar, which has
+    an unknown day, is stored as ``dim_date_conformed``.
+    """
+    warehouse = Warehouse(spark, target)
+    trips = TRIPS.read(spark, source_dir)
+    merge_trip_dimensions(warehouse, trips, run_time)
+    days = generate_calendar(spark, run_time, bounds.first_day, bounds.last_day)
+    warehouse.table("dim_date_conformed").replace(with_unknown_day(days, run_time))
+    fact = fact_trip_conformed(stg_trips(trips, run_time), run_time, bounds)
+    return warehouse.table("fact_trip_conformed", dated_by="trip_date").replace(fact)
 
 
 def run_fact_trips_daily(

@@ -1,5 +1,6 @@
 -- uses: admitted_trips, calendar_days, run_clock
-SELECT date_key, sha256(ifnull(start_station_id::VARCHAR, 'UNKNOWN')) AS start_station_sk,
+SELECT ifnull(date_key, -1) AS date_key,
+    sha256(ifnull(start_station_id::VARCHAR, 'UNKNOWN')) AS start_station_sk,
     sha256(ifnull(end_station_id::VARCHAR, 'UNKNOWN')) AS end_station_sk,
     sha256(member) AS user_type_sk,
     trip_date, start_time, stop_time, tripduration_seconds AS tripduration_sec, distance_km,

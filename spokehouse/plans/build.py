@@ -9,16 +9,27 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.functions.dates import DEFAULT_BOUNDS, CalendarBounds
 from spokehouse.models.calendar import extend_calendar
 from spokehouse.operators.concurrency import SparkThreads
-from spokehouse.plans.lineage import INCREMENTAL, MODELS, SOURCES, STORED, VIEW, Model, downstream
+from spokehouse.plans.lineage import (
+    INCREMENTAL,
+    MODELS,
+    SOURCES,
+    STORED,
+    VIEW,
+    Model,
+    downstream,
+    tables_read_by,
+)
 from spokehouse.settings import DEFAULT_RUN_TIME
-from spokehouse.sources.files import Folder, Journal
+from spokehouse.sources.files import Journal
+from spokehouse.sources.inputs import in_full
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse, as_view
 
@@ -38,6 +49,7 @@ class BuildOrder:
     locations: Locations
     tables: Sequence[str]
     full_refresh: bool
+    bounds: CalendarBounds
 
 
 @dataclass(frozen=True)
@@ -48,9 +60,12 @@ class BuildResult:
     written: frozenset[str]
 
 
-def locations_in(source_dir: str) -> dict[str, list[str]]:
-    """The locations of both sources in a source folder."""
-    return {name: [source.location(source_dir)] for name, source in SOURCES.items()}
+def locations_in(
+    source_dir: str, trips: Sequence[str] = (), weather: Sequence[str] = ()
+) -> dict[str, list[str]]:
+    """The locations of both sources: the given paths or tables, or else a source folder's."""
+    named = zip(SOURCES.values(), (trips, weather))
+    return {source.name: [*places] or [source.location(source_dir)] for source, places in named}
 
 
 def _orders(warehouse: Warehouse) -> Journal:
@@ -60,8 +75,11 @@ def _orders(warehouse: Warehouse) -> Journal:
 def last_order(warehouse: Warehouse) -> BuildOrder | None:
     """The build that was begun last, finished or not."""
     journal = _orders(warehouse)
-    number = journal.last_number()
-    return BuildOrder(**journal.read(number)) if number else None
+    if not (number := journal.last_number()):
+        return None
+    entry = journal.read(number)
+    bounds = CalendarBounds(*map(date.fromisoformat, entry.pop("bounds", ())))
+    return BuildOrder(**entry, bounds=bounds)
 
 
 def unfinished_tables(warehouse: Warehouse, order: BuildOrder) -> set[str]:
@@ -78,11 +96,12 @@ def begin_build(
     locations: Locations,
     changed: Collection[str] | None = None,
     full_refresh: bool = False,
-) -> None:
+    bounds: CalendarBounds | None = None,
+) -> BuildOrder:
     """Record a build of all tables, or of those downstream of ``changed`` sources or models.
 
-    Tables that an earlier build left unfinished are taken over. With ``full_refresh`` the
-    calendar is generated anew instead of extended.
+    Tables that an earlier build left unfinished are taken over, and so are its calendar bounds
+    unless others are given. With ``full_refresh`` the calendar is generated anew, not extended.
     """
     previous = last_order(warehouse)
     due = set(STORED) if changed is None or previous is None else downstream(changed)
@@ -92,13 +111,24 @@ def begin_build(
     order = BuildOrder(
         number=previous.number + 1 if previous else 1,
         locations={
-            name: sorted({Folder(warehouse.spark, place).uri() for place in locations[name]})
+            name: sorted({in_full(warehouse.spark, place) for place in locations[name]})
             for name in SOURCES
         },
         tables=[name for name in STORED if name in due],
         full_refresh=full_refresh,
+        bounds=bounds or (previous.bounds if previous else DEFAULT_BOUNDS),
     )
-    _orders(warehouse).write(order.number, asdict(order))
+    days = [order.bounds.first_day.isoformat(), order.bounds.last_day.isoformat()]
+    _orders(warehouse).write(order.number, asdict(order) | {"bounds": days})
+    return order
+
+
+def _store(warehouse: Warehouse, model: Model, rows: DataFrame, order: BuildOrder) -> DataFrame:
+    log.info("build %d: writing %s", order.number, model.name)
+    table = warehouse.table(model.name, dated_by=model.dated_by)
+    if model.materialized == INCREMENTAL and not order.full_refresh:
+        return extend_calendar(table, rows, {BUILD_MARK: order.number})
+    return table.replace(rows, {BUILD_MARK: order.number})
 
 
 def continue_build(
@@ -122,16 +152,10 @@ def continue_build(
         return sources[name] if name in sources else pending[name].result()
 
     def provide(model: Model) -> DataFrame:
-        table = warehouse.table(model.name, dated_by=model.dated_by)
         if model.materialized != VIEW and model.name not in due:
-            return table.read()
-        rows = model.rows(spark, [wait_for(name) for name in model.reads], run_time)
-        if model.materialized == VIEW:
-            return rows
-        log.info("build %d: writing %s", order.number, model.name)
-        if model.materialized == INCREMENTAL and not order.full_refresh:
-            return extend_calendar(table, rows, {BUILD_MARK: order.number})
-        return table.replace(rows, {BUILD_MARK: order.number})
+            return warehouse.table(model.name).read()
+        rows = model.rows(spark, [wait_for(name) for name in model.reads], run_time, order.bounds)
+        return rows if model.materialized == VIEW else _store(warehouse, model, rows, order)
 
     with SparkThreads(spark, len(MODELS)) as pool:
         for name, model in MODELS.items():
@@ -147,12 +171,42 @@ def build_star(
     run_time: datetime,
     changed: Collection[str] | None = None,
     full_refresh: bool = False,
+    bounds: CalendarBounds | None = None,
 ) -> BuildResult:
     """Begin a build and carry it through."""
-    begin_build(warehouse, locations, changed, full_refresh)
+    begin_build(warehouse, locations, changed, full_refresh, bounds)
     return continue_build(warehouse, run_time)
 
 
+def ensure_built(warehouse: Warehouse, locations: Locations, run_time: datetime) -> BuildResult:
+    """Finish the last build, or run a first one if none has been begun."""
+    if last_order(warehouse) is None:
+        begin_build(warehouse, locations)
+    return continue_build(warehouse, run_time)
+
+
+def build_selected(
+    warehouse: Warehouse, locations: Locations, selected: Collection[str], run_time: datetime
+) -> dict[str, DataFrame]:
+    """Rebuild just the selected models, reading every other table as it is stored; return them."""
+    if unknown := set(selected) - MODELS.keys():
+        raise ValueError(f"no such model: {', '.join(sorted(unknown))}")
+    for name in selected:
+        for parent in sorted(tables_read_by(name).difference(selected)):
+            if not warehouse.table(parent).exists():
+                raise FileNotFoundError(f"{name} reads {parent}, which is not selected or stored")
+
+    spark, order = warehouse.spark, begin_build(warehouse, locations, changed=())
+    read, built = _reader(spark, order.locations, warehouse, run_time), {}
+    for name, model in MODELS.items():
+        if name in selected:
+            rows = model.rows(spark, [*map(read, model.reads)], run_time, order.bounds)
+            built[name] = as_view(
+                name, _store(warehouse, model, rows, order) if name in STORED else rows
+            )
+    return built
+
+
 def _reader(
     spark: SparkSession, locations: Locations, stored_in: Warehouse | None, run_time: datetime
 ) -> Callable[[str], DataFrame]:

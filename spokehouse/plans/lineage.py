@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.functions.dates import DEFAULT_BOUNDS, CalendarBounds
 from spokehouse.models import calendar, daily, dimensions, facts, staging
 from spokehouse.sources.inputs import TRIPS, WEATHER
 
@@ -30,10 +31,16 @@ class Model:
         return "stage" if self.name.startswith("stg_") else "mart"
 
     def rows(
-        self, spark: SparkSession, inputs: Sequence[DataFrame], run_time: datetime
+        self,
+        spark: SparkSession,
+        inputs: Sequence[DataFrame],
+        run_time: datetime,
+        bounds: CalendarBounds = DEFAULT_BOUNDS,
     ) -> DataFrame:
-        """Apply the transform to what the model reads; one that reads nothing gets the session."""
-        return self.transform(*(inputs or [spark]), run_time)
+        """Apply the transform to what the model reads; the calendar is made from its bounds."""
+        if self.reads:
+            return self.transform(*inputs, run_time)
+        return self.transform(spark, run_time, bounds.first_day, bounds.last_day)
 
 
 SOURCES = {source.name: source for source in (TRIPS, WEATHER)}
@@ -84,3 +91,10 @@ def downstream(changed: Collection[str]) -> set[str]:
         if affected.intersection(model.reads):
             affected.add(model.name)
     return affected - SOURCES.keys()
+
+
+def tables_read_by(name: str) -> set[str]:
+    """The stored models that a model reads, itself or through views."""
+    parents = MODELS.keys() & MODELS[name].reads
+    through_views = (tables_read_by(parent) for parent in parents.difference(STORED))
+    return parents.intersection(STORED).union(*through_views)

@@ -1,27 +1,36 @@
 """Jobs that build the star schema and report what each model holds afterwards."""
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.frames import union_all
+from spokehouse.functions.aggregates import sum_or_zero
+from spokehouse.functions.dates import CALENDAR_START, DEFAULT_BOUNDS, CalendarBounds
+from spokehouse.operators.frames import no_rows, union_all
 from spokehouse.plans.build import (
     BuildResult,
     Locations,
     begin_build,
+    build_selected,
     build_star,
     continue_build,
+    ensure_built,
     last_order,
     locations_in,
 )
+from spokehouse.plans.catalog import publish_models, register_parquet
 from spokehouse.plans.lineage import MART, MODELS
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA, WEATHER, WEATHER_DELTA
+from spokehouse.sources.scratch import scratch_location
 from spokehouse.sources.warehouse import Warehouse
 
 NEXT_RUN_TIME = DEFAULT_RUN_TIME + timedelta(days=1)
 DELIVERY_OF = {TRIPS.name: TRIPS_DELTA, WEATHER.name: WEATHER_DELTA}
+_FISCAL_MONTH = ("fiscal_year", "fiscal_month_num")
+_COPIES_SCHEMA = "source_copies"
 _RUN_TIME_COLUMNS = {"dw_load_ts", "dim_load_ts_utc", "fact_load_ts_utc"}
 
 
@@ -44,13 +53,21 @@ def _mart_summary(result: BuildResult) -> DataFrame:
 def rehearse_stop(warehouse: Warehouse, locations: Locations, run_time: datetime) -> None:
     """Leave a warehouse as a build leaves it that dies while it writes the trip fact.
 
-    The dimensions are published. The fact's files are on storage, but no version names them.
+    The dimensions are published. A first file of the fact is on storage, but no version names it.
     """
     begin_build(warehouse, locations)
     done = continue_build(warehouse, run_time, hold_back=("fact_trip", "fact_trips_daily"))
     fact = MODELS["fact_trip"]
     rows = fact.rows(warehouse.spark, [done.models[name] for name in fact.reads], run_time)
-    warehouse.table(fact.name).stage(rows)
+    warehouse.table(fact.name).stage(no_rows(warehouse.spark, rows.schema))
+
+
+def with_deliveries(locations: Locations, source_dir: str, sources: Sequence[str]) -> Locations:
+    """The locations, with the next delivery added to each of the named sources."""
+    if set(sources) - DELIVERY_OF.keys():
+        raise ValueError(f"a source must be one of {', '.join(DELIVERY_OF)}")
+    added = {name: [*locations[name], DELIVERY_OF[name].location(source_dir)] for name in sources}
+    return {**locations, **added}
 
 
 def run_star_build(
@@ -59,11 +76,20 @@ def run_star_build(
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     full_refresh: bool = False,
+    bounds: CalendarBounds = DEFAULT_BOUNDS,
+    trips: Sequence[str] = (),
+    weather: Sequence[str] = (),
+    publish: bool = False,
 ) -> DataFrame:
-    """Build all thirteen models of the star schema and count the rows of each."""
-    result = build_star(
-        Warehouse(spark, target), locations_in(source_dir), run_time, full_refresh=full_refresh
-    )
+    """Build all thirteen models of the star schema and count the rows of each.
+
+    ``trips`` and ``weather`` may name the paths or catalog tables of a source, in place of the one
+    in the source folder. With ``publish`` the models are also registered in the catalog.
+    """
+    warehouse, locations = Warehouse(spark, target), locations_in(source_dir, trips, weather)
+    result = build_star(warehouse, locations, run_time, full_refresh=full_refresh, bounds=bounds)
+    if publish:
+        publish_models(warehouse, run_time)
     return union_all(
         result.models[name].agg(
             F.lit(name).alias("model"),
@@ -110,16 +136,9 @@ def run_star_refresh_downstream(
 
     A target that is not completely built yet is first completed without the delivery.
     """
-    if changed_source not in DELIVERY_OF:
-        raise ValueError(f"changed_source must be one of {', '.join(DELIVERY_OF)}")
     warehouse = Warehouse(spark, target)
-    if last_order(warehouse) is None:
-        begin_build(warehouse, locations_in(source_dir))
-    before = continue_build(warehouse, first_run_time)
-
-    locations = dict(last_order(warehouse).locations)
-    delivery = DELIVERY_OF[changed_source].location(source_dir)
-    locations[changed_source] = [*locations[changed_source], delivery]
+    before = ensure_built(warehouse, locations_in(source_dir), first_run_time)
+    locations = with_deliveries(last_order(warehouse).locations, source_dir, [changed_source])
     after = build_star(warehouse, locations, run_time, changed=[changed_source])
 
     rows_before = _mart_summary(before).select("model", F.col("row_count").alias("rows_before"))
@@ -134,3 +153,121 @@ def run_star_refresh_downstream(
             "loaded_at",
         )
     )
+
+
+def run_star_build_selected(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_time: datetime = NEXT_RUN_TIME,
+    first_run_time: datetime = DEFAULT_RUN_TIME,
+    models: Sequence[str] = ("fact_trip",),
+    deliveries: Sequence[str] = (TRIPS.name,),
+) -> DataFrame:
+    """Rebuild only the chosen models from their stored parents, and return the last one named.
+
+    The sources in ``deliveries`` first take in their next delivery. An empty target is built in
+    full beforehand, without them.
+    """
+    if not models:
+        raise ValueError("name at least one model")
+    warehouse, locations = Warehouse(spark, target), locations_in(source_dir)
+    if not warehouse.table_names():
+        build_star(warehouse, locations, first_run_time)
+    if order := last_order(warehouse):
+        locations = order.locations
+    enlarged = with_deliveries(locations, source_dir, deliveries)
+    return build_selected(warehouse, enlarged, models, run_time)[models[-1]]
+
+
+def _reportable(result: BuildResult, moment: str) -> DataFrame:
+    """The trips and view rows of each fiscal month of a build's calendar; null for other days."""
+    trips, view_rows = f"trips_{moment}", f"view_rows_{moment}"
+    counts = [
+        result.models[model].groupBy("date_key").agg(F.count("*").alias(name))
+        for model, name in (("fact_trip", trips), ("stg_trips_daily_weather", view_rows))
+    ]
+    days = counts[0].unionByName(counts[1], allowMissingColumns=True)
+    months = result.models["dim_date"].select("date_key", *_FISCAL_MONTH)
+    return days.join(months, "date_key", "left").drop("date_key")
+
+
+def run_star_calendar_extend(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_time: datetime = NEXT_RUN_TIME,
+    first_run_time: datetime = DEFAULT_RUN_TIME,
+    last_day: date = date(2040, 3, 31),
+    earlier_last_day: date = date(2020, 12, 31),
+) -> DataFrame:
+    """Build with a later end of the calendar, and show by fiscal month what becomes reportable.
+
+    A target that has never been built first gets a build that ends on ``earlier_last_day``. The row
+    without a month counts the trips that the calendar does not cover.
+    """
+    warehouse = Warehouse(spark, target)
+    earlier = CalendarBounds(CALENDAR_START, earlier_last_day)
+    order = last_order(warehouse) or begin_build(
+        warehouse, locations_in(source_dir), bounds=earlier
+    )
+    before = continue_build(warehouse, first_run_time)
+    later = CalendarBounds(order.bounds.first_day, last_day)
+    after = build_star(warehouse, order.locations, run_time, bounds=later)
+
+    outside = spark.range(1, numPartitions=1)
+    rows = after.models["dim_date"].select(*_FISCAL_MONTH, "date_day", "dw_load_ts")
+    for more in (outside, _reportable(before, "before"), _reportable(after, "after")):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    counts = ("trips_before", "trips_after", "view_rows_before", "view_rows_after")
+    return rows.groupBy(*_FISCAL_MONTH).agg(
+        F.count("date_day").alias("day_count"),
+        F.max("dw_load_ts").alias("loaded_at"),
+        *(sum_or_zero(name).alias(name) for name in counts),
+    )
+
+
+def _published_rows(spark: SparkSession, name: str) -> DataFrame:
+    """What a new session, which shares only the catalog, finds under each model's name."""
+    reader = spark.newSession()
+
+    def described(model: str, schema: str) -> DataFrame:
+        is_view = reader.catalog.getTable(f"{schema}.{model}").tableType == "VIEW"
+        return reader.table(f"{schema}.{model}").agg(
+            F.lit(model).alias("model"),
+            F.lit(schema).alias("schema_name"),
+            F.lit("view" if is_view else "table").alias("object_type"),
+            F.count("*").alias(name),
+        )
+
+    location = scratch_location(spark)
+    union_all(described(m.name, m.layer) for m in MODELS.values()).write.parquet(location)
+    return spark.read.parquet(location)
+
+
+def run_star_catalog_publish(
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Publish the models in the catalog, and show that its views follow their sources.
+
+    This is a trial on copies: both sources are copied into catalog tables, built from and
+    published. Then the next deliveries are appended to the copies. New sessions count every model
+    before and after. To publish a build of the real sources, use ``star_build`` with ``publish``.
+    """
+    warehouse = Warehouse(spark, target)
+    copies = {source: f"{_COPIES_SCHEMA}.{source.name}" for source in (TRIPS, WEATHER)}
+    for source, name in copies.items():
+        rows, location = source.read(spark, source_dir), scratch_location(spark)
+        rows.write.parquet(location)
+        register_parquet(warehouse, name, location, rows.schema)
+    build_star(warehouse, {source.name: [name] for source, name in copies.items()}, run_time)
+    publish_models(warehouse, run_time)
+
+    before = _published_rows(spark, "rows_before")
+    for source, name in copies.items():
+        DELIVERY_OF[source.name].read(spark, source_dir).write.insertInto(name)
+    after = _published_rows(spark, "rows_after")
+    return before.join(after, ["model", "schema_name", "object_type"])

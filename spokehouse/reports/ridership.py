@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import dates
 from spokehouse.functions.aggregates import merged_mean, partial_mean
+from spokehouse.functions.dates import DEFAULT_BOUNDS, CalendarBounds
 from spokehouse.functions.keys import user_type_member
 from spokehouse.models.staging import read_admitted_trips
 from spokehouse.operators.quantiles import quantile, with_positions
@@ -22,12 +23,12 @@ def _user_type() -> Column:
     return user_type_member(F.col("user_type")).alias("user_type")
 
 
-def fiscal_rollup(trips: DataFrame) -> DataFrame:
+def fiscal_rollup(trips: DataFrame, bounds: CalendarBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Trips of calendar days by fiscal month, with subtotals per quarter and year, and a total."""
     day = F.col("trip_date")
     # Bikes cannot be summed over periods, so the trips are reduced per month and bike.
     per_bike = (
-        trips.where(dates.in_calendar(day))
+        trips.where(bounds.covers(day))
         .groupBy(F.trunc(day, "month").alias("trip_date"), "bike_id")
         .agg(
             F.count("*").alias("trips"),
@@ -60,11 +61,11 @@ def fiscal_rollup(trips: DataFrame) -> DataFrame:
     )
 
 
-def weekly_ridership(trips: DataFrame) -> DataFrame:
+def weekly_ridership(trips: DataFrame, bounds: CalendarBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Trips of calendar days per ISO week and user type, beside those 1 and 52 weeks before."""
     day = F.col("trip_date")
     weeks = (
-        trips.where(dates.in_calendar(day))
+        trips.where(bounds.covers(day))
         .groupBy(F.trunc(day, "week").alias("week_start_date"), _user_type())
         .agg(
             F.count("*").alias("trip_count"),
@@ -89,14 +90,14 @@ def weekly_ridership(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_ridership_trend(trips: DataFrame) -> DataFrame:
+def daily_ridership_trend(trips: DataFrame, bounds: CalendarBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Trips for every day from the first to the last, with moving averages and the year to date.
 
     Days without trips count as 0, and trips dated outside the calendar are left out.
     """
     day = F.col("date_day")
     counts = materialize(
-        trips.where(dates.in_calendar(F.col("trip_date")))
+        trips.where(bounds.covers(F.col("trip_date")))
         .groupBy(F.col("trip_date").alias("date_day"))
         .agg(F.count("*").alias("trip_count"))
     )
@@ -183,19 +184,25 @@ def rider_segments_cube(trips: DataFrame) -> DataFrame:
     )
 
 
-def run_fiscal_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_fiscal_rollup(
+    spark: SparkSession, source_dir: str, bounds: CalendarBounds = DEFAULT_BOUNDS
+) -> DataFrame:
     """Report trips, riding time and distance by fiscal month, quarter and year."""
-    return fiscal_rollup(read_admitted_trips(spark, source_dir))
+    return fiscal_rollup(read_admitted_trips(spark, source_dir), bounds)
 
 
-def run_weekly_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_weekly_ridership(
+    spark: SparkSession, source_dir: str, bounds: CalendarBounds = DEFAULT_BOUNDS
+) -> DataFrame:
     """Report trips per ISO week and user type, beside the week and the year before."""
-    return weekly_ridership(read_admitted_trips(spark, source_dir))
+    return weekly_ridership(read_admitted_trips(spark, source_dir), bounds)
 
 
-def run_daily_ridership_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_daily_ridership_trend(
+    spark: SparkSession, source_dir: str, bounds: CalendarBounds = DEFAULT_BOUNDS
+) -> DataFrame:
     """Report a gapless daily series of trips with moving averages and the fiscal year to date."""
-    return daily_ridership_trend(read_admitted_trips(spark, source_dir))
+    return daily_ridership_trend(read_admitted_trips(spark, source_dir), bounds)
 
 
 def run_hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Each package keeps its statements in ``sql/<name>.sql``. They are written for clarity rather than
 scale and share no code with the Spark jobs, so the tests use them to cross-check those. Leading
-lines ``-- uses: a, b`` name the other statements that one reads like tables.
+lines ``-- uses: a, b`` name the other statements that one reads like tables. With
+``-- uses: more.a``, the table ``more_a`` is statement ``a`` over other sources: the statements
+``more_trips`` and ``more_weather``.
 """
 
 from pathlib import Path
@@ -21,6 +23,15 @@ def statement(name: str) -> str:
     bodies: dict[str, str] = {}
 
     def include(part: str) -> None:
+        if "." in part:
+            sources, inner = part.split(".")
+            include(f"{sources}_trips")
+            include(f"{sources}_weather")
+            bodies[f"{sources}_{inner}"] = (
+                f"WITH trips_clean AS (FROM {sources}_trips),"
+                f" weather_clean AS (FROM {sources}_weather)\nFROM ({statement(inner)})"
+            )
+            return
         text = _FILES[part].read_text(encoding="utf-8").strip()
         while text.startswith(_USES):
             header, text = text.split("\n", 1)

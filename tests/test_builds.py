@@ -4,16 +4,29 @@ from datetime import date, datetime
 
 import pytest
 
+from spokehouse.functions.dates import CalendarBounds
+from spokehouse.incremental.dimensions import run_dim_station_upsert
 from spokehouse.models.calendar import generate_calendar
-from spokehouse.plans.build import begin_build, build_star, continue_build, locations_in
+from spokehouse.plans.build import (
+    begin_build,
+    build_selected,
+    build_star,
+    continue_build,
+    locations_in,
+)
 from spokehouse.plans.lineage import MODELS, SOURCES, STORED, downstream
-from spokehouse.plans.star import rehearse_stop, run_star_refresh_downstream
+from spokehouse.plans.star import (
+    rehearse_stop,
+    run_star_calendar_extend,
+    run_star_refresh_downstream,
+)
 from spokehouse.quality.star import run_check_dangling_keys
+from spokehouse.reports.ridership import run_weekly_ridership
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.statements import statement_names
 from tests.comparing import assert_as_stated, assert_same_rows, sha256
-from tests.rows import trip, write_sources
+from tests.rows import report, trip, write_sources
 
 LATER = datetime(2024, 6, 1)
 
@@ -100,3 +113,33 @@ def test_checks_look_at_the_stored_tables_of_a_target(spark, warehouse, tmp_path
         run_check_dangling_keys(spark, source_dir, warehouse.location),
         [("fact_trip", "end_station_sk", sha256("2"), 1)],
     )
+
+
+def test_selected_fact_uses_merged_members_and_names_a_missing_parent(spark, warehouse, tmp_path):
+    source_dir = write_sources(
+        tmp_path / "in", trips_clean=[trip()], trips_delta=[trip(start_station_id=9)]
+    )
+    run_dim_station_upsert(spark, source_dir, warehouse.location)
+    stations = warehouse.table("dim_station").version()
+    locations = locations_in(source_dir, trips=[f"{source_dir}/trips_delta.parquet"])
+    with pytest.raises(FileNotFoundError, match="fact_trip reads dim_user_type"):
+        build_selected(warehouse, locations, ["fact_trip"], LATER)
+
+    built = build_selected(warehouse, locations, ["fact_trip", "dim_user_type"], LATER)
+    assert_same_rows(built["fact_trip"].select("start_station_sk"), [(sha256("9"),)])
+    assert warehouse.table("dim_station").version() == stations
+    assert warehouse.table_names() == ["dim_station", "dim_user_type", "fact_trip"]
+
+
+def test_trip_of_2027_is_reported_under_a_longer_calendar(spark, tmp_path):
+    day = date(2027, 5, 3)
+    source_dir = write_sources(
+        tmp_path, trips_clean=[trip(trip_date=day)], weather_clean=[report(weather_date=day)]
+    )
+    months = run_star_calendar_extend(spark, source_dir, run_time=LATER)
+    assert_same_rows(
+        months.where("trips_before + trips_after > 0"),
+        [(2028, 2, 31, LATER, 0, 1, 0, 1), (None, None, 0, None, 1, 0, 0, 0)],
+    )
+    assert run_weekly_ridership(spark, source_dir).count() == 0
+    assert run_weekly_ridership(spark, source_dir, CalendarBounds(last_day=day)).count() == 1

@@ -7,7 +7,7 @@ import pytest
 from spokehouse.models.calendar import extend_calendar, generate_calendar, run_dim_date_increment
 from spokehouse.models.daily import stg_trips_daily, stg_trips_daily_weather
 from spokehouse.models.dimensions import dim_city, dim_station, dim_user_type, dim_weather
-from spokehouse.models.facts import fact_trip, fact_trip_conformed, fact_trips_daily
+from spokehouse.models.facts import fact_trip, fact_trips_daily, run_fact_trip_conformed
 from spokehouse.models.staging import run_stg_station, stg_station, stg_trips
 from spokehouse.quality.star import dangling_keys
 from spokehouse.sources.inputs import TRIPS
@@ -73,17 +73,17 @@ def test_missing_station_falls_back_and_minus_one_finds_two_members(spark, stati
     assert_same_rows(fact.select("start_station_sk"), [(sha256(key),) for key in keys])
 
 
-def test_conformed_fact_finds_every_key_in_the_dimensions(spark, awkward_dir):
-    trips = TRIPS.read(spark, awkward_dir)
-    stations = dim_station(stg_station(trips)).select("station_sk")
+def test_conformed_fact_finds_every_key_in_its_stored_dimensions(spark, awkward_dir, target):
+    fact, stored = run_fact_trip_conformed(spark, awkward_dir, target), Warehouse(spark, target)
+    stations = stored.table("dim_station").read().select("station_sk")
     known = {
-        "date_key": generate_calendar(spark).select("date_key"),
+        "date_key": stored.table("dim_date_conformed").read().select("date_key"),
         "start_station_sk": stations,
         "end_station_sk": stations,
-        "user_type_sk": dim_user_type(stg_trips(trips)).select("user_type_sk"),
+        "user_type_sk": stored.table("dim_user_type").read().select("user_type_sk"),
     }
-    dangling = dangling_keys(fact_trip_conformed(stg_trips(trips)), known)
-    assert_same_rows(dangling.drop("row_count"), [("date_key", None)])
+    assert dangling_keys(fact, known).collect() == []
+    assert not fact.where("date_key = -1").isEmpty()
 
 
 def test_city_that_drifts_has_its_key_twice(spark):
