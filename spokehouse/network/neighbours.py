@@ -1,124 +1,87 @@
-"""The exact nearest neighbours of each station, without comparing all pairs.
+"""The stations nearest to each station, and to trip ends that have a position but no station."""
 
-Positions become points in space, which spares special cases at the poles and the date line, and
-are counted in grids of cubes of every size from a centimetre to the globe. The smallest cube that
-holds a station and enough others bounds how far its neighbours can be. It then looks into the few
-cubes of about that size around it. Crowded areas are so searched with small cubes and empty ones
-with large cubes, and few stations search any one cube, which keeps the work near linear.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import EARTH_RADIUS_KM, distance_km, is_on_globe
-from spokehouse.models.staging import stg_station
+from spokehouse.functions.geo import is_on_globe
+from spokehouse.functions.keys import surrogate_key
+from spokehouse.models.staging import BUSINESS_KEY, read_admitted_trips, stg_station
 from spokehouse.operators.lookup import Lookup
+from spokehouse.operators.nearest import PLACE, first_rows, nearest_first, nearest_points
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.scratch import materialize
 
 NEIGHBOURS = 3
-# Distances that agree to this many decimals of a kilometre tie, and the smaller id wins.
-TIE_DECIMALS = 6
-
-_AXES = ("x", "y", "z")
-_CELL = ["level", *(f"cell_{axis}" for axis in _AXES)]
-# The cubes of a level measure 2 ** level km. A single cube of the top level holds the globe.
-_BOTTOM_LEVEL, _TOP_LEVEL = -16, 14
-
-
-def _in_space(lat: Column, lon: Column) -> dict[str, Column]:
-    """Cartesian coordinates in km, shifted so that none is negative."""
-    lat, lon = F.radians(lat), F.radians(lon)
-    unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return {axis: EARTH_RADIUS_KM * (1 + value) for axis, value in zip(_AXES, unit)}
-
-
-def _cell_index(coordinate: Column) -> Column:
-    return F.floor(coordinate / F.pow(2, "level"))
-
-
-def _in_every_grid(points: DataFrame) -> DataFrame:
-    levels = F.explode(F.sequence(F.lit(_BOTTOM_LEVEL), F.lit(_TOP_LEVEL)))
-    cells = {f"cell_{axis}": _cell_index(F.col(axis)) for axis in _AXES}
-    return points.withColumn("level", levels).withColumns(cells)
+RECOVERY_KM = 0.2
 
 
-def _search_radii(points: DataFrame, wanted: int) -> DataFrame:
-    """For each place, a straight-line ``radius`` within which ``wanted`` points lie, or all do."""
-    boxes = (
-        _in_every_grid(points)
-        .groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("points"),
-            *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
-        )
-        .where((F.col("points") >= wanted) | (F.col("level") == _TOP_LEVEL))
+def nearest_neighbours(stations: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """For each station with a position on the globe, the nearest others, however far they are."""
+    located = materialize(
+        stations.where(is_on_globe(*map(F.col, PLACE))).select("station_id", *PLACE)
     )
-    to_far_corner = [
-        F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis))
-        for axis in _AXES
-    ]
-    reach = F.sqrt(sum(offset * offset for offset in to_far_corner))
-    return (
-        Lookup(materialize(boxes), _CELL)
-        .join(_in_every_grid(points.where(F.col("seat") == 1)), "inner")
-        .groupBy("lat", "lon", *_AXES)
-        .agg((F.min(reach) + 2 * 10**-TIE_DECIMALS).alias("radius"))
+    # One more than asked for, since a station will find itself.
+    found = nearest_points(located, located.withColumnRenamed("station_id", "point_id"), count + 1)
+    others = located.join(found, PLACE).where(F.col("point_id") != F.col("station_id"))
+    return first_rows(others, count, ["station_id"], nearest_first(), "neighbour_rank").select(
+        "station_id", "neighbour_rank", F.col("point_id").alias("neighbour_id"), "distance_km"
     )
 
 
-def _cells_to_search(places: DataFrame) -> DataFrame:
-    """For each place, the at most 27 cubes that cover its radius."""
-    radius = F.col("radius")
-    level = F.greatest(F.lit(_BOTTOM_LEVEL), F.least(F.lit(_TOP_LEVEL), F.ceil(F.log2(radius))))
-    cells = places.withColumn("level", level.cast("int"))
-    for axis in _AXES:
-        covered = F.sequence(_cell_index(F.col(axis) - radius), _cell_index(F.col(axis) + radius))
-        cells = cells.withColumn(f"cell_{axis}", F.explode(covered))
-    return cells.select("lat", "lon", *_CELL)
+def _is_usable() -> Column:
+    lat, lon = map(F.col, PLACE)
+    return (is_on_globe(lat, lon) & ((lat != 0) | (lon != 0))).eqNullSafe(True)
 
 
-def _first(
-    rows: DataFrame, count: int, group: list[str], order: list[Column], name: str
+def recover_stations(
+    trips: DataFrame, stations: DataFrame, within_km: float = RECOVERY_KM
 ) -> DataFrame:
-    """The first rows of each group. Spark cuts each task's share down before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= count)
-
-
-def nearest_neighbours(stations: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
-    """For each station with a position on the globe, the nearest others, however far they are."""
-    place = ["lat", "lon"]
-    located = materialize(
-        stations.where(is_on_globe(*map(F.col, place))).select("station_id", *place)
-    )
-    # One more than asked for, since a station will find itself. Of stations at the same place,
-    # such as a default of 0/0, only that many can be anyone's neighbour, and they search once.
-    wanted = count + 1
-    seated = _first(located, wanted, place, [F.col("station_id")], "seat")
-    # Each point will be copied into every grid, so its size says too little about its work.
-    tasks = stations.sparkSession.sparkContext.defaultParallelism
-    points = seated.repartition(tasks, "station_id").withColumns(_in_space(*map(F.col, place)))
-    searches = Lookup(materialize(_cells_to_search(_search_radii(points, wanted))), _CELL)
-
-    candidates = _in_every_grid(points).selectExpr(
-        *_CELL, "station_id AS neighbour_id", "lat AS neighbour_lat", "lon AS neighbour_lon"
-    )
-    distance = distance_km(*map(F.col, (*place, "neighbour_lat", "neighbour_lon")))
-    found = searches.join(candidates, "inner").select(
-        *place, "neighbour_id", distance.alias("distance_km")
-    )
-
-    nearest_first = [F.round("distance_km", TIE_DECIMALS), F.col("neighbour_id")]
-    others = located.join(_first(found, wanted, place, nearest_first, "seat"), place).where(
-        F.col("neighbour_id") != F.col("station_id")
+    """Each trip end without a station id, with the nearest station within ``within_km`` of it.
+
+    ``status`` is NO_POSITION if the end lies at 0/0 or not on the globe, else MATCHED or
+    NO_STATION. Each distinct position is searched once, however many trips share it.
+    """
+    both_ends = [
+        F.struct(
+            F.lit(end).alias("trip_end"),
+            F.isnull(f"{end}_station_id").alias("is_lost"),
+            F.col(f"{end}_lat").alias("lat"),
+            F.col(f"{end}_lng").alias("lon"),
+        )
+        for end in ("start", "end")
+    ]
+    ends = materialize(
+        trips.where(F.isnull("start_station_id") | F.isnull("end_station_id"))
+        .select(*BUSINESS_KEY, "start_time", F.inline(F.array(*both_ends)))
+        .where("is_lost")
     )
-    return _first(others, count, ["station_id"], nearest_first, "neighbour_rank").select(
-        "station_id", "neighbour_rank", "neighbour_id", "distance_km"
+    candidates = stations.where(_is_usable()).select(F.col("station_id").alias("point_id"), *PLACE)
+    nearest = nearest_points(ends.where(_is_usable()), candidates, within_km=within_km)
+    station = F.col("point_id")
+    status = F.when(~_is_usable(), "NO_POSITION").when(station.isNull(), "NO_STATION")
+    return (
+        Lookup(materialize(nearest), PLACE)
+        .join(ends)
+        .select(
+            *BUSINESS_KEY,
+            "start_time",
+            "trip_end",
+            status.otherwise("MATCHED").alias("status"),
+            station.alias("station_id"),
+            F.when(station.isNotNull(), surrogate_key(station)).alias("station_sk"),
+            "distance_km",
+        )
     )
 
 
 def run_station_nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find each station's three nearest others, as fallbacks when its docks are full or empty."""
     return nearest_neighbours(stg_station(TRIPS.read(spark, source_dir)))
+
+
+def run_trips_station_recovery(
+    spark: SparkSession, source_dir: str, within_km: float = RECOVERY_KM
+) -> DataFrame:
+    """Recover the station of trip ends that have coordinates but no id."""
+    stations = stg_station(TRIPS.read(spark, source_dir))
+    return recover_stations(read_admitted_trips(spark, source_dir), stations, within_km)

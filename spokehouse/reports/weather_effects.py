@@ -28,7 +28,7 @@ def _reports_per_condition() -> Column:
     return F.array(*(F.count_if(F.col("weather_condition") == name) for name in CONDITIONS))
 
 
-def _dominant_condition() -> Column:
+def dominant_condition() -> Column:
     """The aggregate that gives the most reported condition; ties go to the more severe."""
     counts = _reports_per_condition()
     return condition_of_rank(F.array_position(counts, F.array_max(counts)).cast("int"))
@@ -50,7 +50,7 @@ def daily_dominant_weather(trips: DataFrame, reports: DataFrame) -> DataFrame:
     """One row per trip day with its most reported condition; unlike the daily fact, it sums up."""
     weather = reports.groupBy(F.col("weather_date").alias("trip_date")).agg(
         F.count("*").alias("report_count"),
-        _dominant_condition().alias("weather_condition"),
+        dominant_condition().alias("weather_condition"),
         (F.array_max(_reports_per_condition()) / F.count("*")).alias("condition_share"),
         F.avg("temp_k").alias("avg_temp_k"),
     )
@@ -71,7 +71,7 @@ def ridership_by_weather(trips: DataFrame, reports: DataFrame) -> DataFrame:
         reports.where(all_present("time_num", "temp_k"))
         .groupBy(hour_number(F.col("time_num")).alias("hour"))
         .agg(
-            _dominant_condition().alias("weather_condition"),
+            dominant_condition().alias("weather_condition"),
             band.try_cast("int").alias("temp_band_k"),
         )
     )

@@ -9,9 +9,10 @@ from statistics import median_low
 import numpy as np
 import pytest
 
-from spokehouse.network.communities import run_station_communities, station_communities
+from spokehouse.network.communities import communities, run_station_communities, station_communities
 from spokehouse.network.components import station_components
-from spokehouse.network.neighbours import nearest_neighbours
+from spokehouse.network.edges import both_ways
+from spokehouse.network.neighbours import nearest_neighbours, recover_stations
 from spokehouse.network.pagerank import run_station_pagerank, station_pagerank
 from spokehouse.network.travel_times import run_station_travel_times, station_travel_times
 from tests.comparing import admitted, assert_same_rows
@@ -105,6 +106,50 @@ def test_communities_find_planted_districts_despite_a_hub(spark):
     )
 
 
+@pytest.mark.parametrize("dominant", [0, 1_000_000])
+def test_no_gainful_move_or_merge_is_left_even_beside_a_dominant_route(spark, dominant):
+    random = Random(3)
+    weights = {
+        pair: random.randint(1, 9) for pair in random.sample([*combinations(range(30), 2)], 70)
+    }
+    weights |= {(0, 0): 40, (50, 51): dominant + 1}
+    source, target = zip(*weights)
+    links = both_ways(small_frame(spark, source=source, target=target, weight=[*weights.values()]))
+    found = {row.node: row.district for row in communities(links).collect()}
+
+    def modularity(district):
+        volumes, inside = Counter(), 0
+        for (one, other), weight in weights.items():
+            volumes[district[one]] += weight
+            volumes[district[other]] += weight
+            inside += 2 * weight * (district[one] == district[other])
+        return inside * volumes.total() - sum(volume**2 for volume in volumes.values())
+
+    names = set(found.values())
+    moves = [found | {node: name} for node in found for name in [*names, "alone"]]
+    merges = [{n: a if d == b else d for n, d in found.items()} for a, b in combinations(names, 2)]
+    assert max(map(modularity, moves + merges)) <= modularity(found)
+
+
+def test_trip_end_without_a_station_gets_the_nearest_within_reach(spark):
+    stations = small_frame(
+        spark, station_id=[5, 4, 3, 2], lat=[40.0, 40.0, 40.003, 0.0], lon=[-60.0] * 3 + [0.0]
+    )
+    rows = [
+        leg(None, None, start_lat=40.001), leg(None, 1, start_lat=0.0, start_lng=0.0), leg(1, 2)
+    ]
+    assert_same_rows(
+        recover_stations(staged_trips(spark, rows), stations)[
+            "trip_end", "status", "station_id", "distance_km"
+        ],
+        [
+            ("start", "MATCHED", 4, 6371 * np.radians(0.001)),
+            ("end", "NO_STATION", None, None),
+            ("start", "NO_POSITION", None, None),
+        ],
+    )
+
+
 def test_most_trips_stay_inside_their_district(spark, sample_dir):
     rows = run_station_communities(spark, sample_dir).collect()
     district = {row.station_id: row.district_id for row in rows}

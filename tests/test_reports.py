@@ -2,12 +2,25 @@
 
 from datetime import date, datetime, timedelta
 
-from spokehouse.reports import fleet
-from spokehouse.reports.stations import station_daily_flow
+from spokehouse.models.dimensions import dim_city
+from spokehouse.reports import fleet, ridership, routes
+from spokehouse.reports.local_weather import station_local_weather
+from spokehouse.reports.stations import run_top_stations_monthly, station_daily_flow
 from spokehouse.reports.weather_effects import weather_correlation
 from spokehouse.reports.weather_series import trips_weather_as_of, weather_hourly_filled
 from tests.comparing import assert_same_rows
-from tests.rows import DAY, minute, report, ride, staged_trips, staged_weather, trip
+from tests.rows import (
+    DAY,
+    leg,
+    minute,
+    report,
+    ride,
+    small_frame,
+    staged_trips,
+    staged_weather,
+    trip,
+    write_sources,
+)
 
 EIGHT_O_CLOCK = report()["time_num"]
 MOMENT = 0.001
@@ -79,3 +92,72 @@ def test_peak_may_lie_at_midnight_with_trips_of_the_day_before(spark):
         fleet.peak_concurrent_trips(staged_trips(spark, rows)),
         [(DAY, 2, 2, minute(1435)), (DAY + timedelta(days=1), 1, 2, minute(1440))],
     )
+
+
+def test_fiscal_year_turns_in_april_and_bikes_are_not_summed(spark):
+    days = [date(2021, 3, 31), date(2021, 4, 1), date(2021, 5, 1), date(1970, 1, 1)]
+    rollup = ridership.fiscal_rollup(staged_trips(spark, [trip(trip_date=day) for day in days]))
+    assert_same_rows(
+        rollup.where("grain IN ('year', 'total')")["fiscal_year", "trip_count", "active_bikes"],
+        [(2021, 1, 1), (2022, 2, 1), (None, 3, 1)],
+    )
+
+
+def test_week_is_compared_with_exactly_one_and_52_weeks_before(spark):
+    monday = date(2021, 3, 8)
+    days = [monday + timedelta(days=n) for n in (0, 6, -14, -364, -363)]
+    trips = staged_trips(spark, [*(trip(trip_date=day) for day in days), trip(user_type=" ")])
+    assert_same_rows(
+        ridership.weekly_ridership(trips).where(f"week_start_date = '{monday}'"),
+        [(monday, 10, "CUSTOMER", 2, 1, 2 / 3, 0, 2), (monday, 10, "UNKNOWN", 1, 0, 1 / 3, 0, 0)],
+    )
+
+
+def test_trend_counts_quiet_days_and_restarts_its_total_in_april(spark):
+    days = [date(2021, 3, 30)] * 4 + [date(2021, 4, 1)] * 2
+    trend = ridership.daily_ridership_trend(staged_trips(spark, [trip(trip_date=d) for d in days]))
+    assert_same_rows(
+        trend["trip_count", "avg_7d", "fiscal_ytd_trips"], [(4, 4.0, 4), (0, 2.0, 4), (2, 2.0, 2)]
+    )
+
+
+def test_route_knows_its_return_flow(spark):
+    rows = [leg(1, 2, tripduration_seconds=n) for n in (100, 200, 900)] + [leg(2, 1), leg(2, 3)]
+    matrix = routes.route_matrix(staged_trips(spark, [*rows, leg(1, None)]))
+    assert_same_rows(
+        matrix[
+            "start_station_id",
+            "end_station_id",
+            "trip_count",
+            "median_duration_sec",
+            "reverse_trips",
+        ],
+        [(1, 2, 3, 200.0, 1), (2, 1, 1, 600.0, 3), (2, 3, 1, 600.0, 0)],
+    )
+
+
+def test_top_stations_carry_their_place_of_the_month_before(spark, tmp_path):
+    february = [leg(station, 9, trip_date=date(2021, 2, 1)) for station in (1, 1, 2)]
+    march = [leg(station, 9) for station in (2, 2, 2, 3, 3, 1)]
+    top = run_top_stations_monthly(spark, write_sources(tmp_path, trips_clean=february + march))
+    assert_same_rows(
+        top.where("month_start = '2021-03-01'")["station_id", "station_rank", "prior_rank"],
+        [(2, 1, 2), (3, 2, None), (1, 3, 1)],
+    )
+
+
+def test_station_gets_the_weather_of_its_nearest_city_and_of_no_other(spark):
+    def city(city_id, lat, **changes):
+        return report(city_id=city_id, city_lat=lat, city_lon=0.0, **changes)
+
+    reports = [
+        city(1, 10.0), city(2, 50.0, weather_date=date(2021, 1, 1)), city(3, 21.0, is_valid=False)
+    ]
+    weather = staged_weather(spark, reports)
+    stations = small_frame(spark, station_id=[1, 2, 3], lat=[20.0, 40.0, None], lon=[0.0] * 3)
+    trips = staged_trips(spark, [leg(station, None) for station in (1, 1, 2, 3)])
+    days = station_local_weather(trips, weather.where("is_valid"), stations, dim_city(weather))
+    assert_same_rows(
+        days["station_id", "departures", "city_id", "weather_condition", "avg_temp_k"],
+        [(1, 2, 1, "Clear", 280.0), (2, 1, 2, "Unknown", None), (3, 1, -1, "Unknown", None)],
+    )
