@@ -1,10 +1,4 @@
-"""Distinct counts, quantiles and frequent items from Spark's mergeable sketches.
-
-Each task condenses its rows into summaries of bounded size, so a hot station costs no more to
-shuffle and merge than any other.
-"""
-
-import math
+"""Distinct counts, quantiles and frequent items from summaries that combine on the map side."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +7,8 @@ from spokehouse.functions.dates import fiscal_year_start
 from spokehouse.functions.geo import is_on_globe
 from spokehouse.models.staging import read_admitted_trips
 from spokehouse.operators.frames import all_present
+from spokehouse.operators.quantiles import occurring_quantile, with_positions
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.warehouse import Warehouse
 
 # A summary keeps the 2 ** 13 smallest hashes of its bikes: at most 64 kB, exact up to that many
@@ -21,12 +17,9 @@ from spokehouse.sources.warehouse import Warehouse
 BIKE_SKETCH_BITS = 13
 
 DURATION_QUANTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
-DURATION_RANK_ERROR = 0.001
 
 CELLS_PER_DEGREE = 32
 HEAVY_SHARE = 0.0015
-# With this many counters, a count is off by less than 0.00035 of all trips, in any row order.
-CORRIDOR_COUNTERS = 10_000
 
 
 def monthly_bike_sketches(trips: DataFrame) -> DataFrame:
@@ -68,52 +61,52 @@ def distinct_bikes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def duration_quantiles(trips: DataFrame, rank_error: float = DURATION_RANK_ERROR) -> DataFrame:
+def duration_quantiles(trips: DataFrame) -> DataFrame:
     """The median and tail of durations per start station and, with a null id, for all stations.
 
-    Each is a duration that occurs, at most ``rank_error`` of the trips away from the true rank.
+    Both grains come from one count of the trips per station and duration, whose size the clock
+    bounds. That also makes the estimates exact, and each is a duration that occurs.
     """
-    estimates = F.percentile_approx(
-        "tripduration_sec", list(DURATION_QUANTILES.values()), math.ceil(1 / rank_error)
+    histogram = (
+        trips.where(all_present("start_station_id", "tripduration_sec"))
+        .groupBy("start_station_id", "tripduration_sec")
+        .agg(F.count("*").alias("trips"))
+        .withColumn("station_id", F.explode(F.array("start_station_id", F.lit(None))))
+        .groupBy("station_id", "tripduration_sec")
+        .agg(F.sum("trips").alias("trips"))
     )
     return (
-        trips.where(all_present("start_station_id", "tripduration_sec"))
-        .rollup("start_station_id")
-        .agg(F.count("*").alias("trip_count"), estimates.alias("estimates"))
-        .select(
-            F.col("start_station_id").alias("station_id"),
-            "trip_count",
-            *(F.col("estimates")[i].alias(name) for i, name in enumerate(DURATION_QUANTILES)),
+        with_positions(histogram, ["station_id"], "tripduration_sec", "trips")
+        .groupBy("station_id")
+        .agg(
+            F.sum("trips").alias("trip_count"),
+            *(occurring_quantile(share).alias(name) for name, share in DURATION_QUANTILES.items()),
         )
     )
 
 
-def heavy_corridors(trips: DataFrame) -> DataFrame:
-    """The directed pairs of map cells that carry about 0.15% of all trips or more.
-
-    Every corridor above 0.2% is reported and none below 0.1%. One scan fills a frequent-items
-    sketch and counts the trips, so the long tail of corridors is never shuffled.
-    """
+def corridor_trips(trips: DataFrame) -> DataFrame:
+    """The number of ``trips`` of each directed pair of map cells."""
     coordinates = ("start_lat", "start_lng", "end_lat", "end_lng")
     start_lat, start_lng, end_lat, end_lng = map(F.col, coordinates)
-    cells = [F.floor(F.col(name) * CELLS_PER_DEGREE).cast("string") for name in coordinates]
-    # Generous: no more than 1 / HEAVY_SHARE corridors can each carry that share.
-    candidates = math.ceil(2 / HEAVY_SHARE)
-    frequent = F.call_function(
-        "approx_top_k", F.concat_ws(" ", *cells), F.lit(candidates), F.lit(CORRIDOR_COUNTERS)
-    )
-    corridor = F.split("item", " ").cast("array<int>")
-    return (
-        trips.where(is_on_globe(start_lat, start_lng) & is_on_globe(end_lat, end_lng))
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_trips"))
-        .select(F.inline("frequent"), "total_trips")
-        .where(F.col("count") > HEAVY_SHARE * F.col("total_trips"))
-        .select(
-            *(corridor[i].alias(f"{name}_cell") for i, name in enumerate(coordinates)),
-            F.col("count").alias("trips"),
-            "total_trips",
-        )
-    )
+    cells = [
+        F.floor(F.col(name) * CELLS_PER_DEGREE).cast("int").alias(f"{name}_cell")
+        for name in coordinates
+    ]
+    on_globe = trips.where(is_on_globe(start_lat, start_lng) & is_on_globe(end_lat, end_lng))
+    return on_globe.groupBy(*cells).agg(F.count("*").alias("trips"))
+
+
+def heavy_corridors(trips: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """The corridors that carry more than ``share`` of all trips.
+
+    Every task adds up its own trips per corridor, and the corridors are summed side by side, so
+    nothing but the grand total meets in one place. The counts come out exact.
+    """
+    corridors = materialize(corridor_trips(trips))
+    total = corridors.agg(F.sum("trips")).first()[0] or 0
+    heavy = corridors.where(F.col("trips") > int(share * total))
+    return heavy.withColumn("total_trips", F.lit(total).cast("long"))
 
 
 def run_approx_distinct_bikes(

@@ -22,7 +22,9 @@ def _width(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), width)
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, width, lambda total, item: total + _width(item, kind.elementType))
+        items = F.aggregate(
+            value, width, lambda total, item: total + _width(item, kind.elementType)
+        )
         return F.coalesce(items, width)
     return width
 

@@ -47,6 +47,11 @@ def quantile(fraction: float, over: WindowSpec | None = None) -> Column:
     return below + (above - below) * (share if over is None else share.over(over))
 
 
+def occurring_quantile(fraction: float) -> Column:
+    """The aggregate that gives the least value that ``fraction`` of the values do not exceed."""
+    return _value_at(F.ceil(fraction * F.col("_values")) - 1)
+
+
 def lower_median() -> Column:
     """The aggregate that gives the middle value, or the lower of the two middle values."""
     return _value_at(F.floor((F.col("_values") - 1) / 2))

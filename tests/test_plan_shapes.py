@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from spokehouse import settings
+from spokehouse.estimates.sketches import corridor_trips
 from spokehouse.jobs import all_jobs
 from spokehouse.models.dimensions import store_trip_dimensions
-from spokehouse.models.facts import fact_trip
-from spokehouse.models.staging import stg_trips
+from spokehouse.models.facts import fact_trip, run_fact_trip
+from spokehouse.models.staging import read_admitted_trips, stg_trips
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
+from tests.rows import DAY, trip, write_sources
 
 SINGLE_SCAN_JOBS = [
     "stg_station",
@@ -28,8 +31,12 @@ SINGLE_SCAN_JOBS = [
     "bike_relocations",
     "bike_trip_chains",
     "approx_duration_quantiles",
-    "approx_heavy_corridors",
 ]
+SINGLE_SCAN_PLANS = {name: all_jobs()[name] for name in SINGLE_SCAN_JOBS} | {
+    "corridor_trips": lambda spark, source_dir: corridor_trips(
+        read_admitted_trips(spark, source_dir)
+    )
+}
 
 
 @pytest.fixture
@@ -47,11 +54,11 @@ def trip_fact(spark, tiny_dir):
     return fact_trip(stg_trips(trips), *store_trip_dimensions(Warehouse(spark), trips))
 
 
-@pytest.mark.parametrize("name", SINGLE_SCAN_JOBS)
+@pytest.mark.parametrize("name", SINGLE_SCAN_PLANS)
 def test_trips_are_scanned_once_without_their_text_and_combined_on_the_map_side(
     spark, tiny_dir, plan_of, name
 ):
-    plan = plan_of(all_jobs()[name](spark, tiny_dir))
+    plan = plan_of(SINGLE_SCAN_PLANS[name](spark, tiny_dir))
     assert plan.count("trips_clean.parquet") == 1
     assert "raw_record" not in plan
     assert "partial_" in plan
@@ -73,3 +80,20 @@ def test_neighbours_are_cut_down_before_they_are_shuffled(spark, tiny_dir, plan_
     plan = plan_of(all_jobs()["station_nearest_neighbours"](spark, tiny_dir))
     assert "row_number(), 4, Partial" in plan
     assert not re.search("Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["approx_duration_quantiles", "approx_heavy_corridors"])
+def test_estimates_merge_nothing_in_one_task(spark, tiny_dir, plan_of, name):
+    assert not re.search("SinglePartition|ObjectHash", plan_of(all_jobs()[name](spark, tiny_dir)))
+
+
+@pytest.mark.parametrize(("period", "test"), [("month", "="), ("day", "="), ("day", ">=")])
+def test_date_filter_prunes_the_partitions_of_the_stored_fact(
+    spark, tmp_path, configure, plan_of, period, test
+):
+    configure({settings.PARTITION_PERIOD: period})
+    trips = [trip(), trip(trip_date=DAY.replace(month=1)), trip(trip_date=None)]
+    fact = run_fact_trip(spark, write_sources(tmp_path, trips_clean=trips))
+    chosen = fact.where(f"trip_date {test} '{DAY}'")
+    assert re.search(r"PartitionFilters: .*(202103|2021-03-10)", plan_of(chosen))
+    assert (chosen.count(), fact.count()) == (1, 3)
