@@ -1,5 +1,6 @@
 """Implausible values that the upstream cleansing has passed as valid."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted, is_valid_first_copy
 from spokehouse.functions.dates import age_in_year_of
+from spokehouse.functions.geo import distance_km
 from spokehouse.operators.frames import union_all
 from spokehouse.sources.inputs import TRIPS, WEATHER
 
@@ -18,6 +20,10 @@ TRIP_RANGES: Ranges = {
     "start_lng": (-180, 180),
     "end_lat": (-90, 90),
     "end_lng": (-180, 180),
+    # A position of 0/0, in the open sea, is what a device reports when it has none.
+    "start_km_from_zero": (1, math.inf),
+    "end_km_from_zero": (1, math.inf),
+    "distance_km": (0, 100),
     "gender": (0, 2),
     "rider_age": (10, 99),
     "tripduration_seconds": (1, 86_400),
@@ -52,10 +58,23 @@ def range_violations(rows: DataFrame, ranges: Ranges) -> DataFrame:
     )
 
 
+def with_derived_measures(trips: DataFrame) -> DataFrame:
+    """Cleansed trips with those measures of ``TRIP_RANGES`` that are no columns of theirs."""
+    start, end = ((F.col(f"{end}_lat"), F.col(f"{end}_lng")) for end in ("start", "end"))
+    zero = F.lit(0.0), F.lit(0.0)
+    return trips.withColumns(
+        {
+            "start_km_from_zero": distance_km(*start, *zero),
+            "end_km_from_zero": distance_km(*end, *zero),
+            "distance_km": distance_km(*start, *end),
+            "rider_age": age_in_year_of(F.col("trip_date"), F.col("birth_year")),
+        }
+    )
+
+
 def run_check_value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the implausible values among the trips and reports that reach the facts."""
-    age = age_in_year_of(F.col("trip_date"), F.col("birth_year"))
-    trips = TRIPS.read(spark, source_dir).where(is_admitted()).withColumn("rider_age", age)
+    trips = with_derived_measures(TRIPS.read(spark, source_dir).where(is_admitted()))
     reports = WEATHER.read(spark, source_dir).where(is_valid_first_copy())
     checked = {TRIPS.name: (trips, TRIP_RANGES), WEATHER.name: (reports, WEATHER_RANGES)}
     return union_all(

@@ -4,18 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_first_copy
-from spokehouse.operators.frames import all_present, union_all
+from spokehouse.operators.frames import all_present
+from spokehouse.quality.json_leaves import NUMBER, STRING, json_leaves
 from spokehouse.sources.inputs import WEATHER
-from spokehouse.sources.scratch import materialize
 
-# JSON's strings and numbers. The quantifiers are possessive, so long texts need no stack.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Each continues where the last match ended, and skips as group 1 whatever is not to be replaced.
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
-_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+){_NUMBER}'
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{STRING}\s*+:)*+){STRING}'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{STRING})*+){NUMBER}'
 
 
 def coverage_gaps(weather: DataFrame) -> DataFrame:
@@ -51,43 +46,15 @@ def _shape(text: Column) -> Column:
     return F.regexp_replace(emptied, _UP_TO_NUMBER, r"$1\0 ")
 
 
-def _root_object(shape: Column) -> Column:
-    """The shape if it is exactly one JSON object, else null."""
-    # The parser stops after one value. Inside a list it has to read on until the closing marker.
-    listed = F.concat(F.lit("["), shape, F.lit(',"end"]'))
-    values = F.from_json(listed, "array<string>", _STRICT_JSON)
-    return F.when((F.get(values, 1) == "end") & F.get(values, 0).startswith("{"), F.get(values, 0))
-
-
-def _children(nodes: DataFrame) -> DataFrame:
-    """The members of objects and the entries of lists, each with its ``path`` and ``json``."""
-    path, text = F.col("path"), F.col("json")
-    others = [name for name in nodes.columns if name not in ("path", "json")]
-
-    def child(step: Column, value: Column) -> Column:
-        return F.struct(F.concat(path, step).alias("path"), value.alias("json"))
-
-    members = F.transform(
-        F.map_entries(F.from_json(text, "map<string, string>")),
-        lambda member: child(F.concat(F.lit("."), member["key"]), member["value"]),
-    )
-    entries = F.transform(
-        F.array_distinct(F.from_json(text, "array<string>")),
-        lambda entry: child(F.lit("[]"), entry),
-    )
-    children = F.when(text.startswith("{"), members).otherwise(entries)
-    return nodes.select(*others, F.inline(children)).where(text.isNotNull())
-
-
 def json_layout(weather: DataFrame) -> DataFrame:
     """Each path and JSON type at which raw records hold a leaf, with how many do and since when.
 
     No path is known beforehand. Records are first counted per shape, of which a feed has few, and
-    only the shapes are taken apart, one level of nesting at a time. Records that are not one
+    only the shapes are walked, each once and to any depth. Records that are not one
     complete JSON object are counted under the path ``$`` as ``malformed``.
     """
-    text = F.col("json")
-    shapes = materialize(
+    leaves = F.udf(json_leaves, "array<struct<path: string, json_type: string>>", useArrow=True)
+    return (
         weather.where(is_first_copy() & F.isnotnull("raw_record"))
         .groupBy(_shape(F.col("raw_record")).alias("shape"))
         .agg(
@@ -95,26 +62,7 @@ def json_layout(weather: DataFrame) -> DataFrame:
             F.min("weather_date").alias("first_date"),
             F.max("weather_date").alias("last_date"),
         )
-        .withColumns({"path": F.lit(""), "json": _root_object(F.col("shape"))})
-        .withColumn("shape", F.sha2("shape", 256))
-    )
-
-    is_container = text.startswith("{") | text.startswith("[")
-    leaf_type = F.when(text == "", "string").when(text == "0", "number").otherwise("boolean")
-    as_leaf = {"path": F.substr("path", F.lit(2)), "json_type": leaf_type}
-    as_malformed = {"path": F.lit("$"), "json_type": F.lit("malformed")}
-
-    findings = [shapes.where(text.isNull()).withColumns(as_malformed)]
-    containers = shapes.where(is_container)
-    while not containers.isEmpty():
-        level = materialize(_children(containers))
-        findings.append(level.where(~is_container).withColumns(as_leaf))
-        containers = level.where(is_container)
-
-    return (
-        union_all(findings)
-        .drop("json")
-        .distinct()
+        .select("*", F.inline(leaves("shape")))
         .groupBy("path", "json_type")
         .agg(
             F.sum("row_count").alias("row_count"),

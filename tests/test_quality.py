@@ -4,6 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from spokehouse.functions.admission import is_admitted
+from spokehouse.quality import audits
+from spokehouse.quality.marts import table_diff
+from spokehouse.quality.ranges import run_check_value_ranges
 from spokehouse.quality.trips import (
     UnaccountedRows,
     dropped_trips,
@@ -13,7 +17,17 @@ from spokehouse.quality.trips import (
 from spokehouse.quality.weather import coverage_gaps, json_layout
 from spokehouse.sources.inputs import TRIPS, WEATHER
 from tests.comparing import assert_same_rows
-from tests.rows import frame, report, ride, staged_trips, trip
+from tests.rows import (
+    DAY,
+    LOADED,
+    frame,
+    report,
+    ride,
+    small_frame,
+    staged_trips,
+    trip,
+    write_sources,
+)
 
 
 def test_touching_trips_do_not_overlap_but_copies_and_endless_trips_do(spark):
@@ -54,3 +68,80 @@ def test_layout_keeps_names_as_written_and_tells_texts_from_what_they_say(spark)
         layout.select("path", "json_type", "row_count"),
         [*strings, ("1h", "number", 1), ("l[][]", "number", 1), ("$", "malformed", len(broken))],
     )
+
+
+def test_deep_record_takes_as_many_jobs_as_a_flat_one(spark):
+    jobs = []
+    for depth in (1, 3000):
+        record = '{"a":' * depth + "true" + "}" * depth
+        spark.sparkContext.setJobGroup(f"depth {depth}", "layout")
+        layout = json_layout(frame(spark, WEATHER, [report(raw_record=record)]))
+        assert_same_rows(layout, [(".".join("a" * depth), "boolean", 1, DAY, DAY)])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}")))
+    assert jobs[0] == jobs[1]
+
+
+def test_positions_at_zero_or_across_the_globe_fail_the_range_check(spark, tmp_path):
+    at_zero = {"start_lat": 0.0, "start_lng": 0.0}
+    trips = [
+        trip(), trip(**at_zero), trip(**at_zero, end_lat=0.0, end_lng=0.0), trip(end_lng=120.0)
+    ]
+    source_dir = write_sources(tmp_path, trips_clean=trips, weather_clean=[report(temp_k=20.0)])
+    failed = run_check_value_ranges(spark, source_dir).where("NOT passed")
+    assert_same_rows(
+        failed.select("measure", "too_low", "too_high"),
+        [
+            ("start_km_from_zero", 2, 0),
+            ("end_km_from_zero", 1, 0),
+            ("distance_km", 0, 2),
+            ("temp_k", 1, 0),
+        ],
+    )
+
+
+def test_profile_tells_nulls_from_blanks(spark):
+    rows = small_frame(spark, name=["a", "a", " ", "", None], number=[1, 1, 2, None, None])
+    assert_same_rows(audits.profile_columns(rows), [("name", 5, 1, 2, 3), ("number", 5, 2, 0, 2)])
+
+
+def test_file_audit_counts_what_each_rule_lets_through(spark):
+    rows = [trip(), trip(is_duplicate=True), trip(is_valid=None), trip(dup_rank=2)]
+    audit = audits.audit_files(frame(spark, TRIPS, rows), "trip_date", is_admitted())
+    assert_same_rows(audit, [("feed/a", 4, 3, 2, 1, DAY, DAY, LOADED, datetime(2021, 3, 11, 14))])
+
+
+def test_lag_is_counted_in_utc_days_but_reported_by_new_zealand_day(spark):
+    noon = datetime(2021, 3, 11, 12)
+    days = [DAY, date(2021, 3, 7), date(2021, 3, 7), None]
+    rows = [trip(), *(trip(trip_date=day, load_ts=noon) for day in days)]
+    assert_same_rows(
+        audits.load_lag(frame(spark, TRIPS, rows), "trip_date"),
+        [(date(2021, 3, 11), 1, 0, 0, 1.0, 1), (date(2021, 3, 12), 4, 2, 1, 3.0, 4)],
+    )
+
+
+def test_flags_that_lose_double_or_miscount_a_record_are_found(spark):
+    second = {"dup_rank": 2, "is_duplicate": True, "dup_count": 2}
+    rows = [trip(row_hash="sound", dup_count=2), trip(row_hash="sound", **second)]
+    rows += [trip(row_hash="lost", **second), *[trip(row_hash="doubled", dup_count=2)] * 2]
+    rows += [trip(row_hash="flagged", is_duplicate=True)]
+    assert_same_rows(
+        audits.faulty_duplicate_flags(frame(spark, TRIPS, rows)),
+        [("lost", 1, 0, 1, 0), ("doubled", 2, 2, 0, 0), ("flagged", 1, 1, 0, 1)],
+    )
+
+
+def test_diff_counts_repeats_tells_nulls_apart_and_ignores_load_times(spark):
+    nan = float("nan")
+    old = small_frame(
+        spark, a=["x", "x", "y", None], b=[None] * 3 + ["z"], c=[nan] * 4, load_ts=[1] * 4
+    )
+    new = small_frame(spark, a=["x", "y", "z"], b=["", None, None], c=[nan] * 3, load_ts=[2] * 3)
+    assert_same_rows(table_diff(old, new), [(None, 4, 3, 3, 2)])
+
+
+def test_diff_pairs_as_many_close_rows_as_possible(spark):
+    # The first old row is close to two new ones, and has to leave the equal one to the second.
+    old = small_frame(spark, trip_date=[DAY] * 4, avg_x=[1.0, 1 - 9e-10, None, 5.0])
+    new = small_frame(spark, trip_date=[DAY] * 4, avg_x=[1.0, 1 + 9e-10, None, float("inf")])
+    assert_same_rows(table_diff(old, new), [(DAY, 4, 4, 1, 1)])
