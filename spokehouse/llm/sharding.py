@@ -2,7 +2,8 @@
 
 Groups that must stay together are ordered by their hash, and each shard is a stretch of that order.
 A binary search finds the smallest capacity with which greedy filling needs no more shards than
-there are.
+there are. Within that capacity the cuts are then placed as evenly as the groups allow, since greedy
+filling alone would leave the last shards small, or empty beside one huge group.
 
 There are too many groups to list. So the search runs on a histogram of the order, as if a cell of
 several groups could be cut anywhere, which gives a lower bound. Spark then splits just the cells
@@ -10,9 +11,9 @@ in which a cut fell, and the search is repeated. Once every cut falls between ce
 is reached by real cuts and is the optimum.
 """
 
-from bisect import bisect_right
-from collections.abc import Sequence
-from itertools import accumulate
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +28,17 @@ CELLS_PER_PASS = 8192
 
 
 class Cell(NamedTuple):
-    """The groups whose hashes lie from ``first`` to ``last``; one group if these are equal."""
+    """The groups whose hashes lie from ``first`` to ``last``."""
 
     first: int
     last: int
     size: int
 
+    @property
+    def is_one_group(self) -> bool:
+        """Whether the cell cannot be split."""
+        return self.first == self.last
+
 
 def _count_up_to(bounds: Sequence[int], value: Column) -> Column:
     """How many of the sorted ``bounds`` are at most ``value``, by bisection."""
@@ -66,16 +72,62 @@ def _split(sizes: DataFrame, cells: Sequence[Cell], cells_per_pass: int) -> list
     return [Cell(*row) for row in finer.select(*Cell._fields).collect()]
 
 
-def _greedy_ends(cells: list[Cell], bounds: list[int], capacity: int, shards: int) -> list[int]:
-    """Where each shard ends when it is filled as far as the capacity and whole groups allow."""
-    ends, end = [], 0
-    for _ in range(shards):
-        end = min(end + capacity, bounds[-1])
-        at = bisect_right(bounds, end) - 1
-        if at < len(cells) and cells[at].first == cells[at].last:
-            end = bounds[at]
-        ends.append(end)
-    return ends
+class _Histogram:
+    """Cells laid end to end. A shard may end at any offset that lies within no single group."""
+
+    def __init__(self, cells: list[Cell]):
+        self.cells = cells
+        self.bounds = [0, *accumulate(cell.size for cell in cells)]
+        self.total = self.bounds[-1]
+
+    def cell_at(self, offset: int) -> int:
+        """The number of the cell that holds an offset."""
+        return bisect_right(self.bounds, offset) - 1
+
+    def ends_around(self, offset: int) -> tuple[int, int]:
+        """The nearest possible ends at or before an offset, and at or after it."""
+        offset = min(max(offset, 0), self.total)
+        at = self.cell_at(offset)
+        if offset > self.bounds[at] and self.cells[at].is_one_group:
+            return self.bounds[at], self.bounds[at + 1]
+        return offset, offset
+
+    def fits(self, capacity: int, shards: int) -> bool:
+        """Whether so many shards hold everything when each is filled as far as it can be."""
+        end = 0
+        for _ in range(shards):
+            end = self.ends_around(end + capacity)[0]
+        return end == self.total
+
+    def even_ends(self, capacity: int, shards: int) -> list[int]:
+        """Where all shards but the last end: within a capacity that fits, near even shares."""
+        earliest = [self.total]
+        for _ in range(shards - 1):
+            earliest.append(self.ends_around(earliest[-1] - capacity)[1])
+        ends = [0]
+        for ideal, least in zip(self._even_offsets(shards), reversed(earliest)):
+            nearest = min(self.ends_around(ideal), key=lambda end: abs(end - ideal))
+            most = self.ends_around(ends[-1] + capacity)[0]
+            ends.append(min(max(nearest, least, self.ends_around(ends[-1] + 1)[1]), most))
+        return ends[1:]
+
+    def _even_offsets(self, shards: int) -> Iterator[int]:
+        """The offsets of equal shares, where a group larger than a share gets one to itself."""
+        rest, sharing, huge = self.total, shards, []
+        groups = [at for at, cell in enumerate(self.cells) if cell.is_one_group]
+        for at in sorted(groups, key=lambda at: -self.cells[at].size):
+            if self.cells[at].size * sharing > rest:
+                rest, sharing, huge = rest - self.cells[at].size, sharing - 1, [*huge, at]
+
+        # Pairs of a number of shards and the offset at which so many should end.
+        marks, passed = [(0, 0)], 0
+        for before, at in enumerate(sorted(huge)):
+            number = before + round((self.bounds[at] - passed) * sharing / max(rest, 1))
+            marks += [(number, self.bounds[at]), (number + 1, self.bounds[at + 1])]
+            passed += self.cells[at].size
+        for (first, start), (last, end) in pairwise([*marks, (shards, self.total)]):
+            for number in range(first + 1, min(last + 1, shards)):
+                yield start + (end - start) * (number - first) // (last - first)
 
 
 def minimax_cuts(sizes: DataFrame, shards: int, cells_per_pass: int = CELLS_PER_PASS) -> list[int]:
@@ -83,18 +135,12 @@ def minimax_cuts(sizes: DataFrame, shards: int, cells_per_pass: int = CELLS_PER_
     cells, coarse = [], [Cell(-(2**63), 2**63 - 1, 0)]
     while coarse:
         cells = sorted({*cells} - {*coarse} | {*_split(sizes, coarse, cells_per_pass)})
-        bounds = [0, *accumulate(cell.size for cell in cells)]
-        too_small, enough = -1, bounds[-1]
-        while enough - too_small > 1:
-            capacity = (too_small + enough) // 2
-            if _greedy_ends(cells, bounds, capacity, shards)[-1] == bounds[-1]:
-                enough = capacity
-            else:
-                too_small = capacity
-        ends = _greedy_ends(cells, bounds, enough, shards)
-        cuts = [(end, bisect_right(bounds, end) - 1) for end in ends if end < bounds[-1]]
-        coarse = sorted({cells[at] for end, at in cuts if end > bounds[at]})
-    return [cells[at].first for _, at in cuts]
+        order = _Histogram(cells)
+        capacity = bisect_left(range(order.total), True, key=lambda size: order.fits(size, shards))
+        ends = [end for end in order.even_ends(capacity, shards) if end < order.total]
+        cuts = [order.cell_at(end) for end in ends]
+        coarse = sorted({cells[at] for end, at in zip(ends, cuts) if end > order.bounds[at]})
+    return [cells[at].first for at in cuts]
 
 
 def assign_shards(
@@ -103,9 +149,8 @@ def assign_shards(
     """Add ``shard`` and ``slot`` to every row; they replace columns of the same names.
 
     Rows with equal ``group`` share a shard, and so do those where it is null. The largest sum of
-    ``size`` is the least that any cutting of the groups' order allows. Greedy filling leaves the
-    last shards small or empty if one group is far larger than an even share. A null or negative
-    size counts as 0.
+    ``size`` is the least that any cutting of the groups' order allows. A null or negative size
+    counts as 0.
 
     Slots count from 0 without gaps and follow a hash of ``order``, which spreads a large group over
     its shard and over the tasks. Rows that tie in ``order`` get consecutive slots.

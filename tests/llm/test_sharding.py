@@ -47,6 +47,14 @@ def test_cuts_reach_the_least_capacity_from_a_coarse_histogram(spark, shards, he
     assert max(loads.values()) == least_capacity(sizes, min(shards, len(sizes)))
 
 
+@pytest.mark.parametrize("hot_at", [0, 100, 333, 700])
+def test_huge_group_gets_a_shard_and_the_others_share_the_rest_evenly(spark, hot_at):
+    sizes = [5000 if unit == hot_at else 10 for unit in range(701)]
+    cuts = minimax_cuts(spark.createDataFrame(enumerate(sizes), "unit long, size long"), 8, 16)
+    *others, largest = sorted(sum(sizes[a:b]) for a, b in zip([0, *cuts], [*cuts, 701]))
+    assert largest == 5000 and len(others) == 7 and 600 <= others[0] and others[-1] <= 1400
+
+
 def test_equal_texts_share_a_shard_and_slots_are_gapless(spark, as_if_large, tmp_path):
     draw = random.Random(2)
     texts = [prose(draw, draw.randrange(50)) for _ in range(200)] + ["hot"] * 100 + ODD_TEXTS * 2
