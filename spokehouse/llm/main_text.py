@@ -63,31 +63,42 @@ def _is_hidden(element: Element) -> bool:
     )
 
 
+def _holders(page: Page, tag: str) -> set[Element]:
+    """The elements with this tag, and their ancestors."""
+    found = set()
+    for element in reversed(page.elements):
+        if element.tag == tag or element in found:
+            found |= {element, element.parent}
+    return found
+
+
 def _clutter(page: Page) -> set[Element]:
     """The elements that are, or lie in, menus, notices, adverts, forms, comments and the like."""
-    # A name like "with-sidebar", or a form, may also wrap the whole page, article and all.
-    holds_main, holds_story = set(), set()
-    for element in reversed(page.elements):
-        if element.tag == "main" or element in holds_main:
-            holds_main |= {element, element.parent}
-        if element.tag in ("article", "h1") or element in holds_story:
-            holds_story |= {element, element.parent}
+    # A name like "with-sidebar" or "comments-open", or a form, may also wrap the article itself.
+    holds_main, holds_article, holds_title = (
+        _holders(page, tag) for tag in ("main", "article", "h1")
+    )
     characters = [0, *accumulate(len(run.text.strip()) for run in page.runs)]
 
-    clutter, in_article = set(), set()
+    def wraps_article(element: Element, words: set[str]) -> bool:
+        is_most = 2 * (characters[element.last] - characters[element.first]) > characters[-1]
+        if element in holds_title:
+            return is_most or element in holds_article
+        return is_most and element in holds_article and not words & _OTHER_TEXT_NAMES
+
+    clutter, in_article, in_code = set(), set(), set()
     for element in page.elements[1:]:
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
+        if element.tag in ("code", "pre") or element.parent in in_code:
+            in_code.add(element)
         if element.parent in clutter or element.tag in _CLUTTER_TAGS or _is_hidden(element):
             clutter.add(element)
-            continue
-        words = _name_words(element)
-        is_page_header = "header" in {element.tag, *words} and element not in in_article
-        if (words & _CLUTTER_NAMES or element.tag == "form" or is_page_header) and (
-            element not in holds_main
-        ):
-            is_most = 2 * (characters[element.last] - characters[element.first]) > characters[-1]
-            if words & _OTHER_TEXT_NAMES or not (is_most and element in holds_story):
+        elif element not in in_code and element not in holds_main:
+            words = _name_words(element)
+            is_header = "header" in {element.tag, *words} and element not in in_article
+            is_suspect = words & _CLUTTER_NAMES or element.tag == "form" or is_header
+            if is_suspect and not wraps_article(element, words):
                 clutter.add(element)
     return clutter
 

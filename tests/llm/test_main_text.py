@@ -23,6 +23,7 @@ LINKS = "".join(f'<li><a href="/{n}">Another page, number {n}</a></li>' for n in
         f'<div class="post">{STORY}</div><div id="comments">{CHATTER * 40}</div>',
         f'<main><article>{STORY}</article><div class="commentList"><article>{CHATTER * 9}',
         f'<div class="page with-sidebar"><div>{STORY}</div><div class="sidebar">{CHATTER}',
+        f'<article class="post comments-open">{STORY}</article><div id="replies">{CHATTER * 9}',
         f"<form><div>{STORY}</div><select><option>Choose</select><button>Send</button></form>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Imprint</table>",
         f'<article>{STORY}<div class="ad">Buy</div><aside>{CHATTER}</aside>',
@@ -46,11 +47,12 @@ def test_article_is_found_whatever_surrounds_it(page):
         ("<P>upper</P><SCRIPT>never closed <p>text", "upper"),
         ("<p>&#" + "9" * 5000 + ";</p>", "�"),
         ('<nav>Home</nav><div class="ad">Buy now, today</div><article></article>', ""),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("just text", "just text"),
         ("", ""),
         (None, ""),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_references_white_space_and_broken_markup(page, text):
     assert extract_main_text(page) == text
