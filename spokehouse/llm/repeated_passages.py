@@ -57,7 +57,8 @@ def _whole_copies(texts: DataFrame) -> DataFrame:
         .where(F.col("first") < F.col("last"))
     )
     is_first = (document == F.col("first")).alias("is_first")
-    return materialize(prints.join(shared, "print").select(*IDENTITY, "n_bytes", is_first))
+    copies = prints.join(shared, "print")
+    return materialize(copies.select(*IDENTITY, "n_bytes", is_first))
 
 
 def _shared_runs(pieces: DataFrame, length: int, width: int) -> DataFrame:
@@ -83,23 +84,32 @@ def _shared_runs(pieces: DataFrame, length: int, width: int) -> DataFrame:
     return materialize(with_shared_key(pieces.mapInArrow(runs_of, schema), F.col("text_hash")))
 
 
+def _slices(data: Column, starts: Column, ends: Column) -> Column:
+    """The bytes from each offset in ``starts`` up to the one in ``ends``."""
+
+    # Each reading of a binary column copies it, so it is read once, into a lambda's variable.
+    def cut(whole: Column) -> Column:
+        return F.zip_with(
+            starts, ends, lambda start, end: F.substring(whole, start + 1, end - start)
+        )
+
+    return F.transform(F.array(data), cut)[0]
+
+
 def _snippets(pieces: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """Each run's ``key``, its ``start`` within the document and the ``bytes`` of its windows."""
     wanted = Lookup(materialize(runs.select("text_hash").distinct()), ["text_hash"])
     if wanted.is_broadcast:
         pieces = wanted.join(pieces, "left_semi")
-    by_piece = runs.groupBy(*_PIECE).agg(
-        F.collect_set(F.struct("key", "start", "windows")).alias("runs")
-    )
+    end = (F.col("start") + F.col("windows") + length - 1).alias("end")
+    by_piece = runs.groupBy(*_PIECE).agg(F.collect_set(F.struct("key", "start", end)).alias("run"))
+    cut = _slices(F.col("bytes"), F.col("run.start"), F.col("run.end")).alias("bytes")
     return (
         pieces.alias("piece")
         .join(by_piece.alias("wanted"), equal_or_both_null("piece", "wanted", _PIECE))
-        .select("piece.*", F.inline("runs"))
+        .select(*(f"piece.{name}" for name in _PIECE), F.inline_outer(F.arrays_zip("run", cut)))
         .select(
-            "key",
-            *IDENTITY,
-            (F.col("offset") + F.col("start")).alias("start"),
-            F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1).alias("bytes"),
+            "run.key", *IDENTITY, (F.col("offset") + F.col("run.start")).alias("start"), "bytes"
         )
     )
 
@@ -257,8 +267,7 @@ def _without_spans(data: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.octet_length(data))
     # Casts between binary and string leave the bytes as they are, valid UTF-8 or not.
-    gaps = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+    return F.array_join(_slices(data, starts, ends).cast("array<string>"), "").cast("binary")
 
 
 def remove_repeats(

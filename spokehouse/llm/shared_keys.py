@@ -2,7 +2,8 @@
 
 Counting and joining back would shuffle all keys twice, and nearly all of them occur once. So the
 task that makes the keys labels each with what it sees in its own batch. A key that repeats there is
-known to be shared: only its first row has to meet the rows of other batches.
+known to be shared: only its first row has to meet the rows of other batches. A repeated task
+must label alike, so its input has to come in a repeatable order, as that of a scan or a sort does.
 """
 
 import numpy as np
