@@ -191,13 +191,17 @@ def with_token_counts(
     make_encoder = _ENCODERS.get(Path(tokenizer_file).suffix)
     if rule not in RULES or make_encoder is None:
         raise ValueError(f"the rule must be one of {RULES}, and the file one of {[*_ENCODERS]}")
-    model = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    model = Path(tokenizer_file).read_bytes()
+    shared = documents.sparkSession.sparkContext.broadcast({"model": model})
 
     @F.arrow_udf(_RESULT)
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = make_encoder(model.value)
+        # A worker keeps a broadcast value from task to task, and with it the encoder.
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = make_encoder(kept["model"])
         for inputs in batches:
-            yield _counted(inputs, encode, rule)
+            yield _counted(inputs, kept["encoder"], rule)
 
     inputs = [(F.col("text") if text is None else text).alias("text")]
     if sections is not None:
