@@ -1,4 +1,7 @@
-"""What the quality model sees of each line: its characters, its words and how much it repeats."""
+"""What the quality model sees of each line: its characters, its words and how much it repeats.
+
+No feature keeps growing with the length of a line or text, so a book is judged like an article.
+"""
 
 import string
 from typing import NamedTuple
@@ -10,7 +13,8 @@ import pyarrow.compute as pc
 from spokehouse.llm import arrays
 
 _WHITE_SPACE = string.whitespace.encode()
-_SENTENCE_ENDS = b".!?"
+# Any long text repeats its common phrases at last, so only repeats this near count.
+_NEARBY = 1000
 _CLASSES = {
     "capitals": string.ascii_uppercase.encode(),
     "digits": string.digits.encode(),
@@ -20,16 +24,13 @@ _CLASSES = {
 }
 FEATURES = (
     *_CLASSES,
-    "starts_with_capital",
-    "ends_sentence",
-    "log_words",
+    "brevity",
     "log_word_length",
     "short_words",
     "doubled_words",
     "repeated_triples",
     "repeated_line",
     "share_of_text",
-    "log_text_words",
     "text_brevity",
 )
 
@@ -43,13 +44,13 @@ class Lines(NamedTuple):
 
 
 def _seen_before(text: np.ndarray, *values: np.ndarray) -> np.ndarray:
-    """Whether each combination of values occurred earlier in the same text."""
+    """Whether each combination of values occurred shortly before in the same text."""
     keys = text.astype(np.uint64)
     for value in values:
         keys = arrays.scrambled(keys + np.uint64(1)) + value.astype(np.uint64)
-    order = np.argsort(keys)
-    seen = np.ones(len(keys), bool)
-    seen[np.minimum.reduceat(order, np.flatnonzero(arrays.changes(keys[order])))] = False
+    order = np.argsort(keys, kind="stable")
+    seen = np.zeros(len(keys), bool)
+    seen[order[1:]] = ~arrays.changes(keys[order])[1:] & (np.diff(order) <= _NEARBY)
     return seen
 
 
@@ -86,9 +87,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         name: np.add.reduceat(among(members), bounds[:-1], dtype=np.int32) / sizes
         for name, members in _CLASSES.items()
     } | {
-        "starts_with_capital": np.isin(data[bounds[:-1]], list(_CLASSES["capitals"])),
-        "ends_sentence": np.isin(data[bounds[1:] - 1], list(_SENTENCE_ENDS)),
-        "log_words": np.log(n_words),
+        "brevity": n_words**-0.5,
         "log_word_length": np.log(per_word(word_sizes)),
         "short_words": per_word(word_sizes <= 3),
         "doubled_words": per_word(words.ids == previous),
@@ -97,7 +96,6 @@ def describe_lines(texts: pa.Array) -> Lines:
         ),
         "repeated_line": _seen_before(text, lines.dictionary_encode().indices.to_numpy()),
         "share_of_text": n_words / text_words,
-        "log_text_words": np.log(text_words),
         "text_brevity": text_words**-0.5,
     }
     return Lines(np.column_stack([features[name] for name in FEATURES]), lengths, counts)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from spokehouse.llm.jobs import MIN_QUALITY
 from spokehouse.llm.line_crf import Chains
 from spokehouse.llm.line_features import FEATURES, describe_lines
 from spokehouse.llm.quality import fit_quality_model, keep_good, quality
@@ -89,6 +90,12 @@ def test_odd_and_very_long_texts_get_a_score(spark, model):
     assert keep_good(frame(spark, []), model).collect() == []
 
 
+def test_neither_great_length_nor_a_missing_full_stop_condemns_a_clean_text(model):
+    draw = random.Random(3)
+    texts = ["\n".join(line(draw, True) for _ in range(20_000)), prose(draw, 5000)]
+    assert min(model.judge(describe_lines(pa.array(texts)))[0]) >= MIN_QUALITY
+
+
 def test_nothing_to_learn_from_gives_even_odds(spark):
     documents = frame(spark, [(1, "Some text")])
     model = fit_quality_model(documents, frame(spark, [], LABELS))
