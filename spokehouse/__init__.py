@@ -1,3 +1,3 @@
 """A bike-share trip and weather warehouse on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import UTC, date, datetime
 
@@ -64,7 +64,7 @@ def _value(option: inspect.Parameter, arguments: argparse.Namespace) -> object:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = all_jobs()[arguments.command]
+    job = arguments.job
     values = {option.name: _value(option, arguments) for option in _options(job)}
     _deliver(job(spark, arguments.source, **values), arguments)
 
@@ -90,20 +90,26 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
         warehouse.table(name).compact(arguments.max_folders)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. A job's options are the parameters of its function."""
-    parser = argparse.ArgumentParser(prog="spokehouse", description="Bike-share warehouse jobs.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser of the given jobs, or else of all the warehouse's commands.
+
+    A job's options are the parameters of its function.
+    """
+    parser = argparse.ArgumentParser(prog="spokehouse")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     now = datetime.now(UTC)
-    for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
+    for name, job in (jobs or all_jobs()).items():
+        listed = summary(job).replace("%", "%%")
+        command = commands.add_parser(name, help=listed, description=inspect.getdoc(job))
         command.add_argument("--source", required=True, help="folder of the input tables")
         for option in _options(job):
             _add_option(command, option, now)
         _add_output_options(command)
-        command.set_defaults(action=_run_job)
+        command.set_defaults(action=_run_job, job=job)
+    if jobs:
+        return parser
 
     sql = commands.add_parser("sql", help="Query the tables and views of a warehouse by name.")
     sql.add_argument("query")
@@ -122,9 +128,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one command."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     arguments.action(create_session(arguments.master), arguments)

@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +37,12 @@ def _is_job(candidate: object) -> bool:
     )
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by their names."""
+    found = inspect.getmembers(module, _is_job)
+    return {n.removeprefix("run_"): job for n, job in found if job.__module__ == module.__name__}
+
+
 @cache
 def all_jobs() -> dict[str, Job]:
     """Every job by its name, package by package."""
@@ -43,8 +50,7 @@ def all_jobs() -> dict[str, Job]:
     for name in JOB_PACKAGES:
         package = import_module(f"{__package__}.{name}")
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for function_name, job in inspect.getmembers(import_module(module.name), _is_job):
-                jobs[function_name.removeprefix("run_")] = job
+            jobs |= jobs_of(import_module(module.name))
     return jobs
 
 

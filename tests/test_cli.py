@@ -24,6 +24,16 @@ def test_options_are_typed_and_the_run_time_is_the_clock():
     assert datetime.now(UTC) - arguments.run_time < timedelta(minutes=5)
 
 
+def test_lists_and_groups_of_settings_are_options_too():
+    parse = build_parser().parse_args
+    selected = parse(
+        "star_build_selected --source in --models dim_city fact_trip --deliveries".split()
+    )
+    assert (selected.models, selected.deliveries) == (["dim_city", "fact_trip"], [])
+    build = parse("star_build --source in --last-day 2040-03-31".split())
+    assert (build.first_day, build.last_day) == (date(1990, 1, 1), date(2040, 3, 31))
+
+
 def test_built_warehouse_can_be_queried_and_tidied(spark, tiny_dir, target, capsys):
     main(["star_build", "--source", tiny_dir, "--target", target])
     main(["dim_city", "--source", tiny_dir, "--target", target, "--run-time", "2025-07-01 00:00"])
