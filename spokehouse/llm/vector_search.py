@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm import arrays
 from spokehouse.llm.metric_tree import LEAF_ENTRIES, Page, Search, build_tree
 from spokehouse.sources.scratch import materialize
 
