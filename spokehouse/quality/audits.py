@@ -13,20 +13,27 @@ from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.inputs import TRIPS, WEATHER
 from spokehouse.sources.scratch import materialize
 
+_DIGEST_BYTES = 32
+
 
 def _profile_of_type(rows: DataFrame, kind: str) -> DataFrame:
     """The counts of all columns of one type, by their ``position``."""
     cells = [f"{n}, `{name}`" for n, (name, its_kind) in enumerate(rows.dtypes) if its_kind == kind]
-    is_blank = F.trim("value") == "" if kind == "string" else F.lit(False)
+    value, is_blank = F.col("value"), F.lit(False)
+    if kind == "string":
+        # A long text is counted by its SHA-256, which is longer than any text counted as it is.
+        is_long = F.octet_length(value) >= _DIGEST_BYTES
+        is_blank = F.trim(value) == ""
+        value = F.when(is_long, F.unhex(F.sha2(value, 256))).otherwise(value.cast("binary"))
     return (
         rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, value)")
-        .groupBy("position", "value")
+        .groupBy("position", value.alias("value"), is_blank.alias("is_blank"))
         .count()
         .groupBy("position")
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
-            F.sum(F.when(is_blank, F.col("count"))).alias("blank_count"),
+            F.sum(F.when(F.col("is_blank"), F.col("count"))).alias("blank_count"),
             F.count("value").alias("distinct_count"),
         )
     )

@@ -15,8 +15,6 @@ from spokehouse.sources.scratch import materialize
 MAX_REPORT_AGE = timedelta(hours=3)
 MAX_BRIDGED_HOURS = 24
 
-_BIN_SECONDS = 300
-
 
 def _observations(reports: DataFrame, max_age_sec: int) -> DataFrame:
     """The weather of each reported instant, and the ``last_second`` for which it is the latest."""
@@ -47,19 +45,21 @@ def trips_weather_as_of(
 
     Reports of one instant are averaged, and count with their most severe condition.
 
-    Each observation is listed under the five-minute bins in which it is the latest, and a trip
-    looks only into the bin of its start. The clock bounds what a bin holds, and while the list
-    is small enough to broadcast, the trips are neither sorted nor shuffled.
+    Each observation is listed under the bins of time in which it is the latest, and a trip looks
+    only into the bin of its start. Bins are as long as an observation lasts on average, so they
+    hold about two, however dense the reports. While the list is small enough to broadcast, the
+    trips are neither sorted nor shuffled.
     """
     start, first, last = map(F.col, ("start_time", "time_num", "last_second"))
-    bins = F.sequence(F.floor(first / _BIN_SECONDS), F.floor(last / _BIN_SECONDS))
-    observations = _observations(reports, int(max_age.total_seconds()))
-    by_bin = Lookup(materialize(observations.withColumn("bin", F.explode(bins))), ["bin"])
+    observations = materialize(_observations(reports, int(max_age.total_seconds())))
+    bin_seconds = observations.agg(F.ceil(F.avg(last - first + 1))).first()[0] or 1
+    bins = F.sequence(F.floor(first / bin_seconds), F.floor(last / bin_seconds))
+    by_bin = Lookup(observations.withColumn("bin", F.explode(bins)), ["bin"])
 
     second = F.col("second")
     return by_bin.join(
         trips.select("bike_id", "row_num", start, epoch_seconds(start).alias("second")),
-        on=[F.floor(second / _BIN_SECONDS)],
+        on=[F.floor(second / bin_seconds)],
         where=second.between(first, last) & (start <= F.col("weather_time") + F.lit(max_age)),
     ).drop("second", "time_num", "last_second")
 
