@@ -1,12 +1,14 @@
 """Prefix sums in hash order, over groups of any size."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse import settings
 from spokehouse.operators.lookup import Lookup
+from spokehouse.operators.ordered import with_running_totals
 from spokehouse.sources.scratch import materialize
 
 _RANGES_PER_TASK = 4
@@ -17,7 +19,7 @@ class HashOrder:
 
     Hashes are uniform, so ranges of equal width hold about equally many rows and need no sampling.
     A group gets ranges in proportion to its share of all rows. The ranges are sorted side by side,
-    and only one total per range meets the other totals of its group.
+    and their totals are summed up block by block, so that no task sees even all of those.
 
     ``rows`` needs only those three columns. It is scanned a few times, so pass a stored frame.
     """
@@ -28,16 +30,18 @@ class HashOrder:
         shares = rows.groupBy("group").agg(F.ceil(F.count("*") / rows_per_range).alias("ranges"))
         self._shares = Lookup(materialize(shares), ["group"], match_nulls=True)
 
-        by_range = Window.partitionBy("group").orderBy("range")
-        self._carried = (
+        totals = (
             self._with_range(rows)
             .groupBy("group", "range")
             .agg(F.sum("weight").alias("weight"))
-            .select(
-                F.col("group").alias("carried_group"),
-                F.col("range").alias("carried_range"),
-                _weight_before(by_range).alias("carried"),
-            )
+            .withColumn("block", F.floor(F.col("range") / math.isqrt(ranges)))
+        )
+        self._carried = with_running_totals(
+            totals, {"so_far": "weight"}, group_by=["group"], slice_by=["block"], order_by=["range"]
+        ).select(
+            F.col("group").alias("carried_group"),
+            F.col("range").alias("carried_range"),
+            (F.col("so_far") - F.col("weight")).alias("carried"),
         )
 
     def with_offsets(self, rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
@@ -54,16 +58,11 @@ class HashOrder:
         ranged = self._with_range(rows)
         # There are a few ranges per task and at most one more per group.
         carried = F.broadcast(self._carried) if self._shares.is_broadcast else self._carried
-        return ranged.join(carried, same_range).select(
-            *rows.columns, (F.col("carried") + _weight_before(in_range)).alias("offset")
-        )
+        so_far = F.sum("weight").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+        offset = (F.col("carried") + so_far - F.col("weight")).alias("offset")
+        return ranged.join(carried, same_range).select(*rows.columns, offset)
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
         fraction = (F.shiftright("key", 32) + 2**31) / 2**32
         ranged = self._shares.join(rows, "inner")
         return ranged.withColumn("range", F.floor(fraction * F.col("ranges")))
-
-
-def _weight_before(order: WindowSpec) -> Column:
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("weight").over(so_far) - F.col("weight")
