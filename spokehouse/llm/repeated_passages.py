@@ -28,6 +28,7 @@ from spokehouse.llm.columns import (
     unpacked,
     utf8,
 )
+from spokehouse.llm.joins import with_summary
 from spokehouse.llm.minimizers import minimizer_runs
 from spokehouse.llm.shared_keys import batch_standing, with_shared_key
 from spokehouse.llm.suffix_arrays import longest_previous_factors
@@ -57,7 +58,7 @@ def _whole_copies(texts: DataFrame) -> DataFrame:
         .where(F.col("first") < F.col("last"))
     )
     is_first = (document == F.col("first")).alias("is_first")
-    copies = prints.join(shared, "print")
+    copies = with_summary(prints, shared, "print")
     return materialize(copies.select(*IDENTITY, "n_bytes", is_first))
 
 
