@@ -105,6 +105,6 @@ def run_trip_files_ingest(
     return ingest_lines(
         TRIP_LINES.read(spark, source_dir).where(_is_record()),
         parse_trip_lines,
-        warehouse.table("trip_lines_parsed", dated_by="load_ts"),
+        warehouse.table("trip_lines_parsed", dated_by="date(load_ts)"),
         warehouse.table("trip_lines_quarantine"),
     )

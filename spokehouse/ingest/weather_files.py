@@ -137,6 +137,6 @@ def run_weather_files_ingest(
     return ingest_lines(
         WEATHER_LINES.read(spark, source_dir).where(F.col("raw_record") != ""),
         parse_weather_lines,
-        warehouse.table("weather_lines_parsed", dated_by="load_ts"),
+        warehouse.table("weather_lines_parsed", dated_by="date(load_ts)"),
         warehouse.table("weather_lines_quarantine"),
     )

@@ -15,8 +15,14 @@ BUCKETS_PER_DAY = "spark.spokehouse.bucketsPerDay"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The greatest measured size at which a lookup table is copied to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))
+    """The greatest measured size at which a lookup table is copied to every executor.
+
+    The default is 128 MB, or less if the heap in which the copy is built is small.
+    """
+    configured = spark.conf.get(BROADCAST_BYTES, None)
+    if configured is not None:
+        return int(configured)
+    return min(128 * 1024 * 1024, spark._jvm.Runtime.getRuntime().maxMemory() // 16)
 
 
 def rows_per_task(spark: SparkSession) -> int:

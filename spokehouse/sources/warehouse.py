@@ -274,13 +274,14 @@ class Warehouse:
     ) -> Table:
         """A table by name. A writer may say by which date or key column to partition it.
 
-        Dated partitions are named yyyyMM or yyyyMMdd, and 0 for the rows without a date. Their
-        ``period`` is by default the one that the session sets.
+        ``dated_by`` is a column or SQL expression of type date. Its partitions are named yyyyMM or
+        yyyyMMdd, and 0 for the rows without a date. Their ``period`` defaults to the session's.
         """
         layout = IN_ONE_PIECE
         if dated_by:
             period = period or settings.partition_period(self.spark)
-            layout = Layout(_period_number(dated_by, period), dated_by if period == "day" else None)
+            is_daily_column = period == "day" and dated_by.isidentifier()
+            layout = Layout(_period_number(dated_by, period), dated_by if is_daily_column else None)
         elif hashed_by:
             layout = Layout(f"pmod(xxhash64({hashed_by}), {HASH_BUCKETS})")
         return Table(self.spark, f"{self.location}/{name}", layout)
