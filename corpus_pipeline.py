@@ -39,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, cut or drop documents so that each source gives exactly its budget of words."""
     weights = cyclic_weights(docs, jobs.SOURCE_WEIGHTS)
     mixed = mix_documents(docs, weights, epoch_column=None, **jobs.MIX)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    recounted = mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return recounted if "n_chars" in docs.columns else mixed
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ class LineModel(NamedTuple):
         after = np.roll(own, -1, axis=0) * ~is_last[:, None]
         return np.column_stack((own, before, after, is_first, is_last, np.ones(len(own))))
 
-    def judge(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         """The quality of each text, 0 for one without lines, and the marginal of each line."""
         good = Chains(lines.counts).marginals(self.inputs(lines) @ self.weights, self.coupling)
         text, share = _shares(lines)

@@ -43,7 +43,7 @@ def fit_quality_model(
 
     The model has some fifty weights, so it is fitted on a sample: the labelled documents in the
     order of a hash of their ids, up to ``max_documents`` of them and ``max_lines`` lines in all.
-    Only their line features reach the driver. Other labels are ignored, and an id with both labels
+    Only their line features are collected. Other labels are ignored, and an id with both labels
     counts as 0. With nothing to learn from, every text with a word scores 0.5.
     """
     drawn = F.xxhash64("doc_id")
@@ -82,13 +82,13 @@ def quality(model: LineModel, text: Column | str = "text") -> Column:
     """
 
     @F.arrow_udf("struct<score: double, lines: array<float>>")
-    def judge(texts: pa.Array) -> pa.Array:
-        judged = ((*model.judge(lines), lines.counts) for lines in _lines_by_slice(texts))
-        scores, good, counts = map(np.concatenate, zip(*judged))
+    def score(texts: pa.Array) -> pa.Array:
+        scored = ((*model.score(lines), lines.counts) for lines in _lines_by_slice(texts))
+        scores, good, counts = map(np.concatenate, zip(*scored))
         lines = arrays.list_array(arrays.bounds_of(counts), good.astype(np.float32))
         return pa.StructArray.from_arrays([scores, lines], ["score", "lines"])
 
-    return judge(text)
+    return score(text)
 
 
 def keep_good(documents: DataFrame, model: LineModel, min_score: float = 0.7) -> DataFrame:

@@ -130,7 +130,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator
         yield rest
 
 
-def _judged(snippets: pa.RecordBatch, length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+def _examined(snippets: pa.RecordBatch, length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """The repeated spans of snippets in corpus order and, with ``bytes``, those left undecided."""
 
     def spans(rows: np.ndarray, start: np.ndarray, end: np.ndarray, data=None) -> pa.RecordBatch:
@@ -181,7 +181,7 @@ def _judged(snippets: pa.RecordBatch, length: int, keep_first: bool) -> Iterator
 def _one_pass(
     pieces: DataFrame, number: int, length: int, keep_first: bool, array_bytes: int
 ) -> DataFrame:
-    """Judge the windows of ``pieces``; rows with ``bytes`` are the pieces of the next pass."""
+    """Examine the windows of ``pieces``; rows with ``bytes`` are the pieces of the next pass."""
     width = max([length // 3, length * 7 // 8, length][min(number, 2)], 1)
     part_bytes = max(array_bytes, _FEWEST_WINDOWS_PER_PART * length)
     runs = _shared_runs(pieces, length, width)
@@ -202,13 +202,13 @@ def _one_pass(
         .withColumn("place", place)
     )
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _whole_groups(batches, part_bytes):
             once_each = group.filter(arrays.changes(group["place"].to_numpy()))
-            yield pa.concat_batches(list(_judged(once_each, length, keep_first)))
+            yield pa.concat_batches(list(_examined(once_each, length, keep_first)))
 
     schema = f"{IDENTITY_SCHEMA}, start int, end int, bytes binary"
-    return materialize(gathered.mapInArrow(judge, schema))
+    return materialize(gathered.mapInArrow(examine, schema))
 
 
 def repeated_spans(
@@ -243,9 +243,9 @@ def repeated_spans(
         texts, "left_anti"
     )
     for number in count():
-        judged = _one_pass(pieces, number, min_length, keep_first, array_bytes)
-        found.append(judged.where(F.col("bytes").isNull()).drop("bytes"))
-        undecided = judged.where(F.col("bytes").isNotNull())
+        outcome = _one_pass(pieces, number, min_length, keep_first, array_bytes)
+        found.append(outcome.where(F.col("bytes").isNull()).drop("bytes"))
+        undecided = outcome.where(F.col("bytes").isNotNull())
         pieces = undecided.select(*IDENTITY, F.col("start").alias("offset"), "bytes")
         if pieces.isEmpty():
             break

@@ -2,7 +2,7 @@
 
 The vectors are dealt out by id to trees of bounded size, so that no cluster of equal vectors makes
 a large one, and each tree is stored as rows of pages. The queries are dealt out to blocks. Every
-block searches every tree, and the best k of each tree are merged. Nothing passes the driver.
+block searches every tree, and the best k of each tree are merged. Nothing is collected.
 """
 
 import numpy as np

@@ -76,9 +76,9 @@ def test_unseen_texts_are_told_apart_and_good_ones_keep_their_columns(spark, mod
 def test_score_is_the_length_weighted_mean_of_the_line_marginals(spark, model):
     draw = random.Random(2)
     lines = [line(draw, is_good) for is_good in [True] * 4 + [False] * 4]
-    judged = frame(spark, [(1, "\n".join(lines))]).select(quality(model)).first()[0]
-    assert judged.lines[1] > 0.8 and judged.lines[6] < 0.2
-    assert judged.score == pytest.approx(np.average(judged.lines, weights=list(map(len, lines))))
+    scored = frame(spark, [(1, "\n".join(lines))]).select(quality(model)).first()[0]
+    assert scored.lines[1] > 0.8 and scored.lines[6] < 0.2
+    assert scored.score == pytest.approx(np.average(scored.lines, weights=list(map(len, lines))))
 
 
 def test_odd_and_very_long_texts_get_a_score(spark, model):
@@ -93,7 +93,7 @@ def test_odd_and_very_long_texts_get_a_score(spark, model):
 def test_neither_great_length_nor_a_missing_full_stop_condemns_a_clean_text(model):
     draw = random.Random(3)
     texts = ["\n".join(line(draw, True) for _ in range(20_000)), prose(draw, 5000)]
-    assert min(model.judge(describe_lines(pa.array(texts)))[0]) >= MIN_QUALITY
+    assert min(model.score(describe_lines(pa.array(texts)))[0]) >= MIN_QUALITY
 
 
 def test_nothing_to_learn_from_gives_even_odds(spark):

@@ -37,13 +37,13 @@ def test_rank_file_gives_the_line_counts_of_another_library(spark):
             "byte_bpe_50k.tiktoken"
         ), rule="first"
     ).collect()
-    reference = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    library.encode_special_tokens = True
     assert len(rows) == len(texts)
     assert_extras_kept(rows)
     for row in rows:
         text, lines = row.text or "", row.tokens.sections
-        starts = np.array([a for a, _ in reference.encode(text, add_special_tokens=False).offsets])
+        starts = np.array([a for a, _ in library.encode(text, add_special_tokens=False).offsets])
         assert (row.tokens.n_tokens, row.tokens.n_outside) == (len(starts), 0)
         assert "".join(text[line.start : line.end] for line in lines) == text
         assert all(s.tokens == np.sum((s.start <= starts) & (starts < s.end)) for s in lines)
@@ -59,12 +59,12 @@ def test_very_long_runs_of_one_character(spark):
 def test_other_kinds_of_vocabulary_account_for_every_token(spark, name):
     path = tokenizer_path(name)
     if name.endswith(".json"):
-        reference = Tokenizer.from_file(path)
-        reference.encode_special_tokens = True
-        expected = [len(reference.encode(text or "", add_special_tokens=False)) for text in TEXTS]
+        library = Tokenizer.from_file(path)
+        library.encode_special_tokens = True
+        expected = [len(library.encode(text or "", add_special_tokens=False)) for text in TEXTS]
     else:
-        reference = sentencepiece.SentencePieceProcessor(model_file=path)
-        expected = [len(reference.encode(text or "")) for text in TEXTS]
+        library = sentencepiece.SentencePieceProcessor(model_file=path)
+        expected = [len(library.encode(text or "")) for text in TEXTS]
     rows = with_token_counts(frame(spark, enumerate(TEXTS)), path).orderBy("doc_id").collect()
     assert [row.tokens.n_tokens for row in rows] == expected
     assert [sum(line.tokens for line in row.tokens.sections) for row in rows] == expected
