@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.llm.joins import with_summary
 from spokehouse.sources.scratch import materialize
 
 
@@ -30,7 +31,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     )
     edges = materialize(edges.where(node != parent).distinct())
     while not _are_stars(edges):
-        raised = edges.join(_lowest_parents(edges), parent == F.col("of"), "left").select(
+        raised = with_summary(edges, _lowest_parents(edges), parent == F.col("of"), "left").select(
             node, F.coalesce(lowest, parent).alias("parent")
         )
         gathered = raised.join(_lowest_parents(raised), node == F.col("of")).select(

@@ -21,6 +21,7 @@ from spokehouse import settings
 from spokehouse.llm import arrays
 from spokehouse.llm.columns import WORD, fingerprint, packed, unpacked, utf8
 from spokehouse.llm.components import smallest_reachable
+from spokehouse.llm.joins import with_summary
 from spokehouse.llm.shared_keys import batch_standing, with_shared_key
 from spokehouse.llm.shingles import Sets, part_keys, shingle_sets
 from spokehouse.llm.signature_tree import TreeJoin
@@ -189,7 +190,7 @@ class JaccardJoin:
         cutting = Window.partitionBy("doc_id", F.col("key").bitwiseAND(1), "spare")
         commonest_first = F.dense_rank().over(cutting.orderBy(F.desc("holders"), "key"))
         rare = materialize(
-            shared.join(holders, "key")
+            with_summary(shared, holders, "key")
             .withColumn("place", commonest_first)
             .where(F.col("place") > F.col("spare"))
             .select("key", "doc_id", "size")
@@ -199,7 +200,7 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("anchor"), F.max("doc_id").alias("last"))
             .where(F.col("anchor") < F.col("last"))
         )
-        return materialize(rare.join(anchors.drop("last"), "key"))
+        return materialize(with_summary(rare, anchors.drop("last"), "key"))
 
     def _homes(self, documents: DataFrame, family: str = "family") -> DataFrame:
         """Each ``doc_id`` with its ``home``: its family, or a random part of a large one."""
@@ -207,7 +208,7 @@ class JaccardJoin:
             F.ceil(F.sum("weight") / self._tile_weight).alias("parts")
         )
         part = F.pmod(F.xxhash64(F.lit(family), "doc_id"), F.col("parts"))
-        return documents.join(parts, family).select(
+        return with_summary(documents, parts, family).select(
             "doc_id", F.xxhash64(family, part).alias("home")
         )
 
@@ -243,7 +244,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last_id"))
         .where(F.col("original_id") < F.col("last_id"))
     )
-    later = prints.join(originals, "print").where(F.col("doc_id") > F.col("original_id"))
+    later = with_summary(prints, originals, "print").where(F.col("doc_id") > F.col("original_id"))
     return materialize(later.select("doc_id", "text_hash", "original_id"))
 
 
@@ -259,7 +260,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
         )
     )
     is_stray = (F.col("label") != F.col("commonest")).alias("is_stray")
-    return members.join(keys.where("is_open"), "key").select(*members.columns, is_stray)
+    return with_summary(members, keys.where("is_open"), "key").select(*members.columns, is_stray)
 
 
 def _facing_seats(left: DataFrame, right: DataFrame) -> DataFrame:
