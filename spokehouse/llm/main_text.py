@@ -129,9 +129,8 @@ class _ScoredPage:
 
         points: dict[Element, float] = defaultdict(float)
         for text, element in _blocks(run for run in page.runs if run.element not in self._clutter):
-            earned = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(
-                map(text.count, _COMMAS)
-            )
+            for_length = min(len(text) / 25, 1) + min(len(text) / 100, 3)
+            earned = for_length + sum(map(text.count, _COMMAS))
             ancestor = holder[element]
             for share in _ANCESTOR_SHARES:
                 if ancestor:
@@ -158,9 +157,8 @@ class _ScoredPage:
                 is_kept = element.parent in kept
             if is_kept and element not in self._clutter and not self._is_link_list(element):
                 kept.add(element)
-        return "\n".join(
-            text for text, _ in _blocks(r for r in self._page.runs if r.element in kept)
-        )
+        runs = (run for run in self._page.runs if run.element in kept)
+        return "\n".join(text for text, _ in _blocks(runs))
 
     def _widened(self, best: Element) -> Element:
         """The article around the best element, or else its outermost wrapper that adds no text."""
@@ -206,9 +204,8 @@ class _ScoredPage:
         return self._characters[element.last] - self._characters[element.first]
 
     def _link_density(self, element: Element) -> float:
-        return (self._linked[element.last] - self._linked[element.first]) / max(
-            self._size(element), 1
-        )
+        linked = self._linked[element.last] - self._linked[element.first]
+        return linked / max(self._size(element), 1)
 
 
 def extract_main_text(source: str | None) -> str:
@@ -225,8 +222,7 @@ def main_text(html: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array(
-            (extract_main_text(page.as_py()) for page in pages), pa.string(), size=len(pages)
-        )
+        texts = (extract_main_text(page.as_py()) for page in pages)
+        return pa.array(texts, pa.string(), size=len(pages))
 
     return extract(html)

@@ -4,8 +4,8 @@ An entry of a page routes to a ball of vectors: it stores the ball's centre, its
 its distance from the centre of its own page. Leaf entries are the vectors themselves.
 
 Inner products are no metric. Each vector therefore gets one more coordinate that brings all of a
-tree to the same length M, and queries get a zero there. Then ``distance² = |query|² + M² - 2
-score``, so the nearest vectors are those with the highest scores.
+tree to the same length M, and queries get a zero there. The nearest vectors are then those with the
+highest scores, since ``distance² = |query|² + M² - 2 * score``.
 """
 
 import heapq

@@ -31,7 +31,8 @@ def source_targets(
     The sources share ``total_share`` times all sizes. No target exceeds ``max_epochs`` times its
     source's size; the excess is shared again by weight. Sources reach their limit in the order of
     limit per weight, so the outcome has a closed form: suppose that the first k are full, divide
-    the rest by the remaining weight, and take the highest such level over all k.
+    the rest by the remaining weight, and take the highest such level over all k. The windows see
+    one row per source.
     """
     sources = (
         sizes.groupBy("source")
@@ -54,9 +55,8 @@ def source_targets(
 
     words_left = without_earlier(F.sum("source_size").over(every) * float(total_share), limit)
     weight_left = without_earlier(F.sum(weight).over(every), weight)
-    levelled = sources.withColumn(
-        "level", F.when(weight > 0, F.try_divide(words_left, weight_left))
-    )
+    level_from_here = F.when(weight > 0, F.try_divide(words_left, weight_left))
+    levelled = sources.withColumn("level", level_from_here)
     level = F.coalesce(F.max("level").over(every), F.lit(0.0))
     return levelled.select("source", "source_size", F.least(limit, level * weight).alias("target"))
 
@@ -97,9 +97,8 @@ def plan_mix(
     planned = (
         Lookup(targets, ["source"], match_nulls=True)
         .join(ordered, "inner", skew_from=sizes)
-        .withColumns(
-            {"epochs": F.call_function("div", budget, pass_size), "cut": budget % pass_size}
-        )
+        .withColumn("epochs", F.call_function("div", budget, pass_size))
+        .withColumn("cut", budget % pass_size)
     )
     in_last_pass = F.greatest(F.lit(0), F.least("size", F.col("cut") - F.col("offset")))
     taken = (F.col("epochs") * F.col("size") + in_last_pass).alias("taken")

@@ -93,9 +93,8 @@ class JaccardJoin:
         )
         total = self._families.agg(F.sum("weight")).first()[0] or 0
         even_share = total // settings.shuffle_partitions(documents.sparkSession)
-        self._tile_weight = max(
-            min(even_share, tile_shingles), tile_shingles // _SMALLEST_TILE_SHARE, 1
-        )
+        smallest = max(tile_shingles // _SMALLEST_TILE_SHARE, 1)
+        self._tile_weight = max(min(even_share, tile_shingles), smallest)
 
     def pairs(self) -> DataFrame:
         """Every link between different texts: ``doc_id`` < ``other_id``, and their ``similarity``.
@@ -182,10 +181,8 @@ class JaccardJoin:
                     }
                 )
 
-        keys = texts.mapInArrow(
-            keys_of, "key long, doc_id long, size int, spare int, standing byte"
-        )
-        shared = materialize(with_shared_key(keys, F.col("doc_id")))
+        schema = "key long, doc_id long, size int, spare int, standing byte"
+        shared = materialize(with_shared_key(texts.mapInArrow(keys_of, schema), F.col("doc_id")))
         holders = shared.groupBy("key").agg(F.count("*").alias("holders"))
         cutting = Window.partitionBy("doc_id", F.col("key").bitwiseAND(1), "spare")
         commonest_first = F.dense_rank().over(cutting.orderBy(F.desc("holders"), "key"))
@@ -208,16 +205,14 @@ class JaccardJoin:
             F.ceil(F.sum("weight") / self._tile_weight).alias("parts")
         )
         part = F.pmod(F.xxhash64(F.lit(family), "doc_id"), F.col("parts"))
-        return with_summary(documents, parts, family).select(
-            "doc_id", F.xxhash64(family, part).alias("home")
-        )
+        home = F.xxhash64(family, part).alias("home")
+        return with_summary(documents, parts, family).select("doc_id", home)
 
     def _tiles(self, seats: DataFrame) -> GroupedData:
         seated = Lookup(materialize(seats), ["doc_id"]).join(self._texts, "inner")
         tasks = settings.shuffle_partitions(seats.sparkSession)
-        return seated.repartition(tasks, "left_home", "right_home").groupBy(
-            "left_home", "right_home"
-        )
+        tile = "left_home", "right_home"
+        return seated.repartition(tasks, *tile).groupBy(*tile)
 
     def _spanning_links(self, seats: DataFrame) -> DataFrame:
         """Enough links between labels to connect all that the links within each tile connect."""

@@ -4,7 +4,8 @@ A window is a string of ``min_length`` bytes. Rather than sort all suffixes of t
 brings together those that can start with the same window: the ones with the same minimizer. A
 minimizer that occurs once rules its windows out, which spares most of the text any shuffle. For the
 others the bytes are gathered, and a suffix array gives each window its longest previous factor. The
-hashes only route the bytes; every match is decided on the bytes themselves.
+minimizers only route the bytes; matches are decided on the bytes themselves. Identical documents
+are set aside beforehand by their SHA-256.
 
 A minimizer with too many occurrences is split into parts. Each part removes its own later copies
 and hands its first copies to another pass with wider, and so rarer, minimizers.
@@ -90,9 +91,7 @@ def _slices(data: Column, starts: Column, ends: Column) -> Column:
 
     # Each reading of a binary column copies it, so it is read once, into a lambda's variable.
     def cut(whole: Column) -> Column:
-        return F.zip_with(
-            starts, ends, lambda start, end: F.substring(whole, start + 1, end - start)
-        )
+        return F.zip_with(starts, ends, lambda at, end: F.substring(whole, at + 1, end - at))
 
     return F.transform(F.array(data), cut)[0]
 
@@ -140,9 +139,7 @@ def _examined(snippets: pa.RecordBatch, length: int, keep_first: bool) -> Iterat
                 **{name: snippets[name].take(rows) for name in IDENTITY},
                 "start": (offset + start).astype(np.int32),
                 "end": (offset + end).astype(np.int32),
-                "bytes": pa.nulls(len(rows), pa.binary()) if data is None else data.cast(
-                    pa.binary()
-                ),
+                "bytes": (pa.nulls(len(rows)) if data is None else data).cast(pa.binary()),
             }
         )
 
@@ -172,9 +169,8 @@ def _examined(snippets: pa.RecordBatch, length: int, keep_first: bool) -> Iterat
 
     if snippets["part"][0].as_py() > 0:
         owner, start, end = stretches(is_window & ~is_later)
-        kept = arrays.byte_strings(
-            data[arrays.ranges(start, end - start)], arrays.bounds_of(end - start)
-        )
+        sizes = end - start
+        kept = arrays.byte_strings(data[arrays.ranges(start, sizes)], arrays.bounds_of(sizes))
         yield spans(first_rows[owner], start - bounds[owner], end - bounds[owner], kept)
 
 
@@ -235,13 +231,10 @@ def repeated_spans(
     copies = _whole_copies(texts)
     later_copies = copies.where(~F.col("is_first"))
     removed_copies = later_copies if keep_first else copies
-    found = [
-        removed_copies.select(*IDENTITY, F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
-    ]
+    found = [removed_copies.selectExpr(*IDENTITY, "0 AS start", "n_bytes AS end")]
 
-    pieces = Lookup(later_copies.select(*IDENTITY), IDENTITY, match_nulls=True).join(
-        texts, "left_anti"
-    )
+    left_out = Lookup(later_copies.select(*IDENTITY), IDENTITY, match_nulls=True)
+    pieces = left_out.join(texts, "left_anti")
     for number in count():
         outcome = _one_pass(pieces, number, min_length, keep_first, array_bytes)
         found.append(outcome.where(F.col("bytes").isNull()).drop("bytes"))
@@ -286,9 +279,8 @@ def remove_repeats(
     spans = repeated_spans(
         documents, min_length=min_length, keep_first=keep_first, array_bytes=array_bytes
     )
-    rows = Lookup(materialize(spans), IDENTITY, match_nulls=True).join(
-        packed(documents, *identity())
-    )
+    spans_of = Lookup(materialize(spans), IDENTITY, match_nulls=True)
+    rows = spans_of.join(packed(documents, *identity()))
     removed = F.coalesce("spans", F.array())
     kept = _without_spans(F.col("bytes"), removed)
     return unpacked(

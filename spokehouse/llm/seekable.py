@@ -1,7 +1,6 @@
 """The seekable Zstandard format: independent frames, then a table of their sizes.
 
-The table is itself a skippable frame, so any Zstandard reader can still read the file from the
-start.
+The table is itself a skippable frame, so any Zstandard reader can still read the whole file.
 """
 
 import struct
@@ -45,9 +44,8 @@ class SeekableWriter:
     def finish(self) -> None:
         """Write the last frame and the seek table."""
         self._end_frame()
-        table = b"".join(self._entries) + struct.pack(
-            _FOOTER, len(self._entries), 0, _SEEKABLE_MAGIC
-        )
+        footer = struct.pack(_FOOTER, len(self._entries), 0, _SEEKABLE_MAGIC)
+        table = b"".join(self._entries) + footer
         self._sink.write(struct.pack(_FRAME_HEADER, _SKIPPABLE_MAGIC, len(table)) + table)
 
     def _end_frame(self) -> None:
@@ -66,9 +64,8 @@ class SeekableReader:
         self._source = source
         self._decompressor = zstandard.ZstdDecompressor()
         footer_at = source.seek(0, 2) - struct.calcsize(_FOOTER)
-        frames, flags, magic = struct.unpack(
-            _FOOTER, self._read(footer_at, struct.calcsize(_FOOTER))
-        )
+        footer = self._read(footer_at, struct.calcsize(_FOOTER))
+        frames, flags, magic = struct.unpack(_FOOTER, footer)
         if magic != _SEEKABLE_MAGIC:
             raise DamagedArchive("the file does not end with a seek table")
         entry = _ENTRY + "4x" * bool(flags & _HAS_CHECKSUMS)
@@ -80,10 +77,9 @@ class SeekableReader:
     def frame(self, number: int) -> bytes:
         """The original bytes of one frame."""
         start, end = self._starts[number : number + 2]
+        compressed = self._read(start, end - start)
         try:
-            return self._decompressor.decompress(
-                self._read(start, end - start), self._sizes[number]
-            )
+            return self._decompressor.decompress(compressed, self._sizes[number])
         except zstandard.ZstdError as error:
             raise DamagedArchive(f"frame {number}: {error}") from error
 

@@ -40,19 +40,22 @@ class Cell(NamedTuple):
         return self.first == self.last
 
 
+def _array_of(numbers: Sequence[int]) -> Column:
+    """A constant array, sent as one text rather than number by number."""
+    return F.from_json(F.lit(str(list(numbers))), "array<long>")
+
+
 def _count_up_to(bounds: Sequence[int], value: Column) -> Column:
     """How many of the sorted ``bounds`` are at most ``value``, by bisection."""
     if not bounds:
         return F.lit(0)
-    table = F.from_json(F.lit(str(list(bounds))), "array<long>")
+    table = _array_of(bounds)
     steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.try_element_at(table, at + step) <= value, at + step).otherwise(
-            at
-        ),
-    )
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(table, at + step) <= value, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _split(sizes: DataFrame, cells: Sequence[Cell], cells_per_pass: int) -> list[Cell]:
@@ -61,8 +64,8 @@ def _split(sizes: DataFrame, cells: Sequence[Cell], cells_per_pass: int) -> list
     shifts = [max((cell.last - cell.first).bit_length() - bits, 0) for cell in cells]
     unit = F.col("unit")
     number = _count_up_to([cell.first for cell in cells], unit) - 1
-    lasts = F.from_json(F.lit(str([cell.last for cell in cells])), "array<long>")
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<int>"), "cell")
+    lasts = _array_of([cell.last for cell in cells])
+    shift = F.get(_array_of(shifts), "cell").cast("int")
     finer = (
         sizes.withColumn("cell", number)
         .where(unit <= F.get(lasts, "cell"))
@@ -164,9 +167,8 @@ def assign_shards(
         F.xxhash64(order).alias("key"),
     )
     sizes = materialize(keyed.drop("row"))
-    placing = {
-        "group": _count_up_to(minimax_cuts(sizes, shards), F.col("unit")), "weight": F.lit(1)
-    }
+    shard = _count_up_to(minimax_cuts(sizes, shards), F.col("unit"))
+    placing = {"group": shard, "weight": F.lit(1)}
     slots = HashOrder(sizes.withColumns(placing))
     placed = slots.with_offsets(keyed.withColumns(placing), ties=["unit", "size"])
     return unpacked(placed, shard=F.col("group"), slot=F.col("offset"))

@@ -136,9 +136,8 @@ class TreeJoin:
             possible = self._reaches(overlap, ours.smallest[left], theirs.smallest[right])
             left, right = left[possible], right[possible]
             if height == 0:
-                yield from zip(
-                    self._left.members[left].tolist(), self._right.members[right].tolist()
-                )
+                ones, others = self._left.members[left], self._right.members[right]
+                yield from zip(ones.tolist(), others.tolist())
                 continue
             left = (left[:, None] * FANOUT + left_child).ravel()
             right = (right[:, None] * FANOUT + right_child).ravel()

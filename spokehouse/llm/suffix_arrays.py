@@ -69,9 +69,8 @@ def _previous_smaller(
     moving = np.flatnonzero(common >= shortest)
     while len(moving := moving[positions[pointer[moving]] > positions[moving]]):
         passed = pointer[moving]
-        common[moving], pointer[moving] = np.minimum(
-            common[moving], common[passed]
-        ), pointer[passed]
+        common[moving] = np.minimum(common[moving], common[passed])
+        pointer[moving] = pointer[passed]
         moving = moving[common[moving] >= shortest]
     return np.where(common >= shortest, common, 0), positions[pointer]
 

@@ -111,13 +111,10 @@ def allocate(
     counts = np.zeros(len(starts))
     counts[filled] = last - first
 
-    crossing = {
-        t for at in np.flatnonzero(last[:-1] > first[1:]) for t in range(first[at + 1], last[at])
-    }
+    shares_with_next = np.flatnonzero(last[:-1] > first[1:])
+    crossing = {token for at in shares_with_next for token in range(first[at + 1], last[at])}
     for token in crossing:
-        sharing = filled[
-            np.searchsorted(last, token, "right") : np.searchsorted(first, token, "right")
-        ]
+        sharing = filled[last.searchsorted(token, "right") : first.searchsorted(token, "right")]
         overlap = np.minimum(ends[sharing], token_ends[token])
         overlap -= np.maximum(starts[sharing], token_starts[token])
         counts[sharing] -= 1
@@ -147,9 +144,10 @@ def _counted(inputs: pa.StructArray, encode: Encoder, rule: str) -> pa.StructArr
     totals, names, spans = [], [], [np.zeros((3, 0))]
     for row, value in enumerate(pc.fill_null(inputs.field("text"), "")):
         text = value.as_py()
-        labels, starts, ends = _lines(text) if given is None else _disjoint(
-            given[row].as_py(), len(text)
-        )
+        if given is None:
+            labels, starts, ends = _lines(text)
+        else:
+            labels, starts, ends = _disjoint(given[row].as_py(), len(text))
         tokens = encode(text)
         counts, crossing, outside = allocate(tokens, starts, ends, rule)
         totals.append((len(tokens[0]), crossing, outside, len(labels)))

@@ -18,6 +18,7 @@ from spokehouse.sources.scratch import materialize
 TREE_COMPONENTS = 2_000_000
 BLOCK_COMPONENTS = 1_000_000
 _QUERIES_AT_ONCE = 1024
+_MOST_TASKS = 200_000
 
 _PAGE_SCHEMA = (
     "tree int, page int, is_leaf boolean, refs array<long>, points array<double>,"
@@ -139,9 +140,8 @@ def top_k(
 
     def by_cell(rows: DataFrame) -> GroupedData:
         # A cell is little data and much work, so the cells must not be coalesced by their size.
-        return rows.repartition(min(trees * blocks, 1 << 20), "tree", "block").groupBy(
-            "tree", "block"
-        )
+        tasks = min(trees * blocks, _MOST_TASKS)
+        return rows.repartition(tasks, "tree", "block").groupBy("tree", "block")
 
     distinct = usable.groupBy("id").agg(F.min("vector").alias("vector"))
     asked = distinct.withColumn("block", _dealt(blocks)).withColumn("tree", every(trees))

@@ -64,9 +64,8 @@ def parse(data: bytes, start: int = 0) -> tuple[Record, int]:
 
     digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
     if fields["warc-type"] == "revisit":
-        refers_to, size, payload = fields["warc-refers-to"][1:-1], int(
-            http_header.split()[-1]
-        ), None
+        refers_to, payload = fields["warc-refers-to"][1:-1], None
+        size = int(http_header.split()[-1])
     elif hashlib.sha1(payload).hexdigest() == digest:
         refers_to, size = None, len(payload)
     else:

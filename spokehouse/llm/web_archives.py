@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokehouse import settings
 from spokehouse.llm.columns import fingerprint, utf8
+from spokehouse.llm.joins import with_summary
 from spokehouse.llm.seekable import SeekableReader, SeekableWriter
 from spokehouse.llm.warc_records import Record, parse, parse_all, serialize
 from spokehouse.operators.lookup import Lookup
@@ -56,9 +57,8 @@ _BATCH_BYTES = 4 << 20
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first in range(0, len(batch), _BATCH_ROWS):
-            yield from zip(
-                *(column.to_pylist() for column in batch.slice(first, _BATCH_ROWS).columns)
-            )
+            columns = batch.slice(first, _BATCH_ROWS).columns
+            yield from zip(*(column.to_pylist() for column in columns))
 
 
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -179,9 +179,8 @@ class WebArchive:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
             for (name,) in _rows(batches):
                 with _open_bundle(folder, name) as source:
-                    for record in chain.from_iterable(
-                        map(parse_all, SeekableReader(source).frames())
-                    ):
+                    frames = SeekableReader(source).frames()
+                    for record in chain.from_iterable(map(parse_all, frames)):
                         yield record if with_payloads else record._replace(payload=None)
 
         bundles = self.index().select("bundle").distinct()
@@ -229,8 +228,7 @@ class WebArchive:
             "payload_digest",
         ).distinct()
         revisits = records.where(is_revisit).drop("payload_bytes", "payload_digest")
-        # Rebalancing leaves the join its own exchanges, so that Spark can split a hot response.
-        resolved = revisits.join(targets.hint("rebalance"), "refers_to_record", "left")
+        resolved = with_summary(revisits, targets, "refers_to_record", "left")
         record_type = F.when(is_revisit, "revisit").otherwise("response").alias("record_type")
         return responses.unionByName(resolved, allowMissingColumns=True).select(
             "page_id",
@@ -245,13 +243,12 @@ class WebArchive:
     def pages(self) -> DataFrame:
         """The ``page_id``, ``url`` and ``html`` that were written; null html comes back empty."""
         revisited = self.index().select(F.col("refers_to_record").alias("record_id")).distinct()
-        originals = self.fetch(revisited).dropDuplicates(["record_id"]).select(
-            "record_id", "payload"
-        )
+        originals = self.fetch(revisited).select("record_id", "payload").distinct()
         restored = Lookup(materialize(originals), ["record_id"]).join(
-            self.records(), on=[
-                F.col("refers_to_record")
-            ], prefix="original_", skew_from=self.index()
+            self.records(),
+            on=[F.col("refers_to_record")],
+            prefix="original_",
+            skew_from=self.index(),
         )
         html = F.coalesce("payload", "original_payload").cast("string")
         return restored.select("page_id", "url", html.alias("html"))
