@@ -152,9 +152,11 @@ class JaccardJoin:
         labels = homes.join(stars, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "home", F.coalesce("parent", "doc_id").alias("label")
         )
-        pending = materialize(
-            _unsettled(self._members.select("key", "doc_id").join(labels, "doc_id"))
-        )
+        members = self._members.select("key", "doc_id").join(labels, "doc_id")
+        pending = materialize(_unsettled(members))
+        if not pending.isEmpty():
+            hopeful = pending.join(self._too_individual(pending), "doc_id", "left_anti")
+            pending = materialize(_unsettled(materialize(hopeful.drop("is_stray"))))
         links = stars.union(self.copies)
         if not pending.isEmpty():
             strays = pending.where("is_stray").drop("home")
@@ -199,6 +201,51 @@ class JaccardJoin:
         )
         return materialize(with_summary(rare, anchors.drop("last"), "key"))
 
+    def _too_individual(self, documents: DataFrame) -> DataFrame:
+        """Those ``doc_id`` with too many shingles of their own to link with any of the others.
+
+        Part keys are too coarse to tell short texts apart that share much boilerplate. Counting
+        shingles does, and so keeps such a crowd from being compared tile by tile.
+        """
+        words, threshold = self._words, self._threshold
+
+        def holders_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in arrays.bounded_slices(batches, "text"):
+                sets = shingle_sets(batch["text"], words)
+                tokens, at, holders = np.unique(sets.tokens, return_index=True, return_counts=True)
+                # Each text also gets one token that is surely its own, so that it has a count.
+                rows = np.arange(len(batch))
+                owner = pa.array(
+                    np.append(arrays.owners(sets.sizes())[at], rows),
+                    mask=np.append(holders > 1, rows < 0),
+                )
+                yield pa.record_batch(
+                    {
+                        "token": np.append(tokens.view(np.int64), batch["mark"].to_numpy()),
+                        "mark": batch["mark"].take(owner).fill_null(0),
+                        "doc_id": batch["doc_id"].take(owner),
+                        "size": pa.array(sets.sizes()).take(owner),
+                    }
+                )
+
+        chosen = Lookup(materialize(documents.select("doc_id").distinct()), ["doc_id"])
+        described, size = ("mark", "doc_id", "size"), F.max("size")
+        shareable = size - (F.count("*") - 1)
+        falls_short = shareable * threshold.denominator < size * threshold.numerator
+        return (
+            chosen.join(self._texts, "left_semi")
+            .withColumn("mark", F.xxhash64("doc_id", "text"))
+            .mapInArrow(holders_of, "token long, mark long, doc_id long, size long")
+            .groupBy("token")
+            .agg(F.min("mark").alias("least"), *(F.max(name).alias(name) for name in described))
+            .where((F.col("least") == F.col("mark")) & F.col("doc_id").isNotNull())
+            .groupBy("doc_id", "mark")
+            .agg(falls_short.alias("falls_short"))
+            .groupBy("doc_id")
+            .agg(F.every("falls_short").alias("falls_short"))
+            .where("falls_short")
+        )
+
     def _homes(self, documents: DataFrame, family: str = "family") -> DataFrame:
         """Each ``doc_id`` with its ``home``: its family, or a random part of a large one."""
         parts = documents.groupBy(family).agg(

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from spokehouse.llm import near_duplicates
 from spokehouse.llm.components import smallest_reachable
 from spokehouse.llm.near_duplicates import (
     JaccardJoin,
@@ -106,6 +107,16 @@ def test_join_loses_no_link_however_small_the_tiles(spark, n, threshold, tile):
     assert sorted(join.pairs().collect()) == sorted(between)
 
 
+def test_crowds_of_near_copies_or_of_boilerplate_need_no_pairs_of_tiles(spark, monkeypatch):
+    draw = random.Random(4)
+    hot, footer = prose(draw, 300), prose(draw, 60)
+    texts = [f"{hot} copy{n}" for n in range(600)]
+    texts += [f"{prose(draw, 16)} {footer}" for _ in range(600)]
+    monkeypatch.delattr(near_duplicates, "_facing_seats")
+    join = JaccardJoin(frame(spark, enumerate(texts)), tile_shingles=20_000)
+    assert dict(join.components().collect()) == dict.fromkeys(range(1, 600), 0)
+
+
 def test_threshold_is_inclusive_and_odd_rows_stand_alone(spark, as_if_large):
     long = prose(random.Random(1), 30_000)
     twelve = " ".join("abcdefghijkl")
