@@ -27,9 +27,8 @@ def expected(text, items, window, slop):
             for start in (at for at, word in enumerate(words) if word == phrase[0]):
                 for end in range(start + n, min(start + n + slop, len(words)) + 1):
                     span = words[start:end]
-                    if holds(span, phrase) and not holds(span[1:], phrase) | holds(
-                        span[:-1], phrase
-                    ):
+                    is_loose = holds(span[1:], phrase) or holds(span[:-1], phrase)
+                    if holds(span, phrase) and not is_loose:
                         hit |= {*range(start, end)}
                         found |= {item_id} - {None}
     return len(words), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(words)

@@ -59,9 +59,8 @@ def test_plan_takes_exactly_each_budget_in_one_order(spark, rows, request, large
     weights = cyclic_weights(documents, (5, 2, 1))
     plan = plan_mix(documents, weights, **MIX).collect()
 
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter(
-        (r[0], len(words_of(r[1]))) for r in rows
-    )
+    counted = [(doc_id, len(words_of(text))) for doc_id, text, _ in rows]
+    assert Counter((r.doc_id, r.size) for r in plan) == Counter(counted)
     sizes = {source: sum(r.size for r in plan if r.source == source) for _, _, source in rows}
     for source, target in reshared(
         sizes, dict(weights.collect()), 1.5 * sum(sizes.values())

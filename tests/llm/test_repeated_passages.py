@@ -79,9 +79,8 @@ def test_removal_equals_brute_force_also_when_common_passages_are_split(
         documents, min_length=length, keep_first=keep_first, array_bytes=array_bytes
     )
     rows = sorted(cleaned.collect(), key=lambda row: row.doc_id)
-    assert [(r.removed, bytes(r.kept_bytes)) for r in rows] == list(
-        remaining(texts, length, keep_first)
-    )
+    expected = list(remaining(texts, length, keep_first))
+    assert [(row.removed, bytes(row.kept_bytes)) for row in rows] == expected
     assert all(row.kept_text == row.kept_bytes.decode(errors="replace") for row in rows)
     assert_extras_kept(rows)
 

@@ -32,11 +32,9 @@ def test_rules_for_tokens_that_cross_boundaries(rule, counts):
 
 def test_rank_file_gives_the_line_counts_of_another_library(spark):
     texts = [*TEXTS, "\n".join(prose(random.Random(n), 300) for n in range(100))]
-    rows = with_token_counts(
-        frame(spark, [(None, text) for text in texts]), tokenizer_path(
-            "byte_bpe_50k.tiktoken"
-        ), rule="first"
-    ).collect()
+    documents = frame(spark, [(None, text) for text in texts])
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    rows = with_token_counts(documents, ranks, rule="first").collect()
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     library.encode_special_tokens = True
     assert len(rows) == len(texts)
