@@ -47,9 +47,8 @@ def _typed(text: Column, field: StructField) -> Column:
 def _unquoted(written: Column) -> Column:
     """The text of a field; null if it is empty."""
     inside = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit('""'), F.lit('"'))
-    return F.when(written.isin("", '""'), None).when(written.startswith('"'), inside).otherwise(
-        written
-    )
+    text = F.when(written.startswith('"'), inside).otherwise(written)
+    return F.when(~written.isin("", '""'), text)
 
 
 def _is_record() -> Column:

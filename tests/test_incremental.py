@@ -112,10 +112,9 @@ def test_delivery_diff_foretells_what_the_upsert_loads(spark, tmp_path):
     source_dir = write_sources(tmp_path, trips_clean=stored, trips_delta=[row for row, _ in cases])
     diff = run_trips_delivery_diff(spark, source_dir).select("row_num", "load_ts", "change")
     assert_same_rows(diff, [(row["row_num"], row["load_ts"], kind) for row, kind in cases])
+    loaded = run_fact_trip_upsert(spark, source_dir).where("origin = 'delta'")
     assert_same_rows(
-        run_fact_trip_upsert(spark, source_dir).where("origin = 'delta'")[
-            "row_num", "src_load_ts_utc"
-        ],
+        loaded.select("row_num", "src_load_ts_utc"),
         diff.where("change IN ('new', 'resent', 'corrected', 'moved')").drop("change"),
     )
 

@@ -54,11 +54,8 @@ def test_lines_reach_the_facts_once_across_stops_and_resends(spark, tmp_path, ta
     deliver(source_dir, TRIP_LINES, lines(trip_line(2), file_name="again"))
     deliver(source_dir, WEATHER_LINES, lines(REPORT_LINE, file_name="again"))
     daily = run_star_load_landed(spark, source_dir, target)
-    assert_same_rows(
-        daily.select("trip_date", "trip_count", "fact_trip_rows"), [
-            (DAY, 1, 1), (NEXT_DAY, 1, 1)
-        ] * 2
-    )
+    counts = daily.select("trip_date", "trip_count", "fact_trip_rows")
+    assert_same_rows(counts, [(DAY, 1, 1), (NEXT_DAY, 1, 1)] * 2)
     assert sorted(fact.read().inputFiles()) == sorted(files)
     assert_equals_a_full_build(spark, target)
 

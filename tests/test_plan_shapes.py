@@ -33,9 +33,7 @@ SINGLE_SCAN_JOBS = [
     "approx_duration_quantiles",
 ]
 SINGLE_SCAN_PLANS = {name: all_jobs()[name] for name in SINGLE_SCAN_JOBS} | {
-    "corridor_trips": lambda spark, source_dir: corridor_trips(
-        read_admitted_trips(spark, source_dir)
-    )
+    "corridor_trips": lambda spark, folder: corridor_trips(read_admitted_trips(spark, folder))
 }
 
 
