@@ -93,4 +93,12 @@ def part_keys(sets: Sets, threshold: Fraction) -> PartKeys:
     keys = arrays.scrambled(arrays.ranges((size_class + 1) << 32, parts).view(np.uint64))
     np.add.at(keys, part_bounds[cutting] + part, tokens)
     keys = (keys.view(np.int64) & ~1) | np.repeat(size_class & 1, parts)
-    return PartKeys(np.repeat(owner, parts), keys, np.repeat(parts - differing - 1, parts))
+
+    # Empty parts come last in the order of keys, so the spare ones among them are left out at once.
+    spare = parts - differing - 1
+    is_empty = np.bincount(part_bounds[cutting] + part, minlength=len(keys)) == 0
+    empty_before = arrays.bounds_of(is_empty)
+    empty_from_here = np.repeat(empty_before[part_bounds[1:]], parts) - empty_before[:-1]
+    kept = ~is_empty | (empty_from_here > np.repeat(spare, parts))
+    spare = np.maximum(spare - np.diff(empty_before[part_bounds]), 0)
+    return PartKeys(np.repeat(owner, parts)[kept], keys[kept], np.repeat(spare, parts)[kept])

@@ -1,6 +1,7 @@
 """The Jaccard join and its components, against brute force."""
 
 import random
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from spokehouse.llm.near_duplicates import (
     shingle_count,
     with_components,
 )
-from spokehouse.llm.shingles import shingle_sets
+from spokehouse.llm.shingles import part_keys, shingle_sets
 from spokehouse.llm.signature_tree import TreeJoin
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, edited, frame, prose, words_of
 
@@ -76,6 +77,21 @@ def test_tree_traversal_finds_exactly_the_links(n, threshold):
     assert merged.tolist() == smallest_linked(len(texts), expected)
 
 
+@pytest.mark.parametrize("n, threshold", [(1, 0.3), (1, 0.5), (3, 0.9), (5, 0.8), (2, 1.0)])
+def test_linked_sets_share_a_key_whichever_spare_keys_are_left_out(n, threshold):
+    texts = corpus(7)
+    parts = part_keys(shingle_sets(pa.array(texts), n), Fraction(str(threshold)))
+    cuttings = defaultdict(list)
+    for owner, key, spare in zip(*(column.tolist() for column in parts)):
+        cuttings[owner, key & 1, spare].append(key)
+    holders = Counter(parts.key.tolist())
+    for order in (lambda key: key, lambda key: (-holders[key], key)):
+        kept = defaultdict(set)
+        for (owner, _, spare), keys in cuttings.items():
+            kept[owner].update(sorted(keys, key=order)[spare:])
+        assert all(kept[one] & kept[other] for one, other in links(texts, n, threshold))
+
+
 def test_traversal_prunes_unrelated_sets_and_groups_that_are_already_joined():
     draw = random.Random(0)
     hot = prose(draw, 400)
