@@ -11,7 +11,8 @@ from spokehouse.operators.lookup import Lookup
 from spokehouse.operators.ordered import with_running_totals
 from spokehouse.sources.scratch import materialize
 
-_RANGES_PER_TASK = 4
+# Ranges reach their tasks by a hash, so it takes many to load the tasks evenly.
+_RANGES_PER_TASK = 64
 
 
 class HashOrder:
@@ -36,13 +37,11 @@ class HashOrder:
             .agg(F.sum("weight").alias("weight"))
             .withColumn("block", F.floor(F.col("range") / math.isqrt(ranges)))
         )
-        self._carried = with_running_totals(
+        summed = with_running_totals(
             totals, {"so_far": "weight"}, group_by=["group"], slice_by=["block"], order_by=["range"]
-        ).select(
-            F.col("group").alias("carried_group"),
-            F.col("range").alias("carried_range"),
-            (F.col("so_far") - F.col("weight")).alias("carried"),
         )
+        carried = materialize(summed.selectExpr("group", "range", "so_far - weight AS carried"))
+        self._carried = Lookup(carried, ["group", "range"], match_nulls=True)
 
     def with_offsets(self, rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
         """Add ``offset``, the weight of the group's earlier rows.
@@ -50,17 +49,10 @@ class HashOrder:
         ``rows`` are those that the order was made from, with any further columns. Rows of equal
         key are ordered by the columns ``ties``.
         """
-        same_range = [
-            F.col("group").eqNullSafe(F.col("carried_group")),
-            F.col("range") == F.col("carried_range"),
-        ]
         in_range = Window.partitionBy("group", "range").orderBy("key", *ties)
-        ranged = self._with_range(rows)
-        # There are a few ranges per task and at most one more per group.
-        carried = F.broadcast(self._carried) if self._shares.is_broadcast else self._carried
         so_far = F.sum("weight").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
         offset = (F.col("carried") + so_far - F.col("weight")).alias("offset")
-        return ranged.join(carried, same_range).select(*rows.columns, offset)
+        return self._carried.join(self._with_range(rows), "inner").select(*rows.columns, offset)
 
     def _with_range(self, rows: DataFrame) -> DataFrame:
         fraction = (F.shiftright("key", 32) + 2**31) / 2**32
