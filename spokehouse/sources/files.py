@@ -60,12 +60,19 @@ class Folder:
         if self.holds(name) or not self._system.rename(draft, self._new_path(self._path, name)):
             raise ConcurrentWrite(f"{self._path.toString()}/{name} was written by someone else")
 
-    def create_temporary_subfolder(self) -> str:
-        """Make a subfolder with a new name, which is removed when this application ends."""
-        subfolder = self._new_path(self._path, uuid4().hex)
-        self._system.mkdirs(subfolder)
-        self._system.deleteOnExit(subfolder)
-        return subfolder.toString()
+
+class TemporaryFolder(Folder):
+    """A folder that is made here, under a new name. It is removed when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
 
 class Journal:

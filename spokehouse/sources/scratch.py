@@ -1,14 +1,18 @@
 """Working space in the folder that the cluster shares for checkpoints."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.sources.files import Folder
+from spokehouse.sources.files import TemporaryFolder
 
 _LOCAL_FOLDER_LOCK = Lock()
+# The scratch folders of the computation that `materialize_and_tidy` is running.
+_steps: ContextVar[list[TemporaryFolder]] = ContextVar("steps")
 
 
 @cache
@@ -34,8 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession) -> str:
     """A path in shared storage that does not exist yet and is removed when the application ends."""
-    scratch = Folder(spark, f"{shared_folder(spark)}/spokehouse-scratch")
-    return f"{scratch.create_temporary_subfolder()}/rows"
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/spokehouse-scratch")
+    _steps.get([]).append(folder)
+    return f"{folder.uri()}/rows"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,3 +54,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     location = scratch_location(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_and_tidy(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove the scratch files that it made on the way.
+
+    For a small result of large steps. ``compute`` must hand out no other frame.
+    """
+    token = _steps.set(steps := [])
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(token)
+    result = materialize(rows)
+    for folder in steps:
+        folder.remove()
+    return result

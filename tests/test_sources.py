@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokehouse import settings
 from spokehouse.sources.files import ConcurrentWrite, Journal
 from spokehouse.sources.inputs import TRIPS, SchemaMismatch
-from spokehouse.sources.scratch import materialize, shared_folder
+from spokehouse.sources.scratch import materialize, materialize_and_tidy, shared_folder
 from spokehouse.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 from tests.rows import frame, small_frame, trip
@@ -119,6 +119,19 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in rows.inputFiles())
 
 
+def test_tidying_removes_the_steps_of_a_computation_and_nothing_else(spark):
+    earlier, step_files = materialize(spark.range(3)), []
+
+    def compute():
+        step = materialize(earlier.where("id > 0"))
+        step_files.extend(step.inputFiles())
+        return step
+
+    result = materialize_and_tidy(compute)
+    assert (result.count(), earlier.count()) == (2, 3)
+    assert step_files and not any(Path(name.removeprefix("file:")).exists() for name in step_files)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
