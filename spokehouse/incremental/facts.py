@@ -134,7 +134,7 @@ def run_fact_trip_upsert(
     fact = warehouse.table("fact_trip_keyed", dated_by="trip_date", period="day")
     if not fact.exists():
         trips = TRIPS.read(spark, source_dir)
-        fact.replace(_keyed_rows(warehouse, trips, trips, "stored", run_time))
+        fact.replace(fact.clustered(_keyed_rows(warehouse, trips, trips, "stored", run_time)))
     rejects = warehouse.table("fact_trip_keyed_rejects")
     upsert_trips(warehouse, fact, rejects, TRIPS_DELTA.read(spark, source_dir), run_time)
     return fact.read().select(*BUSINESS_KEY, *TRIP_DETAILS, "origin").drop("src_load_ts_nz")
