@@ -61,14 +61,16 @@ def fit_quality_model(
         .select(*identity(), "label", _line_table(F.col("text")).alias("lines"))
     )
     width = len(FEATURES) + 1
-    so_far = Window.orderBy(drawn, *IDENTITY).rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
-        described.where(F.size("lines").between(1, max_lines * width))
-        .withColumn("values_so_far", F.sum(F.size("lines")).over(so_far))
+    fitting = described.withColumn("drawn", drawn).where(
+        F.size("lines").between(1, max_lines * width)
+    )
+    last_drawn = (
+        fitting.withColumn("values_so_far", F.sum(F.size("lines")).over(Window.orderBy("drawn")))
         .where(F.col("values_so_far") <= max_lines * width)
-        .toArrow()
-        .sort_by("values_so_far")
+        .agg(F.max("drawn"))
     )
+    sample = fitting.where(F.col("drawn") <= last_drawn.scalar()).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in IDENTITY])
     values = pc.list_flatten(sample["lines"]).to_numpy().reshape(-1, width)
     counts = pc.list_value_length(sample["lines"]).to_numpy() // width
     return fit_lines(Lines(values[:, 1:], values[:, 0], counts), sample["label"].to_numpy())

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from spokehouse.llm import quality as training
 from spokehouse.llm.jobs import MIN_QUALITY
 from spokehouse.llm.line_crf import Chains
 from spokehouse.llm.line_features import FEATURES, describe_lines
@@ -96,6 +97,14 @@ def test_neither_great_length_nor_a_missing_full_stop_condemns_a_clean_text(mode
     assert min(model.score(describe_lines(pa.array(texts)))[0]) >= MIN_QUALITY
 
 
+@pytest.mark.parametrize("bounds, examples", [({"max_documents": 7}, 7), ({"max_lines": 10}, 3)])
+def test_training_sample_keeps_within_its_bounds(spark, monkeypatch, bounds, examples):
+    monkeypatch.setattr(training, "fit_lines", lambda lines, _labels: lines.counts.tolist())
+    documents = frame(spark, [(n, "a\nb\nc") for n in range(30)])
+    labels = frame(spark, [(n, 1) for n in range(60)], LABELS)
+    assert fit_quality_model(documents, labels, **bounds) == [3] * examples
+
+
 def test_nothing_to_learn_from_gives_even_odds(spark):
     documents = frame(spark, [(1, "Some text")])
     model = fit_quality_model(documents, frame(spark, [], LABELS))
