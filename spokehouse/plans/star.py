@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -260,7 +261,8 @@ def run_star_catalog_publish(
     warehouse = Warehouse(spark, target)
     copies = {source: f"{_COPIES_SCHEMA}.{source.name}" for source in (TRIPS, WEATHER)}
     for source, name in copies.items():
-        rows, location = source.read(spark, source_dir), scratch_location(spark)
+        rows = source.read(spark, source_dir)
+        location = f"{warehouse.location}/_{_COPIES_SCHEMA}/{uuid4().hex}"
         rows.write.parquet(location)
         register_parquet(warehouse, name, location, rows.schema)
     build_star(warehouse, {source.name: [name] for source, name in copies.items()}, run_time)

@@ -6,6 +6,7 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.ingest.trip_files import parse_trip_lines, run_trip_files_ingest
 from spokehouse.ingest.weather_files import parse_weather_lines, run_weather_files_ingest
@@ -88,6 +89,15 @@ def test_weather_lines_get_the_first_verdict_that_applies(spark):
     assert_same_rows(parsed.select("raw_record", "error_reason"), verdicts.items())
 
 
+def test_repeated_unknown_member_changes_nothing_in_any_line(spark, source_dir):
+    landed = WEATHER_LINES.read(spark, source_dir)
+    repeating = F.regexp_replace("raw_record", r'^\{"', '{"x": 1, "x": 2, "')
+    assert_same_rows(
+        parse_weather_lines(landed.withColumn("raw_record", repeating)).drop("raw_record"),
+        parse_weather_lines(landed).drop("raw_record"),
+    )
+
+
 def test_report_gives_a_row_per_language_with_its_first_weather(spark):
     parsed = parse_weather_lines(frame(spark, WEATHER_LINES, lines(json.dumps(WEATHER_DOCUMENT))))
     assert_same_rows(

@@ -1,11 +1,15 @@
 """Checks on cases small enough to work out by hand."""
 
+import json
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from spokehouse.functions.admission import is_admitted
 from spokehouse.quality import audits
+from spokehouse.quality.json_leaves import MALFORMED, json_leaves
 from spokehouse.quality.marts import table_diff
 from spokehouse.quality.ranges import run_check_value_ranges
 from spokehouse.quality.trips import (
@@ -70,6 +74,35 @@ def test_layout_keeps_names_as_written_and_tells_texts_from_what_they_say(spark)
     )
 
 
+def leaves_of(value, path):
+    if isinstance(value, tuple):
+        return {leaf for name, member in value for leaf in leaves_of(member, f"{path}.{name}")}
+    if isinstance(value, list):
+        return {leaf for entry in value for leaf in leaves_of(entry, f"{path}[]")}
+    kind = {str: "string", bool: "boolean"}.get(type(value), "number")
+    return set() if value is None else {(path[1:], kind)}
+
+
+NAMES = st.text('a."é', max_size=2)
+VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | NAMES,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner, max_size=3),
+)
+
+
+@settings(database=None, deadline=None, max_examples=400)
+@given(st.dictionaries(NAMES, VALUES), st.integers(0, 60), st.sampled_from(["", *'{}[],:" 0']))
+def test_leaves_agree_with_a_json_parser_on_sound_and_damaged_texts(document, at, damage):
+    text = json.dumps(document)
+    for candidate in text, text[:at] + damage + text[at + 1 :]:
+        try:
+            parsed = json.loads(candidate, object_pairs_hook=tuple)
+        except ValueError:
+            parsed = None
+        expected = sorted(leaves_of(parsed, "")) if isinstance(parsed, tuple) else MALFORMED
+        assert json_leaves(candidate) == expected
+
+
 def test_deep_record_takes_as_many_jobs_as_a_flat_one(spark):
     jobs = []
     for depth in (1, 3000):
