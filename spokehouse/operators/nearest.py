@@ -4,15 +4,17 @@ Positions become points in space, which spares special cases at the poles and th
 are counted in grids of cubes of every size from a centimetre to the globe. The smallest cube that
 holds a place and enough points bounds how far its nearest can be. It then looks into the few
 cubes of about that size around it. Crowded areas are so searched with small cubes and empty ones
-with large cubes, which keeps the work near linear.
+with large cubes. A crowded cube, seen from afar, is split until only its near edge remains.
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import EARTH_RADIUS_KM, distance_km
+from spokehouse.operators.frames import union_all
 from spokehouse.operators.lookup import Lookup
 from spokehouse.sources.scratch import materialize
 
@@ -24,6 +26,9 @@ _AXES = ("x", "y", "z")
 _CELL = ["level", *(f"cell_{axis}" for axis in _AXES)]
 # The cubes of a level measure 2 ** level km. A single cube of the top level holds the globe.
 _BOTTOM_LEVEL, _TOP_LEVEL = -16, 14
+_TIE_MARGIN_KM = 2 * 10**-TIE_DECIMALS
+# A cube with more points than this is split rather than searched.
+_CROWD = 16
 
 
 def _in_space(lat: Column, lon: Column) -> dict[str, Column]:
@@ -43,40 +48,64 @@ def _in_every_grid(points: DataFrame) -> DataFrame:
     return points.withColumn("level", levels).withColumns(cells)
 
 
-def _search_radii(places: DataFrame, points: DataFrame, wanted: int) -> DataFrame:
-    """For each place, a straight-line ``radius`` within which ``wanted`` points lie, or all do."""
-    boxes = (
-        _in_every_grid(points)
-        .groupBy(*_CELL)
-        .agg(
-            F.count("*").alias("points"),
-            *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
-        )
-        .where((F.col("points") >= wanted) | (F.col("level") == _TOP_LEVEL))
-    )
-    to_far_corner = [
-        F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis))
-        for axis in _AXES
-    ]
-    reach = F.sqrt(sum(offset * offset for offset in to_far_corner))
-    return (
-        Lookup(materialize(boxes), _CELL)
-        .join(_in_every_grid(places), "inner")
-        .groupBy("lat", "lon", *_AXES)
-        .agg(F.min(reach).alias("radius"))
-    )
+def _boxes(points: DataFrame) -> DataFrame:
+    """For each cube with any ``points``, their number and their bounding box."""
+    lows = (F.min(axis).alias(f"min_{axis}") for axis in _AXES)
+    highs = (F.max(axis).alias(f"max_{axis}") for axis in _AXES)
+    return _in_every_grid(points).groupBy(*_CELL).agg(F.count("*").alias("points"), *lows, *highs)
+
+
+def _box_edges() -> list[tuple[Column, Column, Column]]:
+    return [(F.col(axis), F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in _AXES]
+
+
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(sum(offset * offset for offset in offsets))
+
 
+def _reach(wanted: int) -> Column:
+    """How far from a place its box ends, if that holds ``wanted`` points or all there are."""
+    to_far_corner = _length(F.greatest(at - low, high - at) for at, low, high in _box_edges())
+    return F.when((F.col("points") >= wanted) | (F.col("level") == _TOP_LEVEL), to_far_corner)
 
-def _cells_to_search(places: DataFrame) -> DataFrame:
-    """For each place, the at most 27 cubes that cover its radius."""
-    radius = F.col("radius") + 2 * 10**-TIE_DECIMALS
-    level = F.greatest(F.lit(_BOTTOM_LEVEL), F.least(F.lit(_TOP_LEVEL), F.ceil(F.log2(radius))))
-    cells = places.withColumn("level", level.cast("int"))
-    for axis in _AXES:
-        covered = F.sequence(_cell_index(F.col(axis) - radius), _cell_index(F.col(axis) + radius))
-        cells = cells.withColumn(f"cell_{axis}", F.explode(covered))
-    return cells.select("lat", "lon", *_CELL)
+
+def _covering(rows: DataFrame, size: Column, spans: list[tuple[Column, Column]]) -> DataFrame:
+    """For each place, the cubes of about ``size`` that cover a span on every axis."""
+    level = F.greatest(F.lit(_BOTTOM_LEVEL), F.ceil(F.log2(size)))
+    cells = rows.withColumn("level", F.least(level, F.lit(_TOP_LEVEL)).cast("int"))
+    for axis, span in zip(_AXES, spans):
+        cells = cells.withColumn(f"cell_{axis}", F.explode(F.sequence(*map(_cell_index, span))))
+    return cells.select(*PLACE, *_AXES, "radius", *_CELL)
+
+
+def _cells_to_search(
+    places: DataFrame, points: DataFrame, wanted: int, within_km: float
+) -> DataFrame:
+    """For each place, cubes of few ``points`` that together hold its ``wanted`` nearest."""
+    boxes, radius = Lookup(materialize(_boxes(points)), _CELL), F.col("radius")
+    radii = (
+        boxes.join(_in_every_grid(places), "inner")
+        .groupBy(*PLACE, *_AXES)
+        .agg((F.least(F.min(_reach(wanted)), F.lit(within_km)) + _TIE_MARGIN_KM).alias("radius"))
+    )
+    cells = _covering(radii, radius, [(at - radius, at + radius) for at in map(F.col, _AXES)])
+
+    tighter = F.min(_reach(wanted)).over(Window.partitionBy(*PLACE)) + _TIE_MARGIN_KM
+    to_box = _length(F.greatest(low - at, at - high, F.lit(0)) for at, low, high in _box_edges())
+    spans = [(low, high) for _, low, high in _box_edges()]
+    is_crowded = (F.col("points") > _CROWD) & (F.col("level") > _BOTTOM_LEVEL)
+    found = []
+    while True:
+        near = materialize(
+            boxes.join(cells, "inner")
+            .withColumn("radius", F.least(radius, tighter))
+            .where(to_box <= radius)
+        )
+        found.append(near.where(~is_crowded).select(*PLACE, *_CELL, "points"))
+        if near.where(is_crowded).isEmpty():
+            return union_all(found)
+        extent = F.greatest(*(high - low for low, high in spans))
+        cells = _covering(near.where(is_crowded), extent / 4, spans)
 
 
 def first_rows(
@@ -109,10 +138,8 @@ def nearest_points(
 
     # Of points at one position, such as a default of 0/0, only the first few can ever be nearest.
     points = in_space(first_rows(points, count, PLACE, [F.col("point_id")], "seat"))
-    radii = _search_radii(in_space(places.select(*PLACE).distinct()), points, count)
-    searches = materialize(
-        _cells_to_search(radii.withColumn("radius", F.least("radius", F.lit(within_km))))
-    )
+    places = in_space(places.select(*PLACE).distinct())
+    searches = _cells_to_search(places, points, count, within_km)
     searched = Lookup(materialize(searches.select(*_CELL).distinct()), _CELL)
     candidates = searched.join(_in_every_grid(points), "left_semi").selectExpr(
         *_CELL, "point_id", "lat AS point_lat", "lon AS point_lon"

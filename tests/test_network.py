@@ -2,7 +2,7 @@
 
 import heapq
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 from statistics import median_low
 
@@ -15,6 +15,7 @@ from spokehouse.network.edges import both_ways
 from spokehouse.network.neighbours import nearest_neighbours, recover_stations
 from spokehouse.network.pagerank import run_station_pagerank, station_pagerank
 from spokehouse.network.travel_times import run_station_travel_times, station_travel_times
+from spokehouse.operators import nearest
 from tests.comparing import admitted, assert_same_rows
 from tests.rows import leg, small_frame, staged_trips
 
@@ -131,6 +132,21 @@ def test_no_gainful_move_or_merge_is_left_even_beside_a_dominant_route(spark, do
     assert max(map(modularity, moves + merges)) <= modularity(found)
 
 
+def test_place_far_from_a_crowd_is_compared_only_with_its_near_edge(spark, monkeypatch):
+    lat, lon = zip(*product(np.linspace(0, 1, 40).tolist(), repeat=2))
+    crowd = small_frame(spark, point_id=range(1600), lat=lat, lon=lon)
+    searches, search = [], nearest._cells_to_search
+
+    def recorded(*arguments):
+        searches.append(search(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(nearest, "_cells_to_search", recorded)
+    found = nearest.nearest_points(small_frame(spark, lat=[-20.0, 30.0], lon=[-20.0, 30.0]), crowd)
+    assert_same_rows(found.select("lat", "point_id"), [(-20.0, 0), (30.0, 1599)])
+    assert sum(row.points for row in searches[0].collect()) < 200
+
+
 def test_trip_end_without_a_station_gets_the_nearest_within_reach(spark):
     stations = small_frame(
         spark, station_id=[5, 4, 3, 2], lat=[40.0, 40.0, 40.003, 0.0], lon=[-60.0] * 3 + [0.0]
