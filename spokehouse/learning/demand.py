@@ -67,12 +67,16 @@ def _weekday_weights(history: DataFrame, level_from: date) -> DataFrame:
 
 
 def station_demand_forecast(
-    trips: DataFrame, first_day: date = FORECAST_FROM, days: int = FORECAST_DAYS
+    trips: DataFrame,
+    first_day: date = FORECAST_FROM,
+    days: int = FORECAST_DAYS,
+    level_days: int = LEVEL_DAYS,
 ) -> DataFrame:
     """Each station's forecast and actual departures per day; only earlier trips are learned from.
 
-    The forecast is the station's mean week of the last four, spread over the weekdays by its own
-    long-run pattern. A station with little history leans on the pattern of the whole scheme.
+    The forecast is the station's mean week of the last ``level_days``, spread over the weekdays by
+    its own long-run pattern. A station with little history leans on the pattern of the whole
+    scheme.
     """
     day = F.col("trip_date")
     counts = materialize(
@@ -80,7 +84,7 @@ def station_demand_forecast(
         .groupBy(F.col("start_station_id").alias("station_id"), day)
         .agg(F.count("*").alias("trips"))
     )
-    level_from = first_day - timedelta(days=LEVEL_DAYS)
+    level_from = first_day - timedelta(days=level_days)
     stations = materialize(_weekday_weights(counts.where(day < first_day), level_from))
     scheme_pattern = stations.agg(
         F.array(*(F.sum(F.col("weekdays")[n]) / F.sum("all_days") for n in _WEEKDAYS))
@@ -98,7 +102,7 @@ def station_demand_forecast(
             "station_id",
             day.alias("forecast_date"),
             F.coalesce("trips", F.lit(0)).alias("actual_trips"),
-            (F.col("recent_trips") * len(_WEEKDAYS) / LEVEL_DAYS * share).alias("forecast_trips"),
+            (F.col("recent_trips") * len(_WEEKDAYS) / level_days * share).alias("forecast_trips"),
         )
     )
 
@@ -124,7 +128,11 @@ def run_daily_demand_regression(
 
 
 def run_station_demand_forecast(
-    spark: SparkSession, source_dir: str, first_day: date = FORECAST_FROM
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = FORECAST_FROM,
+    level_days: int = LEVEL_DAYS,
 ) -> DataFrame:
     """Forecast each station's daily departures four weeks ahead, beside what really happened."""
-    return station_demand_forecast(read_admitted_trips(spark, source_dir), first_day)
+    trips = read_admitted_trips(spark, source_dir)
+    return station_demand_forecast(trips, first_day, level_days=level_days)

@@ -2,11 +2,13 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.learning import usage
 from spokehouse.learning.demand import (
     FORECAST_FROM,
     run_daily_demand_regression,
@@ -14,6 +16,7 @@ from spokehouse.learning.demand import (
     station_demand_forecast,
 )
 from spokehouse.learning.durations import predicted_seconds, run_trip_duration_model
+from spokehouse.learning.features import Credible
 from spokehouse.learning.linear import HOLD_OUT_FROM
 from spokehouse.learning.riders import run_user_type_classifier
 from spokehouse.learning.usage import run_station_usage_clusters, station_usage_clusters
@@ -193,3 +196,22 @@ def test_large_station_follows_its_own_weekdays_despite_a_partial_week(spark):
         assert row.forecast_trips == pytest.approx(
             2000 * (row.forecast_date.weekday() == 0), abs=20
         )
+
+
+def test_limits_of_credible_durations_are_a_parameter(spark, tmp_path):
+    rows = [
+        trip(trip_date=day, tripduration_seconds=40_000)
+        for day in (date(2020, 1, 1), HOLD_OUT_FROM)
+    ]
+    source_dir = write_sources(tmp_path, trips_clean=rows)
+    for credible, seconds in (Credible(), 6 * 3600), (Credible(longest_sec=86_400), 40_000):
+        predicted = run_trip_duration_model(spark, source_dir, credible=credible)
+        assert predicted.first().predicted_sec == pytest.approx(seconds)
+
+
+def test_clustering_that_always_leaves_a_cluster_empty_is_an_error(spark, monkeypatch):
+    lopsided = SimpleNamespace(summary=SimpleNamespace(clusterSizes=[2, 0], trainingCost=1.0))
+    monkeypatch.setattr(usage.KMeans, "fit", lambda *_: lopsided)
+    rows = [trip(start_station_id=hour, start_time=datetime(2021, 1, 1, hour)) for hour in (1, 2)]
+    with pytest.raises(usage.EmptyCluster):
+        station_usage_clusters(staged_trips(spark, rows * 20))
