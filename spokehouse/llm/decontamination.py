@@ -7,7 +7,7 @@ from spokehouse.llm.columns import IDENTITY, identity, packed, unpacked
 from spokehouse.llm.phrase_index import build_index, find_phrases, indexed_documents
 from spokehouse.operators.frames import equal_or_both_null
 from spokehouse.operators.lookup import Lookup
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import materialize_and_tidy
 
 
 def measure_contamination(
@@ -52,8 +52,11 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, *, min_percent: int = 5, **search: int
 ) -> DataFrame:
     """The rows that :func:`measure_contamination` finds clean, with all their columns."""
-    index = build_index(documents)
-    report = measure_contamination(index, benchmark, min_percent=min_percent, **search)
-    contaminated = materialize(report.where("contaminated").select(*IDENTITY))
-    rows = packed(documents, *identity())
-    return unpacked(Lookup(contaminated, IDENTITY, match_nulls=True).join(rows, "left_anti"))
+
+    def contaminated() -> DataFrame:
+        index = build_index(documents)
+        report = measure_contamination(index, benchmark, min_percent=min_percent, **search)
+        return report.where("contaminated").select(*IDENTITY)
+
+    dropped = Lookup(materialize_and_tidy(contaminated), IDENTITY, match_nulls=True)
+    return unpacked(dropped.join(packed(documents, *identity()), "left_anti"))

@@ -26,7 +26,7 @@ from spokehouse.llm.shared_keys import batch_standing, with_shared_key
 from spokehouse.llm.shingles import Sets, part_keys, shingle_sets
 from spokehouse.llm.signature_tree import TreeJoin
 from spokehouse.operators.lookup import Lookup
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import materialize, materialize_and_tidy
 
 # Tiles hold about this many shingles at most; fewer if that is needed to give every task some.
 TILE_SHINGLES = 500_000
@@ -321,13 +321,19 @@ def _facing_seats(left: DataFrame, right: DataFrame) -> DataFrame:
     return on_left.unionByName(seats(right, "right_home", left, "left_home")).distinct()
 
 
+def _components(documents: DataFrame, words: int, threshold: float) -> Lookup:
+    def compute() -> DataFrame:
+        return JaccardJoin(documents, words_per_shingle=words, threshold=threshold).components()
+
+    return Lookup(materialize_and_tidy(compute), ["doc_id"])
+
+
 def with_components(
     documents: DataFrame, *, words_per_shingle: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Add ``component_id``, the smallest id that links reach from a row, its own included."""
-    join = JaccardJoin(documents, words_per_shingle=words_per_shingle, threshold=threshold)
     rows = packed(documents, F.col("doc_id").cast("long"))
-    found = Lookup(join.components(), ["doc_id"]).join(rows)
+    found = _components(documents, words_per_shingle, threshold).join(rows)
     return unpacked(found, component_id=F.coalesce("component_id", "doc_id"))
 
 
@@ -335,6 +341,5 @@ def drop_near_duplicates(
     documents: DataFrame, *, words_per_shingle: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Keep, with all columns, the document with the smallest id of each group of linked ones."""
-    join = JaccardJoin(documents, words_per_shingle=words_per_shingle, threshold=threshold)
     rows = packed(documents, F.col("doc_id"))
-    return unpacked(Lookup(join.components().select("doc_id"), ["doc_id"]).join(rows, "left_anti"))
+    return unpacked(_components(documents, words_per_shingle, threshold).join(rows, "left_anti"))

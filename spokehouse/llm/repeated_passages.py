@@ -35,7 +35,7 @@ from spokehouse.llm.shared_keys import batch_standing, with_shared_key
 from spokehouse.llm.suffix_arrays import longest_previous_factors
 from spokehouse.operators.frames import equal_or_both_null, union_all
 from spokehouse.operators.lookup import Lookup
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import materialize, materialize_and_tidy
 
 # About how many bytes go into one suffix array. Below 2**16, three ranks are sorted at a time.
 SUFFIX_ARRAY_BYTES = 60_000
@@ -276,10 +276,9 @@ def remove_repeats(
     ``kept_bytes`` are the remaining UTF-8 bytes, and ``kept_text`` shows a character that a span
     cut through as U+FFFD. A null text counts as empty. Columns of these names are replaced.
     """
-    spans = repeated_spans(
-        documents, min_length=min_length, keep_first=keep_first, array_bytes=array_bytes
-    )
-    spans_of = Lookup(materialize(spans), IDENTITY, match_nulls=True)
+    options = {"min_length": min_length, "keep_first": keep_first, "array_bytes": array_bytes}
+    spans = materialize_and_tidy(lambda: repeated_spans(documents, **options))
+    spans_of = Lookup(spans, IDENTITY, match_nulls=True)
     rows = spans_of.join(packed(documents, *identity()))
     removed = F.coalesce("spans", F.array())
     kept = _without_spans(F.col("bytes"), removed)
