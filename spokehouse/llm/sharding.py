@@ -8,7 +8,8 @@ filling alone would leave the last shards small, or empty beside one huge group.
 There are too many groups to list. So the search runs on a histogram of the order, as if a cell of
 several groups could be cut anywhere, which gives a lower bound. Spark then splits just the cells
 in which a cut fell, and the search is repeated. Once every cut falls between cells, the lower bound
-is reached by real cuts and is the optimum.
+is reached by real cuts and is the optimum. A pass reads only hashes and sizes; dozens of shards
+take a handful of passes, and thousands take a hundred or more.
 """
 
 from bisect import bisect_left, bisect_right
