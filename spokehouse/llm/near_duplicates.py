@@ -155,8 +155,8 @@ class JaccardJoin:
         members = self._members.select("key", "doc_id").join(labels, "doc_id")
         pending = materialize(_unsettled(members))
         if not pending.isEmpty():
-            hopeful = pending.join(self._too_individual(pending), "doc_id", "left_anti")
-            pending = materialize(_unsettled(materialize(hopeful.drop("is_stray"))))
+            ruled_out = Lookup(materialize(self._too_individual(pending)), ["doc_id"])
+            pending = materialize(_unsettled(ruled_out.join(pending.drop("is_stray"), "left_anti")))
         links = stars.union(self.copies)
         if not pending.isEmpty():
             strays = pending.where("is_stray").drop("home")
@@ -244,6 +244,7 @@ class JaccardJoin:
             .groupBy("doc_id")
             .agg(F.every("falls_short").alias("falls_short"))
             .where("falls_short")
+            .select("doc_id")
         )
 
     def _homes(self, documents: DataFrame, family: str = "family") -> DataFrame:
