@@ -9,11 +9,13 @@ WITH texts AS (
     FROM texts
 ), item_windows AS (
     SELECT id AS item_id, least(len(words), 13) AS n,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
+        unnest([array_to_string(words[i:i + n - 1], ' ')
+            FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM worded WHERE kind = 'item' AND len(words) > 0
 ), document_windows AS (
     SELECT id AS doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
+        unnest([array_to_string(words[i:i + n - 1], ' ')
+            FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM worded, (SELECT DISTINCT n FROM item_windows) WHERE kind = 'document'
 ), hit_words AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS word
