@@ -21,7 +21,8 @@ WITH split AS (
     ]) AS is_well_formed, if(is_well_formed, f, NULL) AS v
     FROM split
 ), parsed AS (
-    SELECT file_name, line_num, load_ts, raw_record, v[1]::BIGINT AS bike_id, v[2]::BIGINT AS row_num,
+    SELECT file_name, line_num, load_ts, raw_record,
+        v[1]::BIGINT AS bike_id, v[2]::BIGINT AS row_num,
         v[3]::TIMESTAMP AS start_time, v[4]::TIMESTAMP AS stop_time,
         v[5]::BIGINT AS start_station_id, v[6] AS start_station_name,
         v[7]::DOUBLE AS start_lat, v[8]::DOUBLE AS start_lng,

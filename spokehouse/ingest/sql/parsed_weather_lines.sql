@@ -8,7 +8,8 @@ WITH objects AS (
 ), checked AS (
     SELECT file_name, line_num, load_ts, raw_record, if(
         list_bool_and([
-            ifnull(json_type(doc, p), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') FOR p IN codes || [
+            ifnull(json_type(doc, p), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+            FOR p IN codes || [
                 '$.time_num', '$.city.city_id', '$.city.city_lat', '$.city.city_lon',
                 '$.city.city_zoom', '$.main.temp_k',
                 '$.main.temp_min_k', '$.main.temp_max_k', '$.main.humidity_pct',

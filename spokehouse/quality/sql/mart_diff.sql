@@ -7,6 +7,7 @@ WITH alike AS (
     SELECT 'dim_user_type', NULL, 0, 0  -- the one dimension that can be empty
 )
 SELECT model, trip_date, sum(before)::BIGINT AS rows_old, sum(now)::BIGINT AS rows_new,
-    sum(greatest(before - now, 0))::BIGINT AS removed, sum(greatest(now - before, 0))::BIGINT AS added
+    sum(greatest(before - now, 0))::BIGINT AS removed,
+    sum(greatest(now - before, 0))::BIGINT AS added
 FROM alike
 GROUP BY model, trip_date

@@ -3,7 +3,8 @@ WITH rides AS (
     SELECT *,
         (start_time, stop_time, start_station_id, end_station_id, tripduration_seconds,
             start_lat, start_lng, end_lat, end_lng, user_type) AS ride,
-        max(load_ts) FILTER (is_delta AND dup_rank = 1) OVER (PARTITION BY bike_id, row_num) AS last_ts
+        max(load_ts) FILTER (is_delta AND dup_rank = 1)
+            OVER (PARTITION BY bike_id, row_num) AS last_ts
     FROM delivered_trips
 ), known AS (
     SELECT DISTINCT ON (bike_id, row_num) * FROM rides WHERE is_admitted AND NOT is_delta
