@@ -7,9 +7,9 @@ filling alone would leave the last shards small, or empty beside one huge group.
 
 There are too many groups to list. So the search runs on a histogram of the order, as if a cell of
 several groups could be cut anywhere, which gives a lower bound. Spark then splits just the cells
-in which a cut fell, and the search is repeated. Once every cut falls between cells, the lower bound
-is reached by real cuts and is the optimum. A pass reads only hashes and sizes; dozens of shards
-take a handful of passes, and thousands take a hundred or more.
+around the cuts, and the search is repeated. Once every cut falls between cells, the lower bound is
+reached by real cuts and is the optimum. A pass reads only hashes and sizes, and what it adds to the
+histogram depends on the number of shards alone.
 """
 
 from bisect import bisect_left, bisect_right
@@ -24,8 +24,9 @@ from spokehouse.llm.columns import packed, unpacked
 from spokehouse.llm.prefix_sums import HashOrder
 from spokehouse.sources.scratch import materialize
 
-# The most cells that one pass adds to the histogram, unless there are more shards than that.
+# A pass adds about so many cells to the histogram, or a few times so many per cut if that is more.
 CELLS_PER_PASS = 8192
+CELLS_PER_CUT = 64
 
 
 class Cell(NamedTuple):
@@ -34,6 +35,7 @@ class Cell(NamedTuple):
     first: int
     last: int
     size: int
+    rows: int
 
     @property
     def is_one_group(self) -> bool:
@@ -59,10 +61,10 @@ def _count_up_to(bounds: Sequence[int], value: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def _split(sizes: DataFrame, cells: Sequence[Cell], cells_per_pass: int) -> list[Cell]:
-    """The finer cells that make up the given, sorted ones."""
-    bits = max((cells_per_pass // len(cells)).bit_length() - 1, 2)
-    shifts = [max((cell.last - cell.first).bit_length() - bits, 0) for cell in cells]
+def _split(sizes: DataFrame, cells: Sequence[Cell], parts: int) -> list[Cell]:
+    """Each of the sorted cells in about so many parts, or group by group if it has no more rows."""
+    widths = ((cell.last - cell.first) // parts if cell.rows > parts else 0 for cell in cells)
+    shifts = [width.bit_length() for width in widths]
     unit = F.col("unit")
     number = _count_up_to([cell.first for cell in cells], unit) - 1
     lasts = _array_of([cell.last for cell in cells])
@@ -71,7 +73,12 @@ def _split(sizes: DataFrame, cells: Sequence[Cell], cells_per_pass: int) -> list
         sizes.withColumn("cell", number)
         .where(unit <= F.get(lasts, "cell"))
         .groupBy("cell", F.call_function("shiftright", unit, shift))
-        .agg(F.min(unit).alias("first"), F.max(unit).alias("last"), F.sum("size").alias("size"))
+        .agg(
+            F.min(unit).alias("first"),
+            F.max(unit).alias("last"),
+            F.sum("size").alias("size"),
+            F.count("*").alias("rows"),
+        )
     )
     return [Cell(*row) for row in finer.select(*Cell._fields).collect()]
 
@@ -88,6 +95,20 @@ class _Histogram:
         """The number of the cell that holds an offset."""
         return bisect_right(self.bounds, offset) - 1
 
+    def coarse_around(self, at: int, rows: int) -> Iterator[Cell]:
+        """The cells of several groups that lie within so many rows of cell ``at``.
+
+        Each cut that moves to the edge of a group pushes all later ones along. Splitting the
+        neighbours too saves a pass for every such push.
+        """
+        for side in range(at, len(self.cells)), range(at, -1, -1):
+            passed = 0
+            for cell in (self.cells[number] for number in side):
+                if not cell.is_one_group:
+                    yield cell
+                if (passed := passed + cell.rows) >= rows:
+                    break
+
     def ends_around(self, offset: int) -> tuple[int, int]:
         """The nearest possible ends at or before an offset, and at or after it."""
         offset = min(max(offset, 0), self.total)
@@ -134,17 +155,26 @@ class _Histogram:
                 yield start + (end - start) * (number - first) // (last - first)
 
 
-def minimax_cuts(sizes: DataFrame, shards: int, cells_per_pass: int = CELLS_PER_PASS) -> list[int]:
+def minimax_cuts(
+    sizes: DataFrame,
+    shards: int,
+    cells_per_pass: int = CELLS_PER_PASS,
+    cells_per_cut: int = CELLS_PER_CUT,
+) -> list[int]:
     """The first ``unit`` of each shard after shard 0, for rows of ``unit`` (long) and ``size``."""
-    cells, coarse = [], [Cell(-(2**63), 2**63 - 1, 0)]
-    while coarse:
-        cells = sorted({*cells} - {*coarse} | {*_split(sizes, coarse, cells_per_pass)})
+    cells = _split(sizes, [Cell(-(2**63), 2**63 - 1, 0, 2**63)], cells_per_pass)
+    while True:
         order = _Histogram(cells)
         capacity = bisect_left(range(order.total), True, key=lambda size: order.fits(size, shards))
         ends = [end for end in order.even_ends(capacity, shards) if end < order.total]
         cuts = [order.cell_at(end) for end in ends]
-        coarse = sorted({cells[at] for end, at in zip(ends, cuts) if end > order.bounds[at]})
-    return [cells[at].first for at in cuts]
+        open_cuts = {at for end, at in zip(ends, cuts) if end > order.bounds[at]}
+        if not open_cuts:
+            return [cells[at].first for at in cuts]
+        coarse = {cell for at in open_cuts for cell in order.coarse_around(at, cells_per_cut)}
+        parts = max(cells_per_pass // len(coarse), cells_per_cut, 4)
+        kept = [cell for cell in cells if cell not in coarse]
+        cells = sorted(kept + _split(sizes, sorted(coarse), parts))
 
 
 def assign_shards(

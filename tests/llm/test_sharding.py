@@ -1,12 +1,14 @@
 """Sharding: the cuts are optimal, groups stay whole and slots have no gaps."""
 
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.llm import sharding
 from spokehouse.llm.jobs import stored_size
 from spokehouse.llm.sharding import assign_shards, minimax_cuts, write_shards
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, frame, prose
@@ -38,7 +40,7 @@ def test_cuts_reach_the_least_capacity_from_a_coarse_histogram(spark, shards, he
     sizes = [draw.randrange(30) for _ in units]
     sizes[20] = heaviest
     cuts = minimax_cuts(
-        spark.createDataFrame(zip(units, sizes), "unit long, size long"), shards, 16
+        spark.createDataFrame(zip(units, sizes), "unit long, size long"), shards, 16, 4
     )
     loads = Counter()
     for unit, size in zip(units, sizes):
@@ -50,11 +52,34 @@ def test_cuts_reach_the_least_capacity_from_a_coarse_histogram(spark, shards, he
 @pytest.mark.parametrize("hot_at", [0, 100, 333, 700])
 def test_huge_group_gets_a_shard_and_the_others_share_the_rest_evenly(spark, hot_at):
     sizes = [5000 if unit == hot_at else 10 for unit in range(701)]
-    cuts = minimax_cuts(spark.createDataFrame(enumerate(sizes), "unit long, size long"), 8, 16)
+    cuts = minimax_cuts(spark.createDataFrame(enumerate(sizes), "unit long, size long"), 8, 16, 4)
     *others, largest = sorted(sum(sizes[a:b]) for a, b in zip([0, *cuts], [*cuts, 701]))
     assert largest == 5000 and len(others) == 7 and 600 <= others[0] and others[-1] <= 1400
 
 
+def test_hundreds_of_shards_take_few_passes_and_list_few_groups(spark, monkeypatch):
+    passes, split = [], sharding._split
+
+    def counted(*arguments):
+        passes.append(split(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(sharding, "_split", counted)
+    groups = spark.range(400_000).select(
+        F.xxhash64("id").alias("unit"), F.floor(F.exp(F.pmod(F.hash("id"), 90) / 10)).alias("size")
+    )
+    cuts = minimax_cuts(groups, 300)
+    assert len(passes) <= 8 and sum(map(len, passes)) < 100_000
+
+    ordered, loads = sorted(groups.collect()), Counter()
+    for unit, size in ordered:
+        loads[bisect_right(cuts, unit)] += size
+    smaller, needed, room = max(loads.values()) - 1, 0, 0
+    for _, size in ordered:
+        needed, room = (needed, room - size) if size <= room else (needed + 1, smaller - size)
+    assert len(loads) == 300 < needed
+
+
 def test_equal_texts_share_a_shard_and_slots_are_gapless(spark, as_if_large, tmp_path):
     draw = random.Random(2)
     texts = [prose(draw, draw.randrange(50)) for _ in range(200)] + ["hot"] * 100 + ODD_TEXTS * 2
