@@ -99,7 +99,8 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between different texts: ``doc_id`` < ``other_id``, and their ``similarity``.
 
-        A group of n near copies has up to n² links; :meth:`components` does not list them.
+        Two ids are listed once, with their most similar rows. A group of n near copies has up to
+        n² links; :meth:`components` does not list them.
         """
         words, threshold = self._words, self._threshold
 
@@ -107,13 +108,15 @@ class JaccardJoin:
             sets, join = _tile_join(tile, words, threshold)
             one, other, overlap = np.fromiter(join.pairs(), np.dtype((np.int64, 3))).T
             ids, sizes = tile["doc_id"].to_numpy(), sets.sizes()
-            return pa.table(
+            found = pa.table(
                 {
                     "doc_id": np.minimum(ids[one], ids[other]),
                     "other_id": np.maximum(ids[one], ids[other]),
                     "similarity": overlap / (sizes[one] + sizes[other] - overlap),
                 }
             )
+            once = found.group_by(["doc_id", "other_id"], use_threads=False)
+            return once.aggregate([("similarity", "max")]).rename_columns(found.column_names)
 
         housed = self._members.join(self._homes(self._families), "doc_id")
         housed = materialize(housed.select("key", "doc_id", "home", F.col("doc_id").alias("label")))
@@ -125,6 +128,30 @@ class JaccardJoin:
         links = self._tiles(seats).applyInArrow(all_links, schema)
         return links.where(F.col("doc_id") < F.col("other_id"))
 
+    def link_counts(self) -> DataFrame:
+        """The ``doc_id`` and ``n_links`` of each document that is linked with any other.
+
+        Copies count one by one, without being expanded into pairs. The work is that of
+        :meth:`pairs`. An id with several texts gets the greatest count among their originals.
+        """
+        copies = self.copies.distinct()
+        later = materialize(copies.groupBy("original_id").agg(F.count("*").alias("n_links")))
+        ends = self.pairs().selectExpr(
+            "stack(2, doc_id, other_id, other_id, doc_id) AS (doc_id, original_id)"
+        )
+        with_others = ends.join(later, "original_id", "left").select(
+            F.col("doc_id").alias("original_id"), (F.zeroifnull("n_links") + 1).alias("n_links")
+        )
+        links = with_others.unionByName(later).groupBy("original_id")
+        originals = materialize(links.agg(F.sum("n_links").alias("n_links")))
+        return (
+            copies.join(originals, "original_id")
+            .select("doc_id", "n_links")
+            .union(originals)
+            .groupBy("doc_id")
+            .agg(F.max("n_links").alias("n_links"))
+        )
+
     def components(self) -> DataFrame:
         """The ``doc_id`` and ``component_id`` of each document that can reach a smaller id.
 

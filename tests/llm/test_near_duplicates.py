@@ -123,6 +123,16 @@ def test_join_loses_no_link_however_small_the_tiles(spark, n, threshold, tile):
     assert sorted(join.pairs().collect()) == sorted(between)
 
 
+def test_links_are_counted_with_every_copy(spark):
+    texts = corpus(2)
+    texts += texts[:60] + texts[:20] * 3
+    rows = [*enumerate(texts), *enumerate(texts[:30]), (len(texts) - 1, texts[-1]), (None, "one")]
+    join = JaccardJoin(frame(spark, rows), tile_shingles=3000)
+    expected = Counter(doc_id for pair in links(texts, 5, 0.8) for doc_id in pair)
+    assert sorted(join.link_counts().collect()) == sorted(expected.items())
+    assert JaccardJoin(frame(spark, [])).link_counts().collect() == []
+
+
 def test_crowds_of_near_copies_or_of_boilerplate_need_no_pairs_of_tiles(spark, monkeypatch):
     draw = random.Random(4)
     hot, footer = prose(draw, 300), prose(draw, 60)
