@@ -1,6 +1,7 @@
 """Merging a delivery into the stored dimensions without rereading older source rows.
 
-Members that a delivery does not change keep their row, run time included.
+Members that a delivery does not change keep their row, run time included. A delivery that changes
+no member writes no data.
 """
 
 from collections.abc import Sequence
@@ -30,7 +31,7 @@ from spokehouse.models.staging import (
     stg_weather,
 )
 from spokehouse.operators.concurrency import SparkThreads
-from spokehouse.operators.frames import equal_or_both_null
+from spokehouse.operators.frames import cached, equal_or_both_null
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS, TRIPS_DELTA, WEATHER, WEATHER_DELTA
 from spokehouse.sources.warehouse import Marks, Table, Warehouse
@@ -61,6 +62,18 @@ def _best_of_each(stored: DataFrame, incoming: DataFrame, key: str, *better: Col
     return both.withColumn("place", place).where(F.col("place") == 1).select(*stored.columns)
 
 
+def _store_if_changed(table: Table, members: DataFrame, marks: Marks | None = None) -> DataFrame:
+    """Store the outcome of a merge, unless the table holds all these members already."""
+    if not table.exists():
+        return table.replace(members, marks)
+    with cached(members):
+        if not members.subtract(table.read().select(*members.columns)).isEmpty():
+            return table.replace(table.clustered(members), marks)
+    if marks:
+        table.mark(marks)
+    return table.read()
+
+
 def merge_stations(
     table: Table, sightings: DataFrame, run_time: datetime, marks: Marks | None = None
 ) -> DataFrame:
@@ -74,7 +87,7 @@ def merge_stations(
     stored = table.read()
     sightings = sightings.unionByName(real_stations(stored).select(*sightings.columns))
     members = dim_station(latest_stations(sightings), run_time)
-    return table.replace(_keeping_run_times(members, stored), marks)
+    return _store_if_changed(table, _keeping_run_times(members, stored), marks)
 
 
 def merge_user_types(table: Table, trips: DataFrame, run_time: datetime) -> DataFrame:
@@ -82,7 +95,7 @@ def merge_user_types(table: Table, trips: DataFrame, run_time: datetime) -> Data
     members = dim_user_type(stg_trips(trips, run_time), run_time)
     if table.exists():
         members = _best_of_each(table.read(), members, "user_type_sk")
-    return table.replace(members)
+    return _store_if_changed(table, members)
 
 
 def merge_weather(table: Table, weather: DataFrame, run_time: datetime) -> DataFrame:
@@ -91,7 +104,7 @@ def merge_weather(table: Table, weather: DataFrame, run_time: datetime) -> DataF
     if table.exists():
         seen_later = F.desc_nulls_last("src_load_ts_utc")
         members = _best_of_each(table.read(), members, "weather_sk", seen_later)
-    return table.replace(members)
+    return _store_if_changed(table, members)
 
 
 def merge_cities(table: Table, weather: DataFrame, run_time: datetime) -> DataFrame:
@@ -103,7 +116,7 @@ def merge_cities(table: Table, weather: DataFrame, run_time: datetime) -> DataFr
     described = staged.unionByName(stored.where(~is_unknown_city()), allowMissingColumns=True)
     members = city_members(described).select("*", *run_stamps("dim", run_time))
     unknown = stored.where(is_unknown_city())
-    return table.replace(unknown.unionByName(_keeping_run_times(members, stored)))
+    return _store_if_changed(table, unknown.unionByName(_keeping_run_times(members, stored)))
 
 
 def merge_trip_dimensions(

@@ -35,6 +35,16 @@ def test_merging_a_delivery_again_changes_no_stored_value(spark, sample_dir, tar
     assert merged.where(merged[1] == -1).count() == 1
 
 
+@pytest.mark.parametrize("name", ["dim_station", "dim_weather", "dim_city", "dim_user_type"])
+def test_delivery_that_changes_no_member_writes_no_data(spark, tmp_path, target, name):
+    stored = {"trips_clean": [trip(), trip(end_lat=None)], "weather_clean": [report()]}
+    source_dir = write_sources(
+        tmp_path / "in", **stored, trips_delta=[trip(row_num=2)], weather_delta=[report()]
+    )
+    all_jobs()[f"{name}_upsert"](spark, source_dir, target)
+    assert Warehouse(spark, target).table(name).version().number == 1
+
+
 @pytest.mark.parametrize("published", [False, True])
 @pytest.mark.parametrize(
     ("name", "table"),

@@ -12,11 +12,11 @@ from spokehouse import settings
 from spokehouse.jobs import all_jobs
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.streaming.feed import Pace
+from spokehouse.streaming.feed import STREAM_MARK, Pace
 from spokehouse.streaming.operations import run_stream_bike_state
 from spokehouse.streaming.star import run_stream_fact_trip, run_stream_trips_daily
 from tests.comparing import assert_as_stated, assert_same_rows, sha256
-from tests.rows import DAY, deliver, frame, ride, trip, write_sources
+from tests.rows import DAY, LOADED, deliver, frame, ride, trip, write_sources
 
 TABLE_OF = {
     "stream_fact_trip": "live_fact_trip",
@@ -99,6 +99,15 @@ def test_station_that_opens_later_gets_its_key(spark, tmp_path, target):
     assert_same_rows(fact.select("start_station_sk"), [(sha256("1"),), (sha256("9"),)])
 
 
+def test_stale_batch_is_recorded_without_rewriting_the_stations(spark, tmp_path, target):
+    source_dir = str(tmp_path / "in")
+    for days_older in (0, 9):
+        deliver(source_dir, TRIPS, [trip(load_ts=LOADED - timedelta(days=days_older))])
+        all_jobs()["stream_dim_station"](spark, source_dir, target)
+    table = Warehouse(spark, target).table("dim_station")
+    assert table.version().marks == {STREAM_MARK: 1} and table.unused_folders() == []
+
+
 def test_source_may_be_partitioned_by_date(spark, tmp_path, target):
     frame(spark, TRIPS, [trip()]).write.partitionBy("trip_date").parquet(TRIPS.location(tmp_path))
     days = run_stream_trips_daily(spark, str(tmp_path), target)
