@@ -12,7 +12,7 @@ from spokehouse.functions.clock import utc_literal
 from spokehouse.incremental.changes import delivered_keys, is_applicable, takes_effect
 from spokehouse.incremental.dimensions import merge_trip_dimensions
 from spokehouse.models.dimensions import real_stations
-from spokehouse.models.facts import TRIP_DETAILS, fact_trip
+from spokehouse.models.facts import TRIP_DETAILS, fact_trip, trip_fact_table
 from spokehouse.models.staging import BUSINESS_KEY, stg_trips
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.lookup import Lookup
@@ -116,7 +116,7 @@ def run_fact_trip_append(
 ) -> DataFrame:
     """Append the next delivery to ``fact_trip`` and account for the trips passed over."""
     warehouse = Warehouse(spark, target)
-    fact = warehouse.table("fact_trip", dated_by="trip_date")
+    fact = trip_fact_table(warehouse)
     if not fact.exists():
         trips = TRIPS.read(spark, source_dir)
         fact.replace(_fact_rows(warehouse, trips, trips, run_time))

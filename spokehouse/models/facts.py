@@ -24,7 +24,7 @@ from spokehouse.models.staging import stg_trips, stg_weather
 from spokehouse.operators.lookup import Lookup
 from spokehouse.settings import DEFAULT_RUN_TIME
 from spokehouse.sources.inputs import TRIPS, WEATHER
-from spokehouse.sources.warehouse import Warehouse
+from spokehouse.sources.warehouse import Table, Warehouse
 
 # What a trip fact takes over from the staged trip.
 TRIP_DETAILS = (
@@ -38,6 +38,11 @@ TRIP_DETAILS = (
 )
 
 
+def trip_fact_table(warehouse: Warehouse, name: str = "fact_trip") -> Table:
+    """A table of trip facts, partitioned by their dates."""
+    return warehouse.table(name, dated_by="trip_date", loaded_at="src_load_ts_utc")
+
+
 def fact_trip(
     staged_trips: DataFrame,
     stations: DataFrame,
@@ -131,7 +136,7 @@ def run_fact_trip(
     trips = TRIPS.read(spark, source_dir)
     stations, user_types = store_trip_dimensions(warehouse, trips, run_time)
     fact = fact_trip(stg_trips(trips, run_time), stations, user_types, run_time)
-    return warehouse.table("fact_trip", dated_by="trip_date").replace(fact)
+    return trip_fact_table(warehouse).replace(fact)
 
 
 def run_fact_trip_conformed(
@@ -152,7 +157,7 @@ def run_fact_trip_conformed(
     days = generate_calendar(spark, run_time, bounds.first_day, bounds.last_day)
     warehouse.table("dim_date_conformed").replace(with_unknown_day(days, run_time))
     fact = fact_trip_conformed(stg_trips(trips, run_time), run_time, bounds)
-    return warehouse.table("fact_trip_conformed", dated_by="trip_date").replace(fact)
+    return trip_fact_table(warehouse, "fact_trip_conformed").replace(fact)
 
 
 def run_fact_trips_daily(

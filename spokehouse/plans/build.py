@@ -125,7 +125,7 @@ def begin_build(
 
 def _store(warehouse: Warehouse, model: Model, rows: DataFrame, order: BuildOrder) -> DataFrame:
     log.info("build %d: writing %s", order.number, model.name)
-    table = warehouse.table(model.name, dated_by=model.dated_by)
+    table = model.open_table(warehouse, model.name)
     if model.materialized == INCREMENTAL and not order.full_refresh:
         return extend_calendar(table, rows, {BUILD_MARK: order.number})
     return table.replace(rows, {BUILD_MARK: order.number})

@@ -18,7 +18,7 @@ from spokehouse.ingest.landing import not_stored_yet
 from spokehouse.ingest.trip_files import run_trip_files_ingest
 from spokehouse.ingest.weather_files import run_weather_files_ingest
 from spokehouse.models.dimensions import dim_weather
-from spokehouse.models.facts import fact_trip, fact_trips_daily
+from spokehouse.models.facts import fact_trip, fact_trips_daily, trip_fact_table
 from spokehouse.models.staging import stg_trips, stg_weather
 from spokehouse.operators.concurrency import SparkThreads
 from spokehouse.plans.build import begin_build, ensure_built, last_order, locations_in
@@ -93,7 +93,7 @@ def _findable_user_types(warehouse: Warehouse) -> int:
 
 def _update_trip_fact(warehouse: Warehouse, trips: _LandedSource, run_time: datetime) -> None:
     """Append the new trips. A new user type that older trips would find takes a rebuild."""
-    fact = warehouse.table("fact_trip", dated_by="trip_date")
+    fact = trip_fact_table(warehouse)
     included = _valid_marks(fact)
     new_trips = trips.loaded_after(included or {})
     dimensions = merge_trip_dimensions(warehouse, new_trips, run_time)

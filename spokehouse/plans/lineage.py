@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.functions.dates import DEFAULT_BOUNDS, CalendarBounds
 from spokehouse.models import calendar, daily, dimensions, facts, staging
 from spokehouse.sources.inputs import TRIPS, WEATHER
+from spokehouse.sources.warehouse import Table, Warehouse
 
 VIEW = "view"
 INCREMENTAL = "incremental"
@@ -23,7 +24,7 @@ class Model:
     materialized: str
     transform: Callable[..., DataFrame]
     reads: tuple[str, ...] = ()
-    dated_by: str | None = None
+    open_table: Callable[[Warehouse, str], Table] = Warehouse.table
 
     @property
     def layer(self) -> str:
@@ -70,7 +71,7 @@ MODELS = {
             TABLE,
             facts.fact_trip,
             ("stg_trips", "dim_station", "dim_user_type"),
-            dated_by="trip_date",
+            open_table=facts.trip_fact_table,
         ),
         Model(
             "fact_trips_daily", TABLE, facts.fact_trips_daily, ("stg_trips_daily", "dim_weather")

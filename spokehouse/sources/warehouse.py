@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 HASH_BUCKETS = 16
 MAX_FOLDERS_PER_PARTITION = 200
 SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+# A row is on time if it was loaded on its day or up to so many days later.
+ON_TIME_DAYS = 1
 _PARTITION_COLUMN = "part"
 _ONLY_PARTITION = "all"
 
@@ -69,12 +71,22 @@ class Version(Layout):
 
 
 class Table:
-    """One stored table. ``layout`` takes effect when it is created or replaced."""
+    """One stored table. ``layout`` takes effect when it is created or replaced.
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = IN_ONE_PIECE):
+    ``loaded_at`` names the column of load times by which late rows are told from the others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        layout: Layout = IN_ONE_PIECE,
+        loaded_at: str | None = None,
+    ):
         self.spark = spark
         self.location = location
         self._layout = layout
+        self._loaded_at = loaded_at
         self._journal = Journal(spark, f"{location}/versions")
 
     def version(self) -> Version:
@@ -123,12 +135,13 @@ class Table:
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
         current = self.version()
-        self._publish(current, rows.schema, self._layout, self.stage(rows, self._layout), marks)
+        folders = self.stage(self._late_rows_gathered(rows, self._layout), self._layout)
+        self._publish(current, rows.schema, self._layout, folders, marks)
         return self.read()
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows without touching the stored files."""
-        self.rewrite((), rows, marks)
+        self.rewrite((), self._late_rows_gathered(rows, self.version()), marks)
 
     def rewrite(
         self, emptied: Collection[str], rows: DataFrame, marks: Marks | None = None
@@ -210,6 +223,19 @@ class Table:
             if name != "_SUCCESS" and f"data/{write}/{name}" not in used
         ]
 
+    def _late_rows_gathered(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Shuffle just the late rows by their day, at the price of a second scan.
+
+        Sources come in load order, so a task holds rows of a day or two, and a few late ones of
+        dozens of other days. It would write a tiny file for each. Months are too few to matter.
+        """
+        if not (self._loaded_at and layout.day_column):
+            return rows
+        delay = F.datediff(self._loaded_at, layout.day_column)
+        is_on_time = F.coalesce(delay.between(0, ON_TIME_DAYS), F.lit(False))
+        late = rows.where(~is_on_time).hint("rebalance", layout.day_column)
+        return rows.where(is_on_time).unionByName(late)
+
     def _size(self, folder: str) -> int:
         return Folder(self.spark, f"{self.location}/{folder}").size()
 
@@ -271,11 +297,13 @@ class Warehouse:
         dated_by: str | None = None,
         period: str | None = None,
         hashed_by: str | None = None,
+        loaded_at: str | None = None,
     ) -> Table:
         """A table by name. A writer may say by which date or key column to partition it.
 
         ``dated_by`` is a column or SQL expression of type date. Its partitions are named yyyyMM or
         yyyyMMdd, and 0 for the rows without a date. Their ``period`` defaults to the session's.
+        With ``loaded_at``, the column of load times, late rows make few files in day partitions.
         """
         layout = IN_ONE_PIECE
         if dated_by:
@@ -284,7 +312,7 @@ class Warehouse:
             layout = Layout(_period_number(dated_by, period), dated_by if is_daily_column else None)
         elif hashed_by:
             layout = Layout(f"pmod(xxhash64({hashed_by}), {HASH_BUCKETS})")
-        return Table(self.spark, f"{self.location}/{name}", layout)
+        return Table(self.spark, f"{self.location}/{name}", layout, loaded_at)
 
     def live_table(self, name: str, *, timed_by: str, hashed_by: str) -> Table:
         """A table that small batches change, partitioned by the day of a time and by a key."""

@@ -11,7 +11,7 @@ from spokehouse.incremental.dimensions import (
     merge_trip_dimensions,
 )
 from spokehouse.models.daily import trips_per_day
-from spokehouse.models.facts import fact_trip
+from spokehouse.models.facts import fact_trip, trip_fact_table
 from spokehouse.models.staging import station_sightings, stg_trips
 from spokehouse.operators.frames import cached
 from spokehouse.settings import DEFAULT_RUN_TIME
@@ -36,7 +36,7 @@ def run_stream_fact_trip(
     lookup, for the files that arrive while the stream runs.
     """
     warehouse = Warehouse(spark, target)
-    fact = warehouse.table("live_fact_trip", dated_by="trip_date")
+    fact = trip_fact_table(warehouse, "live_fact_trip")
 
     def arriving(pace: Pace) -> DataFrame:
         files = read_stream(spark, TRIPS, source_dir, pace)

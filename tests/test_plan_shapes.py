@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -12,7 +13,8 @@ from spokehouse.models.facts import fact_trip, run_fact_trip
 from spokehouse.models.staging import read_admitted_trips, stg_trips
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
-from tests.rows import DAY, trip, write_sources
+from tests.comparing import assert_as_stated
+from tests.rows import DAY, LOADED, trip, write_sources
 
 SINGLE_SCAN_JOBS = [
     "stg_station",
@@ -95,3 +97,16 @@ def test_date_filter_prunes_the_partitions_of_the_stored_fact(
     chosen = fact.where(f"trip_date {test} '{DAY}'")
     assert re.search(r"PartitionFilters: .*(202103|2021-03-10)", plan_of(chosen))
     assert (chosen.count(), fact.count()) == (1, 3)
+
+
+def test_late_trips_of_many_tasks_make_one_file_per_day(spark, tmp_path, configure):
+    configure({settings.PARTITION_PERIOD: "day"})
+    late_days = [None, *(DAY - timedelta(days=n) for n in range(1, 6))]
+    steps = [timedelta(days=n) for n in range(4)]
+    trips = [trip(trip_date=DAY + step, load_ts=LOADED + step) for step in steps]
+    trips += [trip(trip_date=day, load_ts=LOADED + step) for day in late_days for step in steps]
+    trips += [trip(trip_date=late_days[-1], load_ts=None) for _ in steps]
+    source_dir = write_sources(tmp_path, files=len(steps), trips_clean=trips)
+    fact = run_fact_trip(spark, source_dir)
+    assert len(fact.inputFiles()) == len(steps) + len(late_days)
+    assert_as_stated(fact, "fact_trip", source_dir)
