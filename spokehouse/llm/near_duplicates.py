@@ -22,6 +22,7 @@ from spokehouse.llm import arrays
 from spokehouse.llm.columns import WORD, fingerprint, packed, unpacked, utf8
 from spokehouse.llm.components import smallest_reachable
 from spokehouse.llm.joins import with_summary
+from spokehouse.llm.repeated_rows import RepeatedRows
 from spokehouse.llm.shared_keys import batch_standing, with_shared_key
 from spokehouse.llm.shingles import Sets, part_keys, shingle_sets
 from spokehouse.llm.signature_tree import TreeJoin
@@ -75,13 +76,15 @@ class JaccardJoin:
         worded = documents.select(F.col("doc_id").cast("long"), "text").where(
             F.col("doc_id").isNotNull() & F.col("text").rlike(WORD)
         )
-        self._texts = worded
-        copies = _later_copies(worded)
+        recurring = _recurring_texts(worded)
+        repeated = RepeatedRows(recurring)
+        self._texts = repeated.once_each(worded)
+        copies = recurring.where(F.col("doc_id") > F.col("original_id"))
         self.copies = copies.select("doc_id", "original_id")
         originals = Lookup(copies.select("doc_id", "text_hash"), ["doc_id", "text_hash"]).join(
             worded, "left_anti", on=[F.col("doc_id"), F.hash("text")]
         )
-        self._members = self._rare_shared_keys(originals)
+        self._members = self._rare_shared_keys(repeated.once_each(originals))
 
         # The anchor of a key is its smallest document; documents with one anchor are a family.
         self._families = materialize(
@@ -302,8 +305,8 @@ class JaccardJoin:
         return self._tiles(seats).applyInArrow(connect, "node long, parent long")
 
 
-def _later_copies(texts: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text_hash`` of rows whose text a smaller id has, the ``original_id``."""
+def _recurring_texts(texts: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text_hash`` of rows that share a text, and their ``original_id``."""
     prints = materialize(
         texts.select(
             "doc_id", F.hash("text").alias("text_hash"), fingerprint(utf8("text")).alias("print")
@@ -311,11 +314,11 @@ def _later_copies(texts: DataFrame) -> DataFrame:
     )
     originals = (
         prints.groupBy("print")
-        .agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last_id"))
-        .where(F.col("original_id") < F.col("last_id"))
+        .agg(F.min("doc_id").alias("original_id"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
     )
-    later = with_summary(prints, originals, "print").where(F.col("doc_id") > F.col("original_id"))
-    return materialize(later.select("doc_id", "text_hash", "original_id"))
+    recurring = with_summary(prints, originals, "print")
+    return materialize(recurring.select("doc_id", "text_hash", "original_id"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:

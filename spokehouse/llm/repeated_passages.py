@@ -31,6 +31,7 @@ from spokehouse.llm.columns import (
 )
 from spokehouse.llm.joins import with_summary
 from spokehouse.llm.minimizers import minimizer_runs
+from spokehouse.llm.repeated_rows import RepeatedRows
 from spokehouse.llm.shared_keys import batch_standing, with_shared_key
 from spokehouse.llm.suffix_arrays import longest_previous_factors
 from spokehouse.operators.frames import equal_or_both_null, union_all
@@ -43,8 +44,11 @@ _FEWEST_WINDOWS_PER_PART = 16
 _PIECE = (*IDENTITY, "offset")
 
 
-def _whole_copies(texts: DataFrame) -> DataFrame:
-    """The documents that share their whole text, with its ``n_bytes`` and whether ``is_first``."""
+def _recurring_texts(texts: DataFrame) -> DataFrame:
+    """The rows that share their whole text, with its ``n_bytes``.
+
+    A row ``is_first`` if no smaller id has that text, and ``is_copied`` if any other id has it.
+    """
     prints = materialize(
         texts.select(
             *IDENTITY,
@@ -55,12 +59,13 @@ def _whole_copies(texts: DataFrame) -> DataFrame:
     document = F.struct("doc_id")
     shared = (
         prints.groupBy("print")
-        .agg(F.min(document).alias("first"), F.max(document).alias("last"))
-        .where(F.col("first") < F.col("last"))
+        .agg(F.min(document).alias("first"), F.max(document).alias("last"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
     )
     is_first = (document == F.col("first")).alias("is_first")
-    copies = with_summary(prints, shared, "print")
-    return materialize(copies.select(*IDENTITY, "n_bytes", is_first))
+    is_copied = (F.col("first") < F.col("last")).alias("is_copied")
+    recurring = with_summary(prints, shared, "print")
+    return materialize(recurring.select(*IDENTITY, "n_bytes", is_first, is_copied))
 
 
 def _shared_runs(pieces: DataFrame, length: int, width: int) -> DataFrame:
@@ -228,13 +233,15 @@ def repeated_spans(
         raise ValueError(f"a passage has at least 2 bytes, not {min_length}")
     texts = documents.select(*identity(), F.lit(0).alias("offset"), utf8("text").alias("bytes"))
     texts = texts.where(F.octet_length("bytes") >= min_length)
-    copies = _whole_copies(texts)
+    recurring = _recurring_texts(texts)
+    repeated = RepeatedRows(recurring)
+    copies = repeated.once_each(recurring.where("is_copied"))
     later_copies = copies.where(~F.col("is_first"))
     removed_copies = later_copies if keep_first else copies
     found = [removed_copies.selectExpr(*IDENTITY, "0 AS start", "n_bytes AS end")]
 
     left_out = Lookup(later_copies.select(*IDENTITY), IDENTITY, match_nulls=True)
-    pieces = left_out.join(texts, "left_anti")
+    pieces = repeated.once_each(left_out.join(texts, "left_anti"))
     for number in count():
         outcome = _one_pass(pieces, number, min_length, keep_first, array_bytes)
         found.append(outcome.where(F.col("bytes").isNull()).drop("bytes"))
