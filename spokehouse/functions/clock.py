trips_station_as_of: look versions up by period, not by load

Symptom: trips_station_as_of shuffled 38 MB and broadcast 57 MB for a million trips, and its lookup table grew with every load.
Evidence: The table had a row per station and load, 320,457 rows for 6,259 versions; building it took six shuffles and 18 MB.
Fix: Keep only the versions that a station has in each period and pick among them by their validity. The period shrinks from 30 days until no station opens more than 64 versions in one. The table is still measured before it is broadcast.
Effect: at 1 GB of input CPU 445 -> 357 s, shuffle 1.50 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1200 -> 1210 s, shuffle 9.67 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.59 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 422 -> 329 s, shuffle 1.42 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.33 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -5,7 +5,7 @@ Every stored time is a ``timestamp_ntz`` on the UTC clock. ``date_trunc``, ``uni
 daylight saving changes; the expressions here never do.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +63,12 @@ def from_epoch_seconds(seconds: Column) -> Column:
     )
 
 
+def period_start(timestamp: Column, length: timedelta) -> Column:
+    """The start of the period in which a time falls, of equal periods counted from the year 1."""
+    origin, step = utc_literal(datetime.min), F.lit(length)
+    return origin + step * F.call_function("div", timestamp - origin, step)
+
+
 def hour_number(seconds: Column) -> Column:
     """The clock hour, counted from 1970, in which a number of epoch seconds falls."""
     return F.floor(seconds / SECONDS_PER_HOUR)

@@ -1,9 +1,12 @@
 """Every version of a station's name and position, where the dimension keeps only the latest."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted
+from spokehouse.functions.clock import period_start
 from spokehouse.models.staging import BUSINESS_KEY, ROUTE, STATION_ATTRIBUTES, station_sightings
 from spokehouse.operators.lookup import Lookup
 from spokehouse.operators.ordered import with_previous_row, with_running_totals
@@ -14,6 +17,10 @@ from spokehouse.sources.warehouse import Warehouse
 # A busy station is in every load and may change with each, so no task gets its whole timeline.
 _DAY_BY_DAY = {"group_by": ["station_id"], "slice_by": ["load_date"], "order_by": ["valid_from"]}
 
+# A trip is compared with each version that its station opens in the period of its load.
+MAX_VERSIONS_PER_PERIOD = 64
+_PERIOD_LENGTHS = (timedelta(days=30), timedelta(days=1), timedelta(hours=1), timedelta(minutes=1))
+
 
 def station_history(trips: DataFrame) -> DataFrame:
     """The numbered versions of each station, each valid from the load that first shows it.
@@ -45,12 +52,22 @@ def station_history(trips: DataFrame) -> DataFrame:
     )
 
 
-def _versions_by_load(trips: DataFrame, history: DataFrame) -> DataFrame:
-    """The ``version`` of each ``station_id`` at each ``load_ts`` at which a trip names it."""
-    named = trips.select(
-        F.explode(F.array(*ROUTE)).alias("station_id"),
-        F.col("load_ts").alias("valid_from"),
-        F.lit(0).alias("opened"),
+def _period_length(history: DataFrame) -> timedelta:
+    """The longest period in which no station opens too many versions; at least a single load."""
+    for length in _PERIOD_LENGTHS:
+        opened = history.groupBy("station_id", period_start(F.col("valid_from"), length)).count()
+        if opened.where(F.col("count") > MAX_VERSIONS_PER_PERIOD).isEmpty():
+            return length
+    return timedelta.resolution
+
+
+def _versions_by_load(trips: DataFrame, history: DataFrame, length: timedelta) -> DataFrame:
+    """Each ``version`` that a ``station_id`` can have for the trips loaded in a ``period``.
+
+    These are the version valid at the start of the period and those that open in it.
+    """
+    named = trips.withColumn("valid_from", period_start(F.col("load_ts"), length)).select(
+        F.explode(F.array(*ROUTE)).alias("station_id"), "valid_from", F.lit(0).alias("opened")
     )
     moments = (
         named.dropna()
@@ -60,26 +77,31 @@ def _versions_by_load(trips: DataFrame, history: DataFrame) -> DataFrame:
         .withColumn("load_date", F.col("valid_from").cast("date"))
     )
     counted = with_running_totals(moments, {"version": "opened"}, **_DAY_BY_DAY)
-    return counted.select(
-        "station_id", F.col("valid_from").alias("load_ts"), F.col("version").cast("int")
-    )
+    period = period_start(F.col("valid_from"), length)
+    return counted.select("station_id", period.alias("period"), F.col("version").cast("int"))
 
 
 def trips_station_as_of(trips: DataFrame, history: DataFrame) -> DataFrame:
     """Each cleansed trip with the versions of its two stations that were valid at its ``load_ts``.
 
-    A range join would compare every trip of the hub with all the hub's versions. Instead the
-    version is worked out once per station and load, and trips find it by equality. An end without
-    an id or a load time has no version.
+    A range join would compare every trip of the hub with all the hub's versions. Instead trips
+    find the few versions of their station and period by equality, and only those are compared.
+    An end without an id or a load time has no version.
     """
-    described = history.select("station_id", "version", *STATION_ATTRIBUTES)
-    versions = _versions_by_load(trips, history).join(described, ["station_id", "version"])
-    by_load = Lookup(materialize(versions), ["station_id", "load_ts"])
+    length = _period_length(history)
+    described = history.select(
+        "station_id", "version", *STATION_ATTRIBUTES, "valid_from", "valid_to"
+    )
+    versions = _versions_by_load(trips, history, length).join(described, ["station_id", "version"])
+    by_period = Lookup(materialize(versions), ["station_id", "period"])
+    loaded = F.col("load_ts")
     kept = [*BUSINESS_KEY, "start_time", "load_ts"]
     keyed = trips.select(*kept, *ROUTE)
     for end in ("start", "end"):
-        station, prefix = F.col(f"{end}_station_id"), f"{end}_"
-        keyed = by_load.join(keyed, on=[station, F.col("load_ts")], prefix=prefix, skew_from=trips)
+        key, prefix = [F.col(f"{end}_station_id"), period_start(loaded, length)], f"{end}_"
+        valid_from, valid_to = F.col(f"{end}_valid_from"), F.col(f"{end}_valid_to")
+        is_valid = (valid_from <= loaded) & (valid_to.isNull() | (loaded < valid_to))
+        keyed = by_period.join(keyed, on=key, where=is_valid, prefix=prefix, skew_from=trips)
         kept += [prefix + name for name in ("station_id", "version", *STATION_ATTRIBUTES)]
     return keyed.select(*kept)
 

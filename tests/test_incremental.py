@@ -11,13 +11,20 @@ from spokehouse.incremental.duplicates import (
     run_weather_rank_duplicates,
 )
 from spokehouse.incremental.facts import run_fact_trip_append, run_fact_trip_upsert
-from spokehouse.incremental.history import station_history, trips_station_as_of
+from spokehouse.incremental.history import (
+    MAX_VERSIONS_PER_PERIOD,
+    run_trips_station_as_of,
+    station_history,
+    trips_station_as_of,
+)
 from spokehouse.jobs import all_jobs
+from spokehouse.operators.lookup import Lookup
 from spokehouse.quality.deliveries import run_trips_delivery_diff
 from spokehouse.sources.inputs import TRIPS, WEATHER
 from spokehouse.sources.warehouse import Warehouse
 from tests.comparing import assert_as_stated, assert_same_rows, sha256
-from tests.rows import DAY, LOADED, frame, report, trip, write_sources
+from tests.rows import DAY, LOADED, frame, leg, report, trip, write_sources
+from tests.sessions import AS_IF_LARGE, FOREIGN_ZONE
 
 LATER = LOADED + timedelta(days=1)
 NEXT_RUN = datetime(2025, 1, 1)
@@ -203,3 +210,47 @@ def test_trip_gets_the_version_that_its_own_load_opens(spark):
         keyed.select("load_ts", "start_version", "start_station_name", "end_version"),
         [(load, version, names[version], None) for load, version in loads.items()],
     )
+
+
+@pytest.fixture
+def versions_per_key(monkeypatch) -> list[int]:
+    """How many rows each key has in the table in which trips look up their versions."""
+    sizes = []
+
+    def counted(table, key):
+        sizes.extend(row["count"] for row in table.groupBy(*key).count().collect())
+        return Lookup(table, key)
+
+    monkeypatch.setattr("spokehouse.incremental.history.Lookup", counted)
+    return sizes
+
+
+def test_loads_that_change_no_station_share_their_lookup_rows(spark, tmp_path, versions_per_key):
+    trips = [trip(load_ts=LOADED + timedelta(hours=n)) for n in range(200)]
+    source_dir = write_sources(tmp_path, trips_clean=trips)
+    assert_as_stated(run_trips_station_as_of(spark, source_dir), "trips_station_as_of", source_dir)
+    assert sum(versions_per_key) <= 4
+
+
+@pytest.mark.parametrize("step", [timedelta(hours=1), timedelta(microseconds=1)])
+def test_trips_meet_few_versions_of_a_station_that_changes_with_every_load(
+    spark, tmp_path, versions_per_key, step
+):
+    trips = [trip(start_station_name=f"Quay {n}", load_ts=LOADED + n * step) for n in range(200)]
+    source_dir = write_sources(tmp_path, trips_clean=trips)
+    assert_as_stated(run_trips_station_as_of(spark, source_dir), "trips_station_as_of", source_dir)
+    assert max(versions_per_key) <= MAX_VERSIONS_PER_PERIOD + 1
+
+
+@pytest.mark.parametrize("session", [FOREIGN_ZONE, AS_IF_LARGE])
+def test_odd_and_repeated_trips_get_one_version_each(spark, tmp_path, configure, session):
+    configure(session)
+    loads = [None, datetime(1969, 12, 31, 23, 59, 59, 5), datetime(2021, 3, 14, 2, 30), NEXT_RUN]
+    loads += [datetime(2021, 1, 1) + timedelta(days=n) for n in range(40)]
+    trips = [
+        leg(*ends, load_ts=load, start_station_name=["Quay", None, ""][n % 3], is_duplicate=n == 9)
+        for n, load in enumerate(loads)
+        for ends in [(1, 2), (1, 2), (-1, -1), (None, 2), (3, None)]
+    ]
+    source_dir = write_sources(tmp_path, trips_clean=trips)
+    assert_as_stated(run_trips_station_as_of(spark, source_dir), "trips_station_as_of", source_dir)
