stream_station_windows: shuffle quarters of an hour, not windows

Symptom: stream_station_windows shuffled 180 MB for 0.09 GB of trips.
Evidence: 813,087 station quarters were copied into 3,182,584 window rows, which were shuffled to add them up (85 MB) and again to write them by day (77 MB).
Fix: Set each quarter beside its neighbours of the same station and day, at most 99 rows, so that the first quarter of a window makes that window whole. A first load clusters the quarters and makes the windows after the last shuffle.
Effect: at 1 GB of input CPU 355 -> 298 s, shuffle 1.92 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 1211 -> 846 s, shuffle 11.49 -> 3.77 GB, spill 3.25 -> 0.00 GB, read 3.19 -> 1.99 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1711 -> 738 MB; with hot keys, at 1 GB of input CPU 276 -> 272 s, shuffle 1.63 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.37 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -1,8 +1,9 @@
 """Live tables for running the scheme: records, rushes, the weather of the hour, and bikes."""
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_admitted, is_valid_first_copy
@@ -29,8 +30,9 @@ from spokehouse.streaming.feed import (
 RECORD_KEY = ("bike_id", "row_num", "start_time", "stop_time", *ROUTE, "row_hash")
 
 WINDOW_KEY = ("station_id", "window_start", "window_end")
-WINDOW_LENGTH = "60 minutes"
-WINDOW_SLIDE = "15 minutes"
+WINDOW_LENGTH = timedelta(minutes=60)
+WINDOW_SLIDE = timedelta(minutes=15)
+QUARTERS_PER_WINDOW = WINDOW_LENGTH // WINDOW_SLIDE
 BUSY_DEPARTURES = 2
 
 BIKE_CHANGES = "live_bike_changes"
@@ -60,22 +62,64 @@ def _window_totals() -> list[Column]:
     ]
 
 
-def departure_windows(departures: DataFrame) -> DataFrame:
+def _quarter_start(name: str) -> Column:
+    return F.window(name, f"{WINDOW_SLIDE.seconds} seconds")["start"]
+
+
+def _linked_quarters(departures: DataFrame) -> DataFrame:
+    """The quarters of an hour in which a station has departures, each beside its neighbours.
+
+    A quarter comes once for each ``day`` on which one of its windows starts, so twice just after
+    midnight. It has the ``previous_departure``, and the totals of the next quarters with the
+    suffixes ``_1`` and up. However busy a station is, its day has at most 99 rows.
+    """
+    start = F.col("start_time")
+    singles = {"departures": F.lit(1), "first_departure": start, "last_departure": start}
+    quarters = (
+        departures.withColumns(singles)
+        .groupBy("station_id", _quarter_start("start_time"))
+        .agg(*_window_totals())
+    )
+    first = F.col("first_departure")
+    reach = WINDOW_LENGTH - WINDOW_SLIDE
+    days = F.array_distinct(F.array((first - reach).cast("date"), first.cast("date")))
+    timeline = Window.partitionBy("day", "station_id").orderBy(first)
+    following = {
+        f"{name}_{step}": F.lead(name, step).over(timeline)
+        for name in ("departures", "last_departure")
+        for step in range(1, QUARTERS_PER_WINDOW)
+    }
+    return quarters.withColumn("day", F.explode(days)).withColumns(
+        {"previous_departure": F.lag("last_departure").over(timeline), **following}
+    )
+
+
+def departure_windows(departures: DataFrame, clustered_for: Table | None = None) -> DataFrame:
     """Each sliding window in which a ``station_id`` has a ``start_time``, with their number.
 
-    Departures are counted per quarter of an hour before they are copied into their four windows.
+    A window is made whole by the first of its quarters that has departures, so only quarters are
+    shuffled, not the up to four times as many windows. That includes the shuffle with which
+    ``clustered_for`` makes the windows fall into few files of that table.
     """
+    quarters = _linked_quarters(departures)
+    if clustered_for is not None:
+        quarters = clustered_for.clustered(quarters.withColumn("window_start", F.col("day")))
+
+    starts = [F.col("quarter") - back * WINDOW_SLIDE for back in range(QUARTERS_PER_WINDOW)]
+    start, end = F.col("window_start"), F.col("window_end")
+    is_first_quarter = F.isnull("previous_departure") | (F.col("previous_departure") < start)
+    total, last = F.col("departures"), F.col("last_departure")
+    for step in range(1, QUARTERS_PER_WINDOW):
+        later = F.col(f"last_departure_{step}")
+        total += F.when(later < end, F.col(f"departures_{step}")).otherwise(0)
+        last = F.when(later < end, later).otherwise(last)
     return (
-        departures.groupBy("station_id", F.window("start_time", WINDOW_SLIDE)["start"])
-        .agg(
-            F.count("*").alias("departures"),
-            F.min("start_time").alias("first_departure"),
-            F.max("start_time").alias("last_departure"),
-        )
-        .withColumn("span", F.window("first_departure", WINDOW_LENGTH, WINDOW_SLIDE))
-        .withColumns({"window_start": F.col("span.start"), "window_end": F.col("span.end")})
-        .groupBy(*WINDOW_KEY)
-        .agg(*_window_totals())
+        quarters.withColumn("quarter", _quarter_start("first_departure"))
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .withColumn("window_end", start + WINDOW_LENGTH)
+        .where(is_first_quarter & (start.cast("date") == F.col("day")))
+        .withColumns({"departures": total, "last_departure": last})
+        .select(*WINDOW_KEY, "departures", "first_departure", "last_departure")
     )
 
 
@@ -84,11 +128,10 @@ def add_departures(table: Table, departures: DataFrame, marks: Marks) -> None:
 
     The partitions that the batch falls in are read once and rewritten; no other is opened.
     """
-    windows = departure_windows(departures)
     if not table.exists():
-        table.append(table.clustered(windows), marks)
+        table.append(departure_windows(departures, clustered_for=table), marks)
         return
-    with cached(windows):
+    with cached(departure_windows(departures)) as windows:
         touched = table.partitions_of(windows)
         both = windows.unionByName(table.read(touched))
         totals = both.groupBy(*WINDOW_KEY).agg(*_window_totals())

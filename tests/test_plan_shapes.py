@@ -13,6 +13,7 @@ from spokehouse.models.facts import fact_trip, run_fact_trip
 from spokehouse.models.staging import read_admitted_trips, stg_trips
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
+from spokehouse.streaming.operations import add_departures
 from tests.comparing import assert_as_stated
 from tests.rows import DAY, LOADED, trip, write_sources
 
@@ -87,6 +88,20 @@ def test_estimates_merge_nothing_in_one_task(spark, tiny_dir, plan_of, name):
     assert not re.search("SinglePartition|ObjectHash", plan_of(all_jobs()[name](spark, tiny_dir)))
 
 
+def test_first_departures_are_copied_into_their_windows_after_the_last_shuffle(
+    spark, tiny_dir, plan_of, monkeypatch
+):
+    table = Warehouse(spark).live_table("windows", timed_by="window_start", hashed_by="station_id")
+    written = []
+    monkeypatch.setattr(table, "append", lambda rows, marks: written.append(rows))
+    trips = read_admitted_trips(spark, tiny_dir)
+    add_departures(table, trips.selectExpr("start_station_id AS station_id", "start_time"), {})
+    plan = plan_of(*written)
+    before_copying, *_, after_copying = re.split(r"\(\d+\) (?:Expand|Generate)", plan)
+    assert "partial_" in before_copying and "REBALANCE" in plan
+    assert "Exchange" not in after_copying
+
+
 @pytest.mark.parametrize(("period", "test"), [("month", "="), ("day", "="), ("day", ">=")])
 def test_date_filter_prunes_the_partitions_of_the_stored_fact(
     spark, tmp_path, configure, plan_of, period, test

@@ -3,7 +3,8 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,10 +14,11 @@ from spokehouse.jobs import all_jobs
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.feed import STREAM_MARK, Pace
-from spokehouse.streaming.operations import run_stream_bike_state
+from spokehouse.streaming.operations import run_stream_bike_state, run_stream_station_windows
 from spokehouse.streaming.star import run_stream_fact_trip, run_stream_trips_daily
 from tests.comparing import assert_as_stated, assert_same_rows, sha256
-from tests.rows import DAY, LOADED, deliver, frame, ride, trip, write_sources
+from tests.rows import DAY, LOADED, deliver, frame, minute, ride, trip, write_sources
+from tests.sessions import FOREIGN_ZONE
 
 TABLE_OF = {
     "stream_fact_trip": "live_fact_trip",
@@ -69,6 +71,32 @@ def test_late_trip_leaves_the_files_of_other_days_unwritten(
     assert [before[day] == after[day] for day in sorted(after)] == [False, True, True]
 
 
+@pytest.mark.parametrize("pace", [FILE_BY_FILE, Pace()])
+def test_every_window_is_stored_once_across_gaps_and_midnights(
+    spark, tmp_path, target, as_if_large, configure, pace
+):
+    configure({**FOREIGN_ZONE, settings.BUCKETS_PER_DAY: 2})
+    random = Random(3)
+    starts = [(1, minute(at)) for at in range(-120, 121, 5)]
+    starts += [(random.randrange(-1, 20), minute(random.uniform(-200, 200))) for _ in range(150)]
+    odd_times = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2021, 3, 14, 2, 30)]
+    starts += [(1, at) for at in [datetime(1970, 1, 1), *odd_times]] * 2
+    trips = [trip(start_station_id=station, start_time=at) for station, at in starts]
+    trips += [trip(start_station_id=None), trip(start_time=None), trip(is_duplicate=None)]
+    source_dir = write_sources(tmp_path / "in", files=2, trips_clean=trips)
+    run_stream_station_windows(spark, source_dir, target, pace)
+
+    quarter, windows = timedelta(minutes=15), {}
+    for station, at in starts:
+        for back in range(4):
+            start = at - (at - datetime.min) % quarter - back * quarter
+            windows.setdefault((station, start, start + 4 * quarter), []).append(at)
+    expected = [(*key, len(times), min(times), max(times)) for key, times in windows.items()]
+    table = Warehouse(spark, target).table("live_station_windows")
+    assert_same_rows(table.read(), expected)
+    assert len(table.read().inputFiles()) == len(table.version().folders)
+
+
 def test_bike_batches_append_their_own_bikes_until_they_are_folded(spark, tmp_path, target):
     source_dir = str(tmp_path / "in")
     table = Warehouse(spark, target).table("live_bike_changes")
