stream_fact_trip: merge waiting files into the dimensions in one pass

Symptom: stream_fact_trip read 4,185,909 rows in 30 stages to load a million trips.
Evidence: Each dimension scanned the waiting files on its own. The fact's batch was then cached whole, the costliest stage, only to merge the same trips into both dimensions again.
Fix: Group starts, ends and user types in one narrow scan that feeds both dimensions, and let a stream that ends reuse that merge. Files that arrive in between are merged before the first lookup; a stream that runs on still merges each batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 489 -> 342 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 0.69 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 305 -> 305 MB; at 6 GB of input CPU 1359 -> 823 s, shuffle 0.12 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 30.34 -> 4.16 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 450 -> 450 MB; with hot keys, at 1 GB of input CPU 452 -> 350 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 0.70 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 305 -> 305 MB.

@@ -120,13 +120,17 @@ def merge_cities(table: Table, weather: DataFrame, run_time: datetime) -> DataFr
 
 
 def merge_trip_dimensions(
-    warehouse: Warehouse, trips: DataFrame, run_time: datetime
+    warehouse: Warehouse, trips: DataFrame, run_time: datetime, types_from: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge cleansed trips into the station and user type dimensions; return both as stored."""
+    """Merge cleansed trips into the station and user type dimensions; return both as stored.
+
+    With ``types_from``, the user types are taken from those rows instead.
+    """
     sightings = station_sightings(trips)
+    typed = trips if types_from is None else types_from
     with SparkThreads(warehouse.spark, 2) as pool:
         stations = pool.submit(merge_stations, warehouse.table("dim_station"), sightings, run_time)
-        types = pool.submit(merge_user_types, warehouse.table("dim_user_type"), trips, run_time)
+        types = pool.submit(merge_user_types, warehouse.table("dim_user_type"), typed, run_time)
     return stations.result(), types.result()
 
 

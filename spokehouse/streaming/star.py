@@ -1,8 +1,10 @@
 """Parts of the star schema, kept current from arriving trips by the batch models themselves."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.functions.admission import is_first_copy
 from spokehouse.incremental.dimensions import (
@@ -20,6 +22,26 @@ from spokehouse.sources.warehouse import Marks, Warehouse
 from spokehouse.streaming.feed import CATCH_UP, Pace, consume, feed, feed_updates, read_stream
 
 _UNUSED_TEXTS = ("error_reason", "file_name", "row_hash", "raw_record")
+_UNUSED_NUMBERS = ("bike_id", "row_num", "birth_year", "gender", "dup_count")
+
+# What the dimensions read of a trip, besides its load time.
+_FLAGS = ("dup_rank", "is_valid")
+_START = ("start_station_id", "start_station_name", "start_lat", "start_lng")
+_END = ("end_station_id", "end_station_name", "end_lat", "end_lng")
+_MEMBER_COLUMNS = (*_FLAGS, *_START, *_END, "user_type")
+
+
+def _merge_in_one_scan(
+    warehouse: Warehouse, trips: DataFrame, run_time: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Merge trips into both dimensions by way of their distinct starts, ends and user types."""
+    kinds = [[*_FLAGS, *columns] for columns in (_START, _END, ["user_type"])]
+    members = trips.groupingSets(kinds, *_MEMBER_COLUMNS).agg(
+        F.max("load_ts").alias("load_ts"), (F.grouping("user_type") == 0).alias("is_user_type")
+    )
+    with cached(members):
+        user_types = members.where(F.col("is_user_type"))
+        return merge_trip_dimensions(warehouse, members, run_time, types_from=user_types)
 
 
 def run_stream_fact_trip(
@@ -32,27 +54,42 @@ def run_stream_fact_trip(
     """Append arriving trips, with their dimension keys, to ``live_fact_trip``.
 
     At every start the dimensions first take in all files that they have not seen, so that no key
-    depends on how the waiting files are batched. Each batch also adds its own members before its
-    lookup, for the files that arrive while the stream runs.
+    depends on how the waiting files are batched. A stream that ends reuses that merge for all its
+    batches. If it runs on, or there was nothing to merge, each batch adds its own members before
+    its lookup.
     """
     warehouse = Warehouse(spark, target)
     fact = trip_fact_table(warehouse, "live_fact_trip")
+    dimensions: tuple[DataFrame, DataFrame] | None = None
 
     def arriving(pace: Pace) -> DataFrame:
         files = read_stream(spark, TRIPS, source_dir, pace)
         return files.where(is_first_copy()).drop(*_UNUSED_TEXTS)
 
     def merge(trips: DataFrame, _number: int) -> None:
-        merge_trip_dimensions(warehouse, trips, pace.batch_time(run_time))
+        nonlocal dimensions
+        dimensions = _merge_in_one_scan(warehouse, trips, pace.batch_time(run_time))
+
+    def merge_unseen_files() -> None:
+        members = arriving(CATCH_UP).select(*_MEMBER_COLUMNS, "load_ts")
+        consume(members, f"{fact.location}/dimension-checkpoint", merge)
+
+    # A stream that ends fixes its files before its first batch. Some may be newer than the merge.
+    merge_latecomers_once = cache(merge_unseen_files)
 
     def append(trips: DataFrame, marks: Marks) -> None:
+        merge_latecomers_once()
+        fact.append(fact_trip(stg_trips(trips, run_time), *dimensions, run_time), marks)
+
+    def merge_and_append(trips: DataFrame, marks: Marks) -> None:
         now = pace.batch_time(run_time)
         with cached(trips):
             stations, user_types = merge_trip_dimensions(warehouse, trips, now)
             fact.append(fact_trip(stg_trips(trips, now), stations, user_types, now), marks)
 
-    consume(arriving(CATCH_UP), f"{fact.location}/dimension-checkpoint", merge)
-    rows = feed(arriving(pace), fact, append, pace)
+    merge_unseen_files()
+    apply = merge_and_append if pace.interval or dimensions is None else append
+    rows = feed(arriving(pace).drop(*_UNUSED_NUMBERS), fact, apply, pace)
     return rows.drop("fact_load_ts_utc", "fact_load_ts_nz")
 
 

@@ -8,16 +8,18 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse import settings
+from spokehouse.incremental.dimensions import merge_trip_dimensions
 from spokehouse.jobs import all_jobs
 from spokehouse.sources.inputs import TRIPS
 from spokehouse.sources.warehouse import Warehouse
-from spokehouse.streaming.feed import STREAM_MARK, Pace
+from spokehouse.streaming.feed import STREAM_MARK, Pace, feed
 from spokehouse.streaming.operations import run_stream_bike_state, run_stream_station_windows
 from spokehouse.streaming.star import run_stream_fact_trip, run_stream_trips_daily
 from tests.comparing import assert_as_stated, assert_same_rows, sha256
-from tests.rows import DAY, LOADED, deliver, frame, minute, ride, trip, write_sources
+from tests.rows import DAY, LOADED, deliver, frame, leg, minute, ride, trip, write_sources
 from tests.sessions import FOREIGN_ZONE
 
 TABLE_OF = {
@@ -127,6 +129,55 @@ def test_station_that_opens_later_gets_its_key(spark, tmp_path, target):
     assert_same_rows(fact.select("start_station_sk"), [(sha256("1"),), (sha256("9"),)])
 
 
+def test_trips_are_read_once_for_the_dimensions_and_once_for_the_fact(spark, tmp_path, monkeypatch):
+    rows_read, merges, stop = [], [], StreamingQuery.stop
+
+    def count_and_stop(query):
+        rows_read.extend(progress.numInputRows for progress in query.recentProgress)
+        stop(query)
+
+    def counted_merge(*arguments, **options):
+        merges.append(arguments)
+        return merge_trip_dimensions(*arguments, **options)
+
+    monkeypatch.setattr(StreamingQuery, "stop", count_and_stop)
+    monkeypatch.setattr("spokehouse.streaming.star.merge_trip_dimensions", counted_merge)
+    fact = run_stream_fact_trip(spark, write_sources(tmp_path, trips_clean=[trip()] * 10))
+    assert (fact.count(), sum(rows_read), len(merges)) == (10, 20, 1)
+
+
+def test_file_that_arrives_just_after_the_merge_gets_its_keys(spark, tmp_path, monkeypatch):
+    source_dir = write_sources(tmp_path, trips_clean=[trip()])
+
+    def deliver_and_feed(*arguments):
+        deliver(source_dir, TRIPS, [leg(8, 9, user_type="STAFF")])
+        return feed(*arguments)
+
+    monkeypatch.setattr("spokehouse.streaming.star.feed", deliver_and_feed)
+    fact = run_stream_fact_trip(spark, source_dir)
+    assert assert_as_stated(fact, "stream_fact_trip", source_dir) == 2
+
+
+@pytest.mark.parametrize("user_type", [" Guest ", None])
+def test_odd_and_repeated_trips_give_the_dimensions_of_a_full_build(
+    spark, tmp_path, target, user_type
+):
+    trips = [
+        trip(start_station_name="Zoo", load_ts=LOADED - timedelta(days=1), user_type="Staff"),
+        trip(start_station_name=None, end_lat=None),
+        leg(None, -1, user_type=user_type),
+        leg(3, None, load_ts=None),
+        leg(4, 1, is_valid=False, user_type="STAFF"),
+        leg(5, 1, is_valid=None),
+        leg(6, 1, dup_rank=2, user_type="COPY"),
+    ]
+    source_dir = write_sources(tmp_path / "in", trips_clean=trips * 2)
+    fact = run_stream_fact_trip(spark, source_dir, target)
+    assert_as_stated(fact, "stream_fact_trip", source_dir)
+    for name in ("dim_station", "dim_user_type"):
+        assert_as_stated(Warehouse(spark, target).table(name).read(), name, source_dir)
+
+
 def test_stale_batch_is_recorded_without_rewriting_the_stations(spark, tmp_path, target):
     source_dir = str(tmp_path / "in")
     for days_older in (0, 9):
